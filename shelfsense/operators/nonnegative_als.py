@@ -1,0 +1,62 @@
+"""The model study's ALS: MLlib's implicit-feedback solver with non-negative factors."""
+
+import logging
+from math import ceil
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfsense.operators.factors import FactorModel
+from shelfsense.operators.joins import Lookup
+from shelfsense.operators.ranking import dense_index
+from shelfsense.session import checkpointed, measured
+from shelfsense.settings import STUDY_MODEL, AlsSettings
+
+log = logging.getLogger(__name__)
+
+BLOCK_ENTRIES = 1_000_000
+
+# MLlib keeps ratings as 32-bit floats, in which a tiny one would turn into "no preference".
+LEAST_RATING = 1e-30
+
+
+def fit(ratings: DataFrame, settings: AlsSettings = STUDY_MODEL) -> FactorModel:
+    """Train on `(user_uid, product_id, rating)`. Keys without a positive rating get zeros.
+
+    MLlib scales the regularization of each vector by its number of ratings.
+    """
+    ratings = checkpointed(ratings)
+    rating = F.greatest("rating", F.lit(LEAST_RATING)).alias("rating")
+    positive = ratings.where(F.col("rating") > 0).select("user_uid", "product_id", rating)
+    # MLlib takes only 32-bit ids, so both sides are numbered for it.
+    users = Lookup(dense_index(positive, "user_uid", "user"), "user_uid")
+    products = Lookup(dense_index(positive, "product_id", "item"), "product_id")
+    numbered = users.join_to(products.join_to(positive)).select("user", "item", "rating")
+    entries, size = measured(numbered, count=F.count("*"))
+
+    count = size["count"]
+    log.info("training non-negative %s on %d entries", settings, count)
+    if count:
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        blocks = max(cores, ceil(count / BLOCK_ENTRIES))
+        trained = ALS(
+            rank=settings.factors,
+            maxIter=settings.iterations,
+            alpha=float(settings.alpha),
+            regParam=settings.regularization,
+            seed=settings.seed,
+            implicitPrefs=True,
+            nonnegative=True,
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+        ).fit(entries)
+        user_vectors, product_vectors = trained.userFactors, trained.itemFactors
+    else:
+        user_vectors = product_vectors = entries.select("user", F.array().cast("array<float>"))
+
+    model = FactorModel(
+        users.rows.join(user_vectors.toDF("user", "features"), "user").drop("user"),
+        products.rows.join(product_vectors.toDF("item", "features"), "item").drop("item"),
+    )
+    return model.covering(ratings, settings.factors)

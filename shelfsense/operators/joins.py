@@ -77,6 +77,8 @@ def tile_groups(
     so work on a huge group spreads over many tasks and nothing is lost. `left_id` and `right_id`
     tell the rows of a group apart. Both frames are read twice.
     """
+    # Fresh column identities let both sides come from one frame, even in a cogroup.
+    right = right.toDF(*right.columns)
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     grids = sides.groupBy(*keys).agg(
         F.ceil(F.count_if("is_left") / left_rows).alias("left_parts"),

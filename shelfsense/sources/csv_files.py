@@ -92,7 +92,7 @@ def _split_fields(lines: DataFrame) -> DataFrame:
     # Through a generator the line is parsed once; a filter on a plain column would be pushed
     # below it and parse the line again for every field it tests.
     fields = lines.select("*", F.inline(F.array(F.from_csv("line", as_text, options))))
-    reason = F.when(F.col("malformed").isNotNull(), "field_count")
+    reason = F.when(F.col("malformed").isNotNull() | (F.col("line") == ""), "field_count")
     for name, pattern in INTERACTION_FIELDS.items():
         fits = F.coalesce(name, F.lit("")).rlike(rf"\A(?:{pattern})\z")
         reason = reason.when(~fits, f"bad_{name}")

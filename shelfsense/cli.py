@@ -3,24 +3,52 @@
 import argparse
 import json
 import logging
+import os
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfsense.errors import DataError
+from shelfsense import queries
+from shelfsense.errors import DataError, MissingInputError
+from shelfsense.operators import bots, lists, mllib_als
 from shelfsense.plans import behaviour_report, cross_sell, daily, export, homepage, load, study, tuning
-from shelfsense.plans.warehouse import Locations
+from shelfsense.plans.warehouse import Locations, Warehouse
 from shelfsense.session import build_session
 from shelfsense.settings import STUDY_MODEL, AlsSettings, RunSettings
-from shelfsense.sources import schemas
+from shelfsense.sources import key_value, schemas
 from shelfsense.sources.csv_files import read_export, read_lines
+from shelfsense.sources.tables import register_folder
+from shelfsense.streaming.clean_activities import CleanInteractions
+from shelfsense.streaming.history_refresh import LiveHistory
+from shelfsense.streaming.running_totals import BotWatch, LiveRatings
+from shelfsense.streaming.session_pairs import SessionPairs
+from shelfsense.streaming.sink import UNTIL_CAUGHT_UP, landed_files
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 30
-RECOMMENDERS = {"daily": daily.run_daily, "homepage": homepage.run_homepage, "cross-sell": cross_sell.run_cross_sell}
+
+# The URL may hold a password, which doesn't belong on a command line.
+REDIS_URL = "SHELFSENSE_REDIS_URL"
+
+RECOMMENDERS = {
+    "daily": (daily.run_daily, "refresh, run both recommenders and report"),
+    "homepage": (homepage.run_homepage, "refresh, train and publish the homepage lists"),
+    "cross-sell": (cross_sell.run_cross_sell, "refresh and publish the cross-sell lists"),
+    "republish": (daily.run_republish, "refresh the catalogue and rebuild all lists without training"),
+}
+STREAMS = {
+    "clean": schemas.ACTIVITIES,
+    "history": schemas.ACTIVITY_PAGES,
+    "bots": schemas.INTERACTIONS,
+    "ratings": schemas.INTERACTIONS,
+    "pairs": schemas.INTERACTIONS,
+}
+
+Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -29,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfsense").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args).show(SHOWN_ROWS)
+        args.run(SparkSession.getActiveSession() or build_session(args.master), args).show(SHOWN_ROWS, truncate=150)
     except DataError as error:
         log.error("%s", error)
         return 1
@@ -41,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
     commands = parser.add_subparsers(required=True, dest="command")
 
-    def command(name: str, run, purpose: str, *paths: str, timed: bool = False) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, purpose: str, *paths: str, timed: bool = False) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(run=run)
         for path in paths:
@@ -50,71 +78,160 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--as-of", type=int, default=int(time.time()), help="Unix seconds; by default now")
         return sub
 
-    for name, purpose in (
-        ("daily", "refresh, run both recommenders and report"),
-        ("homepage", "refresh, train and publish the homepage lists"),
-        ("cross-sell", "refresh and publish the cross-sell lists"),
-    ):
-        sub = command(name, _recommend, purpose, "activity-pages", "product-pages", "warehouse", timed=True)
+    _add_recommender_commands(command)
+    _add_analysis_commands(command)
+    return parser
+
+
+def _add_recommender_commands(command: Callable) -> None:
+    for name, (_, purpose) in RECOMMENDERS.items():
+        sub = command(name, _recommend, purpose, "warehouse", "product-pages", timed=True)
+        sub.add_argument("--activity-pages", required=name != "republish", metavar="PATH")
         for table in ("history", "homepage-lists", "cross-sell-lists"):
-            sub.add_argument(f"--initial-{table}", metavar="PATH", help="Parquet data to start from")
+            sub.add_argument(f"--initial-{table}", metavar="PATH", help="data to start from")
         sub.add_argument("--run-id", help="a run with an id that was used before is continued")
-        sub.add_argument("--strict", action="store_true", help="fail on future times and unknown actions")
-        _add_model_options(sub, AlsSettings())
+        _add_settings(sub, RunSettings(as_of=0), leave_out=("as_of", "model", "run_id"))
+        _add_settings(sub, AlsSettings())
+
+    sub = command("show", _show, "show the list that a visitor or a product page gets", "warehouse", timed=True)
+    subject = sub.add_mutually_exclusive_group(required=True)
+    subject.add_argument("--user")
+    subject.add_argument("--product", type=int)
+
+    sub = command("push", _push, f"copy published lists to the Redis server at ${REDIS_URL}", "warehouse")
+    sub.add_argument("lists", choices=["homepage", "cross-sell"])
+    sub.add_argument("--connections", type=int, default=key_value.CONNECTIONS)
+
+    sub = command("stream", _stream, "keep a table current from landing Parquet files", "input", "output", timed=True)
+    sub.add_argument("table", choices=STREAMS)
+    sub.add_argument("--history", metavar="PATH", help="Parquet interactions: the start of history, the bots of pairs")
+    sub.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"; by default stop when caught up')
+    sub.add_argument("--files-per-batch", type=int)
+
 
+def _add_analysis_commands(command: Callable) -> None:
     command("load", _load, "load the exports into the analytics tables", "interactions", "pairs", "output")
-    command("report", _report, "write the behaviour report", "interactions", "pairs", "output")
+    command("report", _report, "write the behaviour report on the tables of a load", "tables", "output")
     command("export-catalog", _export_catalog, "export the published products as CSV", "details", "output")
+
     sub = command("study", _study, "run the model study", "interactions", "details", "pairs", "output", timed=True)
-    _add_model_options(sub, STUDY_MODEL)
+    sub.add_argument("--mllib", action="store_true", help="train with MLlib's ALS")
+    _add_settings(sub, STUDY_MODEL)
+
     sub = command("tune", _tune, "rank model settings on held-out data", "interactions", "output", timed=True)
     sub.add_argument("--grid", type=json.loads, required=True, help='such as {"factors": [32, 64], "alpha": [40]}')
     sub.add_argument("--test-share", type=float, default=0.2)
     sub.add_argument("--max-combinations", type=int, default=tuning.MAX_COMBINATIONS)
-    return parser
 
+    sub = command("query", _query, "run a named query on a data folder", "data")
+    sub.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of %(choices)s")
+    sub.add_argument("--options", type=json.loads, default={}, help='such as {"product_id": 1001}')
+    sub.add_argument("--output", metavar="PATH", help="a new folder for the whole result as Parquet")
 
-def _add_model_options(parser: argparse.ArgumentParser, defaults: AlsSettings) -> None:
-    for field in fields(AlsSettings):
-        default = getattr(defaults, field.name)
-        parser.add_argument(f"--{field.name}", type=field.type, default=default, help=f"default: {default}")
+    command("sql", _sql, "run Spark SQL on the tables of a data folder", "data").add_argument("statement")
 
 
-def _from_options(settings_class: type, args: argparse.Namespace):
-    return settings_class(**{field.name: getattr(args, field.name) for field in fields(settings_class)})
+def _add_settings(parser: argparse.ArgumentParser, defaults: object, leave_out: Sequence[str] = ()) -> None:
+    """An option for each field of a settings object."""
+    for field in fields(defaults):
+        if field.name not in leave_out:
+            kind = {"action": argparse.BooleanOptionalAction} if field.type is bool else {"type": field.type}
+            option, default = f"--{field.name.replace('_', '-')}", getattr(defaults, field.name)
+            parser.add_argument(option, default=default, help=f"default: {default}", **kind)
 
 
-def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    settings = RunSettings(args.as_of, _from_options(AlsSettings, args), strict=args.strict, run_id=args.run_id)
-    log.info("starting %s; to continue it after a stop, pass --as-of %d again", settings.label, args.as_of)
-    return RECOMMENDERS[args.command](spark, _from_options(Locations, args), settings)
+def _from_options(settings_class: type, args: Arguments, **others):
+    given = {field.name: getattr(args, field.name) for field in fields(settings_class) if field.name in args}
+    return settings_class(**given, **others)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _recommend(spark: SparkSession, args: Arguments) -> DataFrame:
+    settings = _from_options(RunSettings, args, model=_from_options(AlsSettings, args))
+    log.info("starting %s; to continue it after a stop, pass --as-of %d again", settings.label, args.as_of)
+    run, _ = RECOMMENDERS[args.command]
+    return run(spark, _from_options(Locations, args), settings)
+
+
+def _show(spark: SparkSession, args: Arguments) -> DataFrame:
+    warehouse = Warehouse(spark, Locations(args.warehouse))
+    if args.user is not None:
+        return lists.homepage_list_of(warehouse.homepage_lists.read_existing(), args.user, args.as_of)
+    return warehouse.cross_sell_lists.read_existing().where(F.col("product_id") == args.product)
+
+
+def _push(spark: SparkSession, args: Arguments) -> DataFrame:
+    if REDIS_URL not in os.environ:
+        raise MissingInputError(f"set {REDIS_URL} to the server's URL")
+    warehouse = Warehouse(spark, Locations(args.warehouse))
+    store = (warehouse.homepage_lists if args.lists == "homepage" else warehouse.cross_sell_lists).read_existing()
+    key_value.send_lists(store, store.columns[0], key_value.redis_connector(os.environ[REDIS_URL]), args.connections)
+    return store.agg(F.count("*").alias("sent_lists"))
+
+
+def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    stream = landed_files(spark, args.input, STREAMS[args.table], args.files_per_batch)
+    trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
+
+    def history() -> DataFrame:
+        if args.history is None:
+            raise MissingInputError(f"the {args.table} stream needs --history")
+        return spark.read.schema(schemas.INTERACTIONS).parquet(args.history)
+
+    match args.table:
+        case "clean":
+            table = CleanInteractions(spark, args.output)
+        case "bots":
+            table = BotWatch(spark, args.output)
+        case "ratings":
+            table = LiveRatings(spark, args.output, args.as_of)
+        case "pairs":
+            table = SessionPairs(spark, args.output, bots.bot_list(history()))
+        case _:
+            table = LiveHistory(spark, args.output)
+            table.seed(history(), args.as_of)
+    table.start(stream, trigger).awaitTermination()
+    return table.read()
+
+
+def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     return load.run_analytics_load(spark, args.interactions, args.pairs, args.output)
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    interactions = read_export(spark, args.interactions, schemas.INTERACTIONS)
-    pairs = read_export(spark, args.pairs, schemas.PRODUCT_PAIRS)
+def _report(spark: SparkSession, args: Arguments) -> DataFrame:
+    interactions = load.interactions_table(spark, args.tables).read_existing().select(*schemas.INTERACTION_COLUMNS)
+    pairs = load.pairs_table(spark, args.tables).read_existing()
     return behaviour_report.run_behaviour_report(interactions, pairs, args.output)
 
 
-def _export_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _export_catalog(spark: SparkSession, args: Arguments) -> DataFrame:
     details = read_export(spark, args.details, schemas.PRODUCT_DETAILS, multiline=True)
     return export.export_published_catalog(details, args.output).read()
 
 
-def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _study(spark: SparkSession, args: Arguments) -> DataFrame:
     lines = read_lines(spark, args.interactions)
     details = read_export(spark, args.details, schemas.PRODUCT_DETAILS, multiline=True)
     pairs = read_export(spark, args.pairs, schemas.PRODUCT_PAIRS)
-    return study.run_model_study(lines, details, pairs, args.output, args.as_of, _from_options(AlsSettings, args))
+    settings, trainer = _from_options(AlsSettings, args), mllib_als.fit if args.mllib else study.train
+    return study.run_model_study(lines, details, pairs, args.output, args.as_of, settings, trainer)
 
 
-def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
     lines = read_lines(spark, args.interactions)
     results = tuning.run_parameter_search(
         lines, args.output, args.as_of, args.grid, args.test_share, args.max_combinations
     )
     return results.orderBy("rank")
+
+
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
+    result = queries.by_name()[args.name](spark, args.data, **args.options)
+    if args.output is None:
+        return result
+    result.write.parquet(args.output)
+    return spark.read.parquet(args.output)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    register_folder(spark, args.data)
+    return spark.sql(args.statement)

@@ -32,17 +32,16 @@ def as_matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def pack_rows(matrix: np.ndarray) -> pa.Array:
-    """Each row of a double matrix as one binary value, which Spark moves without decoding."""
+    """Each row of a matrix as one binary value, which Spark moves without decoding."""
     rows, width = matrix.shape
-    buffer = pa.py_buffer(np.ascontiguousarray(matrix, dtype=np.float64))
-    return pa.Array.from_buffers(pa.binary(8 * width), rows, [None, buffer]).cast(pa.binary())
+    buffer = pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(pa.binary(matrix.itemsize * width), rows, [None, buffer]).cast(pa.binary())
 
 
-def unpack_rows(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """The inverse of `pack_rows`, for a non-empty column."""
-    if isinstance(packed, pa.ChunkedArray):
-        packed = packed.cast(pa.large_binary()).combine_chunks()
+def unpack_rows(packed: pa.ChunkedArray | pa.Array, dtype: type = np.float64) -> np.ndarray:
+    """A non-empty column that `pack_rows` made from numbers of `dtype`, as a double matrix."""
+    chunks = packed.chunks if isinstance(packed, pa.ChunkedArray) else [packed]
     size = len(packed[0].as_py())
-    rows = packed.cast(pa.binary(size))
-    values = np.frombuffer(rows.buffers()[1], np.float64, len(rows) * size // 8, rows.offset * size)
-    return values.reshape(len(rows), -1)
+    rows = [chunk.cast(pa.binary(size)) for chunk in chunks if len(chunk)]
+    values = [np.frombuffer(part.buffers()[1].slice(part.offset * size, len(part) * size), dtype) for part in rows]
+    return np.concatenate(values, dtype=np.float64).reshape(len(packed), -1)

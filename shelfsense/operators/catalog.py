@@ -44,17 +44,15 @@ def aligned(rows: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def coverage(rows: DataFrame, products: DataFrame) -> dict[str, int]:
-    """How many products of `rows` the catalogue lacks, and how many can't be recommended."""
-    return (
-        aligned(rows, products)
-        .agg(
-            F.count_if(~F.col("in_catalog")).alias("missing_products"),
-            F.count_if(~F.col("available")).alias("unavailable_products"),
-        )
-        .first()
-        .asDict()
-    )
+def unavailable(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The products met in `rows` that can't be recommended, with the data that says why."""
+    return aligned(rows, products).where(~F.col("available")).drop("available")
+
+
+def count_unavailable(found: DataFrame) -> dict[str, int]:
+    """How many products `unavailable` has found, and how many of them the catalogue lacks."""
+    missing = F.count_if(~F.col("in_catalog")).alias("missing_products")
+    return found.agg(missing, F.count("*").alias("unavailable_products")).first().asDict()
 
 
 def fill_profile(table: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfsense.operators import scoring
 from shelfsense.operators.factors import FactorModel
 from shelfsense.operators.joins import Lookup
 from shelfsense.operators.ranking import top_per_key
-from shelfsense.session import checkpointed
+from shelfsense.session import checkpointed, measured
 
 CUTOFF = 10
 
@@ -84,11 +84,12 @@ class CatalogRanking:
         The model must have a vector for every user and product of the pairs. A user who has met
         every product can't be judged.
         """
-        users = self.users.withColumn("irrelevant", model.products.count() - F.col("met"))
+        products, catalogue = measured(model.products, size=F.count("*"))
+        users = self.users.withColumn("irrelevant", catalogue["size"] - F.col("met"))
         users = users.where(F.col("irrelevant") > 0)
         vectors = checkpointed(model.users.join(users, "user_uid", "left_semi"))
         known = self.pairs.where(~F.col("is_relevant"))
-        ranked = scoring.top_products(vectors, model.products, CUTOFF, exclude=known)
+        ranked = scoring.top_products(vectors, products, CUTOFF, exclude=known)
         hits = ranked.join(self.pairs.where("is_relevant"), ["user_uid", "product_id"], "left_semi")
         judged = users.join(hits.groupBy("user_uid").agg(_places(F.col("rank"))), "user_uid", "left")
         means = judged.withColumn("places", F.coalesce("places", F.array().cast("array<int>"))).agg(

@@ -26,11 +26,13 @@ class FactorModel:
 
         def fill(vectors: DataFrame, key: str) -> DataFrame:
             every_key = matrix.select(key).distinct().join(vectors, key, "left")
-            return checkpointed(every_key.withColumn("features", F.coalesce("features", zeros(factors))))
+            return every_key.withColumn("features", F.coalesce("features", zeros(factors)))
 
-        return replace(
-            self, users=fill(self.users, "user_uid"), products=fill(self.products, "product_id")
-        )
+        return replace(self, users=fill(self.users, "user_uid"), products=fill(self.products, "product_id"))
+
+    def checkpointed(self) -> "FactorModel":
+        """The model computed once, for work that reads it several times."""
+        return replace(self, users=checkpointed(self.users), products=checkpointed(self.products))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add each pair's `prediction`; null if the model lacks its user or its product."""
@@ -44,3 +46,12 @@ class FactorModel:
         users = self.users.select(F.lit("user"), "user_uid", "features")
         products = self.products.select(F.lit("product"), F.col("product_id").cast("string"), "features")
         return users.union(products).toDF("side", "entity", "features")
+
+    @classmethod
+    def from_table(cls, rows: DataFrame) -> "FactorModel":
+        """The inverse of `as_table`."""
+        users, products = (rows.where(F.col("side") == side) for side in ("user", "product"))
+        return cls(
+            users.select(F.col("entity").alias("user_uid"), "features"),
+            products.select(F.col("entity").try_cast("bigint").alias("product_id"), "features"),
+        )

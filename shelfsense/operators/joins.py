@@ -35,7 +35,8 @@ class Lookup:
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to this table, as 'inner', 'left', 'left_semi' or 'left_anti'.
 
-        The keys of `rows` should not be null. They keep their column order.
+        The keys of `rows` should not be null. They keep their column order. For the last two
+        kinds, which only filter, this table may repeat its keys.
         """
         if self.is_small:
             joined = rows.join(F.broadcast(self.rows), self.keys, how)
@@ -47,10 +48,11 @@ class Lookup:
     def _split_join(self, rows: DataFrame, how: str) -> DataFrame:
         by_frequency = rows.groupBy(self.keys).count().orderBy(F.desc("count"))
         hot_keys = F.broadcast(checkpointed(by_frequency.limit(HOT_KEYS).drop("count")))
-        hot_lookup = F.broadcast(self.rows.join(hot_keys, self.keys, "left_semi"))
+        table = self.rows.select(self.keys).distinct() if how in ("left_semi", "left_anti") else self.rows
+        hot_lookup = F.broadcast(table.join(hot_keys, self.keys, "left_semi"))
         hot = rows.join(hot_keys, self.keys, "left_semi").join(hot_lookup, self.keys, how)
         others = rows.join(hot_keys, self.keys, "left_anti")
-        return hot.unionByName(others.join(self.rows.hint("merge"), self.keys, how))
+        return hot.unionByName(others.join(table.hint("merge"), self.keys, how))
 
 
 def _bytes(field: StructField) -> Column:

@@ -33,6 +33,12 @@ def unexpired(store: DataFrame, as_of: int) -> DataFrame:
     return store.where(F.col("expires_at") > as_of)
 
 
+def homepage_list_of(store: DataFrame, user_uid: str, as_of: int) -> DataFrame:
+    """The entry that a visitor is shown: their own or, failing that, the overall list."""
+    key = F.col("list_key")
+    return unexpired(store, as_of).where(key.isin(user_uid, OVERALL_LIST_KEY)).orderBy(key != user_uid).limit(1)
+
+
 def upsert(store: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     """The `fresh` lists and the stored ones under other keys, told apart by `refreshed`."""
     values = [name for name in fresh.columns if name != key]

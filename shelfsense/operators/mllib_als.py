@@ -1,4 +1,7 @@
-"""The model study's ALS: MLlib's implicit-feedback solver with non-negative factors."""
+"""MLlib's implicit-feedback ALS on the library's tables, for figures comparable with other MLlib models.
+
+It keeps all entries of a product in one block, so prefer `als` where one product dominates.
+"""
 
 import logging
 from math import ceil
@@ -36,7 +39,7 @@ def fit(ratings: DataFrame, settings: AlsSettings = STUDY_MODEL) -> FactorModel:
     entries, size = measured(numbered, count=F.count("*"))
 
     count = size["count"]
-    log.info("training non-negative %s on %d entries", settings, count)
+    log.info("training %s with MLlib on %d entries", settings, count)
     if count:
         cores = ratings.sparkSession.sparkContext.defaultParallelism
         blocks = max(cores, ceil(count / BLOCK_ENTRIES))
@@ -47,7 +50,7 @@ def fit(ratings: DataFrame, settings: AlsSettings = STUDY_MODEL) -> FactorModel:
             regParam=settings.regularization,
             seed=settings.seed,
             implicitPrefs=True,
-            nonnegative=True,
+            nonnegative=settings.nonnegative,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
         ).fit(entries)

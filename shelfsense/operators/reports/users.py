@@ -1,7 +1,7 @@
 """Reports on users: profiles, segments, funnel and retention.
 
-Each reduces the history to one row per user first, so a hot user is summed up inside every task
-before anything is shuffled. Windows without partitions run over a handful of segments only.
+Most take the `user_summary`, in which a hot user is summed up inside every task before anything is
+shuffled. Windows without partitions run over a handful of segments only.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,46 +38,45 @@ CONVERSION_SEGMENTS = {1: "Neaktivan", 5: "Umereni", 20: "Aktivan", 100: "Power
 RETENTION_BUCKETS = (1, 2, 5, 10, 20, 50, 1_000)
 
 
-def user_totals(interactions: DataFrame, *measures: Column) -> DataFrame:
-    """Each user's `total_interactions`, and any further aggregates."""
-    return interactions.groupBy("user_uid").agg(F.count("*").alias("total_interactions"), *measures)
+def user_summary(interactions: DataFrame) -> DataFrame:
+    """One row per user with every measure of the reports below.
 
-
-def user_profiles(interactions: DataFrame) -> DataFrame:
-    """Volume, breadth, first and last visit and active days of every user."""
-    profiles = user_totals(
-        interactions,
+    Spark computes only the measures that a report uses. To run several, checkpoint it once.
+    """
+    return interactions.groupBy("user_uid").agg(
+        F.count("*").alias("total_interactions"),
         F.countDistinct("product_id").alias("unique_products"),
         F.min("created").alias("first_ts"),
         F.max("created").alias("last_ts"),
         F.countDistinct(utc_date()).alias("active_days"),
+        *[count_action(action).alias(f"{action}_count") for action in (VIEW, CART, PURCHASE)],
     )
-    return profiles.withColumn("span_days", (F.col("last_ts") - F.col("first_ts")) / DAY)
 
 
-def top_users(interactions: DataFrame, limit: int = 20) -> DataFrame:
-    users = user_totals(
-        interactions,
-        F.countDistinct("product_id").alias("unique_products"),
-        count_action(CART).alias("add_to_cart_count"),
-        count_action(VIEW).alias("content_view_count"),
-    )
-    return top_rows(users, [F.desc("total_interactions"), "user_uid"], limit)
+def user_profiles(summary: DataFrame) -> DataFrame:
+    """Volume, breadth, first and last visit and active days of every user."""
+    measures = ["total_interactions", "unique_products", "first_ts", "last_ts", "active_days"]
+    return summary.select("user_uid", *measures, (_span_seconds() / DAY).alias("span_days"))
+
 
+def top_users(summary: DataFrame, limit: int = 20) -> DataFrame:
+    measures = ["total_interactions", "unique_products", "add_to_cart_count", "content_view_count"]
+    return top_rows(summary.select("user_uid", *measures), [F.desc("total_interactions"), "user_uid"], limit)
 
-def activity_rank(interactions: DataFrame) -> DataFrame:
+
+def activity_rank(summary: DataFrame) -> DataFrame:
     """Every user's competition rank by interactions. Only the distinct totals are sorted."""
-    users = checkpointed(user_totals(interactions))
+    users = checkpointed(summary.select("user_uid", "total_interactions"))
     levels = users.groupBy("total_interactions").count()
     ahead = with_preceding_total(levels, F.desc("total_interactions"), F.col("count"), "ahead")
     ranks = ahead.select("total_interactions", (F.col("ahead") + 1).alias("activity_rank"))
     return Lookup(ranks, "total_interactions").join_to(users)
 
 
-def activity_bucket_members(interactions: DataFrame) -> DataFrame:
+def activity_bucket_members(summary: DataFrame) -> DataFrame:
     """Every user with their activity bucket, and that bucket's size and share."""
     bucket_from = bucket("total_interactions", {bound: bound for bound in ACTIVITY_BUCKETS})
-    users = checkpointed(user_totals(interactions).withColumn("bucket_from", bucket_from))
+    users = checkpointed(summary.select("user_uid", "total_interactions", bucket_from.alias("bucket_from")))
     sizes = users.groupBy("bucket_from").agg(F.count("*").alias("bucket_users"))
     one_row_per_bucket = F.broadcast(sizes.withColumn("bucket_pct", _share("bucket_users")))
     return users.join(one_row_per_bucket, "bucket_from").select(
@@ -85,44 +84,34 @@ def activity_bucket_members(interactions: DataFrame) -> DataFrame:
     )
 
 
-def activity_segments(interactions: DataFrame) -> DataFrame:
+def activity_segments(summary: DataFrame) -> DataFrame:
     segment = bucket("total_interactions", ACTIVITY_SEGMENTS).alias("segment")
-    sizes = user_totals(interactions).groupBy(segment).agg(F.count("*").alias("user_count"))
+    sizes = summary.groupBy(segment).agg(F.count("*").alias("user_count"))
     return sizes.withColumn("user_pct", _share("user_count"))
 
 
-def segment_conversion(interactions: DataFrame) -> DataFrame:
+def segment_conversion(summary: DataFrame) -> DataFrame:
     """Purchase rate, cart use and active span of four activity segments."""
-    users = user_totals(
-        interactions,
-        F.countDistinct("product_id").alias("unique_products"),
-        (F.max("created") - F.min("created")).alias("span_seconds"),
-        _did(PURCHASE).alias("bought"),
-        _did(CART).alias("carted"),
-    )
     size = F.count("*")
-    return users.groupBy(bucket("total_interactions", CONVERSION_SEGMENTS).alias("segment")).agg(
+    return summary.groupBy(bucket("total_interactions", CONVERSION_SEGMENTS).alias("segment")).agg(
         size.alias("user_count"),
         rounded_ratio(F.sum("total_interactions"), size, 1).alias("avg_interactions"),
         rounded_ratio(F.sum("unique_products"), size, 1).alias("avg_unique_products"),
-        F.count_if("bought").alias("purchasers"),
-        rounded_ratio(100 * F.count_if("bought"), size, 2).alias("purchase_rate_pct"),
-        F.count_if("carted").alias("cart_users"),
-        rounded_ratio(F.sum("span_seconds"), size * DAY, 1).alias("avg_active_days"),
+        F.count_if(_did(PURCHASE)).alias("purchasers"),
+        rounded_ratio(100 * F.count_if(_did(PURCHASE)), size, 2).alias("purchase_rate_pct"),
+        F.count_if(_did(CART)).alias("cart_users"),
+        rounded_ratio(F.sum(_span_seconds()), size * DAY, 1).alias("avg_active_days"),
     )
 
 
-def conversion_funnel(interactions: DataFrame) -> DataFrame:
+def conversion_funnel(summary: DataFrame) -> DataFrame:
     """How many users viewed, carted and bought, in any order and on any products."""
-    users = interactions.groupBy("user_uid").agg(
-        _did(VIEW).alias("viewed"), _did(CART).alias("carted"), _did(PURCHASE).alias("bought")
-    )
-    return users.agg(
+    return summary.agg(
         F.count("*").alias("total_users"),
-        F.count_if("viewed").alias("users_with_view"),
-        F.count_if("carted").alias("users_with_cart"),
-        F.count_if("bought").alias("users_with_purchase"),
-        F.count_if(F.col("viewed") & F.col("carted")).alias("view_and_cart"),
+        F.count_if(_did(VIEW)).alias("users_with_view"),
+        F.count_if(_did(CART)).alias("users_with_cart"),
+        F.count_if(_did(PURCHASE)).alias("users_with_purchase"),
+        F.count_if(_did(VIEW) & _did(CART)).alias("view_and_cart"),
     ).withColumns(
         {
             "view_rate": percent_or_zero("users_with_view", "total_users"),
@@ -142,11 +131,10 @@ def user_day_stats(interactions: DataFrame) -> DataFrame:
     )
 
 
-def retention_buckets(interactions: DataFrame) -> DataFrame:
+def retention_buckets(summary: DataFrame) -> DataFrame:
     """Users by their number of active days, and the share who came on more than one."""
-    users = interactions.groupBy("user_uid").agg(F.countDistinct(utc_date()).alias("active_days"))
     bucket_from = bucket("active_days", {bound: bound for bound in RETENTION_BUCKETS})
-    sizes = users.groupBy(bucket_from.alias("bucket_from")).agg(F.count("*").alias("user_count"))
+    sizes = summary.groupBy(bucket_from.alias("bucket_from")).agg(F.count("*").alias("user_count"))
     returning = F.when(F.col("bucket_from") >= 2, F.col("user_count")).otherwise(0)
     return sizes.withColumn("returning_pct", percent(_total(returning), _total("user_count")))
 
@@ -163,7 +151,11 @@ def multi_product_carts(interactions: DataFrame) -> DataFrame:
 
 
 def _did(action: str) -> Column:
-    return count_action(action) > 0
+    return F.col(f"{action}_count") > 0
+
+
+def _span_seconds() -> Column:
+    return F.col("last_ts") - F.col("first_ts")
 
 
 def _total(amount: Column | str) -> Column:

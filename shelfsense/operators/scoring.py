@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfsense.functions.top_scores import best_in_rows
 from shelfsense.functions.vectors import as_matrix, flattened
 from shelfsense.operators.ranking import top_per_key, top_rows
-from shelfsense.session import measured
+from shelfsense.session import measured, parallelism
 
 RANKED = "user_uid string, rank int, product_id bigint, score double"
 
@@ -55,6 +55,11 @@ def top_products(
         min(ceil(cores / shards), ceil(work / MIN_TILE_WORK)),
     )
 
+    # Every block gets a copy of the products. However few they are, no task should make all copies.
+    copying_tasks = min(parallelism(users.sparkSession), blocks * product_values // tile_values)
+    if copying_tasks > 1:
+        products = products.repartition(copying_tasks, "product_id")
+
     own_shard = F.pmod(F.hash("product_id"), F.lit(shards))
     users = users.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     if exclude is not None:

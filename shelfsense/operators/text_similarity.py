@@ -1,12 +1,18 @@
-"""Products that go together by their wording, which needs no interactions and so suits new ones."""
+"""Products that go together by their wording, which needs no interactions and so suits new ones.
+
+The search is exact, yet a large category isn't compared pair by pair. It is cut into shelves of
+similar texts, and each product's list within its shelf sets a bar. A product can only be beaten by
+others that share one of its heaviest words, because its remaining words together are too light to
+reach the bar (prefix filtering; Bayardo, Ma and Srikant, 2007). A second pass looks at just those.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsense.functions.top_scores import best_in_rows
-from shelfsense.functions.vectors import flattened
+from shelfsense.functions.vectors import dot, flattened
 from shelfsense.operators import catalog
 from shelfsense.operators.joins import Lookup, tile_groups
 from shelfsense.operators.ranking import top_per_key
@@ -14,73 +20,128 @@ from shelfsense.session import checkpointed, parallelism
 from shelfsense.settings import LIST_SIZE
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-TILE_ROWS = 2_000
+TILE_ROWS = 1_000
 TERMS_PER_PASS = 2_048
 
+# Similarities are rounded, so that equal texts tie in whatever order their terms were summed.
+DECIMALS = 9
+
+MATCHES = "product_id bigint, category string, compatible_id bigint, similarity double"
+
 
 def compatible_products(details: DataFrame, size: int = LIST_SIZE, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For each product, the published ones of its category with the most similar text.
 
     `similarity` is the cosine of the TF-IDF vectors of title and description; ties go to the
-    smaller id. The result is exact: a large category is compared in tiles whose short lists are
-    merged. A product without a category has no suggestions.
+    smaller id. A product without a category has no suggestions.
     """
-    vectors = checkpointed(_term_vectors(details.where(F.col("category").isNotNull())))
-    tiled = tile_groups(
-        vectors,
-        catalog.published(vectors),
-        ["category"],
-        left_id=["id"],
-        right_id=["id"],
-        left_rows=tile_rows,
-        right_rows=tile_rows,
-    )
-
-    def compare(products: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _compare_tile(products, candidates.sort_by("id"), size)
+    products = checkpointed(_term_vectors(details.where(F.col("category").isNotNull())))
+    # Products of one wording tie with each other, so only the first few can be on any list.
+    candidates = checkpointed(_first_ids(catalog.published(products), ["category", "wording"], size))
+    shelf_counts = candidates.groupBy("category").agg(F.ceil(F.count("*") / tile_rows).alias("shelves"))
+    large = Lookup(shelf_counts.where(F.col("shelves") > 1), "category")
 
-    tile, tasks = ["category", "tile"], parallelism(details.sparkSession)
-    products, candidates = (side.repartition(tasks, *tile).groupBy(*tile) for side in tiled)
-    found = products.cogroup(candidates).applyInArrow(
-        compare, "product_id bigint, category string, compatible_id bigint, similarity double"
-    )
-    best = top_per_key(found, ["product_id"], [F.desc("similarity"), "compatible_id"], size)
-    return best.select("product_id", "category", "rank", "compatible_id", "similarity")
+    # Terms are hashes, so the least of them is a MinHash: the more words two texts share, the likelier it is equal.
+    shelf = F.coalesce(F.pmod(F.array_min("terms"), "shelves"), F.lit(0))
+    shelved = (large.join_to(side, "left").withColumn("group", shelf) for side in (products, candidates))
+    matches = _match_in_groups(*shelved, size, tile_rows)
+    if large.count:
+        matches = checkpointed(_ranked(matches, size))
+        unsure = (large.join_to(side, "left_semi") for side in (products, candidates))
+        matches = matches.drop("rank").union(_match_across_shelves(*unsure, matches, size, tile_rows))
+        matches = matches.dropDuplicates(["product_id", "category", "compatible_id"])
+    return _ranked(matches, size).select("product_id", "category", "rank", "compatible_id", "similarity")
 
 
 def _term_vectors(products: DataFrame) -> DataFrame:
-    """Each product with its hashed `terms` and their `weights`, of unit length; null without words."""
+    """Each product with its hashed `terms` and their `weights`, heaviest first; null without words.
+
+    A word of one product only counts towards its vector's length, but can't match and is left out.
+    Products with equal vectors have the same `wording`.
+    """
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description")), F.lit(WORD), 0)
     counts = checkpointed(
-        products.select("id", F.explode(words).alias("word"))
-        .groupBy("id", F.xxhash64("word").alias("term"))
-        .count()
+        products.select("id", F.explode(words).alias("word")).groupBy("id", F.xxhash64("word").alias("term")).count()
     )
-    idf = F.ln((1 + products.count()) / (1 + F.count("*"))) + 1
-    rarity = Lookup(counts.groupBy("term").agg(idf.alias("idf")), "term")
-    weighted = rarity.join_to(counts).withColumn("weight", (1 + F.ln("count")) * F.col("idf"))
-    vectors = weighted.groupBy("id").agg(
-        F.collect_list(F.struct("term", "weight")).alias("vector"),
-        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
+    usage = Lookup(counts.groupBy("term").agg(F.count("*").alias("products")), "term")
+    idf = F.ln((1 + products.count()) / (1 + F.col("products"))) + 1
+    entry = F.struct(
+        ((1 + F.ln("count")) * idf).alias("weight"), F.when(F.col("products") > 1, F.col("term")).alias("term")
     )
+    vectors = usage.join_to(counts).groupBy("id").agg(F.sort_array(F.collect_list(entry), asc=False).alias("vector"))
+    shared = F.filter("vector", lambda entry: entry["term"].isNotNull())
     return products.join(vectors, "id", "left").select(
         "id",
         "category",
         "status",
-        F.col("vector.term").alias("terms"),
-        F.transform("vector.weight", lambda weight: weight / F.col("length")).alias("weights"),
+        F.sha2(F.to_json("vector"), 256).alias("wording"),
+        shared["term"].alias("terms"),
+        shared["weight"].alias("weights"),
+        F.coalesce(F.sqrt(dot("vector.weight", "vector.weight")), F.lit(1.0)).alias("length"),
+        F.lit(0.0).alias("bar"),
+    )
+
+
+def _match_across_shelves(
+    products: DataFrame, candidates: DataFrame, ranked: DataFrame, size: int, tile_rows: int
+) -> DataFrame:
+    """Every match that could displace one of the `ranked` ones."""
+    bars = ranked.where(F.col("rank") == size).select("product_id", "similarity").toDF("id", "bar")
+    products = checkpointed(products.drop("bar").join(bars, "id", "left").fillna({"bar": 0.0}))
+    # With a bar of 0 there is no need to share a word, and the smallest ids fill the list.
+    unfilled, fillers = products.where(F.col("bar") == 0), _first_ids(candidates, ["category"], size)
+    return _match_in_groups(
+        products.withColumn("group", F.explode(_decisive_terms())).union(unfilled.withColumn("group", F.lit(0))),
+        candidates.withColumn("group", F.explode("terms")).union(fillers.withColumn("group", F.lit(0))),
+        size,
+        tile_rows,
     )
 
 
-def _compare_tile(products: pa.Table, candidates: pa.Table, size: int) -> pa.Table:
+def _decisive_terms() -> Column:
+    """A product's terms without the lightest ones, which together can't give a cosine of `bar`."""
+    needed = F.pow(F.greatest(F.col("bar") - 10**-DECIMALS, F.lit(0.0)) * F.col("length"), 2)
+
+    def leave_out(state: Column, weight: Column) -> Column:
+        left = state["needed"] - weight * weight
+        return F.struct(left.alias("needed"), (state["decisive"] + (left <= 0).cast("int")).alias("decisive"))
+
+    counted = F.aggregate(F.reverse("weights"), F.struct(needed.alias("needed"), F.lit(0).alias("decisive")), leave_out)
+    return F.slice("terms", 1, counted["decisive"])
+
+
+def _first_ids(products: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """Enough of each key's first products to fill a list, even for one that is among them."""
+    return top_per_key(products, keys, ["id"], size + 1).drop("rank")
+
+
+def _ranked(matches: DataFrame, size: int) -> DataFrame:
+    return top_per_key(matches, ["product_id"], [F.desc("similarity"), "compatible_id"], size)
+
+
+def _match_in_groups(products: DataFrame, candidates: DataFrame, size: int, tile_rows: int) -> DataFrame:
+    """Each product's best candidates in every tile of its `category` and `group`."""
+    group = ["category", "group"]
+    sides = (side.select(*group, "id", "terms", "weights", "length", "bar") for side in (products, candidates))
+    tiled = tile_groups(*sides, group, left_id=["id"], right_id=["id"], left_rows=tile_rows, right_rows=2 * tile_rows)
+
+    def match(product_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
+        return _match_tile(product_rows, candidate_rows.sort_by("id"), size)
+
+    tasks = parallelism(products.sparkSession)
+    left, right = (side.repartition(tasks, *group, "tile").groupBy(*group, "tile") for side in tiled)
+    return left.cogroup(right).applyInArrow(match, MATCHES)
+
+
+def _match_tile(products: pa.Table, candidates: pa.Table, size: int) -> pa.Table:
     ids, candidate_ids = products["id"].to_numpy(), candidates["id"].to_numpy()
     shared = np.intersect1d(flattened(products["terms"])[0], flattened(candidates["terms"])[0])
     scores = np.zeros((len(products), len(candidates)))
     for first in range(0, len(shared), TERMS_PER_PASS):
         terms = shared[first : first + TERMS_PER_PASS]
         scores += _dense(products, terms) @ _dense(candidates, terms).T
-    # Rounding makes equal texts tie, in whatever order their terms were summed.
-    scores = np.where(ids[:, None] == candidate_ids, -np.inf, scores.round(9))
+    scores = scores.round(DECIMALS)
+    scores[(ids[:, None] == candidate_ids) | (scores < products["bar"].to_numpy()[:, None])] = -np.inf
     rows, _, columns = best_in_rows(scores, size)
     return pa.table(
         {
@@ -93,10 +154,10 @@ def _compare_tile(products: pa.Table, candidates: pa.Table, size: int) -> pa.Tab
 
 
 def _dense(products: pa.Table, sorted_terms: np.ndarray) -> np.ndarray:
-    """The products' weights for some terms, as a matrix."""
+    """Some terms of the products' vectors, scaled to unit length, as a matrix."""
     (terms, rows), (weights, _) = flattened(products["terms"]), flattened(products["weights"])
     columns = np.searchsorted(sorted_terms, terms).clip(max=len(sorted_terms) - 1)
     wanted = sorted_terms[columns] == terms
     matrix = np.zeros((len(products), len(sorted_terms)))
-    matrix[rows[wanted], columns[wanted]] = weights[wanted]
+    matrix[rows[wanted], columns[wanted]] = (weights / products["length"].to_numpy()[rows])[wanted]
     return matrix

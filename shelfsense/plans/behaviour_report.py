@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from shelfsense.operators.reports import latency, pairs, periods, products, users
+from shelfsense.session import checkpointed
 from shelfsense.sources.versioned import VersionedTable
 
 # The analyses are independent, and most end in a stage too small to keep a cluster busy.
@@ -17,19 +18,21 @@ Analysis = Callable[[DataFrame], DataFrame]
 
 OF_INTERACTIONS: dict[str, Analysis] = {
     "action_counts": products.action_counts,
-    "top_users": users.top_users,
     "top_products": products.top_products,
     "best_conversion": products.best_conversion,
     "hourly_activity": periods.hourly_activity,
     "weekday_activity": periods.weekday_activity,
     "month_of_year_activity": periods.month_of_year_activity,
-    "conversion_funnel": users.conversion_funnel,
     "user_day_stats": users.user_day_stats,
-    "activity_bucket_members": users.activity_bucket_members,
-    "retention_buckets": users.retention_buckets,
     "multi_product_carts": users.multi_product_carts,
     "view_to_cart_latency": lambda rows: latency.latency_summary(latency.view_to_cart_gaps(rows)),
 }
+OF_USERS: dict[str, Analysis] = {
+    "top_users": users.top_users,
+    "conversion_funnel": users.conversion_funnel,
+    "activity_bucket_members": users.activity_bucket_members,
+    "retention_buckets": users.retention_buckets,
+}
 OF_PAIRS: dict[str, Analysis] = {
     "pairs_per_product": pairs.pairs_per_product,
     "weight_buckets_bounded": lambda rows: pairs.weight_buckets(rows, pairs.BOUNDED_RANGES),
@@ -40,7 +43,7 @@ OF_PAIRS: dict[str, Analysis] = {
 
 def run_behaviour_report(interactions: DataFrame, pair_weights: DataFrame, output: str) -> DataFrame:
     """Replace one table per analysis under `output`, and return the headlines read from them."""
-    spark = interactions.sparkSession
+    spark, per_user = interactions.sparkSession, checkpointed(users.user_summary(interactions))
 
     def write(name: str, analysis: Analysis, source: DataFrame) -> DataFrame:
         result = analysis(source)
@@ -52,7 +55,7 @@ def run_behaviour_report(interactions: DataFrame, pair_weights: DataFrame, outpu
     with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
         written = {
             name: pool.submit(in_session(write), name, analysis, source)
-            for analyses, source in ((OF_INTERACTIONS, interactions), (OF_PAIRS, pair_weights))
+            for analyses, source in ((OF_INTERACTIONS, interactions), (OF_USERS, per_user), (OF_PAIRS, pair_weights))
             for name, analysis in analyses.items()
         }
         return _headlines({name: future.result() for name, future in written.items()})

@@ -9,7 +9,6 @@ from shelfsense.errors import MissingInputError
 from shelfsense.operators import catalog, cross_sell, lists, sessions
 from shelfsense.plans.refresh import Refreshed, refresh
 from shelfsense.plans.warehouse import Locations, Warehouse
-from shelfsense.session import measured
 from shelfsense.settings import RunSettings
 from shelfsense.sources.schemas import OFFERED
 from shelfsense.sources.versioned import Figures
@@ -28,22 +27,30 @@ def update_cross_sell(warehouse: Warehouse, data: Refreshed, settings: RunSettin
     """Weigh the refreshed history's pairs and publish, unless this run has already done so."""
     if done := warehouse.cross_sell_lists.figures(settings.label):
         return done
-    events = sessions.active_events(data.humans)
-    pairs, size = measured(sessions.pair_weights(events), pairs=F.count("*"))
-    if not size["pairs"]:
-        raise MissingInputError("no user met two products within one session; nothing is published")
-    figures = {
-        **data.bot_figures,
-        "rows_after_thresholds": events.count(),
-        **size,
-        **catalog.coverage(pairs.select(F.col(OFFERED).alias("product_id")), data.products),
-    }
+    figures = {**data.bot_figures, **update_pair_weights(warehouse, data.humans, settings)}
+    pairs = warehouse.pair_weights.read()
+    offered = pairs.select(F.col(OFFERED).alias("product_id"))
+    figures |= catalog.count_unavailable(catalog.unavailable(offered, data.products))
     offers = cross_sell.best_offers(pairs, data.products, settings.list_size)
     figures = publish(warehouse, pairs, offers, settings, figures)
     log.info("cross-sell lists published: %s", figures)
     return figures
 
 
+def update_pair_weights(warehouse: Warehouse, humans: DataFrame, settings: RunSettings) -> Figures:
+    """Weigh and store the session pairs, unless this run has already done so."""
+    if done := warehouse.pair_weights.figures(settings.label):
+        return done
+    events = sessions.active_events(humans)
+
+    def review(written: DataFrame) -> Figures:
+        if not (pairs := written.count()):
+            raise MissingInputError("no user met two products within one session; nothing is published")
+        return {"rows_after_thresholds": events.count(), "pairs": pairs}
+
+    return warehouse.pair_weights.replace(sessions.pair_weights(events), settings.label, review)
+
+
 def publish(
     warehouse: Warehouse,
     pairs: DataFrame,

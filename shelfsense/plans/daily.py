@@ -3,12 +3,14 @@
 import logging
 import time
 import traceback
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsense.plans.cross_sell import update_cross_sell
-from shelfsense.plans.homepage import update_homepage
-from shelfsense.plans.refresh import refresh
+from shelfsense.operators import bots, ratings
+from shelfsense.operators.cross_sell import best_offers
+from shelfsense.plans import cross_sell, homepage
+from shelfsense.plans.refresh import refresh, refresh_catalog
 from shelfsense.plans.warehouse import Locations, Warehouse
 from shelfsense.settings import RunSettings
 from shelfsense.sources import files
@@ -21,6 +23,7 @@ REPORT_SCHEMA = (
     "matrix_entries bigint, matrix_users bigint, matrix_products bigint, missing_products bigint, "
     "unavailable_products bigint, homepage_keys bigint, cross_sell_keys bigint"
 )
+REPUBLISH_SCHEMA = "catalog_rows bigint, homepage_keys bigint, cross_sell_keys bigint"
 
 
 def run_daily(spark: SparkSession, locations: Locations, settings: RunSettings) -> DataFrame:
@@ -37,22 +40,41 @@ def run_daily(spark: SparkSession, locations: Locations, settings: RunSettings)
         raise
 
 
+def run_republish(spark: SparkSession, locations: Locations, settings: RunSettings) -> DataFrame:
+    """Refresh the catalogue and rebuild all lists from the stored model and pair weights.
+
+    Between two daily runs, this takes sold-out products off the lists without any training.
+    """
+    warehouse = Warehouse(spark, locations)
+    settings = replace(settings, run_id=f"{settings.run_id or settings.as_of}-republish")
+    model, pairs = homepage.stored_model(warehouse), warehouse.pair_weights.read_existing()
+    report = refresh_catalog(warehouse, settings)
+    products = warehouse.catalog.read()
+
+    humans = bots.remove_bots(warehouse.history.read(), settings.daily_limit)
+    fresh = homepage.fresh_lists(model, ratings.rating_matrix(humans, settings.as_of), products, settings)
+    report["homepage_keys"] = homepage.publish(warehouse, fresh, settings)["keys"]
+    offers = best_offers(pairs, products, settings.list_size)
+    report["cross_sell_keys"] = cross_sell.publish(warehouse, pairs, offers, settings)["keys"]
+    return small_table(spark, [report], REPUBLISH_SCHEMA)
+
+
 def _run_stages(warehouse: Warehouse, settings: RunSettings) -> DataFrame:
     data = refresh(warehouse, settings)
-    homepage = update_homepage(warehouse, data, settings)
-    cross_sell = update_cross_sell(warehouse, data, settings)
+    personal = homepage.update_homepage(warehouse, data, settings)
+    offers = cross_sell.update_cross_sell(warehouse, data, settings)
     report = {
         "history_rows": data.figures["written_rows"],
         "catalog_rows": data.figures["catalog_rows"],
-        "bot_users": homepage["bot_users"],
-        "removed_rows": homepage["removed_rows"],
-        "matrix_entries": homepage["matrix"]["entries"],
-        "matrix_users": homepage["matrix"]["users"],
-        "matrix_products": homepage["matrix"]["products"],
-        "missing_products": homepage["missing_products"],
-        "unavailable_products": homepage["unavailable_products"],
-        "homepage_keys": homepage["keys"],
-        "cross_sell_keys": cross_sell["keys"],
+        "bot_users": personal["bot_users"],
+        "removed_rows": personal["removed_rows"],
+        "matrix_entries": personal["matrix"]["entries"],
+        "matrix_users": personal["matrix"]["users"],
+        "matrix_products": personal["matrix"]["products"],
+        "missing_products": personal["missing_products"],
+        "unavailable_products": personal["unavailable_products"],
+        "homepage_keys": personal["keys"],
+        "cross_sell_keys": offers["keys"],
     }
     table = warehouse.table("daily_report", REPORT_SCHEMA)
     table.replace(small_table(warehouse.spark, [report], REPORT_SCHEMA), settings.label)

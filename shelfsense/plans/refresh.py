@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfsense.errors import MissingInputError
 from shelfsense.operators import bots, catalog, cleaning, history
+from shelfsense.operators.joins import Lookup
 from shelfsense.plans import ingest
 from shelfsense.plans.warehouse import Warehouse
 from shelfsense.session import measured
@@ -32,13 +33,18 @@ class Refreshed:
     daily_limit: int
     figures: Figures
 
+    @cached_property
+    def bot_list(self) -> Lookup:
+        return bots.bot_list(self.history, self.daily_limit)
+
     @cached_property
     def humans(self) -> DataFrame:
-        return bots.remove_bots(self.history, self.daily_limit)
+        return self.bot_list.join_to(self.history, "left_anti")
 
     @cached_property
     def bot_figures(self) -> Figures:
-        return bots.removal_report(self.history, self.daily_limit).first().asDict()
+        original, final = self.figures["written_rows"], self.humans.count()
+        return {"bot_users": self.bot_list.count, "removed_rows": original - final, "final_rows": final}
 
 
 def refresh(warehouse: Warehouse, settings: RunSettings) -> Refreshed:

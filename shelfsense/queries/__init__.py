@@ -3,3 +3,23 @@
 Where a result is exact, a constant `<NAME>_SQL` beside the function states the same result in
 DuckDB's SQL, written independently and as plainly as possible. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package under its function's name."""
+    names = [f"{__name__}.{module.name}" for module in pkgutil.iter_modules(__path__) if module.name != "common"]
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from shelfsense.operators import co_occurrence as co_occurrences
 from shelfsense.operators import cross_sell, sessions, text_similarity
 from shelfsense.queries.bots import BOT_FREE_INTERACTIONS_SQL
-from shelfsense.queries.common import ACTION_WEIGHT, AVAILABLE_IDS, first_rows
-from shelfsense.queries.ratings import humans
+from shelfsense.queries.common import ACTION_WEIGHT, AVAILABLE_IDS, first_rows, humans
 from shelfsense.sources.schemas import SHOWN
 from shelfsense.sources.tables import read_table
 

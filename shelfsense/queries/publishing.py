@@ -8,10 +8,10 @@ from shelfsense.plans.warehouse import Warehouse
 from shelfsense.queries import cross_sell as cross_sell_queries
 from shelfsense.queries.bots import BOT_REMOVAL_REPORT_SQL
 from shelfsense.queries.catalog import CATALOG_REFRESH_JOB_SQL
-from shelfsense.queries.common import AS_OF, AVAILABLE_IDS, RUN, new_warehouse, reading
+from shelfsense.queries.common import AS_OF, AVAILABLE_IDS, RUN, load_model, new_warehouse, production_matrix, reading
 from shelfsense.queries.history import HISTORY_REFRESH_JOB_SQL
-from shelfsense.queries.ratings import RATING_MATRIX_SQL, TOP_OVERALL_SQL, production_matrix
-from shelfsense.queries.stored_model import MODEL_TOP18_SQL, load_model
+from shelfsense.queries.ratings import RATING_MATRIX_SQL, TOP_OVERALL_SQL
+from shelfsense.queries.stored_model import MODEL_TOP18_SQL
 from shelfsense.sources.tables import read_table
 
 

@@ -2,9 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsense.operators import bots, matrix, ratings
+from shelfsense.operators import matrix, ratings
 from shelfsense.queries.bots import BOT_FREE_INTERACTIONS_SQL
-from shelfsense.queries.common import ACTION_WEIGHT, AS_OF, AVAILABLE_IDS, KNOWN_ACTIONS, first_rows
+from shelfsense.queries.common import (
+    ACTION_WEIGHT,
+    AS_OF,
+    AVAILABLE_IDS,
+    KNOWN_ACTIONS,
+    first_rows,
+    humans,
+    production_matrix,
+    study_matrix,
+)
 from shelfsense.sources.tables import read_table, small_table
 
 
@@ -38,18 +47,6 @@ UNFILTERED_RATINGS = f"""
     SELECT * EXCLUDE (first_seen) FROM ({_floored(_paired(_rated(f"FROM interactions WHERE {_IS_SOUND}")))})"""
 
 
-def humans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bots.remove_bots(read_table(spark, data_dir, "interactions"))
-
-
-def production_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.rating_matrix(humans(spark, data_dir), AS_OF)
-
-
-def study_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.study_ratings(read_table(spark, data_dir, "interactions"), AS_OF)
-
-
 def rating_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The rows with a future time or an unknown action. If `strict`, any such row is an error."""
     interactions = read_table(spark, data_dir, "interactions")

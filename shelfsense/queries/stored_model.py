@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsense.operators import catalog, evaluation, scoring, shortlists
-from shelfsense.operators.factors import FactorModel
 from shelfsense.plans import homepage
-from shelfsense.queries.common import AVAILABLE_IDS, MODEL_TRAINED_AT, first_rows
-from shelfsense.queries.ratings import STUDY_PAIRS, study_matrix
+from shelfsense.queries.common import AVAILABLE_IDS, MODEL_TRAINED_AT, first_rows, load_model, study_matrix
+from shelfsense.queries.ratings import STUDY_PAIRS
 from shelfsense.settings import LIST_SIZE
 from shelfsense.sources.tables import read_table
 
@@ -22,10 +21,6 @@ _HELD_OUT = f"""
     WHERE first_seen >= {MODEL_TRAINED_AT}"""
 
 
-def load_model(spark: SparkSession, data_dir: str) -> FactorModel:
-    return FactorModel(read_table(spark, data_dir, "user_factors"), read_table(spark, data_dir, "product_factors"))
-
-
 def _later_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     later = study_matrix(spark, data_dir).where(F.col("first_seen") >= MODEL_TRAINED_AT)
     return load_model(spark, data_dir).predict(later.select("user_uid", "product_id", "rating"))

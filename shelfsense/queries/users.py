@@ -18,9 +18,13 @@ def _greatest_bound(column: str, bounds: str) -> str:
     return f"list_max([bound FOR bound IN [{bounds}] IF bound <= {column}])"
 
 
+def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.user_summary(read_table(spark, data_dir, "interactions"))
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's volume, breadth, first and last visit and active days."""
-    return users.user_profiles(read_table(spark, data_dir, "interactions"))
+    return users.user_profiles(_summary(spark, data_dir))
 
 
 USER_PROFILES_SQL = f"""
@@ -29,7 +33,7 @@ USER_PROFILES_SQL = f"""
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most active users."""
-    return users.top_users(read_table(spark, data_dir, "interactions"))
+    return users.top_users(_summary(spark, data_dir))
 
 
 TOP_USERS_SQL = first_rows(
@@ -42,7 +46,7 @@ TOP_USERS_SQL = first_rows(
 
 def activity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users ranked by their interactions; equal users share a rank."""
-    return users.activity_rank(read_table(spark, data_dir, "interactions"))
+    return users.activity_rank(_summary(spark, data_dir))
 
 
 ACTIVITY_RANK_SQL = f"""
@@ -52,7 +56,7 @@ ACTIVITY_RANK_SQL = f"""
 
 def activity_bucket_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's activity bucket, with its size and share."""
-    return users.activity_bucket_members(read_table(spark, data_dir, "interactions"))
+    return users.activity_bucket_members(_summary(spark, data_dir))
 
 
 ACTIVITY_BUCKET_MEMBERS_SQL = f"""
@@ -65,7 +69,7 @@ ACTIVITY_BUCKET_MEMBERS_SQL = f"""
 
 def activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of seven activity segments."""
-    return users.activity_segments(read_table(spark, data_dir, "interactions"))
+    return users.activity_segments(_summary(spark, data_dir))
 
 
 ACTIVITY_SEGMENTS_SQL = """
@@ -80,7 +84,7 @@ ACTIVITY_SEGMENTS_SQL = """
 
 def segment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase rate, cart use and active span of four activity segments."""
-    return users.segment_conversion(read_table(spark, data_dir, "interactions"))
+    return users.segment_conversion(_summary(spark, data_dir))
 
 
 SEGMENT_CONVERSION_SQL = f"""
@@ -98,7 +102,7 @@ SEGMENT_CONVERSION_SQL = f"""
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users viewed, carted and bought."""
-    return users.conversion_funnel(read_table(spark, data_dir, "interactions"))
+    return users.conversion_funnel(_summary(spark, data_dir))
 
 
 CONVERSION_FUNNEL_SQL = f"""
@@ -125,7 +129,7 @@ USER_DAY_STATS_SQL = f"""
 
 def retention_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users by their number of active days, and the share who return."""
-    return users.retention_buckets(read_table(spark, data_dir, "interactions"))
+    return users.retention_buckets(_summary(spark, data_dir))
 
 
 RETENTION_BUCKETS_SQL = f"""

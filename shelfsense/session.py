@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -80,3 +81,12 @@ def parallelism(spark: SparkSession) -> int:
     """How many tasks to spread work over whose cost the size of its input doesn't show."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread(scanned: DataFrame) -> DataFrame:
+    """Rows fresh from files, dealt out to all cores if the files are too few to occupy them.
+
+    It pays before parsing, which costs far more than the shuffle. Large inputs stay as they are.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned

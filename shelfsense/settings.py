@@ -42,16 +42,22 @@ OVERALL_LIST_KEY = "top_overall_recommendations"
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """Settings of an implicit-feedback ALS model. The defaults are those of the homepage."""
+    """Settings of an implicit-feedback ALS model. The defaults are those of the homepage.
+
+    Vectors are solved in double precision. They are shuffled in single precision, which halves
+    the traffic, unless `double_precision` asks for a loss that is exact to the last digits.
+    """
 
     factors: int = 800
     iterations: int = 35
     alpha: float = 800
     regularization: float = 0.005
     seed: int = 42
+    nonnegative: bool = False
+    double_precision: bool = False
 
 
-STUDY_MODEL = AlsSettings(factors=100, iterations=20, alpha=40)
+STUDY_MODEL = AlsSettings(factors=100, iterations=20, alpha=40, nonnegative=True)
 
 
 @dataclass(frozen=True)
@@ -60,7 +66,8 @@ class RunSettings:
 
     `as_of` is the run's clock in Unix seconds. Starting a run again under the same `run_id`
     (by default derived from `as_of`) continues it after its last finished stage. With
-    `strict`, future times and unknown actions fail the run instead of being skipped.
+    `strict`, future times and unknown actions fail the run instead of being skipped. With
+    `warm_start`, training goes on from the last run's product vectors and needs fewer iterations.
     """
 
     as_of: int
@@ -70,6 +77,7 @@ class RunSettings:
     list_size: int = LIST_SIZE
     list_lifetime: int = LIST_LIFETIME
     strict: bool = False
+    warm_start: bool = False
     run_id: str | None = None
 
     @property

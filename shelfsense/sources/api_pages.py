@@ -4,10 +4,12 @@ A page counts when its status is 200 and its body is valid JSON. Nothing is salv
 other page; `unreadable_pages` returns those so that they can be set aside and fetched again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsense.functions import json_values as json
+from shelfsense.session import spread
+from shelfsense.sources import files
 
 HTTP_OK = 200
 
@@ -16,6 +18,25 @@ ACTIVITY_RECORD = "id: variant, action: string, user_uid: string, info: variant,
 PRODUCT_RECORD = "id: variant, stock: variant, status: string, title: string"
 
 
+def read_pages(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Pages from a Parquet table of `schema` or, if `path` is a glob like `pages/*.json`, from files.
+
+    Each such file is the body of one successful response. The number at the end of its name, as
+    in `purchase-000017.json`, is its `page_id`.
+    """
+    files.require(spark, path)
+    if not path.endswith(".json"):
+        return spread(spark.read.schema(schema).parquet(path))
+    name = F.col("_metadata.file_name")
+    number = F.regexp_extract(name, r"([0-9]+)\.json\z", 1).try_cast("bigint")
+    unnumbered = F.raise_error(F.concat(F.lit("a page's file name must end in its number: "), name))
+    return spark.read.text(path, wholetext=True).select(
+        F.coalesce(number, unnumbered).alias("page_id"),
+        F.lit(HTTP_OK).alias("status_code"),
+        F.col("value").alias("body"),
+    )
+
+
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages that yield nothing, with a `reason`: 'failed_request' or 'invalid_json'."""
     failed = F.col("status_code") != HTTP_OK

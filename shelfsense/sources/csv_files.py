@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsense.session import spread
 from shelfsense.sources import files, schemas
 from shelfsense.sources.versioned import VersionedTable
 
@@ -29,7 +30,7 @@ INTERACTION_FIELDS = {
 }
 
 
-def csv_table(spark: SparkSession, path: str, schema: str, *, multiline: bool = False):
+def csv_table(spark: SparkSession, path: str, schema: str, *, multiline: bool = False) -> VersionedTable:
     """A table kept as CSV files with a header. Empty text is read back as null."""
     options = dict(LOSSLESS_CSV)
     if multiline:
@@ -55,7 +56,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines of text files get ids that are unique and rise within a file, but have gaps.
     """
     if _is_parquet(path):
-        return read_export(spark, path, schemas.INTERACTION_LINES)
+        return spread(read_export(spark, path, schemas.INTERACTION_LINES))
     files.require(spark, path)
     line_id = F.monotonically_increasing_id().alias("line_id")
     return spark.read.text(path).select(line_id, F.col("value").alias("line"))

@@ -1,5 +1,7 @@
 """Small file operations on any file system Spark can reach (local, HDFS, object stores)."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 from shelfsense.errors import MissingInputError
@@ -21,12 +23,17 @@ def require(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"input not found: {path}")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob, from the last to the first."""
+    file_system, location = _locate(spark, pattern)
+    for status in reversed(file_system.globStatus(location) or []):
+        yield status.getPath().getName()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:

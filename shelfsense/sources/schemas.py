@@ -30,6 +30,7 @@ CROSS_SELL_STORE = "product_id bigint, list_json string"
 
 USER_FACTORS = "user_uid string, features array<float>"
 PRODUCT_FACTORS = "product_id bigint, features array<float>"
+MODEL = "side string, entity string, features array<float>"
 
 BY_TABLE = {
     "interactions": INTERACTIONS,

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfsense.sources import schemas
+from shelfsense.session import spread
+from shelfsense.sources import files, schemas
+
+# The tables whose text has yet to be parsed.
+RAW_TABLES = ("activities", "activity_pages", "product_pages", "interaction_lines")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,7 +21,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, against its declared schema if it has one."""
     reader = spark.read.schema(schemas.BY_TABLE[name]) if name in schemas.BY_TABLE else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    rows = reader.parquet(table_path(data_dir, name))
+    return spread(rows) if name in RAW_TABLES else rows
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
@@ -26,6 +31,12 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def register_folder(spark: SparkSession, data_dir: str) -> None:
+    """Make every known table that the folder holds available to `spark.sql`."""
+    present = [name for name in schemas.BY_TABLE if files.exists(spark, table_path(data_dir, name))]
+    register_views({name: read_table(spark, data_dir, name) for name in present})
+
+
 def small_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
     """A few records, such as a job's figures, as a DataFrame. Other keys are ignored."""
     declared = StructType.fromDDL(schema)

@@ -12,7 +12,7 @@ Nothing is ever deleted. A table has one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,50 +63,63 @@ class VersionedTable:
         self.options = dict(options or {})
 
     def commits(self) -> list[Commit]:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return [Commit(*name.split(".")) for name in names]
+        return sorted(self._newest_first())
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now. Other data folders are no longer read."""
-        commits = self.commits()
-        replaced = [place for place, commit in enumerate(commits) if commit.mode == "replace"]
-        return commits[max(replaced, default=0):]
+        live = []
+        for commit in self._newest_first():
+            live.append(commit)
+            if commit.mode == "replace":
+                break
+        return live[::-1]
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return any(self._newest_first())
 
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
+        return any(self._newest_first(label))
 
     def figures(self, label: str) -> Figures | None:
         """What the review of the newest commit with this label returned; None without one."""
-        for commit in reversed(self.commits()):
-            if commit.label == label:
-                path = f"{self.folder(commit)}/_figures.json"
-                found = files.exists(self.spark, path)
-                return json.loads(files.read_text(self.spark, path)) if found else {}
-        return None
+        commit = next(self._newest_first(label), None)
+        if commit is None:
+            return None
+        path = f"{self.folder(commit)}/_figures.json"
+        return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else {}
 
     def read(self) -> DataFrame:
         """The current rows. A table with a declared schema is empty until its first write."""
+        if self.schema is not None and not self.exists():
+            return small_table(self.spark, [], self.schema)
+        return self.read_existing()
+
+    def read_existing(self) -> DataFrame:
+        """The current rows of a table that must have been written."""
         commits = self.live_commits()
-        if commits:
-            return self._read(commits)
-        if self.schema is None:
+        if not commits:
             raise MissingInputError(f"no table has been written to {self.path}")
-        return small_table(self.spark, [], self.schema)
+        return self._read(commits)
 
-    def replace(self, rows: DataFrame, label: str = "write", review: Review | None = None):
+    def replace(self, rows: DataFrame, label: str = "write", review: Review | None = None) -> Figures:
         """Make `rows` the whole table, and return the review's figures."""
         return self._write(rows, "replace", label, review)
 
-    def append(self, rows: DataFrame, label: str = "write", review: Review | None = None):
+    def append(self, rows: DataFrame, label: str = "write", review: Review | None = None) -> Figures:
         """Add `rows` to the table, and return the review's figures."""
         return self._write(rows, "append", label, review)
 
     def folder(self, commit: Commit) -> str:
         return f"{self.path}/data/commit={commit.name}"
 
+    def size(self, commit: Commit) -> int:
+        """The bytes that a commit wrote."""
+        return files.size(self.spark, self.folder(commit))
+
+    def _newest_first(self, label: str = "*") -> Iterator[Commit]:
+        names = files.names_descending(self.spark, f"{self.path}/commits/[0-9]*.*.{label}.*")
+        return (Commit(*name.split(".")) for name in names)
+
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**self.options)
         if self.schema is not None:
@@ -121,7 +134,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, mode: str, label: str, review: Review | None) -> Figures:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label holds only letters, digits, '_' and '-', not {label!r}")
-        number = max((int(commit.number) for commit in self.commits()), default=0) + 1
+        number = next((int(commit.number) for commit in self._newest_first()), 0) + 1
         commit = Commit(f"{number:08d}", mode, label, uuid.uuid4().hex[:8])
         if self.schema is not None:
             rows = rows.select(self._columns())

@@ -22,5 +22,5 @@ class CleanInteractions(Timeline):
         return self.follow(activities, self._write_batch, trigger)
 
     def _write_batch(self, activities: DataFrame, batch_id: int) -> None:
-        rows, stored = self.around(cleaning.clean(activities).select(*INTERACTION_COLUMNS).distinct())
+        rows, stored = self.around(cleaning.clean(activities).select(*INTERACTION_COLUMNS).distinct(), "id")
         self.add_batch(rows.join(stored, ["id", "product_id"], "left_anti"), batch_id)

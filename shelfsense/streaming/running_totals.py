@@ -15,6 +15,8 @@ from shelfsense.settings import DAILY_LIMIT
 from shelfsense.sources.versioned import VersionedTable
 from shelfsense.streaming.sink import UNTIL_CAUGHT_UP, StreamTable
 
+CLOCK_LABEL = "clock"
+
 
 class _RunningTotals(StreamTable):
     """Totals by `keys`. Since `count` only grows, a key's newest row is that with the highest."""
@@ -48,7 +50,10 @@ class BotWatch(_RunningTotals):
 
 
 class LiveRatings(_RunningTotals):
-    """The rating of every user and product at the fixed time `as_of`, before any filtering."""
+    """The rating of every user and product at the fixed time `as_of`, before any filtering.
+
+    The totals are sums of ratings at that time, so a restart with another one is refused.
+    """
 
     SCHEMA = (
         "user_uid string, product_id bigint, interaction_count bigint, total_rating double, "
@@ -61,4 +66,9 @@ class LiveRatings(_RunningTotals):
         self.as_of = as_of
 
     def start(self, interactions: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        clock = self.stored.figures(CLOCK_LABEL) or self.stored.append(
+            self.stored.read().limit(0), CLOCK_LABEL, lambda _: {"as_of": self.as_of}
+        )
+        if clock["as_of"] != self.as_of:
+            raise ValueError(f"the ratings in {self.stored.path} are as of {clock['as_of']}, not {self.as_of}")
         return self._upsert(ratings.pair_ratings(ratings.rate(interactions, self.as_of)), trigger)

@@ -20,6 +20,7 @@ class SessionPairs(StreamTable):
 
     A stream-stream join would either keep every event in its state for ever or, with a watermark,
     lose late ones. Here past events lie in a table, of which a batch reads the nearby days.
+    The `bots`, from `operators.bots.bot_list`, are left out; that bounds an event's partners.
     """
 
     SCHEMA = (
@@ -27,23 +28,21 @@ class SessionPairs(StreamTable):
         "right_product_id bigint, gap_seconds bigint, weight double"
     )
 
-    def __init__(self, spark: SparkSession, path: str, session_seconds: int = SESSION_SECONDS):
+    def __init__(self, spark: SparkSession, path: str, bots: Lookup, session_seconds: int = SESSION_SECONDS):
         super().__init__(VersionedTable(spark, path, self.SCHEMA))
         self.events = Timeline(spark, f"{path}/events")
+        self.bots = bots
         self.session_seconds = session_seconds
 
-    def start(self, interactions: DataFrame, bots: Lookup, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        """`bots`, from `operators.bots.bot_list`, are left out; that bounds an event's partners."""
-
+    def start(self, interactions: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             with_product = batch.where(F.col("product_id").isNotNull()).select(*INTERACTION_COLUMNS)
-            self._write_batch(bots.join_to(with_product, "left_anti"), batch_id)
+            self._write_batch(self.bots.join_to(with_product, "left_anti"), batch_id)
 
         return self.follow(interactions, write_batch, trigger)
 
     def _write_batch(self, humans: DataFrame, batch_id: int) -> None:
-        new, nearby = self.events.around(humans, self.session_seconds)
-        earlier = nearby.join(new.select("user_uid"), "user_uid", "left_semi")
+        new, earlier = self.events.around(humans, "user_uid", self.session_seconds)
         both = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         pairs = sessions.pair_events(both, ["id", "is_new"], self.session_seconds)
         # Pairs go first: on a replay, the batch's events must not be found among the earlier ones.

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfsense.sources.versioned import VersionedTable
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
-COMPACT_AFTER_COMMITS = 50
+BATCHES_PER_COMPACTION_CHECK = 50
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -24,19 +24,20 @@ def landed_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
 class StreamTable:
     """A table to which each batch appends only what it changes.
 
-    `resolve` turns the appended rows into the current ones; by default they already are. Every
-    so often the resolved rows replace the appended ones, which keeps reading cheap.
+    `resolve` turns the appended rows into the current ones; by default they already are. Once
+    more has been appended than the table held before, the resolved rows replace it. That keeps
+    reading cheap, and all rewrites together cost no more than twice what was appended.
     """
 
     def __init__(
         self,
         stored: VersionedTable,
         resolve: Transform = lambda rows: rows,
-        compact_after: int = COMPACT_AFTER_COMMITS,
+        check_every: int = BATCHES_PER_COMPACTION_CHECK,
     ):
         self.stored = stored
         self.resolve = resolve
-        self.compact_after = compact_after
+        self.check_every = check_every
 
     def read(self) -> DataFrame:
         return self.resolve(self.stored.read())
@@ -48,7 +49,7 @@ class StreamTable:
         """Append a batch's rows, unless an attempt before a stop already did."""
         if not self.has_batch(batch_id):
             self.stored.append(rows, f"batch-{batch_id}")
-        if len(self.stored.live_commits()) > self.compact_after:
+        if (batch_id + 1) % self.check_every == 0 and self._has_doubled():
             self.stored.replace(self.compacted(), f"compaction-{batch_id}")
 
     def compacted(self) -> DataFrame:
@@ -69,3 +70,7 @@ class StreamTable:
             .foreachBatch(write_batch)
             .start()
         )
+
+    def _has_doubled(self) -> bool:
+        first, *appended = (self.stored.size(commit) for commit in self.stored.live_commits())
+        return bool(appended) and sum(appended) >= first

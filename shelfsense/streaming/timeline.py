@@ -1,9 +1,9 @@
 """Stored events that a later batch has to look up again by time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsense.session import measured
+from shelfsense.operators.joins import Lookup
 from shelfsense.settings import DAY
 from shelfsense.sources import schemas
 from shelfsense.sources.versioned import VersionedTable
@@ -25,13 +25,17 @@ class Timeline(StreamTable):
     def compacted(self) -> DataFrame:
         return self.stored.read().hint("rebalance", "day").sortWithinPartitions("day")
 
-    def around(self, batch: DataFrame, reach: int = 0) -> tuple[DataFrame, DataFrame]:
-        """The batch, checkpointed, and the stored rows of the days within `reach` seconds of it."""
-        batch, spans = measured(batch, spans=F.collect_set(F.array(_day(-reach), _day(reach))))
-        days = {day for first, last in spans["spans"] for day in range(first, last + 1)}
+    def around(self, batch: DataFrame, key: str, reach: int = 0) -> tuple[DataFrame, DataFrame]:
+        """The batch, checkpointed, and the stored rows that share a `key` with it on nearby days.
+
+        A day is near if it lies within `reach` seconds of a row. A batch of ordinary size is
+        broadcast, so those days are filtered as they are read instead of being shuffled.
+        """
+        new = Lookup(batch, key, spans=F.collect_set(F.array(_day(-reach), _day(reach))))
+        days = {day for first, last in new.figures["spans"] for day in range(first, last + 1)}
         wanted = F.expr(f"day IN ({', '.join(map(str, sorted(days)))})") if days else F.lit(False)
-        return batch, self.stored.read().where(wanted).drop("day")
+        return new.rows, new.join_to(self.stored.read().where(wanted).drop("day"), "left_semi")
 
 
-def _day(shift: int):
+def _day(shift: int) -> Column:
     return F.floor((F.col("created") + shift) / DAY)

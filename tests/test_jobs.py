@@ -1,31 +1,19 @@
-"""Whole jobs on a small made-up shop: two groups of users who keep to two groups of products."""
+"""Whole jobs on a small made-up shop."""
 
 import json
 from dataclasses import replace
 
 import pytest
 
-from shelfsense import cli
 from shelfsense.errors import InvalidHistoryError, MissingInputError
 from shelfsense.operators import bots, history, matrix, ratings
-from shelfsense.plans import cross_sell, daily, homepage, load, refresh, study, tuning
+from shelfsense.plans import cross_sell, daily, homepage, refresh, study, tuning
 from shelfsense.plans.warehouse import Locations, Warehouse
-from shelfsense.settings import DAY, HOUR, OVERALL_LIST_KEY, AlsSettings, RunSettings
+from shelfsense.settings import DAY, OVERALL_LIST_KEY
 from shelfsense.sources import schemas
 from shelfsense.sources.versioned import VersionedTable
 from tests.samples import NOW, activity_page, event, interactions, product_page, record, table, tuples
-
-# Ten iterations let a model of this shop converge from any random start.
-MODEL = AlsSettings(factors=2, iterations=10, alpha=40)
-RUN = RunSettings(as_of=NOW, model=MODEL, list_size=3)
-
-VISITS = [(f"u{user}", product) for user in range(40) for product in range(16) if user % 2 == product % 2 and (user + product) % 3]
-EVENTS = [event(user, product, NOW - 2 * DAY + product, "add_to_cart", n) for n, (user, product) in enumerate(VISITS)]
-ODD_EVENTS = [
-    event("u0", 1, NOW - 101 * DAY, event_id=1_000),
-    event("u0", 2, NOW + DAY, event_id=1_001),
-    *(event("bot", 3, event_id=2_000 + n) for n in range(151)),
-]
+from tests.shop import EVENTS, MODEL, ODD_EVENTS, RUN, catalogue, export_lines
 
 
 @pytest.fixture
@@ -34,22 +22,21 @@ def shop(spark, tmp_path):
         table(spark, rows, schema).coalesce(1).write.parquet(str(tmp_path / name))
         return str(tmp_path / name)
 
-    records = [record(3_000, "new", {"content_ids": "2,4"}, action="purchase"), record(3_001, "late", {"id": 1}, NOW - 9 * DAY)]
-    products = [{"id": n, "stock": 0 if n == 0 else 5, "status": "Published"} for n in range(15)]
+    records = [
+        record(3_000, "new", {"content_ids": "2,4"}, action="purchase"),
+        record(3_001, "late", {"id": 1}, NOW - 9 * DAY),
+    ]
+    old_lists = [("u0", "[9]", NOW), ("gone", "[9]", NOW), ("stays", "[9]", NOW + 1)]
     return Locations(
-        write("activity_pages", [activity_page(1, records), activity_page(2, None, 504)], schemas.ACTIVITY_PAGES),
-        write("product_pages", [product_page(1, products)], schemas.PRODUCT_PAGES),
         str(tmp_path / "warehouse"),
+        write("activity_pages", [activity_page(1, records), activity_page(2, None, 504)], schemas.ACTIVITY_PAGES),
+        write("product_pages", [product_page(1, catalogue())], schemas.PRODUCT_PAGES),
         write("history", EVENTS + ODD_EVENTS, schemas.INTERACTIONS),
-        write("homepage", [("u0", "[9]", NOW), ("gone", "[9]", NOW), ("stays", "[9]", NOW + 1)], schemas.HOMEPAGE_STORE),
+        write("homepage", old_lists, schemas.HOMEPAGE_STORE),
         write("cross_sell", [(2, "[9]"), (99, "[9]")], schemas.CROSS_SELL_STORE),
     )
 
 
-def export_lines():
-    return ["id,action,user_uid,created,product_id", *(f"{n},{a},{u},{t},{p}.0" for n, a, u, t, p in EVENTS)]
-
-
 def test_daily_run_continues_after_a_stop(spark, shop, tmp_path, monkeypatch):
     def stop(*_, **__):
         raise RuntimeError("power cut")
@@ -71,11 +58,14 @@ def test_daily_run_continues_after_a_stop(spark, shop, tmp_path, monkeypatch):
     assert stored.pop("stays") == ([9], NOW + 1, False)
     assert len(stored.pop(OVERALL_LIST_KEY)[0]) == 3
     for user, (ids, expires_at, refreshed) in stored.items():
-        assert len(set(ids)) == 3 and {product % 2 for product in ids} == {int(user[1:]) % 2} and not {0, 15} & set(ids)
+        assert len(set(ids)) == 3 and not {0, 15} & set(ids)
+        assert {product % 2 for product in ids} == {int(user[1:]) % 2}
         assert (expires_at, refreshed) == (NOW + 7 * DAY, True)
     offers = {product: rest for product, *rest in tuples(warehouse.cross_sell_lists.read())}
     assert (offers[2], offers[13], offers[99]) == (["[8, 14, 4]", True], ["[]", True], ["[9]", False])
     assert tuples(warehouse.table("rejected_activity_pages").read(), "page_id") == [(2,)]
+    unavailable = warehouse.table("unavailable_products").read()
+    assert tuples(unavailable, "product_id", "in_catalog") == [(0, True), (15, False)]
     assert warehouse.homepage_lists.figures(RUN.label)["future_rows"] == 1
 
 
@@ -103,8 +93,13 @@ def test_nothing_is_published_from_unusable_input(spark, shop, tmp_path):
 
 
 def test_merges_prefer_the_cache_then_the_first_delivery(spark):
-    cached = interactions(spark, [event("u", None, 5, event_id=1), event("u", 8, 5, event_id=1), event("u", 7, 6, event_id=1)])
-    delivered = [(1, "a", "v", 1, 7, 1, 0, 0), (2, "a", "v", 1, 3, 2, 0, 0), (2, "a", "v", 9, 4, 1, 5, 0), (2, "a", "v", 9, 3, 1, 5, 1)]
+    cached = interactions(spark, [event("u", product, at, event_id=1) for product, at in ((None, 5), (8, 5), (7, 6))])
+    delivered = [
+        (1, "a", "v", 1, 7, 1, 0, 0),
+        (2, "a", "v", 1, 3, 2, 0, 0),
+        (2, "a", "v", 9, 4, 1, 5, 0),
+        (2, "a", "v", 9, 3, 1, 5, 1),
+    ]
     new = table(spark, delivered, f"{schemas.INTERACTIONS}, page_id bigint, record_position int, product_position int")
     assert tuples(history.merge_by_event(cached, new), "id", "product_id") == [(1, 8), (2, 4)]
     assert tuples(history.merge_by_event_and_product(cached, new), "id", "product_id", "created", "origin") == [
@@ -112,23 +107,6 @@ def test_merges_prefer_the_cache_then_the_first_delivery(spark):
     ]
 
 
-def test_load_from_the_command_line(spark, tmp_path, capsys):
-    (tmp_path / "lines.csv").write_text("\n".join([*export_lines(), f"9,purchase,u,{NOW - HOUR},"]))
-    arguments = ["load", "--interactions", f"{tmp_path}/lines.csv", "--pairs", f"{tmp_path}/pairs.csv", "--output", f"{tmp_path}/out"]
-    assert cli.main(arguments) == 1
-    assert not (tmp_path / "out").exists()
-
-    (tmp_path / "pairs.csv").write_text("shown,offered,weight\n1,2,0.5\n1,3,2.5\n")
-    assert [cli.main(arguments), cli.main(arguments)] == [0, 0]
-    loaded = load.interactions_table(spark, f"{tmp_path}/out").read()
-    assert loaded.count() == len(EVENTS) + 1
-    assert [tuple(row) for row in load.pairs_table(spark, f"{tmp_path}/out").read().collect()] == [(1, 3, 2.5), (1, 2, 0.5)]
-    last_day = loaded.where("created_date = DATE '2024-01-31'")
-    assert tuples(last_day, "created_hour", "created_day_of_week", "created_month") == [(23, 2, 1)]
-    last_day.explain("formatted")
-    assert "PartitionFilters: [isnotnull(created_date" in capsys.readouterr().out
-
-
 def test_parameter_search_ranks_the_combinations_that_ran(spark, tmp_path):
     lines = table(spark, enumerate(export_lines()), schemas.INTERACTION_LINES)
     grid = {"factors": [0, 1, 2], "alpha": [40], "iterations": [10]}
@@ -157,5 +135,6 @@ def test_model_study_predicts_held_out_pairs(spark, tmp_path):
     assert summary.mae <= summary.rmse < 0.6 and summary.ndcg_10 > 0.9
     recommendations = VersionedTable(spark, f"{tmp_path}/recommendations").read()
     assert recommendations.count() == 400
-    assert all(int(user[1:]) % 2 == product % 2 for user, product in tuples(recommendations.where("rank = 1"), "user_uid", "product_id"))
+    favourites = tuples(recommendations.where("rank = 1"), "user_uid", "product_id")
+    assert all(int(user[1:]) % 2 == product % 2 for user, product in favourites)
     assert spark.sql("SELECT * FROM study_interactions").count() == len(EVENTS)

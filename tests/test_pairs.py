@@ -51,13 +51,14 @@ def test_pair_weights_match_brute_force(spark):
 def test_order_weights_match_brute_force_however_they_are_tiled(spark, tile_rows):
     rng, start = random.Random(2), datetime(2023, 3, 12)
     offsets = {key: rng.randrange(8) * 4 * HOUR + rng.choice([0, 0, 0.5]) for key in range(30)}
-    orders = [(key, rng.choice([7, 7, 7, 8, None]), start + timedelta(seconds=offset)) for key, offset in offsets.items()]
+    orders = [(key, rng.choice([7, 7, 7, 8, None]), start + timedelta(seconds=at)) for key, at in offsets.items()]
     lines = [(rng.randrange(33), rng.choice([None, *range(12)])) for _ in range(150)]
     purchases = sessions.order_purchases(
         table(spark, [*orders, (30, 7, None)], "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz"),
         table(spark, lines, "l_orderkey bigint, l_partkey bigint"),
     )
-    events = [event(orders[key][1], part, offsets[key], "purchase") for key, part in lines if key < 30 and orders[key][1]]
+    customers = {key: customer for key, customer, _ in orders if customer}
+    events = [event(customers[key], part, offsets[key], "purchase") for key, part in lines if key in customers]
     found = by_pair(sessions.order_pair_weights(purchases, tile_rows=tile_rows))
     assert found == pytest.approx(brute_force_weights(events), rel=1e-12)
 

@@ -1,7 +1,6 @@
 """Every exact query against the SQL that stands beside it."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
@@ -11,12 +10,9 @@ from tests.compare import assert_matches_sql, assert_same_table, duckdb_views
 
 
 def queries_with_sql():
-    for found in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for name, query in vars(module).items():
-            sql = getattr(module, f"{name.upper()}_SQL", None)
-            if sql and getattr(query, "__module__", None) == module.__name__:
-                yield pytest.param(query, sql, id=name)
+    for name, query in queries.by_name().items():
+        if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))

@@ -47,7 +47,8 @@ def test_thresholds_are_counted_before_either_applies(spark, large_tables, build
 
 def test_study_keeps_what_production_drops(spark):
     rows = [event("future", 1, NOW + 25 * DAY), event("unknown", 1, action="search"), *[event("bot", 1)] * 3_200]
-    found = dict(tuples(ratings.pair_ratings(ratings.rate_leniently(interactions(spark, rows), NOW)), "user_uid", "rating"))
+    pairs = ratings.pair_ratings(ratings.rate_leniently(interactions(spark, rows), NOW))
+    found = dict(tuples(pairs, "user_uid", "rating"))
     assert found == {"future": pytest.approx(0.1 * exp(1)), "unknown": 0.0, "bot": 0.0}
 
 
@@ -68,7 +69,7 @@ def test_top_overall_takes_only_what_can_be_sold(spark):
 
 
 def test_split_is_even_and_independent_of_partitioning(spark):
-    entries = spark.range(20_000).select(F.concat(F.lit("u"), F.col("id") % 200).alias("user_uid"), F.floor(F.col("id") / 200).alias("product_id"))
+    entries = spark.range(20_000).selectExpr("concat('u', id % 200) AS user_uid", "id div 200 AS product_id")
     held_out = tuples(matrix.held_out_part(matrix.with_split(entries)))
     assert abs(len(held_out) - 4_000) < 2 * 20_000**0.5
     assert len({row[0] for row in held_out}) == 200 and len({row[1] for row in held_out}) == 100

@@ -30,9 +30,10 @@ def test_view_to_cart_gaps_match_a_walk_through_each_timeline(spark):
 def test_bucket_bounds_belong_to_the_upper_bucket(spark):
     sizes = {"a": 4, "b": 5, "c": 5, "d": 9_999, "e": 10_000}
     rows = interactions(spark, [event(user, 1) for user, size in sizes.items() for _ in range(size)])
-    members = tuples(users.activity_bucket_members(rows), "user_uid", "bucket_from", "bucket_pct")
+    summary = users.user_summary(rows)
+    members = tuples(users.activity_bucket_members(summary), "user_uid", "bucket_from", "bucket_pct")
     assert members == [("a", 1, 20), ("b", 5, 40), ("c", 5, 40), ("d", 500, 20), ("e", 10_000, 20)]
-    assert [rank for _, _, rank in tuples(users.activity_rank(rows))] == [5, 3, 3, 2, 1]
+    assert [rank for _, _, rank in tuples(users.activity_rank(summary))] == [5, 3, 3, 2, 1]
 
     weights = table(spark, [(1, n, w) for n, w in enumerate([0.0, 0.1, 0.4999, 5.0, 100.0])], schemas.PRODUCT_PAIRS)
     bounded = tuples(pairs.weight_buckets(weights, pairs.BOUNDED_RANGES), "bucket", "pair_count")
@@ -41,13 +42,14 @@ def test_bucket_bounds_belong_to_the_upper_bucket(spark):
 
 def test_halves_are_rounded_up(spark):
     rows = [event(f"u{n}", None, NOW) for n in range(20)] + [event(f"u{n}", 1, NOW + DAY) for n in range(3)]
-    found = users.segment_conversion(interactions(spark, rows))
+    found = users.segment_conversion(users.user_summary(interactions(spark, rows)))
     assert tuples(found, "avg_interactions", "avg_unique_products", "avg_active_days") == [(1.2, 0.2, 0.2)]
 
 
 def test_periods_are_utc_and_ties_go_to_the_earlier_one(spark):
     rows = interactions(spark, [event("u", 1, NOW - 1), event("u", 1, NOW), event("u", 1, -1)])
-    assert tuples(periods.hourly_activity(rows), "created_hour", "is_peak", "is_quietest") == [(0, False, True), (23, True, False)]
+    hours = tuples(periods.hourly_activity(rows), "created_hour", "is_peak", "is_quietest")
+    assert hours == [(0, False, True), (23, True, False)]
     assert tuples(periods.weekday_activity(rows), "day_name", "total_interactions") == [("Sreda", 2), ("Četvrtak", 1)]
     months = tuples(periods.year_month_activity(rows), "year_month", "is_best")
     assert months == [("1969-12", True), ("2024-01", False), ("2024-02", False)]
@@ -70,7 +72,7 @@ def test_estimated_distincts_are_close_and_ignore_repeats(spark):
 
 def test_reports_of_an_empty_history(spark, caplog):
     nothing = interactions(spark, [])
-    assert tuples(users.conversion_funnel(nothing)) == [(0,) * 8]
+    assert tuples(users.conversion_funnel(users.user_summary(nothing))) == [(0,) * 8]
     assert tuples(users.multi_product_carts(nothing)) == [(0, 0, 0)]
     assert tuples(users.user_day_stats(nothing)) == [(0, None, None, None)]
     assert tuples(periods.approximate_monthly_distincts(nothing)) == [("all", 0, 0, 0, 0)]
@@ -82,3 +84,9 @@ def test_reports_of_an_empty_history(spark, caplog):
 def test_nan_is_not_a_filled_value(spark):
     rows = table(spark, [("", float("nan")), (None, 0.0), ("a", None)], "title string, price double")
     assert tuples(catalog.fill_profile(rows)) == [("price", 1, 3), ("title", 2, 3)]
+
+
+def test_a_report_computes_only_its_own_part_of_the_user_summary(spark, data_dir, capsys):
+    users.activity_segments(users.user_summary(spark.read.parquet(f"{data_dir}/interactions.parquet"))).explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<user_uid:string>" in plan and "Expand" not in plan

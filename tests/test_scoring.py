@@ -1,11 +1,9 @@
-import re
-from collections import Counter
-from math import log, log2
+from math import log2
 
 import numpy as np
 import pytest
 
-from shelfsense.operators import evaluation, scoring, shortlists, text_similarity
+from shelfsense.operators import evaluation, scoring, shortlists
 from shelfsense.operators.factors import FactorModel
 from shelfsense.sources import schemas
 from tests.samples import table, tuples
@@ -48,7 +46,8 @@ def test_short_and_empty_catalogues(spark, coarse):
     users, products = coarse
     for count in (0, 2):
         model = factor_model(spark, users, products[:count])
-        assert tuples(scoring.top_products(model.users, model.products, 5)) == brute_force_lists(users, products[:count], 5)
+        ranked = scoring.top_products(model.users, model.products, 5)
+        assert tuples(ranked) == brute_force_lists(users, products[:count], 5)
 
 
 def test_shortlists_reach_their_recall_even_without_structure(spark):
@@ -83,7 +82,8 @@ def test_catalog_metrics_match_their_definitions(spark, coarse):
     ranking = evaluation.CatalogRanking(table(spark, pairs, "user_uid string, product_id bigint, is_relevant boolean"))
     means = np.mean(expected, axis=0)
     composite = means @ [0.2, 0.25, 0.2, 0.2, 0.15]
-    assert ranking.evaluate(factor_model(spark, users, products)).first() == pytest.approx((len(expected), *means, composite))
+    found = ranking.evaluate(factor_model(spark, users, products)).first()
+    assert found == pytest.approx((len(expected), *means, composite))
 
 
 def test_heldout_metrics_by_hand(spark):
@@ -92,29 +92,3 @@ def test_heldout_metrics_by_hand(spark):
     ndcg = (1 / log2(3)) / (1 + 1 / log2(3))
     assert evaluation.heldout_ranking(predictions).first() == pytest.approx((1, 0.1, 0.25, ndcg))
     assert evaluation.rating_errors(predictions).first() == pytest.approx((5, 3, (1.07 / 3) ** 0.5, 0.5))
-
-
-@pytest.mark.parametrize("tile_rows", [7, text_similarity.TILE_ROWS])
-def test_compatible_products_match_brute_force_however_they_are_tiled(spark, tile_rows):
-    rng, words = np.random.default_rng(10), ["Drill", "drill", "bit", "saw", "žica", "12", "set", "oak"]
-    details = [
-        (n, " ".join(rng.choice(words, 2)), ", ".join(rng.choice(words, n % 4)) or None, None,
-         [None, "Tools", "Tools", "tools"][n % 4], "Draft" if n % 7 == 0 else "Published", None)
-        for n in range(50)
-    ]
-    details += [(50, None, None, None, "Tools", "Published", None), (51, "saw", None, None, "Alone", "Published", None)]
-    listed = [row for row in details if row[4]]
-    counts = {row[0]: Counter(re.findall(r"\w+", f"{row[1] or ''} {row[2] or ''}".lower())) for row in listed}
-    spread = Counter(word for count in counts.values() for word in count)
-
-    def vector(product):
-        raw = [(1 + log(counts[product][w])) * (log((1 + len(listed)) / (1 + spread[w])) + 1) if w in counts[product] else 0 for w in spread]
-        return np.array(raw) / (np.linalg.norm(raw) or 1)
-
-    expected = []
-    for product, *_, category, _, _ in listed:
-        others = [row[0] for row in listed if row[4] == category and row[5] == "Published" and row[0] != product]
-        best = sorted((-round(vector(product) @ vector(other), 9), other) for other in others)[:4]
-        expected += [(product, category, rank, other, pytest.approx(-s)) for rank, (s, other) in enumerate(best, 1)]
-    found = text_similarity.compatible_products(table(spark, details, schemas.PRODUCT_DETAILS), 4, tile_rows)
-    assert tuples(found) == expected

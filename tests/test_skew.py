@@ -36,7 +36,8 @@ def test_hot_key_of_a_large_lookup_stays_spread(spark, skewed, large_tables):
 
 def test_tiles_are_small_and_hold_every_pair_once(spark):
     left = table(spark, [("big", n) for n in range(90)] + [("small", 1), ("lonely", 1)], "group string, a int")
-    right = table(spark, [("big", n) for n in range(50)] + [("small", 2)] + [("idle", n) for n in range(30)], "group string, b int")
+    others = [("big", n) for n in range(50)] + [("small", 2)] + [("idle", n) for n in range(30)]
+    right = table(spark, others, "group string, b int")
     tiled = joins.tile_groups(left, right, ["group"], left_id=["a"], right_id=["b"], left_rows=10, right_rows=10)
     met = tuples(tiled[0].join(tiled[1], ["group", "tile"]), "group", "a", "b", "tile")
     assert [row[:3] for row in met] == [("big", a, b) for a in range(90) for b in range(50)] + [("small", 1, 2)]

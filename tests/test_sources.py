@@ -46,7 +46,8 @@ def test_activity_records_keep_their_place_when_others_are_dropped(spark):
         record(6, "", [1], created=0),
     ]
     rows = tuples(api_pages.activity_records(table(spark, [activity_page(9, elements)], schemas.ACTIVITY_PAGES)))
-    assert [(row[1], row[2], row[4], row[6]) for row in rows] == [(0, 6000000001, None, 17), (6, 5, " u ", -1), (7, 6, "", 0)]
+    typed = [(row[1], row[2], row[4], row[6]) for row in rows]
+    assert typed == [(0, 6000000001, None, 17), (6, 5, " u ", -1), (7, 6, "", 0)]
     assert [row[5] and json.loads(row[5]) for row in rows] == [info, None, None]
 
 

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 from shelfsense.operators import bots, cleaning, history, ratings, sessions
 from shelfsense.settings import DAY, HOUR
 from shelfsense.sources import api_pages, schemas
+from shelfsense.sources.versioned import VersionedTable
 from shelfsense.streaming.clean_activities import CleanInteractions
 from shelfsense.streaming.history_refresh import LiveHistory
 from shelfsense.streaming.running_totals import BotWatch, LiveRatings
 from shelfsense.streaming.session_pairs import SessionPairs
-from shelfsense.streaming.sink import landed_files
+from shelfsense.streaming.sink import StreamTable, landed_files
 from tests.samples import NOW, activity_page, event, interactions, random_events, record, table, tuples
 
 EVENTS = [event("u1", 1, NOW + 900 * DAY), *random_events(150, seed=11), *[event("bot", 1)] * 31]
@@ -37,10 +38,10 @@ def deliver(spark, tmp_path, conf):
 
         land(deliveries[0])
         land(deliveries[1])
-        add_batch, target.add_batch, target.compact_after = target.add_batch, store_and_die, 1
+        add_batch, target.add_batch, target.check_every = target.add_batch, store_and_die, 1
         with pytest.raises(StreamingQueryException, match="power cut"):
             follow()
-        target.add_batch, target.compact_after = add_batch, 50
+        target.add_batch, target.check_every = add_batch, 50
         land(deliveries[2])
         follow()
 
@@ -63,12 +64,14 @@ def test_live_ratings(spark, tmp_path, deliver):
     deliver(live, live.start, dealt(EVENTS), schemas.INTERACTIONS)
     expected = tuples(ratings.pair_ratings(ratings.rate(interactions(spark, EVENTS), NOW)), *live.read().columns)
     assert tuples(live.read()) == [pytest.approx(row) for row in expected]
+    with pytest.raises(ValueError, match=f"as of {NOW}"):
+        LiveRatings(spark, live.stored.path, NOW + 1).start(landed_files(spark, str(tmp_path), schemas.INTERACTIONS))
 
 
 def test_session_pairs(spark, tmp_path, deliver):
-    everything, pairs = interactions(spark, EVENTS), SessionPairs(spark, str(tmp_path / "pairs"))
-    known_bots = bots.bot_list(everything, daily_limit=30)
-    deliver(pairs, lambda stream: pairs.start(stream, known_bots), dealt(EVENTS), schemas.INTERACTIONS)
+    everything = interactions(spark, EVENTS)
+    pairs = SessionPairs(spark, str(tmp_path / "pairs"), bots.bot_list(everything, daily_limit=30))
+    deliver(pairs, pairs.start, dealt(EVENTS), schemas.INTERACTIONS)
     assert tuples(pairs.read()) == tuples(sessions.pair_events(bots.remove_bots(everything, 30), ["id"]))
 
 
@@ -88,7 +91,7 @@ def test_live_history(spark, tmp_path, deliver):
     pages = [
         activity_page(5, [record(1, "v", {"id": 5}), record(3, "v", {"id": 5}), record(4, "v", {"id": 5}, NOW)]),
         activity_page(6, '{"data": {"activ'),
-        activity_page(2, [record(3, "v", {"id": 2}), record(5, "v", {"id": 2}, NOW - 5 * HOUR), record(6, "v", {"id": 2}, NOW - 2 * DAY)]),
+        activity_page(2, [record(n, "v", {"id": 2}, NOW - age) for n, age in ((3, HOUR), (5, 5 * HOUR), (6, 2 * DAY))]),
     ]
     live = LiveHistory(spark, str(tmp_path / "history"))
 
@@ -101,3 +104,12 @@ def test_live_history(spark, tmp_path, deliver):
     new = history.new_interactions(api_pages.activity_records(table(spark, pages, schemas.ACTIVITY_PAGES)), NOW - DAY)
     assert tuples(live.interactions()) == tuples(history.merge_by_event(history.since(cache, NOW - 100 * DAY), new))
     assert tuples(live.rejected_pages.read(), "page_id") == [(6,)]
+
+
+def test_table_is_rewritten_only_when_it_has_doubled(spark, tmp_path):
+    numbers, first = StreamTable(VersionedTable(spark, str(tmp_path), "id bigint"), check_every=1), 0
+    for batch_id, size in enumerate([10_000, 4_000, 4_000, 4_000, 4_000]):
+        numbers.add_batch(spark.range(first, first + size, 1, 1), batch_id)
+        first += size
+    assert [commit.label for commit in numbers.stored.commits() if commit.mode == "replace"] == ["compaction-3"]
+    assert tuples(numbers.read()) == [(number,) for number in range(first)]

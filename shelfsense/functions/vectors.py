@@ -24,24 +24,14 @@ def flattened(lists: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray
     return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lengths)
 
 
-def as_matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists as a double matrix with one row each."""
+def as_matrix(vectors: pa.ChunkedArray | pa.Array, length: int = -1) -> np.ndarray:
+    """An Arrow column of equally long lists as a double matrix. An empty one needs their `length`."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    return vectors.flatten().to_numpy().reshape(len(vectors), length).astype(np.float64)
 
 
-def pack_rows(matrix: np.ndarray) -> pa.Array:
-    """Each row of a matrix as one binary value, which Spark moves without decoding."""
-    rows, width = matrix.shape
-    buffer = pa.py_buffer(np.ascontiguousarray(matrix))
-    return pa.Array.from_buffers(pa.binary(matrix.itemsize * width), rows, [None, buffer]).cast(pa.binary())
-
-
-def unpack_rows(packed: pa.ChunkedArray | pa.Array, dtype: type = np.float64) -> np.ndarray:
-    """A non-empty column that `pack_rows` made from numbers of `dtype`, as a double matrix."""
-    chunks = packed.chunks if isinstance(packed, pa.ChunkedArray) else [packed]
-    size = len(packed[0].as_py())
-    rows = [chunk.cast(pa.binary(size)) for chunk in chunks if len(chunk)]
-    values = [np.frombuffer(part.buffers()[1].slice(part.offset * size, len(part) * size), dtype) for part in rows]
-    return np.concatenate(values, dtype=np.float64).reshape(len(packed), -1)
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of lists in single precision."""
+    rows, length = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * length, matrix.astype(np.float32).ravel())

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsense.operators.joins import tile_groups
-from shelfsense.session import checkpointed, parallelism
+from shelfsense.operators.tiles import tiled_self_join
+from shelfsense.session import checkpointed
 
 TILE_ROWS = 1_000
 
@@ -19,20 +19,9 @@ def co_occurrence(interactions: DataFrame, tile_rows: int = TILE_ROWS) -> DataFr
     touched = checkpointed(
         interactions.where(F.col("product_id").isNotNull()).groupBy("user_uid", "product_id").count()
     )
-    left, right = tile_groups(
-        touched,
-        touched,
-        ["user_uid"],
-        left_id=["product_id"],
-        right_id=["product_id"],
-        left_rows=tile_rows,
-        right_rows=tile_rows,
-    )
-    # The join multiplies its input, so it keeps a full set of tasks however small that input is.
-    keys, tasks = ["user_uid", "tile"], parallelism(interactions.sparkSession)
-    joined = left.repartition(tasks, *keys).alias("l").join(right.alias("r").hint("merge"), keys)
     return (
-        joined.where(F.col("l.product_id") < F.col("r.product_id"))
+        tiled_self_join(touched, ["user_uid"], ["product_id"], tile_rows)
+        .where(F.col("l.product_id") < F.col("r.product_id"))
         .groupBy(F.col("l.product_id").alias("product_l"), F.col("r.product_id").alias("product_r"))
         .agg(F.sum(F.col("l.count") * F.col("r.count")).alias("co_count"))
     )

@@ -22,11 +22,11 @@ class FactorModel:
     losses: tuple[float, ...] = ()
 
     def covering(self, matrix: DataFrame, factors: int) -> "FactorModel":
-        """The model for exactly the users and products of `matrix`, with zeros for the untrained."""
+        """The model with vectors of zeros for those users and products of `matrix` that it lacks."""
 
         def fill(vectors: DataFrame, key: str) -> DataFrame:
-            every_key = matrix.select(key).distinct().join(vectors, key, "left")
-            return every_key.withColumn("features", F.coalesce("features", zeros(factors)))
+            untrained = matrix.select(key).distinct().join(vectors, key, "left_anti")
+            return vectors.unionByName(untrained.withColumn("features", zeros(factors)))
 
         return replace(self, users=fill(self.users, "user_uid"), products=fill(self.products, "product_id"))
 

@@ -1,9 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from shelfsense.session import checkpointed, measured
@@ -55,47 +54,14 @@ class Lookup:
         return hot.unionByName(others.join(table.hint("merge"), self.keys, how))
 
 
+def cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
+    """Both frames grouped by `keys`. The right one gets fresh column identities, so both may stem from one frame."""
+    return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
+
+
 def _bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return 16 + F.coalesce(F.octet_length(field.name), F.lit(0)).cast("bigint")
     if isinstance(field.dataType, ArrayType):
         return 16 + 8 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("bigint")
     return F.lit(8)
-
-
-def tile_groups(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    *,
-    left_id: Sequence[str],
-    right_id: Sequence[str],
-    left_rows: int,
-    right_rows: int,
-) -> tuple[DataFrame, DataFrame]:
-    """Cut groups of `keys` into tiles of about `left_rows` by `right_rows` rows at most.
-
-    Both frames get a `tile` column. A left and a right row of one group meet in exactly one tile,
-    so work on a huge group spreads over many tasks and nothing is lost. `left_id` and `right_id`
-    tell the rows of a group apart. Both frames are read twice.
-    """
-    # Fresh column identities let both sides come from one frame, even in a cogroup.
-    right = right.toDF(*right.columns)
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    grids = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if("is_left") / left_rows).alias("left_parts"),
-        F.ceil(F.count_if(~F.col("is_left")) / right_rows).alias("right_parts"),
-    )
-    large = Lookup(grids.where(F.greatest("left_parts", "right_parts") > 1), *keys)
-    if not large.count:
-        return left.withColumn("tile", F.lit(0)), right.withColumn("tile", F.lit(0))
-
-    left_parts, right_parts = F.greatest("left_parts", F.lit(1)), F.greatest("right_parts", F.lit(1))
-    row_start = F.pmod(F.xxhash64(*left_id), left_parts) * right_parts
-    column = F.pmod(F.xxhash64(*right_id), right_parts)
-    whole_row = F.sequence(row_start, row_start + right_parts - 1)
-    whole_column = F.sequence(column, column + (left_parts - 1) * right_parts, right_parts)
-    return (
-        large.join_to(left, "left").select(*left.columns, F.explode(whole_row).alias("tile")),
-        large.join_to(right, "left").select(*right.columns, F.explode(whole_column).alias("tile")),
-    )

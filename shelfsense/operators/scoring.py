@@ -5,7 +5,6 @@ keeps each user's best, so user-product combinations never become rows and neith
 fit on one machine. With several shards, their short lists are merged.
 """
 
-from collections.abc import Sequence
 from math import ceil
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfsense.functions.top_scores import best_in_rows
 from shelfsense.functions.vectors import as_matrix, flattened
 from shelfsense.operators.ranking import top_per_key, top_rows
+from shelfsense.operators.tiles import Tiles
 from shelfsense.session import measured, parallelism
 
 RANKED = "user_uid string, rank int, product_id bigint, score double"
@@ -68,22 +68,22 @@ def top_products(
         users = users.join(excluded, ["user_uid", "shard"], "left")
     user_tile = F.pmod(F.hash("user_uid"), F.lit(blocks)) * shards + F.col("shard")
     product_tiles = F.sequence(own_shard, own_shard + (blocks - 1) * shards, F.lit(shards))
-    ranked = rank_in_tiles(
+    tiles = Tiles(
         users.withColumn("tile", user_tile).repartitionById(blocks * shards, "tile"),
         products.withColumn("tile", F.explode(product_tiles)).repartitionById(blocks * shards, "tile"),
         ["tile"],
-        size,
     )
+    ranked = rank_in_tiles(tiles, size)
     return merge_lists(ranked, size) if shards > 1 else ranked
 
 
-def rank_in_tiles(users: DataFrame, products: DataFrame, tile: Sequence[str], size: int) -> DataFrame:
-    """Each user's best among the products of the same `tile`, which must fit in a task."""
+def rank_in_tiles(tiles: Tiles, size: int) -> DataFrame:
+    """For each user on the left of a tile, the best of the products on its right."""
 
     def rank(user_rows: pa.Table, product_rows: pa.Table) -> pa.Table:
         return _rank_tile(user_rows, product_rows, size)
 
-    return users.groupBy(*tile).cogroup(products.groupBy(*tile)).applyInArrow(rank, RANKED)
+    return tiles.cogroup().applyInArrow(rank, RANKED)
 
 
 def merge_lists(ranked: DataFrame, size: int) -> DataFrame:

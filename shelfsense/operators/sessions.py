@@ -4,9 +4,12 @@ An event pairs with each event of its user that follows in less than a session's
 each simultaneous one on another product. The pair's weight depends on the later action and fades
 with the gap.
 
-Most functions here take `humans`, interactions without bots. The daily limit bounds both a
-user's rows and an event's partners, so one sort by user and a sliding window find all pairs.
-Order lines have no such bound, and `order_pair_weights` joins them in tiles instead.
+Time is cut into slots. An event goes to each slot that its session reaches, and a pair counts in
+the slot of its later event, so an event is only ever compared with its neighbours in time.
+
+Most functions here take `humans`, interactions without bots. The daily limit bounds a human's rows
+in a slot, so the slot fits in one array. Order lines have no such bound, and `order_pair_weights`
+joins them in tiles instead.
 """
 
 from collections.abc import Sequence
@@ -15,15 +18,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsense.functions.weights import action_weight, gap_decay
-from shelfsense.operators.joins import tile_groups
 from shelfsense.operators.ratings import active_keys
-from shelfsense.session import checkpointed, parallelism
+from shelfsense.operators.tiles import tiled_self_join
+from shelfsense.session import checkpointed
 from shelfsense.settings import MIN_PRODUCT_INTERACTIONS, MIN_USER_INTERACTIONS, SESSION_SECONDS
 from shelfsense.sources.schemas import OFFERED, SHOWN
 
 MICROS = 1_000_000
 TILE_ROWS = 1_000
 
+# Longer slots copy fewer rows into the next one, but compare more rows that are too far apart.
+SESSIONS_PER_SLOT = 2
+
 
 def active_events(
     humans: DataFrame,
@@ -43,23 +49,22 @@ def pair_events(
     humans: DataFrame, carry: Sequence[str] = (), session_seconds: int = SESSION_SECONDS
 ) -> DataFrame:
     """One row per pair, with `left_` and `right_` copies of the `carry` columns and the product."""
-    carried = [*carry, "product_id"]
-    events = humans.where(F.col("product_id").isNotNull())
-    session = Window.partitionBy("user_uid").orderBy("created").rangeBetween(0, session_seconds - 1)
+    carried, created = [*carry, "product_id"], F.col("created")
     event = F.struct(*carried, "created", action_weight().alias("action_weight"))
-    candidates = events.withColumn("session", F.collect_list(event).over(session)).select(
-        "user_uid", "created", *carried, F.explode("session").alias("later")
+    slots = (
+        humans.where(F.col("product_id").isNotNull())
+        .repartition("user_uid")
+        .withColumn("slot", _reached_slots(created, session_seconds))
+        .groupBy("user_uid", "slot")
+        .agg(F.collect_list(event).alias("events"))
     )
-    gap = F.col("later.created") - F.col("created")
-    return candidates.where(_is_pair(gap, "product_id", "later.product_id")).select(
+    candidates = slots.withColumn("l", F.explode("events")).withColumn("r", F.explode("events"))
+    gap = F.col("r.created") - F.col("l.created")
+    return candidates.where(_is_pair("created", session_seconds)).select(
         "user_uid",
-        *[
-            F.col(source).alias(f"{side}_{name}")
-            for name in carried
-            for side, source in (("left", name), ("right", f"later.{name}"))
-        ],
+        *_both_sides(carried),
         gap.alias("gap_seconds"),
-        (F.col("later.action_weight") * gap_decay(gap)).alias("weight"),
+        (F.col("r.action_weight") * gap_decay(gap)).alias("weight"),
     )
 
 
@@ -69,18 +74,12 @@ def pair_weights(humans: DataFrame, session_seconds: int = SESSION_SECONDS) -> D
 
 
 def order_purchases(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """`(customer, product_id, ordered_at, lines)`: each order's lines, counted by product."""
-    per_order = (
-        order_lines.where(F.col("l_partkey").isNotNull())
-        .groupBy(F.col("l_orderkey").alias("o_orderkey"), F.col("l_partkey").alias("product_id"))
-        .agg(F.count("*").alias("lines"))
-    )
-    return per_order.join(orders.dropna(subset=["o_custkey", "o_orderdate"]), "o_orderkey").select(
-        F.col("o_custkey").alias("customer"),
-        "product_id",
-        F.col("o_orderdate").alias("ordered_at"),
-        "lines",
-    )
+    """`(customer, product_id, ordered_at)` of every order line that has all three.
+
+    An order has one row, so adaptive execution can split the lines of a huge one between tasks.
+    """
+    lines = order_lines.join(orders, order_lines.l_orderkey == orders.o_orderkey)
+    return lines.select("o_custkey", "l_partkey", "o_orderdate").toDF("customer", "product_id", "ordered_at").dropna()
 
 
 def order_pair_weights(
@@ -88,37 +87,37 @@ def order_pair_weights(
 ) -> DataFrame:
     """`pair_weights` for `order_purchases`, however many a customer makes at once.
 
-    Time is cut into slots of one session, so a purchase is compared only with those of its own
-    and the next slot, and crowded slots are cut into tiles.
+    Equal purchases are counted first and their counts multiplied. Crowded slots are cut into tiles.
     """
     session = session_seconds * MICROS
-    at = _epoch_micros(purchases, "ordered_at").alias("at")
-    moments = checkpointed(
-        purchases.groupBy("customer", "product_id", at).agg(F.sum("lines").alias("lines"))
-    )
-    slot = F.floor(F.col("at") / session)
-    left, right = tile_groups(
-        moments.withColumn("slot", F.explode(F.array(slot, slot + 1))),
-        moments.withColumn("slot", slot),
-        ["customer", "slot"],
-        left_id=["product_id", "at"],
-        right_id=["product_id", "at"],
-        left_rows=tile_rows,
-        right_rows=tile_rows,
-    )
-    keys, tasks = ["customer", "slot", "tile"], parallelism(purchases.sparkSession)
-    joined = left.repartition(tasks, *keys).alias("l").join(right.alias("r").hint("merge"), keys)
-    gap = F.col("r.at") - F.col("l.at")
-    pairs = joined.where((gap < session) & _is_pair(gap, "l.product_id", "r.product_id")).select(
-        F.col("l.product_id").alias("left_product_id"),
-        F.col("r.product_id").alias("right_product_id"),
-        (gap_decay(gap / MICROS) * F.col("l.lines") * F.col("r.lines")).alias("weight"),
-    )
+    moments = purchases.groupBy("customer", "product_id", _epoch_micros(purchases, "ordered_at").alias("at"))
+    counted = checkpointed(moments.agg(F.count("*").alias("lines")))
+    slotted = counted.withColumn("slot", _reached_slots(F.col("at"), session))
+    candidates = tiled_self_join(slotted, ["customer", "slot"], ["product_id", "at"], tile_rows)
+    weight = gap_decay((F.col("r.at") - F.col("l.at")) / MICROS) * F.col("l.lines") * F.col("r.lines")
+    pairs = candidates.where(_is_pair("at", session)).select(*_both_sides(["product_id"]), weight.alias("weight"))
     return _sum_by_products(pairs)
 
 
-def _is_pair(gap: Column, left_product: str, right_product: str) -> Column:
-    return (gap > 0) | ((gap == 0) & (F.col(left_product) != F.col(right_product)))
+def _slot(time: Column, session: int) -> Column:
+    return F.floor(time / (SESSIONS_PER_SLOT * session))
+
+
+def _reached_slots(time: Column, session: int) -> Column:
+    """One row for each slot that a session beginning at `time` reaches: one or two."""
+    return F.explode(F.sequence(_slot(time, session), _slot(time + session - 1, session)))
+
+
+def _is_pair(time: str, session: int) -> Column:
+    """Whether the events `l` and `r` form a pair, and this is the `slot` in which it counts."""
+    left, right = F.col(f"l.{time}"), F.col(f"r.{time}")
+    in_order = (left < right) | ((left == right) & (F.col("l.product_id") != F.col("r.product_id")))
+    return in_order & (right - left < session) & (_slot(F.greatest(left, right), session) == F.col("slot"))
+
+
+def _both_sides(names: Sequence[str]) -> list[Column]:
+    sides = {"left": "l", "right": "r"}
+    return [F.col(f"{source}.{name}").alias(f"{side}_{name}") for name in names for side, source in sides.items()]
 
 
 def _sum_by_products(pairs: DataFrame) -> DataFrame:

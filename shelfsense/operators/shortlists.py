@@ -13,14 +13,15 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsense.functions.vectors import as_matrix, dot
 from shelfsense.operators import scoring
-from shelfsense.operators.joins import tile_groups
-from shelfsense.session import checkpointed, parallelism
+from shelfsense.operators.tiles import tile_groups
+from shelfsense.session import checkpointed, measured, parallelism
 from shelfsense.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -40,32 +41,22 @@ def approximate_top_products(
 
     Lists are always full and their scores exact.
     """
-    products, user_count = checkpointed(products), users.count()
-    if user_count < 2 or products.count() <= size:
+    # Comparing a user with every centre costs far more than the size of their row suggests.
+    users, user_total = measured(users.repartition(parallelism(users.sparkSession), "user_uid"), count=F.count("*"))
+    products, product_total = measured(products, count=F.count("*"))
+    user_count = user_total["count"]
+    if user_count < 2 or product_total["count"] <= size:
         return scoring.top_products(users, products, size)
 
     members, centres = _cluster(users, user_count, seed)
-    centre_rows = small_table(
-        users.sparkSession,
-        [{"user_uid": str(cluster), "features": centre} for cluster, centre in enumerate(centres)],
-        "user_uid string, features array<double>",
-    )
-    # A centre's own list is the least that its shortlist holds.
-    last_places = scoring.top_products(centre_rows, products, size).where(F.col("rank") == size)
-    bars = checkpointed(
-        last_places.join(centre_rows, "user_uid").select(
-            F.col("user_uid").cast("int").alias("cluster"),
-            F.col("features").alias("centre"),
-            F.col("score").alias("bar"),
-        )
-    )
-    slack = _calibrate(_sample(members, CALIBRATION_USERS / user_count, seed + 1), products, bars, size, recall)
+    bars = _last_places(centres, products, size)
+    sample = _sample(members, CALIBRATION_USERS / user_count, seed + 1)
+    slack = _calibrate(sample, products, centres, bars, size, recall)
     log.info("%d shortlists reach %.4f below their centres' last place", len(centres), slack)
-    floors = bars.orderBy("cluster").select("bar").toArrow()["bar"].to_numpy() - slack
-    shortlists = checkpointed(_shortlists(products, centres, floors))
+    shortlists = checkpointed(_shortlists(products, centres, bars - slack))
 
     tile_rows = scoring.TILE_VALUES // (centres.shape[1] + 4 * size)
-    tiled = tile_groups(
+    tiles = tile_groups(
         members,
         shortlists,
         ["cluster"],
@@ -74,9 +65,8 @@ def approximate_top_products(
         left_rows=tile_rows,
         right_rows=tile_rows,
     )
-    tile, tasks = ["cluster", "tile"], parallelism(users.sparkSession)
-    ranked = scoring.rank_in_tiles(*(side.repartition(tasks, *tile) for side in tiled), tile, size)
-    return scoring.merge_lists(ranked, size)
+    ranked = scoring.rank_in_tiles(tiles, size)
+    return scoring.merge_lists(ranked, size) if "tile" in tiles.keys else ranked
 
 
 def _sample(users: DataFrame, share: float, seed: int) -> DataFrame:
@@ -86,9 +76,9 @@ def _sample(users: DataFrame, share: float, seed: int) -> DataFrame:
 def _cluster(users: DataFrame, user_count: int, seed: int) -> tuple[DataFrame, np.ndarray]:
     """The users with their `cluster`, and the centres. A vector's length doesn't affect its list."""
     clusters = min(MAX_CLUSTERS, ceil(sqrt(user_count)))
-    length = F.greatest(F.sqrt(dot("features", "features")), F.lit(1e-30))
-    direction = array_to_vector(F.transform("features", lambda value: value / F.col("length")))
-    directed = users.withColumn("length", length).withColumn("direction", direction)
+    vectors = users.withColumn("vector", array_to_vector("features"))
+    directed = Normalizer(inputCol="vector", outputCol="direction").transform(vectors)
+    training_users = _sample(directed, clusters * TRAINING_USERS_PER_CLUSTER / user_count, seed)
     model = KMeans(
         k=clusters,
         featuresCol="direction",
@@ -96,18 +86,30 @@ def _cluster(users: DataFrame, user_count: int, seed: int) -> tuple[DataFrame, n
         initMode="random",
         maxIter=CLUSTERING_ITERATIONS,
         seed=seed,
-    ).fit(checkpointed(_sample(directed, clusters * TRAINING_USERS_PER_CLUSTER / user_count, seed)))
+    ).fit(checkpointed(training_users.select("direction")))
     members = model.transform(directed).select("user_uid", "features", "cluster")
     return checkpointed(members), np.array(model.clusterCenters())
 
 
-def _calibrate(sample: DataFrame, products: DataFrame, bars: DataFrame, size: int, recall: float) -> float:
+def _last_places(centres: np.ndarray, products: DataFrame, size: int) -> np.ndarray:
+    """The lowest score on each centre's own list. A shortlist reaches at least that far, so it fills a list."""
+    records = [{"user_uid": str(cluster), "features": centre} for cluster, centre in enumerate(centres)]
+    as_users = small_table(products.sparkSession, records, "user_uid string, features array<double>")
+    last = scoring.top_products(as_users, products, size).where(F.col("rank") == size)
+    one_per_centre = dict(last.select("user_uid", "score").collect())
+    return np.array([one_per_centre[record["user_uid"]] for record in records])
+
+
+def _calibrate(
+    sample: DataFrame, products: DataFrame, centres: np.ndarray, bars: np.ndarray, size: int, recall: float
+) -> float:
     """How far below its bar a shortlist must reach to hold `recall` of the sample's true lists."""
-    sample = checkpointed(sample)
+    records = [{"cluster": number, "centre": centres[number], "bar": bar} for number, bar in enumerate(bars)]
+    clusters = small_table(sample.sparkSession, records, "cluster int, centre array<double>, bar double")
     wanted = scoring.top_products(sample.drop("cluster"), products, size).join(sample.drop("features"), "user_uid")
     shortfall = F.col("bar") - dot("centre", "features")
-    needed = wanted.join(products, "product_id").join(bars, "cluster").agg(F.percentile(shortfall, recall))
-    rounding_error = 1e-9 * (bars.agg(F.max(F.abs("bar"))).first()[0] + 1e-9)
+    needed = wanted.join(products, "product_id").join(clusters, "cluster").agg(F.percentile(shortfall, recall))
+    rounding_error = 1e-9 * (np.abs(bars).max() + 1e-9)
     return max(needed.first()[0], 0.0) + rounding_error
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from shelfsense.functions.top_scores import best_in_rows
 from shelfsense.functions.vectors import dot, flattened
 from shelfsense.operators import catalog
-from shelfsense.operators.joins import Lookup, tile_groups
+from shelfsense.operators.joins import Lookup
 from shelfsense.operators.ranking import top_per_key
-from shelfsense.session import checkpointed, parallelism
+from shelfsense.operators.tiles import tile_groups
+from shelfsense.session import checkpointed
 from shelfsense.settings import LIST_SIZE
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -123,14 +124,12 @@ def _match_in_groups(products: DataFrame, candidates: DataFrame, size: int, tile
     """Each product's best candidates in every tile of its `category` and `group`."""
     group = ["category", "group"]
     sides = (side.select(*group, "id", "terms", "weights", "length", "bar") for side in (products, candidates))
-    tiled = tile_groups(*sides, group, left_id=["id"], right_id=["id"], left_rows=tile_rows, right_rows=2 * tile_rows)
+    tiles = tile_groups(*sides, group, left_id=["id"], right_id=["id"], left_rows=tile_rows, right_rows=2 * tile_rows)
 
     def match(product_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         return _match_tile(product_rows, candidate_rows.sort_by("id"), size)
 
-    tasks = parallelism(products.sparkSession)
-    left, right = (side.repartition(tasks, *group, "tile").groupBy(*group, "tile") for side in tiled)
-    return left.cogroup(right).applyInArrow(match, MATCHES)
+    return tiles.cogroup().applyInArrow(match, MATCHES)
 
 
 def _match_tile(products: pa.Table, candidates: pa.Table, size: int) -> pa.Table:

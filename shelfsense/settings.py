@@ -44,8 +44,8 @@ OVERALL_LIST_KEY = "top_overall_recommendations"
 class AlsSettings:
     """Settings of an implicit-feedback ALS model. The defaults are those of the homepage.
 
-    Vectors are solved in double precision. They are shuffled in single precision, which halves
-    the traffic, unless `double_precision` asks for a loss that is exact to the last digits.
+    Vectors are kept in single precision between half-steps, which halves the traffic, unless
+    `double_precision` asks for a loss that is exact to the last digits.
     """
 
     factors: int = 800

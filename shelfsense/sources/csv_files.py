@@ -29,6 +29,9 @@ INTERACTION_FIELDS = {
     "product_id": r"([0-9]{1,15}(\.0)?)?",
 }
 
+# A well-formed line without quotes, as nearly all are. The search for faulty lines needn't parse it.
+PLAIN_LINE = r"\A[0-9]{1,18},[\w+/=]+,[\w+/=]+,[0-9]{1,10},([0-9]{1,15}(\.0)?)?\z"
+
 
 def csv_table(spark: SparkSession, path: str, schema: str, *, multiline: bool = False) -> VersionedTable:
     """A table kept as CSV files with a header. Empty text is read back as null."""
@@ -80,7 +83,8 @@ def accepted_interactions(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """All other lines, with a `reason`: 'field_count', or 'bad_' and the first faulty field."""
-    return _split_fields(lines).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+    unusual = lines.where(~F.col("line").rlike(PLAIN_LINE))
+    return _split_fields(unusual).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
 
 def _is_parquet(path: str) -> bool:

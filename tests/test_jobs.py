@@ -126,6 +126,12 @@ def test_weightings_are_compared_on_one_split(spark):
     assert min(bm25[3], plain[3]) > 0.8
 
 
+def test_weightings_of_an_empty_matrix_have_no_metrics(spark):
+    weights = matrix.bm25(ratings.rating_matrix(interactions(spark, []), NOW))
+    found = tuples(tuning.compare_weightings(weights, MODEL), "weighting", "entries", "users", "composite")
+    assert found == [("bm25", 0, 0, None), ("plain", 0, 0, None)]
+
+
 def test_model_study_predicts_held_out_pairs(spark, tmp_path):
     lines = table(spark, enumerate(export_lines()), schemas.INTERACTION_LINES)
     details, pairs = table(spark, [], schemas.PRODUCT_DETAILS), table(spark, [(1, 2, 0.5)], schemas.PRODUCT_PAIRS)

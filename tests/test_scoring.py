@@ -50,6 +50,11 @@ def test_short_and_empty_catalogues(spark, coarse):
         assert tuples(ranked) == brute_force_lists(users, products[:count], 5)
 
 
+def test_both_sides_may_come_from_one_table(spark, coarse):
+    model = FactorModel.from_table(factor_model(spark, *coarse).as_table())
+    assert tuples(scoring.top_products(model.users, model.products, 5)) == brute_force_lists(*coarse, 5)
+
+
 def test_shortlists_reach_their_recall_even_without_structure(spark):
     rng = np.random.default_rng(8)
     users, products = rng.integers(-64, 64, (2_500, 6)) / 128, rng.integers(-64, 64, (400, 6)) / 128

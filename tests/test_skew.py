@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsense.operators import distributions, joins, ranking
+from shelfsense.operators import distributions, joins, ranking, tiles
 from tests.samples import table, tuples
 
 
@@ -38,8 +38,8 @@ def test_tiles_are_small_and_hold_every_pair_once(spark):
     left = table(spark, [("big", n) for n in range(90)] + [("small", 1), ("lonely", 1)], "group string, a int")
     others = [("big", n) for n in range(50)] + [("small", 2)] + [("idle", n) for n in range(30)]
     right = table(spark, others, "group string, b int")
-    tiled = joins.tile_groups(left, right, ["group"], left_id=["a"], right_id=["b"], left_rows=10, right_rows=10)
-    met = tuples(tiled[0].join(tiled[1], ["group", "tile"]), "group", "a", "b", "tile")
+    tiled = tiles.tile_groups(left, right, ["group"], left_id=["a"], right_id=["b"], left_rows=10, right_rows=10)
+    met = tuples(tiled.left.join(tiled.right, tiled.keys), "group", "a", "b", "tile")
     assert [row[:3] for row in met] == [("big", a, b) for a in range(90) for b in range(50)] + [("small", 1, 2)]
     assert max(Counter(row[3] for row in met).values()) < 400
 

@@ -21,6 +21,7 @@ from shelfsense.settings import STUDY_MODEL, AlsSettings, RunSettings
 from shelfsense.sources import key_value, schemas
 from shelfsense.sources.csv_files import read_export, read_lines
 from shelfsense.sources.tables import register_folder
+from shelfsense.sources.versioned import VersionedTable
 from shelfsense.streaming.clean_activities import CleanInteractions
 from shelfsense.streaming.history_refresh import LiveHistory
 from shelfsense.streaming.running_totals import BotWatch, LiveRatings
@@ -57,7 +58,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfsense").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args).show(SHOWN_ROWS, truncate=150)
+        result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        if result is not None:
+            result.show(SHOWN_ROWS, truncate=150)
     except DataError as error:
         log.error("%s", error)
         return 1
@@ -102,6 +105,8 @@ def _add_recommender_commands(command: Callable) -> None:
     sub.add_argument("lists", choices=["homepage", "cross-sell"])
     sub.add_argument("--connections", type=int, default=key_value.CONNECTIONS)
 
+    command("unused", _unused, "list the folders of a stored table that readers no longer need", "table")
+
     sub = command("stream", _stream, "keep a table current from landing Parquet files", "input", "output", timed=True)
     sub.add_argument("table", choices=STREAMS)
     sub.add_argument("--history", metavar="PATH", help="Parquet interactions: the start of history, the bots of pairs")
@@ -168,6 +173,11 @@ def _push(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.agg(F.count("*").alias("sent_lists"))
 
 
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    for folder in VersionedTable(spark, args.table).unused_folders():
+        print(folder)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     stream = landed_files(spark, args.input, STREAMS[args.table], args.files_per_batch)
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP

@@ -1,6 +1,8 @@
 """Crawlers and staff, recognised by more interactions on one day than a shopper makes."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsense.functions.calendar import utc_date
@@ -55,6 +57,25 @@ def removal_report(interactions: DataFrame, daily_limit: int = DAILY_LIMIT) -> D
     )
 
 
+def limit_sensitivity(interactions: DataFrame, daily_limits: Sequence[int]) -> DataFrame:
+    """The users and rows that each of several limits would remove, from one pass over the history."""
+    by_peak = _user_peaks(interactions, DAILY_LIMIT).groupBy("max_daily_interactions")
+    peaks = by_peak.agg(F.count("*").alias("users"), F.sum("total_interactions").alias("rows"))
+
+    def of_bots(amount: str) -> Column:
+        return F.sum(F.when(F.col("max_daily_interactions") > F.col("daily_limit"), F.col(amount)).otherwise(0))
+
+    return (
+        peaks.withColumn("daily_limit", F.explode(F.lit(sorted(set(daily_limits)))))
+        .groupBy("daily_limit")
+        .agg(
+            of_bots("users").alias("bot_users"),
+            of_bots("rows").alias("removed_rows"),
+            percent(of_bots("rows"), F.sum("rows")).alias("removal_pct"),
+        )
+    )
+
+
 def busiest_users_recent_rows(
     interactions: DataFrame, users: int = 10, rows_each: int = 20, daily_limit: int = DAILY_LIMIT
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsense.functions.measures import percent
 from shelfsense.operators import catalog
 from shelfsense.operators.joins import Lookup
 from shelfsense.operators.ranking import by_score, top_per_key, top_rows
@@ -37,7 +38,39 @@ def best_offers(
     return best.select("product_id", "rank", "recommended_id", "score")
 
 
+def hit_rate(offers: DataFrame, later_pairs: DataFrame) -> DataFrame:
+    """One row on how often `offers` foresaw the session pairs of a later period.
+
+    Of the `pairs` of different products, the `covered_pairs` start at a product that has offers,
+    and the `hits` end at one of them. The mean reciprocal rank counts a miss as 0.
+    """
+    steps = (
+        later_pairs.where(F.col("left_product_id") != F.col("right_product_id"))
+        .groupBy(F.col("left_product_id").alias("product_id"), F.col("right_product_id").alias("recommended_id"))
+        .count()
+    )
+    with_offers = offers.where(F.col("rank") == 1).select("product_id", F.lit(True).alias("is_covered"))
+    count = F.col("count")
+    per_product = (
+        steps.join(offers, ["product_id", "recommended_id"], "left")
+        .groupBy("product_id")
+        .agg(
+            F.sum(count).alias("pairs"),
+            F.sum(F.when(F.col("rank").isNotNull(), count)).alias("hits"),
+            F.sum(F.coalesce(count / F.col("rank"), F.lit(0.0))).alias("reciprocal_ranks"),
+        )
+    )
+    totals = per_product.join(with_offers, "product_id", "left").agg(
+        F.sum("pairs").alias("pairs"),
+        F.sum(F.when(F.col("is_covered"), F.col("pairs"))).alias("covered_pairs"),
+        F.sum("hits").alias("hits"),
+        F.try_divide(F.sum("reciprocal_ranks"), F.sum("pairs")).alias("mean_reciprocal_rank"),
+    )
+    return totals.fillna(0, ["pairs", "covered_pairs", "hits"]).withColumn("hit_pct", percent("hits", "pairs"))
+
+
 def shown_products(pairs: DataFrame) -> DataFrame:
+    """The products that have any pair, and so get a list."""
     return pairs.select(F.col(SHOWN).alias("product_id")).distinct()
 
 

@@ -9,7 +9,8 @@ from shelfsense.errors import MissingInputError
 from shelfsense.operators import catalog, cross_sell, lists, sessions
 from shelfsense.plans.refresh import Refreshed, refresh
 from shelfsense.plans.warehouse import Locations, Warehouse
-from shelfsense.settings import RunSettings
+from shelfsense.session import checkpointed
+from shelfsense.settings import LIST_SIZE, RunSettings
 from shelfsense.sources.schemas import OFFERED
 from shelfsense.sources.versioned import Figures
 
@@ -51,6 +52,14 @@ def update_pair_weights(warehouse: Warehouse, humans: DataFrame, settings: RunSe
     return warehouse.pair_weights.replace(sessions.pair_weights(events), settings.label, review)
 
 
+def backtest(humans: DataFrame, products: DataFrame, cutoff: int, size: int = LIST_SIZE) -> DataFrame:
+    """The `hit_rate` that lists built from the events before `cutoff` reach on the sessions after it."""
+    is_earlier = F.col("created") < cutoff
+    weights = sessions.pair_weights(sessions.active_events(humans.where(is_earlier)))
+    offers = checkpointed(cross_sell.best_offers(weights, products, size))
+    return cross_sell.hit_rate(offers, sessions.pair_events(humans.where(~is_earlier)))
+
+
 def publish(
     warehouse: Warehouse,
     pairs: DataFrame,

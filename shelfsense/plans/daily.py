@@ -1,8 +1,11 @@
 """The daily run: one refresh, both recommenders, and a report for the shop's owner."""
 
+import json
 import logging
 import time
 import traceback
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +32,9 @@ REPUBLISH_SCHEMA = "catalog_rows bigint, homepage_keys bigint, cross_sell_keys b
 def run_daily(spark: SparkSession, locations: Locations, settings: RunSettings) -> DataFrame:
     """Run every stage that this run hasn't finished yet, and return the one-row report.
 
-    A failure is written to the warehouse's `errors` folder and raised again. The published lists
-    are then still whole: either yesterday's or today's.
+    Every stage's figures and duration go to a file in the warehouse's `reports` folder. A failure
+    is written to its `errors` folder and raised again. The published lists are then still whole:
+    either yesterday's or today's.
     """
     warehouse = Warehouse(spark, locations)
     try:
@@ -60,9 +64,14 @@ def run_republish(spark: SparkSession, locations: Locations, settings: RunSettin
 
 
 def _run_stages(warehouse: Warehouse, settings: RunSettings) -> DataFrame:
-    data = refresh(warehouse, settings)
-    personal = homepage.update_homepage(warehouse, data, settings)
-    offers = cross_sell.update_cross_sell(warehouse, data, settings)
+    seconds = {}
+    with _timed(seconds, "refresh"):
+        data = refresh(warehouse, settings)
+    with _timed(seconds, "homepage"):
+        personal = homepage.update_homepage(warehouse, data, settings)
+    with _timed(seconds, "cross_sell"):
+        offers = cross_sell.update_cross_sell(warehouse, data, settings)
+
     report = {
         "history_rows": data.figures["written_rows"],
         "catalog_rows": data.figures["catalog_rows"],
@@ -78,12 +87,26 @@ def _run_stages(warehouse: Warehouse, settings: RunSettings) -> DataFrame:
     }
     table = warehouse.table("daily_report", REPORT_SCHEMA)
     table.replace(small_table(warehouse.spark, [report], REPORT_SCHEMA), settings.label)
-    log.info("daily report: %s", report)
+    stages = {"refresh": data.figures, "homepage": personal, "cross_sell": offers}
+    path = _new_file(warehouse, settings, "reports", "json")
+    files.create_text(warehouse.spark, path, json.dumps({**report, "seconds": seconds, **stages}, indent=2))
+    log.info("daily report: %s; all figures are in %s", report, path)
     return table.read()
 
 
+@contextmanager
+def _timed(seconds: dict[str, float], stage: str) -> Iterator[None]:
+    start = time.monotonic()
+    yield
+    seconds[stage] = round(time.monotonic() - start, 1)
+
+
+def _new_file(warehouse: Warehouse, settings: RunSettings, folder: str, suffix: str) -> str:
+    return f"{warehouse.locations.warehouse}/{folder}/{settings.label}-{time.time_ns()}.{suffix}"
+
+
 def _record_error(warehouse: Warehouse, settings: RunSettings, trace: str) -> None:
-    path = f"{warehouse.locations.warehouse}/errors/{settings.label}-{time.time_ns()}.txt"
+    path = _new_file(warehouse, settings, "errors", "txt")
     log.error("%s failed; see %s", settings.label, path)
     try:
         files.create_text(warehouse.spark, path, trace)

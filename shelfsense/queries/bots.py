@@ -1,5 +1,7 @@
 """Finding, inspecting and removing bots."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from shelfsense.operators import bots
 from shelfsense.queries.common import UTC_DATE, first_rows
 from shelfsense.sources.tables import read_table
 
+COMPARED_LIMITS = (25, 50, 100, 150, 200, 300, 500, 1_000)
+
 
 def user_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's interactions per day, beside their busiest day."""
@@ -50,6 +54,20 @@ BOT_REMOVAL_REPORT_SQL = f"""
     FROM interactions i LEFT JOIN ({BOT_USERS_SQL}) b ON i.user_uid = b.user_uid"""
 
 
+def bot_limit_sensitivity(spark: SparkSession, data_dir: str, limits: Sequence[int] = COMPARED_LIMITS) -> DataFrame:
+    """What stricter and laxer daily limits would remove, to help choose one."""
+    return bots.limit_sensitivity(read_table(spark, data_dir, "interactions"), limits)
+
+
+BOT_LIMIT_SENSITIVITY_SQL = " UNION ALL ".join(
+    f"""SELECT {limit} AS daily_limit, count(DISTINCT user_uid) FILTER (max_daily_interactions > {limit}) AS bot_users,
+        sum(if(max_daily_interactions > {limit}, daily_interactions, 0))::BIGINT AS removed_rows,
+        100 * removed_rows / sum(daily_interactions) AS removal_pct
+    FROM ({USER_DAILY_COUNTS_SQL}) HAVING count(*) > 0"""
+    for limit in COMPARED_LIMITS
+)
+
+
 def busiest_users_recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 20 rows of the ten users with the busiest single day."""
     return bots.busiest_users_recent_rows(read_table(spark, data_dir, "interactions"))

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsense.operators import catalog
 from shelfsense.plans import export, refresh
 from shelfsense.plans.warehouse import Warehouse
-from shelfsense.queries.common import RUN, new_warehouse
+from shelfsense.queries.common import RUN, new_warehouse, production_matrix
 from shelfsense.queries.ingest import page_elements
+from shelfsense.queries.ratings import RATING_MATRIX_SQL
 from shelfsense.session import work_folder
 from shelfsense.sources.tables import read_table
 
@@ -44,6 +45,16 @@ CATALOG_ALIGNED_SQL = """
     LEFT JOIN products p ON p.id = product_id"""
 
 
+def unavailable_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that the homepage model learns about but may not offer, with the data that says why."""
+    return catalog.unavailable(production_matrix(spark, data_dir), read_table(spark, data_dir, "products"))
+
+
+UNAVAILABLE_PRODUCTS_SQL = f"""
+    SELECT * EXCLUDE (available) FROM ({CATALOG_ALIGNED_SQL})
+    WHERE NOT available AND product_id IN (SELECT product_id FROM ({RATING_MATRIX_SQL}))"""
+
+
 def catalog_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each catalogue column has."""
     return catalog.fill_profile(read_table(spark, data_dir, "products"))

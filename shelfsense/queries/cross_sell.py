@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from shelfsense.operators import co_occurrence as co_occurrences
 from shelfsense.operators import cross_sell, sessions, text_similarity
+from shelfsense.plans.cross_sell import backtest
 from shelfsense.queries.bots import BOT_FREE_INTERACTIONS_SQL
-from shelfsense.queries.common import ACTION_WEIGHT, AVAILABLE_IDS, first_rows, humans
+from shelfsense.queries.common import ACTION_WEIGHT, AVAILABLE_IDS, MODEL_TRAINED_AT, first_rows, humans
 from shelfsense.sources.schemas import SHOWN
 from shelfsense.sources.tables import read_table
 
 
+def _active(events: str) -> str:
+    return f"""
+    FROM ({events}) WHERE product_id IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY user_uid) > 2 AND count(*) OVER (PARTITION BY product_id) > 4"""
+
+
 def _pairs(events: str) -> str:
     return f"""
     WITH events AS (SELECT *, {ACTION_WEIGHT} AS action_weight FROM ({events}) WHERE product_id IS NOT NULL)
@@ -46,9 +53,7 @@ def threshold_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.active_events(humans(spark, data_dir))
 
 
-THRESHOLD_INTERACTIONS_SQL = f"""
-    FROM ({BOT_FREE_INTERACTIONS_SQL}) WHERE product_id IS NOT NULL
-    QUALIFY count(*) OVER (PARTITION BY user_uid) > 2 AND count(*) OVER (PARTITION BY product_id) > 4"""
+THRESHOLD_INTERACTIONS_SQL = _active(BOT_FREE_INTERACTIONS_SQL)
 
 
 def session_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +80,22 @@ def cross_sell_top18(spark: SparkSession, data_dir: str) -> DataFrame:
 CROSS_SELL_TOP18_SQL = offers(CROSS_SELL_WEIGHTS_SQL, "round(interaction_weight, 9)")
 
 
+def cross_sell_backtest(spark: SparkSession, data_dir: str, cutoff: int = MODEL_TRAINED_AT) -> DataFrame:
+    """How often lists built before a cutoff held the product that a shopper turned to after it."""
+    return backtest(humans(spark, data_dir), read_table(spark, data_dir, "products"), cutoff)
+
+
+_EARLIER_WEIGHTS = _summed(_pairs(_active(f"FROM ({BOT_FREE_INTERACTIONS_SQL}) WHERE created < {MODEL_TRAINED_AT}")))
+CROSS_SELL_BACKTEST_SQL = f"""
+    WITH offers AS ({offers(_EARLIER_WEIGHTS, "round(interaction_weight, 9)")})
+    SELECT count(*) AS pairs, count(*) FILTER (left_product_id IN (SELECT product_id FROM offers)) AS covered_pairs,
+        count(rank) AS hits, avg(coalesce(1 / rank, 0)) AS mean_reciprocal_rank,
+        100 * avg((rank IS NOT NULL)::INT) AS hit_pct
+    FROM ({_pairs(f"FROM ({BOT_FREE_INTERACTIONS_SQL}) WHERE created >= {MODEL_TRAINED_AT}")})
+    LEFT JOIN offers ON product_id = left_product_id AND recommended_id = right_product_id
+    WHERE left_product_id <> right_product_id"""
+
+
 def order_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-sell weights from order lines, where every event is a purchase."""
     orders, lines = read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "lineitem")

@@ -6,7 +6,7 @@ goes to a new folder, and an empty marker file, created last, makes that folder
     <path>/data/commit=00000003.replace.run-17.5f2c9a1b/part-...parquet
     <path>/commits/00000003.replace.run-17.5f2c9a1b
 
-Nothing is ever deleted. A table has one writer at a time.
+Nothing is ever deleted; `unused_folders` names what may be. A table has one writer at a time.
 """
 
 import json
@@ -27,6 +27,8 @@ Review = Callable[[DataFrame], Figures]
 
 
 class Commit(NamedTuple):
+    """One write. Its `token` tells it from attempts at the same write that stopped."""
+
     number: str
     mode: str
     label: str
@@ -63,6 +65,7 @@ class VersionedTable:
         self.options = dict(options or {})
 
     def commits(self) -> list[Commit]:
+        """Every commit, from the first on."""
         return sorted(self._newest_first())
 
     def live_commits(self) -> list[Commit]:
@@ -74,10 +77,20 @@ class VersionedTable:
                 break
         return live[::-1]
 
+    def unused_folders(self) -> list[str]:
+        """The data of replaced commits and of writes that stopped. A write in progress is not among them."""
+        live = {commit.name for commit in self.live_commits()}
+        newest = max(live, default="").partition(".")[0]
+        names = files.names_descending(self.spark, f"{self.path}/data/commit=*")
+        written = (Commit(*name.removeprefix("commit=").split(".")) for name in names)
+        return sorted(self.folder(commit) for commit in written if commit.number <= newest and commit.name not in live)
+
     def exists(self) -> bool:
+        """Whether anything has been committed."""
         return any(self._newest_first())
 
     def has(self, label: str) -> bool:
+        """Whether a write with this label has been committed."""
         return any(self._newest_first(label))
 
     def figures(self, label: str) -> Figures | None:

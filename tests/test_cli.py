@@ -36,6 +36,7 @@ def test_load_and_report(spark, run, tmp_path, capsys):
     run(command)
     loaded = load.interactions_table(spark, f"{tmp_path}/out").read()
     assert loaded.count() == len(EVENTS) + 1
+    assert run("unused --table @/out/interactions").count("commit=") == 1
     pairs = load.pairs_table(spark, f"{tmp_path}/out").read()
     assert [tuple(row) for row in pairs.collect()] == [(1, 3, 2.5), (1, 2, 0.5)]
     last_day = loaded.where("created_date = DATE '2024-01-31'")

@@ -52,6 +52,9 @@ def test_daily_run_continues_after_a_stop(spark, shop, tmp_path, monkeypatch):
     report = tuples(daily.run_daily(spark, shop, RUN))
     # Products 14 and 15 end every session, so 14 products get a list; one more is kept from before.
     assert report == [(len(EVENTS) + 153, 15, 1, 151, len(EVENTS), 40, 16, 1, 2, 42, 15)]
+    details = json.loads(next((tmp_path / "warehouse" / "reports").glob("*.json")).read_text())
+    assert list(details["seconds"]) == ["refresh", "homepage", "cross_sell"]
+    assert len(details["homepage"]["losses"]) == MODEL.iterations
     assert tuples(daily.run_daily(spark, shop, RUN)) == report
 
     stored = {key: (json.loads(ids), *rest) for key, ids, *rest in tuples(homepage.run_homepage(spark, shop, RUN))}

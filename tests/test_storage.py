@@ -37,6 +37,20 @@ def test_failed_or_rejected_write_changes_nothing(spark, numbers):
     assert [numbers.figures(label) for label in ("good", "rejected", "failed")] == [{"rows": 2}, None, None]
 
 
+def test_only_replaced_and_abandoned_writes_are_unused(spark, numbers):
+    def reject(_):
+        assert numbers.unused_folders() == []
+        raise VerificationError("abandoned")
+
+    assert numbers.unused_folders() == []
+    numbers.replace(spark.range(1), "replaced")
+    with pytest.raises(VerificationError):
+        numbers.replace(spark.range(1), "abandoned", reject)
+    numbers.replace(spark.range(1), "current")
+    numbers.append(spark.range(1), "appended")
+    assert [folder.split(".")[-2] for folder in numbers.unused_folders()] == ["replaced", "abandoned"]
+
+
 def test_partitioned_table_may_be_empty(spark, tmp_path):
     parts = VersionedTable(spark, str(tmp_path), "part int, id bigint", partition_by=["part"])
     parts.replace(spark.range(0).withColumn("part", F.lit(1)))

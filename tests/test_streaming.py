@@ -64,8 +64,9 @@ def test_live_ratings(spark, tmp_path, deliver):
     deliver(live, live.start, dealt(EVENTS), schemas.INTERACTIONS)
     expected = tuples(ratings.pair_ratings(ratings.rate(interactions(spark, EVENTS), NOW)), *live.read().columns)
     assert tuples(live.read()) == [pytest.approx(row) for row in expected]
+    stream = landed_files(spark, str(tmp_path / "landing"), schemas.INTERACTIONS)
     with pytest.raises(ValueError, match=f"as of {NOW}"):
-        LiveRatings(spark, live.stored.path, NOW + 1).start(landed_files(spark, str(tmp_path), schemas.INTERACTIONS))
+        LiveRatings(spark, live.stored.path, NOW + 1).start(stream)
 
 
 def test_session_pairs(spark, tmp_path, deliver):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfsense.functions.weights import action_weight, gap_decay
 from shelfsense.operators.ratings import active_keys
 from shelfsense.operators.tiles import tiled_self_join
-from shelfsense.session import checkpointed
+from shelfsense.session import checkpointed, parallelism
 from shelfsense.settings import MIN_PRODUCT_INTERACTIONS, MIN_USER_INTERACTIONS, SESSION_SECONDS
 from shelfsense.sources.schemas import OFFERED, SHOWN
 
@@ -41,7 +41,7 @@ def active_events(
     products = active_keys(events, "product_id", F.count("*"), min_product)
     # Counting users in a window leaves the rows partitioned as pairing will need them.
     user_rows = F.count("*").over(Window.partitionBy("user_uid"))
-    of_active_users = events.withColumn("user_rows", user_rows).where(F.col("user_rows") >= min_user)
+    of_active_users = _by_user(events).withColumn("user_rows", user_rows).where(F.col("user_rows") >= min_user)
     return products.join_to(of_active_users.drop("user_rows"), "left_semi")
 
 
@@ -52,8 +52,7 @@ def pair_events(
     carried, created = [*carry, "product_id"], F.col("created")
     event = F.struct(*carried, "created", action_weight().alias("action_weight"))
     slots = (
-        humans.where(F.col("product_id").isNotNull())
-        .repartition("user_uid")
+        _by_user(humans.where(F.col("product_id").isNotNull()))
         .withColumn("slot", _reached_slots(created, session_seconds))
         .groupBy("user_uid", "slot")
         .agg(F.collect_list(event).alias("events"))
@@ -99,6 +98,11 @@ def order_pair_weights(
     return _sum_by_products(pairs)
 
 
+def _by_user(events: DataFrame) -> DataFrame:
+    """Pairing multiplies the events, so they keep a full set of tasks however few they are."""
+    return events.repartition(parallelism(events.sparkSession), "user_uid")
+
+
 def _slot(time: Column, session: int) -> Column:
     return F.floor(time / (SESSIONS_PER_SLOT * session))
 

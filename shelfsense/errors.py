@@ -1,4 +1,4 @@
-"""Failures that the data, rather than the code or the cluster, is to blame for."""
+"""Failures that a job detects and explains itself."""
 
 
 class DataError(Exception):
@@ -13,5 +13,9 @@ class InvalidHistoryError(DataError):
     """A strict run met future times or unknown actions."""
 
 
+class SearchError(DataError):
+    """Not one combination of a parameter search could be trained."""
+
+
 class VerificationError(DataError):
     """A written table does not hold the rows that were sent to it."""

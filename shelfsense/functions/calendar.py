@@ -17,10 +17,12 @@ MONTH_NAMES = (
 
 
 def utc_date(seconds: str = "created") -> Column:
+    """The calendar day."""
     return F.date_from_unix_date(F.floor(F.col(seconds) / DAY).cast("int"))
 
 
 def utc_hour(seconds: str = "created") -> Column:
+    """The hour, 0 to 23."""
     return F.floor(F.pmod(seconds, F.lit(DAY)) / HOUR).cast("int")
 
 
@@ -35,6 +37,7 @@ def utc_month(seconds: str = "created") -> Column:
 
 
 def utc_month_start(seconds: str = "created") -> Column:
+    """The first day of the month."""
     return F.trunc(utc_date(seconds), "month")
 
 
@@ -52,8 +55,10 @@ def utc_iso(seconds: str = "created") -> Column:
 
 
 def day_name(weekday: str) -> Column:
+    """The name of a day as `utc_weekday` numbers it."""
     return F.get(F.lit(list(DAY_NAMES)), F.col(weekday))
 
 
 def month_name(month: str) -> Column:
+    """The name of a month as `utc_month` numbers it."""
     return F.element_at(F.lit(list(MONTH_NAMES)), F.col(month))

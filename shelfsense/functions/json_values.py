@@ -4,16 +4,18 @@ VARIANT keeps what a typed reader would lose: whether a value was a string, a nu
 and every digit of a large id written as 5000012717.0.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse_json(text: Column | str) -> Column:
-    """The text as a VARIANT; null if it is cut off, malformed or repeats a key in an object.
+def parse_json(rows: DataFrame, text: str) -> Column:
+    """A text column of `rows` as a VARIANT; null if it is cut off or malformed.
 
     Spark stops reading after the first complete value. Inside the wrapper, whatever trails that
-    value is a syntax error.
+    value is a syntax error. An object may repeat a key, and the last value counts. Spark allows
+    that only for a whole session; without it, one such record would cost a page all its events.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
     return field(F.try_parse_json(wrapped), "$[0].value")
 
@@ -29,10 +31,12 @@ def is_present(value: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
+    """Whether a VARIANT is a JSON object, even an empty one."""
     return value.try_cast("map<string, variant>").isNotNull()
 
 
 def is_scalar(value: Column) -> Column:
+    """Whether a VARIANT is neither an array nor an object."""
     return ~F.schema_of_variant(value).rlike("^(ARRAY|OBJECT)")
 
 

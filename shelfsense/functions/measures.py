@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def count_action(action: str) -> Column:
+    """The number of a group's rows with exactly this action."""
     return F.count_if(F.col("action") == action)
 
 
@@ -17,6 +18,7 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 
 def percent_or_zero(part: Column | str, whole: Column | str) -> Column:
+    """`part` in percent of `whole`; 0 when `whole` is 0."""
     return F.coalesce(percent(part, whole), F.lit(0.0))
 
 

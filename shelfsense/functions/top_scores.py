@@ -18,8 +18,17 @@ def best_in_rows(scores: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray,
     stripes = min(width, STRIPES_PER_PLACE * size)
     maxima = scores[:, : width - width % stripes].reshape(height, -1, stripes).max(axis=1)
     floor = np.partition(maxima, -size, axis=1)[:, -size].clip(min=np.finfo(scores.dtype).min)
-    rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), width)
+    rows, columns = np.divmod(np.flatnonzero(_contenders(scores, floor[:, None], size)), width)
     columns = columns[np.lexsort((-scores[rows, columns], rows))]
     ranks = (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
     kept = ranks <= size
     return rows[kept], ranks[kept], columns[kept]
+
+
+def _contenders(scores: np.ndarray, floors: np.ndarray, size: int) -> np.ndarray:
+    """Which scores reach their row's floor. Of many that equal it, as for a vector of zeros, the first suffice."""
+    reached = scores >= floors
+    if np.count_nonzero(reached) > STRIPES_PER_PLACE * size * len(scores):
+        for row in np.flatnonzero(np.count_nonzero(reached, axis=1) > STRIPES_PER_PLACE * size):
+            reached[row, np.flatnonzero(scores[row] == floors[row])[size:]] = False
+    return reached

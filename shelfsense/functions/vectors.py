@@ -13,6 +13,7 @@ def dot(left: str, right: str) -> Column:
 
 
 def zeros(length: int) -> Column:
+    """A vector that scores 0 with any other."""
     return F.array_repeat(F.lit(0.0).cast("float"), length)
 
 

@@ -19,6 +19,7 @@ def latest_products(records: DataFrame) -> DataFrame:
 
 
 def published(products: DataFrame) -> DataFrame:
+    """The products whose status is exactly 'Published', in stock or not."""
     return products.where(F.col("status") == PUBLISHED)
 
 
@@ -69,6 +70,7 @@ def fill_profile(table: DataFrame) -> DataFrame:
 
 
 def category_counts(details: DataFrame) -> DataFrame:
+    """The number of products in each category. Those without one are left out."""
     categorised = details.where(F.col("category").isNotNull())
     return categorised.groupBy("category").agg(F.count("*").alias("product_count"))
 

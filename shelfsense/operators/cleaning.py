@@ -27,7 +27,7 @@ def screen(activities: DataFrame) -> DataFrame:
     products of a record that breaks none.
     """
     is_parsed = isinstance(activities.schema["info"].dataType, VariantType)
-    payload = F.col("info") if is_parsed else json.parse_json("info")
+    payload = F.col("info") if is_parsed else json.parse_json(activities, "info")
     copied = [name for name in activities.columns if name != "info"]
     # Through a generator the payload is parsed once; later filters can't be pushed below it.
     parsed = activities.select(*copied, F.explode(F.array(payload)).alias("payload"))

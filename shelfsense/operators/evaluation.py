@@ -68,7 +68,7 @@ class CatalogRanking:
     """Ranks all products that a user hasn't met yet, and looks for the relevant ones on top.
 
     It is built once from `(user_uid, product_id, is_relevant)`, where the other pairs are those
-    known from training, and can then judge several models.
+    known from training, and can then evaluate several models.
     """
 
     def __init__(self, pairs: DataFrame):
@@ -79,10 +79,10 @@ class CatalogRanking:
         self.users = checkpointed(counts.where(F.col("relevant") > 0))
 
     def evaluate(self, model: FactorModel) -> DataFrame:
-        """One row: the `users` judged, the means of their metrics, and the `composite`.
+        """One row: the `users` evaluated, the means of their metrics, and the `composite`.
 
         The model must have a vector for every user and product of the pairs. A user who has met
-        every product can't be judged.
+        every product is left out.
         """
         products, catalogue = measured(model.products, size=F.count("*"))
         users = self.users.withColumn("irrelevant", catalogue["size"] - F.col("met"))

@@ -25,10 +25,12 @@ class CacheState:
 
 
 def window_start(as_of: int, days: int = HISTORY_DAYS) -> int:
+    """The earliest time that the history keeps."""
     return as_of - days * DAY
 
 
 def since(rows: DataFrame, start: int) -> DataFrame:
+    """The rows created at `start` or later."""
     return rows.where(F.col("created") >= start)
 
 

@@ -30,6 +30,7 @@ def cross_sell_lists(shown: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def unexpired(store: DataFrame, as_of: int) -> DataFrame:
+    """The stored lists that are still valid after `as_of`."""
     return store.where(F.col("expires_at") > as_of)
 
 

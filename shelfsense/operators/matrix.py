@@ -101,8 +101,10 @@ def with_split(matrix: DataFrame, test_share: float = 0.2, seed: int = 123) -> D
 
 
 def training_part(split: DataFrame) -> DataFrame:
+    """The entries that `with_split` drew for training."""
     return split.where(F.col("split") == "train")
 
 
 def held_out_part(split: DataFrame) -> DataFrame:
+    """The entries that `with_split` drew for testing."""
     return split.where(F.col("split") == "test")

@@ -34,6 +34,7 @@ def top_per_key(
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each key. However many copies a key has, each task sends just one."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 

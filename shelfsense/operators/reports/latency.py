@@ -58,5 +58,6 @@ def latency_summary(gaps: DataFrame) -> DataFrame:
 
 
 def latency_histogram(gaps: DataFrame, bins: int = 50) -> DataFrame:
+    """The gaps in equally wide bins, with edges in hours."""
     bars = histogram(gaps, "gap_seconds", bins, unit=HOUR)
     return bars.toDF("bin", "from_hours", "to_hours", "conversions")

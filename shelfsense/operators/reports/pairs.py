@@ -39,6 +39,7 @@ def popular_targets(pairs: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def weight_stats(pairs: DataFrame) -> DataFrame:
+    """One row with the count, mean and range of all weights."""
     return pairs.agg(
         F.count("*").alias("pair_count"),
         F.avg(WEIGHT).alias("avg_weight"),

@@ -60,6 +60,7 @@ def user_profiles(summary: DataFrame) -> DataFrame:
 
 
 def top_users(summary: DataFrame, limit: int = 20) -> DataFrame:
+    """The users with most interactions, with their products, cart adds and views."""
     measures = ["total_interactions", "unique_products", "add_to_cart_count", "content_view_count"]
     return top_rows(summary.select("user_uid", *measures), [F.desc("total_interactions"), "user_uid"], limit)
 
@@ -85,6 +86,7 @@ def activity_bucket_members(summary: DataFrame) -> DataFrame:
 
 
 def activity_segments(summary: DataFrame) -> DataFrame:
+    """The number and share of users in each activity segment."""
     segment = bucket("total_interactions", ACTIVITY_SEGMENTS).alias("segment")
     sizes = summary.groupBy(segment).agg(F.count("*").alias("user_count"))
     return sizes.withColumn("user_pct", _share("user_count"))

@@ -23,6 +23,7 @@ class Tiles(NamedTuple):
     keys: list[str]
 
     def cogroup(self) -> PandasCogroupedOps:
+        """Both sides of each tile, ready for a function that takes them as two tables."""
         return cogroup(self.left, self.right, *self.keys)
 
 

@@ -21,6 +21,7 @@ def export_product_text(details: DataFrame, path: str) -> VersionedTable:
 
 
 def export_pair_weights(pairs: DataFrame, path: str) -> VersionedTable:
+    """The cross-sell weights, with every digit."""
     return _export(pairs, path, schemas.PRODUCT_PAIRS, multiline=False)
 
 

@@ -29,6 +29,7 @@ SUMMARY_SCHEMA = (
 
 
 def interactions_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The loaded interactions under `output`."""
     return VersionedTable(
         spark,
         f"{output}/interactions",
@@ -39,6 +40,7 @@ def interactions_table(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def pairs_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The loaded pair weights under `output`."""
     path, options = f"{output}/product_recommendations", _bloom_filters(schemas.OFFERED)
     return VersionedTable(spark, path, schemas.PRODUCT_PAIRS, options=options)
 
@@ -78,6 +80,7 @@ def load_pairs(pairs: DataFrame, output: str) -> Figures:
 
 
 def with_calendar(interactions: DataFrame) -> DataFrame:
+    """Add the instant, day, hour, weekday and month of `created`, in UTC."""
     return interactions.withColumns(
         {
             "created_datetime": F.timestamp_seconds("created"),

@@ -35,14 +35,17 @@ class Refreshed:
 
     @cached_property
     def bot_list(self) -> Lookup:
+        """The bots, found once for both recommenders."""
         return bots.bot_list(self.history, self.daily_limit)
 
     @cached_property
     def humans(self) -> DataFrame:
+        """The history without them."""
         return self.bot_list.join_to(self.history, "left_anti")
 
     @cached_property
     def bot_figures(self) -> Figures:
+        """How much of the history they made up."""
         original, final = self.figures["written_rows"], self.humans.count()
         return {"bot_users": self.bot_list.count, "removed_rows": original - final, "final_rows": final}
 

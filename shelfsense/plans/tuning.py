@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from shelfsense.errors import SearchError
 from shelfsense.operators import als, bots, matrix, ratings
 from shelfsense.operators.evaluation import METRICS_SCHEMA, CatalogRanking
 from shelfsense.plans import ingest
@@ -49,6 +50,7 @@ class Experiment:
         return self.ranking.evaluate(model.covering(self.entries, settings.factors)).first().asDict()
 
     def concurrently(self, run: Callable, cases: Sequence) -> list:
+        """The results of `run` for all `cases`, a few of which share the cluster at a time."""
         in_session = inheritable_thread_target(self.entries.sparkSession)
         with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
             futures = [pool.submit(in_session(run), case) for case in cases]
@@ -66,7 +68,8 @@ def run_parameter_search(
     """Try the settings of `grid` on an interaction export and rank them by composite score.
 
     `grid` maps fields of `AlsSettings` to the values to try. Under `output` it writes the
-    `results`, which it returns, the `failed_combinations` and the `rejected_lines`.
+    `results`, which it returns, the `failed_combinations` and the `rejected_lines`. The search
+    itself fails only if every combination does.
     """
     spark = lines.sparkSession
     combinations = choose_combinations(grid, max_combinations)
@@ -80,6 +83,8 @@ def run_parameter_search(
     for result in results[:LOGGED_RESULTS]:
         log.info("place %d: %s", result["rank"], result)
     VersionedTable(spark, f"{output}/failed_combinations").replace(small_table(spark, failures, FAILURES_SCHEMA))
+    if failures and not results:
+        raise SearchError(f"all {len(failures)} combinations failed, the first with: {failures[0]['error']}")
     table = VersionedTable(spark, f"{output}/results", SEARCH_SCHEMA)
     table.replace(small_table(spark, results, SEARCH_SCHEMA))
     return table.read()

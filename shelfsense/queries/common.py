@@ -37,18 +37,22 @@ def new_warehouse(spark: SparkSession, data_dir: str) -> Locations:
 
 
 def humans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's interactions without bots."""
     return bots.remove_bots(read_table(spark, data_dir, "interactions"))
 
 
 def production_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings that the homepage model is built from."""
     return ratings.rating_matrix(humans(spark, data_dir), AS_OF)
 
 
 def study_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lenient ratings of the model study."""
     return ratings.study_ratings(read_table(spark, data_dir, "interactions"), AS_OF)
 
 
 def load_model(spark: SparkSession, data_dir: str) -> FactorModel:
+    """The folder's stored model."""
     return FactorModel(read_table(spark, data_dir, "user_factors"), read_table(spark, data_dir, "product_factors"))
 
 
@@ -63,6 +67,7 @@ AVAILABLE_IDS = "SELECT id FROM products WHERE stock <> 0 AND status = 'Publishe
 
 
 def count_of(action: str) -> str:
+    """SQL for the number of rows with an action."""
     return f"count(*) FILTER (WHERE action = '{action}')"
 
 

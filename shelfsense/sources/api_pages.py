@@ -41,7 +41,7 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages that yield nothing, with a `reason`: 'failed_request' or 'invalid_json'."""
     failed = F.col("status_code") != HTTP_OK
     reason = F.when(failed, "failed_request").otherwise("invalid_json")
-    return pages.where(failed | json.parse_json("body").isNull()).withColumn("reason", reason)
+    return pages.where(failed | json.parse_json(pages, "body").isNull()).withColumn("reason", reason)
 
 
 def activity_records(pages: DataFrame, *, info_as_text: bool = True) -> DataFrame:
@@ -83,7 +83,7 @@ def product_records(pages: DataFrame) -> DataFrame:
 
 
 def _records(pages: DataFrame, path: str, record_schema: str) -> DataFrame:
-    records = json.field(json.parse_json("body"), path, f"array<struct<{record_schema}>>")
+    records = json.field(json.parse_json(pages, "body"), path, f"array<struct<{record_schema}>>")
     return pages.where(F.col("status_code") == HTTP_OK).select(
         "page_id", F.posexplode(records).alias("record_position", "record")
     )

@@ -19,6 +19,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require(spark: SparkSession, path: str) -> None:
+    """Fail unless something lies at `path`."""
     if not exists(spark, path):
         raise MissingInputError(f"input not found: {path}")
 
@@ -47,6 +48,7 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:

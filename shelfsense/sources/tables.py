@@ -15,6 +15,7 @@ RAW_TABLES = ("activities", "activity_pages", "product_pages", "interaction_line
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table of the folder lies."""
     return f"{data_dir}/{name}.parquet"
 
 

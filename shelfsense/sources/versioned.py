@@ -36,6 +36,7 @@ class Commit(NamedTuple):
 
     @property
     def name(self) -> str:
+        """The name of its marker file."""
         return ".".join(self)
 
 
@@ -123,6 +124,7 @@ class VersionedTable:
         return self._write(rows, "append", label, review)
 
     def folder(self, commit: Commit) -> str:
+        """Where a commit's rows lie."""
         return f"{self.path}/data/commit={commit.name}"
 
     def size(self, commit: Commit) -> int:

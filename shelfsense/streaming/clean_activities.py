@@ -19,6 +19,7 @@ class CleanInteractions(Timeline):
     """
 
     def start(self, activities: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Follow a stream of raw records, from where the last run stopped."""
         return self.follow(activities, self._write_batch, trigger)
 
     def _write_batch(self, activities: DataFrame, batch_id: int) -> None:

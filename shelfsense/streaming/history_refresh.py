@@ -40,6 +40,7 @@ class LiveHistory(StreamTable):
         self.stored.replace(rows.to(self.stored.read().schema), SEED_LABEL, lambda _: asdict(state))
 
     def start(self, pages: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Follow a stream of pages, from where the last run stopped. Unreadable ones are set aside."""
         state = self.stored.figures(SEED_LABEL)
         if state is None:
             raise ValueError("seed the history before starting its stream")

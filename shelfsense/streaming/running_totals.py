@@ -45,6 +45,7 @@ class BotWatch(_RunningTotals):
         self.daily_limit = daily_limit
 
     def start(self, interactions: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Follow a stream of interactions, from where the last run stopped."""
         over_limit = F.col("daily_interactions") > self.daily_limit
         return self._upsert(bots.daily_counts(interactions).withColumn("over_limit", over_limit), trigger)
 
@@ -66,6 +67,7 @@ class LiveRatings(_RunningTotals):
         self.as_of = as_of
 
     def start(self, interactions: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Follow a stream of interactions, from where the last run stopped."""
         clock = self.stored.figures(CLOCK_LABEL) or self.stored.append(
             self.stored.read().limit(0), CLOCK_LABEL, lambda _: {"as_of": self.as_of}
         )

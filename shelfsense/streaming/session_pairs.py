@@ -35,6 +35,8 @@ class SessionPairs(StreamTable):
         self.session_seconds = session_seconds
 
     def start(self, interactions: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Follow a stream of interactions, from where the last run stopped."""
+
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             with_product = batch.where(F.col("product_id").isNotNull()).select(*INTERACTION_COLUMNS)
             self._write_batch(self.bots.join_to(with_product, "left_anti"), batch_id)

@@ -40,9 +40,11 @@ class StreamTable:
         self.check_every = check_every
 
     def read(self) -> DataFrame:
+        """The current rows."""
         return self.resolve(self.stored.read())
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch has been stored."""
         return self.stored.has(f"batch-{batch_id}")
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -53,6 +55,7 @@ class StreamTable:
             self.stored.replace(self.compacted(), f"compaction-{batch_id}")
 
     def compacted(self) -> DataFrame:
+        """The current rows, laid out for a rewrite."""
         return self.read().hint("rebalance")
 
     def follow(

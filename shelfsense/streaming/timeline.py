@@ -17,12 +17,15 @@ class Timeline(StreamTable):
         super().__init__(VersionedTable(spark, path, f"{schemas.INTERACTIONS}, day bigint"))
 
     def read(self) -> DataFrame:
+        """All stored interactions."""
         return self.stored.read().drop("day")
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch's rows once, sorted by day."""
         super().add_batch(rows.withColumn("day", _day(0)).sortWithinPartitions("day"), batch_id)
 
     def compacted(self) -> DataFrame:
+        """All rows, with each day's in as few files as its size allows."""
         return self.stored.read().hint("rebalance", "day").sortWithinPartitions("day")
 
     def around(self, batch: DataFrame, key: str, reach: int = 0) -> tuple[DataFrame, DataFrame]:

@@ -1,3 +1,5 @@
+"""The cleaning rules, record by record."""
+
 import logging
 
 import pytest
@@ -18,6 +20,7 @@ CASES = [
     ("purchase", "u", '{"content_ids": "1234567890123456,5\\n,\\u0661"}', "no_product", []),
     ("purchase", "u", '{"id": 3}', "no_product", []),
     ("add_to_cart", "u", '{"id": " 12.0", "item": {"id": 9}}', "kept", [12]),
+    ("add_to_cart", "u", '{"id": 1, "id": 2}', "kept", [2]),
     ("add_to_cart", "u", '{"item": {"id": 9}}', "no_product", []),
     ("add_to_cart", "u", '{"id": "1,2"}', "no_product", []),
     ("add_to_cart", "u", '{"ID": 1}', "no_product", []),

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from shelfsense.errors import InvalidHistoryError, MissingInputError
+from shelfsense.errors import InvalidHistoryError, MissingInputError, SearchError
 from shelfsense.operators import bots, history, matrix, ratings
 from shelfsense.plans import cross_sell, daily, homepage, refresh, study, tuning
 from shelfsense.plans.warehouse import Locations, Warehouse
@@ -122,6 +122,12 @@ def test_parameter_search_ranks_the_combinations_that_ran(spark, tmp_path):
     assert len(set(tuning.choose_combinations({"factors": range(1, 11), "alpha": range(10)}))) == 30
 
 
+def test_parameter_search_fails_if_no_combination_ran(spark, tmp_path):
+    with pytest.raises(SearchError, match="invalid model settings"):
+        tuning.run_parameter_search(table(spark, [], schemas.INTERACTION_LINES), str(tmp_path), NOW, {"factors": [0]})
+    assert not (tmp_path / "results").exists()
+
+
 def test_weightings_are_compared_on_one_split(spark):
     weights = matrix.bm25(ratings.rating_matrix(bots.remove_bots(interactions(spark, EVENTS)), NOW))
     bm25, plain = tuples(tuning.compare_weightings(weights, MODEL), "weighting", "entries", "users", "auc_10")

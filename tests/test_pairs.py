@@ -1,3 +1,5 @@
+"""Session pairs, co-occurrence and offers, against brute force."""
+
 import random
 from collections import Counter
 from datetime import datetime, timedelta
@@ -67,7 +69,7 @@ def test_order_weights_match_brute_force_however_they_are_tiled(spark, tile_rows
 def test_co_occurrence_matches_brute_force_however_it_is_tiled(spark, tile_rows):
     events = random_events(200, seed=3) + [event("crawler", product) for product in range(40)]
     known = [(user, product) for _, _, user, _, product in events if product is not None]
-    expected = Counter((left, right) for user, left in known for other, right in known if user == other and left < right)
+    expected = Counter((left, right) for one, left in known for other, right in known if one == other and left < right)
     assert by_pair(co_occurrence.co_occurrence(interactions(spark, events), tile_rows)) == expected
 
 

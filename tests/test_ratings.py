@@ -1,3 +1,5 @@
+"""Bot removal, ratings and the weighted matrix, at their boundaries."""
+
 from math import exp, log
 
 import numpy as np

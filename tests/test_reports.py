@@ -1,3 +1,5 @@
+"""The behaviour reports, at their boundaries."""
+
 import random
 from itertools import pairwise
 

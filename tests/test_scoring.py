@@ -1,8 +1,11 @@
+"""Top lists and ranking metrics, against brute force."""
+
 from math import log2
 
 import numpy as np
 import pytest
 
+from shelfsense.functions.top_scores import best_in_rows
 from shelfsense.operators import evaluation, scoring, shortlists
 from shelfsense.operators.factors import FactorModel
 from shelfsense.sources import schemas
@@ -42,6 +45,14 @@ def test_top_products_match_brute_force_however_they_are_tiled(spark, coarse, ti
     assert tuples(ranked) == brute_force_lists(*coarse, 5, excluded)
 
 
+def test_best_scores_among_a_mass_of_ties():
+    scores = np.random.default_rng(3).choice([-np.inf, 0.0, 1.0, 2.0], (30, 900), p=[0.3, 0.695, 0.004, 0.001])
+    scores[0], scores[1] = 0, -np.inf
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    expected = [(row, rank, column) for row in range(30) if row != 1 for rank, column in enumerate(best[row], 1)]
+    assert list(zip(*best_in_rows(scores, 5))) == expected
+
+
 def test_short_and_empty_catalogues(spark, coarse):
     users, products = coarse
     for count in (0, 2):

@@ -51,6 +51,13 @@ def test_activity_records_keep_their_place_when_others_are_dropped(spark):
     assert [row[5] and json.loads(row[5]) for row in rows] == [info, None, None]
 
 
+def test_a_repeated_key_costs_a_page_nothing(spark):
+    body = '{"data": {"activities": [{"id": 1, "created": 5, "info": {"id": 7, "id": 8}}, {"id": 2, "created": 6}]}}'
+    pages = table(spark, [activity_page(1, body)], schemas.ACTIVITY_PAGES)
+    assert tuples(api_pages.activity_records(pages), "id", "info") == [(1, '{"id":8}'), (2, None)]
+    assert api_pages.unreadable_pages(pages).isEmpty()
+
+
 def test_last_delivered_product_wins_whole(spark):
     stocks = [12, 12.0, "12", "-3.0", "n/a", 12.5, " 12", 2**31, True]
     pages = [

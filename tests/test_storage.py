@@ -1,3 +1,5 @@
+"""Stored tables and the shared folder."""
+
 from types import SimpleNamespace
 
 import pytest

@@ -19,13 +19,18 @@ class Lookup:
 
     If it fits `spark.shelfsense.broadcastBytes` it is broadcast. Otherwise only its rows for the
     other side's most frequent keys are, so that their rows are never shuffled to a single task,
-    and the remaining keys take an ordinary shuffle join. Any `aggregates` over the table are
-    computed along with it and kept in `figures`.
+    and the remaining keys take an ordinary shuffle join.
+
+    A table that was summed up from the other side can name a `frequency` column, which isn't joined
+    but saves counting the keys again. Any `aggregates` over the table are computed along with it
+    and kept in `figures`.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, **aggregates: Column):
-        row_bytes = sum((_bytes(field) for field in rows.schema), F.lit(16))
-        self.rows, self.figures = measured(rows, rows_=F.count("*"), bytes_=F.sum(row_bytes), **aggregates)
+    def __init__(self, rows: DataFrame, *keys: str, frequency: str | None = None, **aggregates: Column):
+        row_bytes = sum((_bytes(field) for field in rows.schema if field.name != frequency), F.lit(16))
+        stored, self.figures = measured(rows, rows_=F.count("*"), bytes_=F.sum(row_bytes), **aggregates)
+        self.rows = stored.drop(frequency) if frequency else stored
+        self._frequencies = stored.select(*keys, F.col(frequency).alias("count")) if frequency else None
         self.keys = list(keys)
         self.count, size = self.figures.pop("rows_"), self.figures.pop("bytes_")
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
@@ -45,8 +50,8 @@ class Lookup:
         return joined.select(*rows.columns, *added)
 
     def _split_join(self, rows: DataFrame, how: str) -> DataFrame:
-        by_frequency = rows.groupBy(self.keys).count().orderBy(F.desc("count"))
-        hot_keys = F.broadcast(checkpointed(by_frequency.limit(HOT_KEYS).drop("count")))
+        frequencies = rows.groupBy(self.keys).count() if self._frequencies is None else self._frequencies
+        hot_keys = F.broadcast(checkpointed(frequencies.orderBy(F.desc("count")).limit(HOT_KEYS).drop("count")))
         table = self.rows.select(self.keys).distinct() if how in ("left_semi", "left_anti") else self.rows
         hot_lookup = F.broadcast(table.join(hot_keys, self.keys, "left_semi"))
         hot = rows.join(hot_keys, self.keys, "left_semi").join(hot_lookup, self.keys, how)

@@ -25,8 +25,8 @@ def bm25(matrix: DataFrame, k1: float = BM25_K1, b: float = BM25_B) -> DataFrame
     expected to be free of bots, which bounds the entries of one user.
     """
     matrix = matrix.select("user_uid", "product_id", "rating")
-    totals = matrix.groupBy("product_id").agg(F.sum("rating").alias("length"))
-    lengths = Lookup(totals, "product_id", mean_length=F.avg("length"))
+    totals = matrix.groupBy("product_id").agg(F.sum("rating").alias("length"), F.count("*").alias("entries"))
+    lengths = Lookup(totals, "product_id", frequency="entries", mean_length=F.avg("length"))
     mean_length = lengths.figures["mean_length"] or 1.0
 
     rating, breadth = F.col("rating"), F.col("breadth")

@@ -87,7 +87,7 @@ def pair_ratings(
 def active_keys(rows: DataFrame, key: str, activity: Column, minimum: int) -> Lookup:
     """The values of `key` whose `activity`, an aggregate, reaches `minimum`."""
     totals = rows.groupBy(key).agg(activity.alias("activity"))
-    return Lookup(totals.where(F.col("activity") >= minimum).select(key), key)
+    return Lookup(totals.where(F.col("activity") >= minimum), key, frequency="activity")
 
 
 def rating_matrix(
@@ -107,7 +107,9 @@ def rating_matrix(
     is_active = interactions.over(Window.partitionBy("user_uid")) >= min_user
     pairs = checkpointed(pairs.select(*columns, is_active.alias("user_is_active")))
     products = active_keys(pairs, "product_id", interactions, min_product)
-    return products.join_to(pairs.where("user_is_active").select(columns), "left_semi")
+    kept = products.join_to(pairs.where("user_is_active").select(columns), "left_semi")
+    # The matrix is read several times. A broadcast filter is cheap to repeat, but a shuffle join isn't.
+    return kept if products.is_small else checkpointed(kept)
 
 
 def study_ratings(

@@ -28,8 +28,10 @@ def test_lookup_too_large_to_broadcast_gives_the_same_rows(spark, skewed, large_
     assert tuples(joined) == tuples(skewed.join(facts, "key", how), *joined.columns)
 
 
-def test_hot_key_of_a_large_lookup_stays_spread(spark, skewed, large_tables):
-    lookup = joins.Lookup(spark.range(500).toDF("key"), "key")
+@pytest.mark.parametrize("frequency", [None, "count"])
+def test_hot_key_of_a_large_lookup_stays_spread(skewed, large_tables, monkeypatch, frequency):
+    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    lookup = joins.Lookup(skewed.groupBy("key").count(), "key", frequency=frequency)
     hot = lookup.join_to(skewed).select("key", F.spark_partition_id().alias("task")).where("key = 0")
     assert max(Counter(tuples(hot)).values()) < 400
 

@@ -33,10 +33,8 @@ def screen(activities: DataFrame) -> DataFrame:
     parsed = activities.select(*copied, F.explode(F.array(payload)).alias("payload"))
 
     action = F.col("action")
-    field_count = F.size(F.col("payload").try_cast("map<string, variant>"))
-    rejection = (
-        F.when(F.coalesce(field_count, F.lit(0)) <= 0, "bad_info")
-        .when(F.col("user_uid").isNull(), "no_user")
+    broken_rule = (
+        F.when(F.col("user_uid").isNull(), "no_user")
         .when(action.isNull() | ~action.isin(*ACTION_WEIGHTS), "other_action")
         .when((action == VIEW) & ~json.is_present(json.field("payload", "$.referrer")), "no_referrer")
     )
@@ -44,8 +42,12 @@ def screen(activities: DataFrame) -> DataFrame:
     named = F.when(
         action.isin(*LIST_ACTIONS), F.when(json.is_scalar(content_ids), content_ids.try_cast("string"))
     ).otherwise(json.field("payload", "$.id", "string"))
+    # A bad payload names no product anyway, so its fields are counted only for readers of `rejection`.
+    has_fields = F.size(F.col("payload").try_cast("map<string, variant>")) > 0
     return parsed.select(
-        *copied, rejection.alias("rejection"), F.when(rejection.isNull(), named).alias("named_products")
+        *copied,
+        F.when(has_fields, broken_rule).otherwise("bad_info").alias("rejection"),
+        F.when(broken_rule.isNull(), named).alias("named_products"),
     )
 
 

@@ -22,6 +22,17 @@ def top_rows(rows: DataFrame, order: Order, limit: int, rank: str = "rank") -> D
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 
+def busiest_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The `limit` values of `key` with the most rows, ties by the smaller one. Null is none of them."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    return counts.orderBy(F.desc("count"), key).limit(limit).select(key)
+
+
+def rows_of_busiest(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """All rows of the `busiest_keys`, so that a top list computes costly measures for those keys only."""
+    return rows.join(F.broadcast(busiest_keys(rows, key, limit)), key, "left_semi")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str = "rank"
 ) -> DataFrame:

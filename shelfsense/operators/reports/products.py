@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfsense.functions.measures import count_action, percent, percent_or_zero
 from shelfsense.functions.weights import action_weight
 from shelfsense.operators.distributions import histogram
-from shelfsense.operators.ranking import top_rows
+from shelfsense.operators.ranking import rows_of_busiest, top_rows
 from shelfsense.settings import CART, VIEW
 
 log = logging.getLogger(__name__)
@@ -36,9 +36,8 @@ def product_profiles(interactions: DataFrame, *measures: Column) -> DataFrame:
 
 def top_products(interactions: DataFrame, limit: int = 30) -> DataFrame:
     """The products with most interactions, with reach and view-to-cart conversion."""
-    profiles = product_profiles(
-        interactions, count_action(CART).alias("cart_adds"), count_action(VIEW).alias("views")
-    )
+    theirs = rows_of_busiest(interactions, "product_id", limit)
+    profiles = product_profiles(theirs, count_action(CART).alias("cart_adds"), count_action(VIEW).alias("views"))
     busiest = top_rows(profiles, [F.desc("total_interactions"), "product_id"], limit)
     return busiest.withColumn("conversion_rate", percent_or_zero("cart_adds", "views"))
 

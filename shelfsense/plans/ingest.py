@@ -33,7 +33,7 @@ def read_interaction_export(lines: DataFrame, rejects: VersionedTable) -> DataFr
 
 def clean_activities(activities: DataFrame) -> DataFrame:
     """Clean raw records, and warn of the most frequent tokens that should have been product ids."""
-    screened = checkpointed(cleaning.screen(activities))
+    screened = checkpointed(cleaning.screen(activities).drop("rejection"))
     tokens = cleaning.malformed_tokens(screened).orderBy(F.desc("occurrences"), "token")
     if frequent := tokens.take(LOGGED_TOKENS):
         log.warning("dropped malformed product tokens, most often %s", dict(frequent))

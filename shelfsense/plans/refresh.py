@@ -62,14 +62,14 @@ def refresh_history(warehouse: Warehouse, settings: RunSettings) -> Figures:
         return done
     cache, pages = warehouse.current_history(), warehouse.activity_pages()
     rejected = ingest.set_aside_pages(pages, warehouse.table("rejected_activity_pages"), settings.label)
-    merged, counts = _merged_history(cache, pages, settings.as_of, settings.history_days)
+    cached, new, counts = _cached_and_new(cache, pages, settings.as_of, settings.history_days)
     if not counts["cached_rows"] + counts["new_rows"]:
         raise MissingInputError("the history would be empty: there is no cached and no new event")
 
     def review(written: DataFrame) -> Figures:
         return {**_with_outcome(counts, written.count()), "rejected_activity_pages": rejected}
 
-    figures = warehouse.history.replace(merged, settings.label, review)
+    figures = warehouse.history.replace(history.merge_by_event(cached, new), settings.label, review)
     log.info("history refreshed: %s", figures)
     return figures
 
@@ -78,8 +78,8 @@ def preview_history_refresh(
     cache: DataFrame, pages: DataFrame, as_of: int, days: int = HISTORY_DAYS
 ) -> Figures:
     """The figures that `refresh_history` would report, without writing anything."""
-    merged, counts = _merged_history(cache, pages, as_of, days)
-    return _with_outcome(counts, merged.count())
+    cached, new, counts = _cached_and_new(cache, pages, as_of, days)
+    return _with_outcome(counts, cached.select("id").union(new.select("id")).distinct().count())
 
 
 def refresh_catalog(warehouse: Warehouse, settings: RunSettings) -> Figures:
@@ -118,12 +118,11 @@ def merge_backlog(
     return figures
 
 
-def _merged_history(cache: DataFrame, pages: DataFrame, as_of: int, days: int) -> tuple[DataFrame, Figures]:
+def _cached_and_new(cache: DataFrame, pages: DataFrame, as_of: int, days: int) -> tuple[DataFrame, DataFrame, Figures]:
     state = history.inspect_cache(cache, as_of, days)
     records = api_pages.activity_records(pages, info_as_text=False)
     new, size = measured(history.new_interactions(records, state.high_water_mark), count=F.count("*"))
-    merged = history.merge_by_event(history.since(cache, state.window_start), new)
-    return merged, {**asdict(state), "new_rows": size["count"]}
+    return history.since(cache, state.window_start), new, {**asdict(state), "new_rows": size["count"]}
 
 
 def _with_outcome(counts: Figures, written_rows: int) -> Figures:

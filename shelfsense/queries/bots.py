@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfsense.operators import bots
+from shelfsense.operators.ranking import busiest_keys
 from shelfsense.queries.common import UTC_DATE, first_rows
 from shelfsense.sources.tables import read_table
 
@@ -88,7 +88,7 @@ def user_history_lookup(spark: SparkSession, data_dir: str, user_uid: str | None
     """One user's whole history with daily counts; by default that of the most active user."""
     interactions = read_table(spark, data_dir, "interactions")
     if user_uid is None:
-        busiest = interactions.groupBy("user_uid").count().orderBy(F.desc("count"), "user_uid").first()
+        busiest = busiest_keys(interactions, "user_uid", 1).first()
         user_uid = busiest and busiest.user_uid
     return bots.user_history(interactions, user_uid)
 

@@ -1,10 +1,10 @@
 """Products that go together."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfsense.operators import co_occurrence as co_occurrences
 from shelfsense.operators import cross_sell, sessions, text_similarity
+from shelfsense.operators.ranking import busiest_keys
 from shelfsense.plans.cross_sell import backtest
 from shelfsense.queries.bots import BOT_FREE_INTERACTIONS_SQL
 from shelfsense.queries.common import ACTION_WEIGHT, AVAILABLE_IDS, MODEL_TRAINED_AT, first_rows, humans
@@ -126,7 +126,7 @@ def related_products_lookup(spark: SparkSession, data_dir: str, product_id: int
     """The 30 heaviest stored pairs of a product; by default of the one with most pairs."""
     pairs = read_table(spark, data_dir, "product_pairs")
     if product_id is None:
-        most_paired = pairs.groupBy(SHOWN).count().orderBy(F.desc("count"), SHOWN).first()
+        most_paired = busiest_keys(pairs, SHOWN, 1).first()
         product_id = most_paired and most_paired[SHOWN]
     return cross_sell.related_products(pairs, product_id)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfsense.operators.ranking import rows_of_busiest
 from shelfsense.operators.reports import users
 from shelfsense.queries.bots import USER_DAILY_COUNTS_SQL
 from shelfsense.queries.common import UTC_DATE, count_of, first_rows
@@ -31,9 +32,10 @@ USER_PROFILES_SQL = f"""
     SELECT * EXCLUDE (views, carts, purchases), (last_ts - first_ts) / 86400 AS span_days FROM ({_USERS})"""
 
 
-def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most active users."""
-    return users.top_users(_summary(spark, data_dir))
+def top_users(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    """The most active users."""
+    theirs = rows_of_busiest(read_table(spark, data_dir, "interactions"), "user_uid", limit)
+    return users.top_users(users.user_summary(theirs), limit)
 
 
 TOP_USERS_SQL = first_rows(

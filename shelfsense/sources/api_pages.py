@@ -47,10 +47,12 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 def activity_records(pages: DataFrame, *, info_as_text: bool = True) -> DataFrame:
     """One row per element of `data.activities` that has a whole `id` and `created`.
 
-    `page_id` and `record_position` give the order of delivery. `info` is null unless it is an
-    object. Leave it a VARIANT when it goes straight to the cleaner, to save parsing it again.
+    `page_id` and `record_position` give the order of delivery. As text, `info` is null unless it is
+    an object. Leave it a VARIANT when it goes straight to the cleaner, to save parsing it again.
     """
     info = F.col("record.info")
+    if info_as_text:
+        info = F.when(json.is_object(info), F.to_json(info))
     return (
         _records(pages, "$.data.activities", ACTIVITY_RECORD)
         .select(
@@ -59,7 +61,7 @@ def activity_records(pages: DataFrame, *, info_as_text: bool = True) -> DataFram
             json.strict_integer(F.col("record.id")).alias("id"),
             "record.action",
             "record.user_uid",
-            F.when(json.is_object(info), F.to_json(info) if info_as_text else info).alias("info"),
+            info.alias("info"),
             json.strict_integer(F.col("record.created")).alias("created"),
         )
         .where(F.col("id").isNotNull() & F.col("created").isNotNull())

@@ -4,12 +4,9 @@ An event pairs with each event of its user that follows in less than a session's
 each simultaneous one on another product. The pair's weight depends on the later action and fades
 with the gap.
 
-Time is cut into slots. An event goes to each slot that its session reaches, and a pair counts in
-the slot of its later event, so an event is only ever compared with its neighbours in time.
-
-Most functions here take `humans`, interactions without bots. The daily limit bounds a human's rows
-in a slot, so the slot fits in one array. Order lines have no such bound, and `order_pair_weights`
-joins them in tiles instead.
+Most functions here take `humans`, interactions without bots. The daily limit bounds both a
+user's rows and an event's partners, so one sort by user and a sliding window find all pairs.
+Order lines have no such bound, and `order_pair_weights` joins them in tiles instead.
 """
 
 from collections.abc import Sequence
@@ -49,21 +46,23 @@ def pair_events(
     humans: DataFrame, carry: Sequence[str] = (), session_seconds: int = SESSION_SECONDS
 ) -> DataFrame:
     """One row per pair, with `left_` and `right_` copies of the `carry` columns and the product."""
-    carried, created = [*carry, "product_id"], F.col("created")
+    carried = [*carry, "product_id"]
+    events = _by_user(humans.where(F.col("product_id").isNotNull()))
+    session = Window.partitionBy("user_uid").orderBy("created").rangeBetween(0, session_seconds - 1)
     event = F.struct(*carried, "created", action_weight().alias("action_weight"))
-    slots = (
-        _by_user(humans.where(F.col("product_id").isNotNull()))
-        .withColumn("slot", _reached_slots(created, session_seconds))
-        .groupBy("user_uid", "slot")
-        .agg(F.collect_list(event).alias("events"))
+    candidates = events.withColumn("session", F.collect_list(event).over(session)).select(
+        "user_uid", "created", *carried, F.explode("session").alias("later")
     )
-    candidates = slots.withColumn("l", F.explode("events")).withColumn("r", F.explode("events"))
-    gap = F.col("r.created") - F.col("l.created")
-    return candidates.where(_is_pair("created", session_seconds)).select(
+    gap = F.col("later.created") - F.col("created")
+    return candidates.where(_is_pair(gap, "product_id", "later.product_id")).select(
         "user_uid",
-        *_both_sides(carried),
+        *[
+            F.col(source).alias(f"{side}_{name}")
+            for name in carried
+            for side, source in (("left", name), ("right", f"later.{name}"))
+        ],
         gap.alias("gap_seconds"),
-        (F.col("r.action_weight") * gap_decay(gap)).alias("weight"),
+        (F.col("later.action_weight") * gap_decay(gap)).alias("weight"),
     )
 
 
@@ -86,15 +85,25 @@ def order_pair_weights(
 ) -> DataFrame:
     """`pair_weights` for `order_purchases`, however many a customer makes at once.
 
-    Equal purchases are counted first and their counts multiplied. Crowded slots are cut into tiles.
+    Equal purchases are counted first and their counts multiplied. Time is cut into slots, a
+    purchase goes to the one or two that its session reaches, and a pair counts in the slot of its
+    later purchase. Crowded slots are cut into tiles.
     """
-    session = session_seconds * MICROS
+    session, at = session_seconds * MICROS, F.col("at")
+
+    def slot(micros: Column) -> Column:
+        return F.floor(micros / (SESSIONS_PER_SLOT * session))
+
     moments = purchases.groupBy("customer", "product_id", _epoch_micros(purchases, "ordered_at").alias("at"))
     counted = checkpointed(moments.agg(F.count("*").alias("lines")))
-    slotted = counted.withColumn("slot", _reached_slots(F.col("at"), session))
-    candidates = tiled_self_join(slotted, ["customer", "slot"], ["product_id", "at"], tile_rows)
-    weight = gap_decay((F.col("r.at") - F.col("l.at")) / MICROS) * F.col("l.lines") * F.col("r.lines")
-    pairs = candidates.where(_is_pair("at", session)).select(*_both_sides(["product_id"]), weight.alias("weight"))
+    slotted = counted.withColumn("slot", F.explode(F.sequence(slot(at), slot(at + session - 1))))
+    joined = tiled_self_join(slotted, ["customer", "slot"], ["product_id", "at"], tile_rows)
+    gap, is_own_slot = F.col("r.at") - F.col("l.at"), slot(F.greatest("l.at", "r.at")) == F.col("slot")
+    pairs = joined.where(is_own_slot & (gap < session) & _is_pair(gap, "l.product_id", "r.product_id")).select(
+        F.col("l.product_id").alias("left_product_id"),
+        F.col("r.product_id").alias("right_product_id"),
+        (gap_decay(gap / MICROS) * F.col("l.lines") * F.col("r.lines")).alias("weight"),
+    )
     return _sum_by_products(pairs)
 
 
@@ -103,25 +112,8 @@ def _by_user(events: DataFrame) -> DataFrame:
     return events.repartition(parallelism(events.sparkSession), "user_uid")
 
 
-def _slot(time: Column, session: int) -> Column:
-    return F.floor(time / (SESSIONS_PER_SLOT * session))
-
-
-def _reached_slots(time: Column, session: int) -> Column:
-    """One row for each slot that a session beginning at `time` reaches: one or two."""
-    return F.explode(F.sequence(_slot(time, session), _slot(time + session - 1, session)))
-
-
-def _is_pair(time: str, session: int) -> Column:
-    """Whether the events `l` and `r` form a pair, and this is the `slot` in which it counts."""
-    left, right = F.col(f"l.{time}"), F.col(f"r.{time}")
-    in_order = (left < right) | ((left == right) & (F.col("l.product_id") != F.col("r.product_id")))
-    return in_order & (right - left < session) & (_slot(F.greatest(left, right), session) == F.col("slot"))
-
-
-def _both_sides(names: Sequence[str]) -> list[Column]:
-    sides = {"left": "l", "right": "r"}
-    return [F.col(f"{source}.{name}").alias(f"{side}_{name}") for name in names for side, source in sides.items()]
+def _is_pair(gap: Column, left_product: str, right_product: str) -> Column:
+    return (gap > 0) | ((gap == 0) & (F.col(left_product) != F.col(right_product)))
 
 
 def _sum_by_products(pairs: DataFrame) -> DataFrame:

@@ -102,3 +102,17 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 def string_array(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
     """Rows of UTF-8 bytes as Arrow strings."""
     return binary_array(data, bounds).view(pa.string())
+
+
+def compress(batch: pa.RecordBatch) -> bytes:
+    """Many rows as one value, much smaller than they would be in a shuffle or a checkpoint."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def decompress(value: bytes) -> pa.RecordBatch:
+    """The rows that `compress` was given."""
+    return pa.ipc.open_stream(value, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsense.llm import arrays
-from shelfsense.llm.frames import annotate, text_of
+from shelfsense.llm.frames import annotate, column, neutral_names, text_of
 from shelfsense.llm.words import ALPHANUMERIC, Words, sequence_hashes, split_words
 from shelfsense.session import checkpointed, measured
 
@@ -59,9 +59,7 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("a window has one word at least")
-    items = benchmark.select(
-        benchmark[item_id_column].cast("string").alias("id"), text_of(item_text_column).alias("text")
-    )
+    items = benchmark.select(column(item_id_column).cast("string").alias("id"), text_of(item_text_column).alias("text"))
     shards = (_Shard.of(part, window) for part in _item_shards(items, shard_bytes))
     text = text_of(text_column)
     found = annotate(documents, text, next(shards).search, HIT_FIELDS)
@@ -73,6 +71,15 @@ def find_contamination(
     return found.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
 
 
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, *, text_column: str = "text"
+) -> DataFrame:
+    """The rows in which `find_contamination` finds nothing, as they are."""
+    rows = neutral_names(documents, text_column)
+    clean = find_contamination(rows, benchmark, window).where(~F.col("contaminated"))
+    return clean.select(rows.columns).toDF(*documents.columns)
+
+
 def _item_shards(items: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, one shard at a time. There is one shard at least."""
     size = F.octet_length("text") + F.coalesce(F.octet_length("id"), F.lit(0)) + 1

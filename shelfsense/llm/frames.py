@@ -14,6 +14,9 @@ from shelfsense.llm.arrays import bounds_of
 # Routines need some twenty bytes of working memory for a byte of text. This much stays in cache.
 CHUNK_BYTES = 1 << 20
 
+# A task adds up its counts and passes them on when it holds this many.
+MAX_PENDING_COUNTS = 800_000
+
 # A table of ids up to this length is broadcast; it then takes some 100 MB as a hash table.
 MAX_BROADCAST_IDS = 4_000_000
 
@@ -28,6 +31,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
+def neutral_names(rows: DataFrame, text_column: str) -> DataFrame:
+    """The same columns under names that no result column has: `text`, and numbers for the others."""
+    return rows.toDF(*("text" if name == text_column else f"other_{at}" for at, name in enumerate(rows.columns)))
+
+
 def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive rows of strings or lists with `limit` bytes or elements at most, or one longer row."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -74,6 +82,40 @@ def map_chunks(
     return rows.mapInArrow(by_chunk, schema)
 
 
+def count_chunks(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.Table], keys: str, limit: int = CHUNK_BYTES
+) -> DataFrame:
+    """The `keys` that `function` finds in the chunks of `rows`, with the sums of its column `count`.
+
+    Each task adds up what it can first, so a key costs the shuffle a few rows a task however common it is.
+    """
+    names = StructType.fromDDL(keys).names
+
+    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+        sums = pa.concat_tables(tables).group_by(names, use_threads=False).aggregate([("count", "sum")])
+        return sums.select([*names, "count_sum"]).rename_columns([*names, "count"]).to_batches(1 << 16)
+
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in batches:
+            for part in chunks(batch["text"], limit):
+                pending.append(function(batch[part]))
+                if sum(map(len, pending)) > MAX_PENDING_COUNTS:
+                    yield from summed(pending)
+                    pending = []
+        if pending:
+            yield from summed(pending)
+
+    return rows.mapInArrow(by_chunk, f"{keys}, count long").groupBy(*names).agg(F.sum("count").alias("count"))
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows that are large, such as blocks, one at a time."""
+    for batch in batches:
+        for at in range(len(batch)):
+            yield from batch.slice(at, 1).to_pylist()
+
+
 def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
     """A table of `at_most` ids as the side of a join: broadcast if it is short, else shuffled."""
     return F.broadcast(ids) if at_most <= MAX_BROADCAST_IDS else ids

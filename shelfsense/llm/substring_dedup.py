@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfsense.llm import arrays
-from shelfsense.llm.frames import chunks, column
+from shelfsense.llm.frames import chunks, column, each_row, neutral_names
 from shelfsense.llm.words import Words, sequence_hashes, split_words
 from shelfsense.session import measured, parallelism
 
@@ -68,8 +68,7 @@ def remove_repeats(
     added = StructType.fromDDL(RESULT_FIELDS)
     documents = documents.drop(*added.names)
     documents = documents.withColumn(text_column, F.make_valid_utf8(column(text_column).cast("string")))
-    names = documents.columns
-    rows = documents.toDF(*("text" if name == text_column else f"other_{at}" for at, name in enumerate(names)))
+    names, rows = documents.columns, neutral_names(documents, text_column)
 
     packed = rows.mapInArrow(partial(_pack, block_bytes), "rows binary, n_words long")
     blocks, totals = measured(packed.withColumn("block", F.monotonically_increasing_id()), words=F.sum("n_words"))
@@ -88,6 +87,23 @@ def remove_repeats(
     return blocks.join(answers, "block", "left").mapInArrow(partial(_cut, level), schema).toDF(*names, *added.names)
 
 
+def without_repeats(
+    documents: DataFrame, window: int = 35, *, text_column: str = "text", length_column: str | None = None
+) -> DataFrame:
+    """`remove_repeats` as a filter: only the input's columns, and no row that lost all its words.
+
+    If the input has a `length_column`, a text that was cut gets its new number of characters there.
+    """
+    rows = neutral_names(documents, text_column)
+    was_cut = F.col("n_removed") > 0
+    kept = remove_repeats(rows, window).where(~was_cut | (F.col("n_removed") < F.col("n_words")))
+    if length_column in documents.columns:
+        length = rows.schema[documents.columns.index(length_column)]
+        new_length = F.when(was_cut, F.length("text").cast(length.dataType)).otherwise(F.col(length.name))
+        kept = kept.withColumn(length.name, new_length)
+    return kept.select(rows.columns).toDF(*documents.columns)
+
+
 @dataclass(frozen=True)
 class _Level:
     """One window length, and how its hashes are dealt to buckets."""
@@ -174,23 +190,16 @@ def _answers_by_block(questions: DataFrame, level: _Level) -> DataFrame:
 
 
 def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
         for part in chunks(batch["text"], block_bytes):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-                writer.write_batch(batch[part])
             n_words = len(split_words(batch["text"][part].fill_null("")))
-            yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()], "n_words": [n_words]})
+            yield pa.record_batch({"rows": [arrays.compress(batch[part])], "n_words": [n_words]})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch, Words]]:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    for batch in batches:
-        for at in range(len(batch)):
-            (block,) = batch.slice(at, 1).to_pylist()
-            rows = pa.ipc.open_stream(block["rows"], options=options).read_next_batch()
-            yield block, rows, split_words(rows["text"].fill_null(""))
+    for block in each_row(batches):
+        rows = arrays.decompress(block["rows"])
+        yield block, rows, split_words(rows["text"].fill_null(""))
 
 
 def _ask(previous: _Level | None, level: _Level, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,16 +3,25 @@
 Each `*_SQL` constant states the result of the query above it in DuckDB's SQL; the tests compare them.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsense.llm.decontamination import find_contamination
 from shelfsense.llm.frames import text_of
+from shelfsense.llm.language_id import train_language_identifier
+from shelfsense.llm.language_model import train_class_model
 from shelfsense.llm.near_dedup import near_duplicate_groups
+from shelfsense.llm.piece_model import PieceModel
+from shelfsense.llm.pieces import encode
 from shelfsense.llm.substring_dedup import remove_repeats
+from shelfsense.llm.toxicity import labelled_texts, train_toxicity_model
 from shelfsense.session import spread
 from shelfsense.sources.tables import read_table
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 _LOWER_CASED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
@@ -26,6 +35,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file, by default in the folder that `TOKENIZER_DIR` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of each document, linking those that have 85% of their three-word shingles in common."""
     return near_duplicate_groups(read_texts(spark, sf_dir), shingle_words=3, threshold=0.85)
@@ -50,6 +64,58 @@ FROM reachable LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a class bigram and a unigram model of nine tenths of them."""
+    documents = read_texts(spark, sf_dir).withColumn("held_out", in_fold(0, 10))
+    model = train_class_model(documents.where(~F.col("held_out")))
+    return model.score(documents).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+# All of the above but the class model's own columns. DuckDB has to be given a function `crc32`.
+UNIGRAM_SCORES_SQL = rf"""
+WITH
+tokens AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
+           unnest(list_append(regexp_extract_all({_LOWER_CASED}, '[^\x20\x09-\x0D]+'), ' ')) AS token
+    FROM documents),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT sum(c)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 0.1::DOUBLE) / (n + 0.1::DOUBLE * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n
+"""
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, as learned from two thirds of them."""
+    documents = read_texts(spark, sf_dir, "lang").withColumn("held_out", in_fold(1, 3))
+    model = train_language_identifier(documents.where(~F.col("held_out")))
+    return model.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, as learned from the labels of two thirds of them."""
+    documents = read_texts(spark, sf_dir).withColumn("held_out", in_fold(1, 3))
+    labels = read_table(spark, sf_dir, "labels").where(~in_fold(1, 3))
+    model = train_toxicity_model(labelled_texts(documents, labels))
+    return model.score(documents, threshold=0.7).select("doc_id", "held_out", "score", "predicted")
+
+
+def piece_encoding(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document, and whether decoding them gives its text back."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encode(read_texts(spark, sf_dir), model, verify=True).drop("text")
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
     found = find_contamination(read_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark"), window=10)

@@ -86,7 +86,7 @@ def best_class(bigrams: np.ndarray, after: np.ndarray, before: np.ndarray, doubl
     present = _n_log_n(bigrams)
     gains = _n_log_n(bigrams + after) - present + _n_log_n(bigrams.T + before) - present.T
     np.fill_diagonal(gains, _n_log_n(bigrams.diagonal() + after + before + doubled) - present.diagonal())
-    sizes = bigrams.sum(axis=1)
+    sizes = bigrams.sum(axis=1) + before
     total = gains.sum(axis=1) - 2 * (_n_log_n(sizes + after.sum() + doubled) - _n_log_n(sizes))
     return 1 + int(np.argmax(total[1:]))
 

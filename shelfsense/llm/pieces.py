@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfsense.llm import arrays
 from shelfsense.llm.frames import annotate, chunks, column, text_of
-from shelfsense.llm.piece_model import NORMAL, SPACE_MARK, PieceModel
+from shelfsense.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, PieceModel
 from shelfsense.llm.suffix_array import SuffixArray
 
 # The more text a batch has, the fewer of its words are distinct; the lattice is built for this much of those.
@@ -76,13 +76,20 @@ def decode_batch(model: PieceModel, id_lists: pa.ListArray) -> pa.StringArray:
     ids = np.where((ids >= 0) & (ids < len(model.kinds)), ids, model.unknown)
     data, piece_bounds = arrays.byte_rows(model.surfaces.take(ids))
     bounds = piece_bounds[arrays.bounds_of(id_lists.value_lengths().to_numpy())]
-    texts = arrays.binary_array(data, bounds)
+    # No character goes on across a control piece.
+    cuts = np.union1d(bounds, piece_bounds[:-1][model.kinds[ids] == CONTROL])
+    stretches = _as_strings(arrays.binary_array(data, cuts))
+    texts = pc.binary_join(arrays.list_array(stretches, np.searchsorted(cuts, bounds)), "")
     if model.dummy_prefix:
         prefixed = np.diff(bounds) > 0
         starts = bounds[:-1][prefixed]
         first_pieces = ids[np.searchsorted(piece_bounds, starts, side="right") - 1]
         prefixed[prefixed] = (data[starts] == SPACE) & (model.kinds[first_pieces] == NORMAL)
         texts = pc.if_else(prefixed, pc.binary_replace_slice(texts, 0, 1, b""), texts)
+    return texts
+
+
+def _as_strings(texts: pa.BinaryArray) -> pa.StringArray:
     try:
         return texts.cast(pa.string())
     except pa.ArrowInvalid:

@@ -32,7 +32,8 @@ def find_bots(interactions: DataFrame, daily_limit: int = DAILY_LIMIT) -> DataFr
 def bot_list(interactions: DataFrame, daily_limit: int = DAILY_LIMIT) -> Lookup:
     """Just the bots' ids, ready to be taken out of this or another table."""
     busy_days = daily_counts(interactions).where(F.col("daily_interactions") > daily_limit)
-    return Lookup(busy_days.select("user_uid").distinct(), "user_uid")
+    busy_rows = F.sum("daily_interactions").alias("busy_rows")
+    return Lookup(busy_days.groupBy("user_uid").agg(busy_rows), "user_uid", frequency="busy_rows")
 
 
 def remove_bots(interactions: DataFrame, daily_limit: int = DAILY_LIMIT) -> DataFrame:

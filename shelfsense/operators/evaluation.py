@@ -59,9 +59,10 @@ def later_pairs(interactions: DataFrame, model: FactorModel, trained_at: int) ->
         .groupBy("user_uid", "product_id")
         .agg((F.min("created") >= trained_at).alias("is_relevant"))
     )
+    known = pairs
     for key, vectors in (("product_id", model.products), ("user_uid", model.users)):
-        pairs = Lookup(vectors.select(key), key).join_to(pairs, "left_semi")
-    return pairs
+        known = Lookup(vectors.select(key), key).join_to(known, "left_semi", counted_in=pairs)
+    return known
 
 
 class CatalogRanking:

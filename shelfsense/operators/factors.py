@@ -38,7 +38,9 @@ class FactorModel:
         """Add each pair's `prediction`; null if the model lacks its user or its product."""
         users = Lookup(self.users.withColumnRenamed("features", "taste"), "user_uid")
         products = Lookup(self.products, "product_id")
-        joined = products.join_to(users.join_to(pairs, "left"), "left")
+        if not (users.is_small and products.is_small):
+            pairs = checkpointed(pairs)
+        joined = products.join_to(users.join_to(pairs, "left"), "left", counted_in=pairs)
         return joined.select(*pairs.columns, dot("taste", "features").alias("prediction"))
 
     def as_table(self) -> DataFrame:

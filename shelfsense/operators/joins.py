@@ -10,53 +10,77 @@ from shelfsense.session import checkpointed, measured
 BROADCAST_LIMIT = "spark.shelfsense.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# Once this many of the most frequent keys are set apart, no other holds 1/10,000 of the rows.
+# A key is hot if it holds more than one part in HOT_KEYS of the rows, so fewer than that many are.
+# It gets a salt for each part in SALTS that it holds. Very few rows are never worth spreading.
 HOT_KEYS = 10_000
+SALTS = 20_000
+MIN_HOT_ROWS = 100
 
 
 class Lookup:
     """A table with one row per key, computed once and measured, to be joined to larger ones.
 
-    If it fits `spark.shelfsense.broadcastBytes` it is broadcast. Otherwise only its rows for the
-    other side's most frequent keys are, so that their rows are never shuffled to a single task,
-    and the remaining keys take an ordinary shuffle join.
+    If it fits `spark.shelfsense.broadcastBytes`, and `broadcast_bytes` if given, it is broadcast.
+    Otherwise there is one shuffle join, in which the other side's hot keys are salted and only
+    their rows of this table are replicated.
 
     A table that was summed up from the other side can name a `frequency` column, which isn't joined
     but saves counting the keys again. Any `aggregates` over the table are computed along with it
     and kept in `figures`.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, frequency: str | None = None, **aggregates: Column):
+    def __init__(
+        self,
+        rows: DataFrame,
+        *keys: str,
+        frequency: str | None = None,
+        broadcast_bytes: int | None = None,
+        **aggregates: Column,
+    ):
         row_bytes = sum((_bytes(field) for field in rows.schema if field.name != frequency), F.lit(16))
-        stored, self.figures = measured(rows, rows_=F.count("*"), bytes_=F.sum(row_bytes), **aggregates)
+        sizes = {"rows_": F.count("*"), "bytes_": F.sum(row_bytes), "joined_": F.sum(frequency or F.lit(0))}
+        stored, self.figures = measured(rows, **sizes, **aggregates)
+        self.count, size, self._joined_rows = (self.figures.pop(name) or 0 for name in sizes)
         self.rows = stored.drop(frequency) if frequency else stored
         self._frequencies = stored.select(*keys, F.col(frequency).alias("count")) if frequency else None
         self.keys = list(keys)
-        self.count, size = self.figures.pop("rows_"), self.figures.pop("bytes_")
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = (size or 0) <= limit
+        self.is_small = size <= (limit if broadcast_bytes is None else min(limit, broadcast_bytes))
 
-    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join_to(self, rows: DataFrame, how: str = "inner", counted_in: DataFrame | None = None) -> DataFrame:
         """`rows` joined to this table, as 'inner', 'left', 'left_semi' or 'left_anti'.
 
-        The keys of `rows` should not be null. They keep their column order. For the last two
-        kinds, which only filter, this table may repeat its keys.
+        They keep their column order and are computed once. A large table without a `frequency` has
+        to count their keys, in the checkpoint `counted_in` that they stem from or else in a new one.
         """
         if self.is_small:
             joined = rows.join(F.broadcast(self.rows), self.keys, how)
+        elif self._frequencies is not None:
+            joined = self._salted_join(rows, how, self._frequencies, self._joined_rows)
         else:
-            joined = self._split_join(rows, how)
+            if counted_in is None:
+                rows = counted_in = checkpointed(rows)
+            frequencies, totals = measured(counted_in.groupBy(self.keys).count(), joined=F.sum("count"))
+            joined = self._salted_join(rows, how, frequencies, totals["joined"] or 0)
         added = [name for name in joined.columns if name not in rows.columns]
         return joined.select(*rows.columns, *added)
 
-    def _split_join(self, rows: DataFrame, how: str) -> DataFrame:
-        frequencies = rows.groupBy(self.keys).count() if self._frequencies is None else self._frequencies
-        hot_keys = F.broadcast(checkpointed(frequencies.orderBy(F.desc("count")).limit(HOT_KEYS).drop("count")))
-        table = self.rows.select(self.keys).distinct() if how in ("left_semi", "left_anti") else self.rows
-        hot_lookup = F.broadcast(table.join(hot_keys, self.keys, "left_semi"))
-        hot = rows.join(hot_keys, self.keys, "left_semi").join(hot_lookup, self.keys, how)
-        others = rows.join(hot_keys, self.keys, "left_anti")
-        return hot.unionByName(others.join(table.hint("merge"), self.keys, how))
+    def _salted_join(self, rows: DataFrame, how: str, frequencies: DataFrame, total: int) -> DataFrame:
+        """Hot keys are broadcast as hashes, so their list is bounded in bytes too."""
+        key_hash, count = F.xxhash64(*self.keys).alias("_key_hash"), F.col("count")
+        hot = frequencies.where(count > max(total / HOT_KEYS, MIN_HOT_ROWS)).groupBy(key_hash)
+        hot, found = measured(hot.agg(F.ceil(F.max(count) * SALTS / max(total, 1)).alias("_salts")), keys=F.count("*"))
+        if not found["keys"]:
+            return rows.join(self.rows.hint("merge"), self.keys, how)
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            tagged = side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+            return tagged.select(*side.columns, salt.alias("_salt"))
+
+        salts = F.coalesce("_salts", F.lit(1))
+        spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+        replicated = salted(self.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(replicated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:

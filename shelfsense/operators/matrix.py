@@ -40,8 +40,8 @@ def bm25(matrix: DataFrame, k1: float = BM25_K1, b: float = BM25_B) -> DataFrame
 def with_indexes(matrix: DataFrame) -> DataFrame:
     """Add `user_index` and `product_index`, which number the keys from 0 in ascending order."""
     matrix = checkpointed(matrix)
-    users = Lookup(dense_index(matrix, "user_uid", "user_index"), "user_uid")
-    products = Lookup(dense_index(matrix, "product_id", "product_index"), "product_id")
+    users = dense_index(matrix, "user_uid", "user_index")
+    products = dense_index(matrix, "product_id", "product_index")
     return users.join_to(products.join_to(matrix))
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsense.operators.factors import FactorModel
-from shelfsense.operators.joins import Lookup
 from shelfsense.operators.ranking import dense_index
 from shelfsense.session import checkpointed, measured
 from shelfsense.settings import STUDY_MODEL, AlsSettings
@@ -33,8 +32,7 @@ def fit(ratings: DataFrame, settings: AlsSettings = STUDY_MODEL) -> FactorModel:
     rating = F.greatest("rating", F.lit(LEAST_RATING)).alias("rating")
     positive = ratings.where(F.col("rating") > 0).select("user_uid", "product_id", rating)
     # MLlib takes only 32-bit ids, so both sides are numbered for it.
-    users = Lookup(dense_index(positive, "user_uid", "user"), "user_uid")
-    products = Lookup(dense_index(positive, "product_id", "item"), "product_id")
+    users, products = dense_index(positive, "user_uid", "user"), dense_index(positive, "product_id", "item")
     numbered = users.join_to(products.join_to(positive)).select("user", "item", "rating")
     entries, size = measured(numbered, count=F.count("*"))
 

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsense.operators.joins import Lookup
 from shelfsense.session import checkpointed
 
 Order = Sequence[Column | str]
@@ -64,6 +65,7 @@ def with_preceding_total(rows: DataFrame, order: Column, amount: Column, name: s
     return ranges.withColumn(name, F.get(starts, F.col("_range")) + within).drop("_range")
 
 
-def dense_index(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """The distinct values of `key`, numbered from 0 in ascending order."""
-    return with_preceding_total(rows.select(key).distinct(), F.asc(key), F.lit(1), name)
+def dense_index(rows: DataFrame, key: str, name: str) -> Lookup:
+    """The distinct values of `key`, numbered from 0 in ascending order, ready to be joined back."""
+    numbered = with_preceding_total(rows.groupBy(key).count(), F.asc(key), F.lit(1), name)
+    return Lookup(numbered, key, frequency="count")

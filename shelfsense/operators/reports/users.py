@@ -70,8 +70,8 @@ def activity_rank(summary: DataFrame) -> DataFrame:
     users = checkpointed(summary.select("user_uid", "total_interactions"))
     levels = users.groupBy("total_interactions").count()
     ahead = with_preceding_total(levels, F.desc("total_interactions"), F.col("count"), "ahead")
-    ranks = ahead.select("total_interactions", (F.col("ahead") + 1).alias("activity_rank"))
-    return Lookup(ranks, "total_interactions").join_to(users)
+    ranks = ahead.select("total_interactions", "count", (F.col("ahead") + 1).alias("activity_rank"))
+    return Lookup(ranks, "total_interactions", frequency="count").join_to(users)
 
 
 def activity_bucket_members(summary: DataFrame) -> DataFrame:

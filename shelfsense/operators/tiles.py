@@ -49,8 +49,9 @@ def tile_groups(
     grids = sides.toDF(*keys, "is_left", "is_right").groupBy(*keys).agg(
         F.ceil(F.sum("is_left") / left_rows).alias("left_parts"),
         F.ceil(F.sum("is_right") / right_rows).alias("right_parts"),
+        F.count("*").alias("members"),
     )
-    large = Lookup(grids.where(F.greatest("left_parts", "right_parts") > 1), *keys)
+    large = Lookup(grids.where(F.greatest("left_parts", "right_parts") > 1), *keys, frequency="members")
     if large.count:
         left_parts, right_parts = F.greatest("left_parts", F.lit(1)), F.greatest("right_parts", F.lit(1))
         row_start = F.pmod(F.xxhash64(*left_id), left_parts) * right_parts

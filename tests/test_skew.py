@@ -50,7 +50,7 @@ def test_dense_index_runs_through_all_partitions_in_byte_order(spark, large_tabl
     keys = ["", "A", "a", "é", "😀", "～", *(f"k{n}" for n in range(200))]
     rows = table(spark, [(key,) for key in keys * 2], "key string")
     expected = list(enumerate(sorted(keys, key=str.encode)))
-    assert tuples(ranking.dense_index(rows, "key", "index"), "index", "key") == expected
+    assert tuples(ranking.dense_index(rows, "key", "index").rows, "index", "key") == expected
 
 
 @pytest.mark.parametrize("count", [0, 1, 302])

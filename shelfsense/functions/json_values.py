@@ -4,20 +4,36 @@ VARIANT keeps what a typed reader would lose: whether a value was a string, a nu
 and every digit of a large id written as 5000012717.0.
 """
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+_END_MARK = uuid.uuid4().hex
+
 
-def parse_json(rows: DataFrame, text: str) -> Column:
-    """A text column of `rows` as a VARIANT; null if it is cut off or malformed.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let an object repeat a key, the last value counting. Readers of raw JSON call this when they start.
 
-    Spark stops reading after the first complete value. Inside the wrapper, whatever trails that
-    value is a syntax error. An object may repeat a key, and the last value counts. Spark allows
-    that only for a whole session; without it, one such record would cost a page all its events.
+    Spark allows that only for a whole session; without it, one such record would cost a page all its events.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return field(F.try_parse_json(wrapped), "$[0].value")
+    spark.conf.set(REPEATED_KEYS, "true")
+
+
+def parse_json(text: str) -> Column:
+    """A text column as a VARIANT; null unless it is exactly one JSON value.
+
+    Spark stops reading after the first complete value. So the text is parsed as the first element
+    of an array, and counts only if the second is a mark that no text can know.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+    def if_whole(pair: Column) -> Column:
+        return F.when(field(pair, "$[1]", "string") == _END_MARK, field(pair, "$[0]"))
+
+    return F.transform(F.array(wrapped), if_whole)[0]
 
 
 def field(value: Column | str, path: str, as_type: str = "variant") -> Column:
@@ -47,7 +63,13 @@ def strict_integer(value: Column) -> Column:
     return F.when(accepted, text.try_cast("bigint"))
 
 
+def as_text(value: Column) -> Column:
+    """A VARIANT as text. A JSON number goes by its value: 100, 100.00 and 1e2 are all '100'."""
+    text, number = value.try_cast("string"), value.try_cast("double")
+    is_whole_double = text.contains(".") & (F.schema_of_variant(value) == "DOUBLE") & (number == F.rint(number))
+    return F.when(is_whole_double & (F.abs(number) <= 2**53), number.try_cast("bigint").cast("string")).otherwise(text)
+
+
 def whole_number(value: Column, as_type: str) -> Column:
-    """A number or string like 12, -12 or 12.0 as `as_type`; null if it is none or too large."""
-    digits = F.regexp_extract(value.try_cast("string"), r"\A(-?[0-9]+)(?:\.0)?\z", 1)
-    return F.when(F.schema_of_variant(value) != "DOUBLE", digits.try_cast(as_type))
+    """A number of whole value, or a string like '12', '-12' or '12.0'; null if it is none or too large."""
+    return F.regexp_extract(as_text(value), r"\A(-?[0-9]+)(?:\.0)?\z", 1).try_cast(as_type)

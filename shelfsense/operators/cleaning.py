@@ -27,7 +27,7 @@ def screen(activities: DataFrame) -> DataFrame:
     products of a record that breaks none.
     """
     is_parsed = isinstance(activities.schema["info"].dataType, VariantType)
-    payload = F.col("info") if is_parsed else json.parse_json(activities, "info")
+    payload = F.col("info") if is_parsed else json.parse_json("info")
     copied = [name for name in activities.columns if name != "info"]
     # Through a generator the payload is parsed once; later filters can't be pushed below it.
     parsed = activities.select(*copied, F.explode(F.array(payload)).alias("payload"))
@@ -40,8 +40,8 @@ def screen(activities: DataFrame) -> DataFrame:
     )
     content_ids = json.field("payload", "$.content_ids")
     named = F.when(
-        action.isin(*LIST_ACTIONS), F.when(json.is_scalar(content_ids), content_ids.try_cast("string"))
-    ).otherwise(json.field("payload", "$.id", "string"))
+        action.isin(*LIST_ACTIONS), F.when(json.is_scalar(content_ids), json.as_text(content_ids))
+    ).otherwise(json.as_text(json.field("payload", "$.id")))
     # A bad payload names no product anyway, so its fields are counted only for readers of `rejection`.
     has_fields = F.size(F.col("payload").try_cast("map<string, variant>")) > 0
     return parsed.select(

@@ -1,31 +1,24 @@
-"""CSV exports for other teams and tools. Each replaces the last one and returns its table."""
+"""CSV exports for other teams and tools. Each replaces the last one and returns what its files hold."""
 
 from pyspark.sql import DataFrame
 
 from shelfsense.operators import catalog
 from shelfsense.sources import csv_files, schemas
-from shelfsense.sources.versioned import VersionedTable
 
 PUBLISHED_CATALOG_SCHEMA = "id bigint, title string, description string, text string, category string"
 PRODUCT_TEXT_SCHEMA = "id bigint, text string, price double"
 
 
-def export_published_catalog(details: DataFrame, path: str) -> VersionedTable:
+def export_published_catalog(details: DataFrame, path: str) -> DataFrame:
     """The published products with their descriptions and multi-line HTML."""
-    return _export(catalog.published(details), path, PUBLISHED_CATALOG_SCHEMA, multiline=True)
+    return csv_files.write_export(catalog.published(details), path, PUBLISHED_CATALOG_SCHEMA, multiline=True)
 
 
-def export_product_text(details: DataFrame, path: str) -> VersionedTable:
+def export_product_text(details: DataFrame, path: str) -> DataFrame:
     """Every product's HTML text and price."""
-    return _export(details, path, PRODUCT_TEXT_SCHEMA, multiline=True)
+    return csv_files.write_export(details, path, PRODUCT_TEXT_SCHEMA, multiline=True)
 
 
-def export_pair_weights(pairs: DataFrame, path: str) -> VersionedTable:
+def export_pair_weights(pairs: DataFrame, path: str) -> DataFrame:
     """The cross-sell weights, with every digit."""
-    return _export(pairs, path, schemas.PRODUCT_PAIRS, multiline=False)
-
-
-def _export(rows: DataFrame, path: str, schema: str, multiline: bool) -> VersionedTable:
-    table = csv_files.csv_table(rows.sparkSession, path, schema, multiline=multiline)
-    table.replace(rows)
-    return table
+    return csv_files.write_export(pairs, path, schemas.PRODUCT_PAIRS, multiline=False)

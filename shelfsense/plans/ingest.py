@@ -1,47 +1,62 @@
 """Taking in landed data, setting aside and reporting whatever can't be used."""
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfsense.operators import cleaning
-from shelfsense.session import checkpointed
+from shelfsense.session import checkpointed, measured, spread
 from shelfsense.sources import api_pages, csv_files
 from shelfsense.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-LOGGED_TOKENS = 10
 
+class Intake(NamedTuple):
+    """Rows that were read and parsed once, how many they are, and how many of them were set aside."""
 
-def set_aside_pages(pages: DataFrame, rejects: VersionedTable, label: str = "write") -> int:
-    """Make the failed and unreadable pages the content of `rejects`; return their number."""
-    return _set_aside(api_pages.unreadable_pages(pages), rejects, label, "pages")
+    parsed: DataFrame
+    total: int
+    rejected: int
 
 
-def set_aside_lines(lines: DataFrame, rejects: VersionedTable, label: str = "write") -> int:
-    """Make the faulty lines of an interaction export the content of `rejects`; return their number."""
-    return _set_aside(csv_files.rejected_lines(lines), rejects, label, "lines")
+def take_pages(pages: DataFrame, rejects: VersionedTable, label: str = "write") -> Intake:
+    """Parse the pages, and add the failed and unreadable ones to `rejects` unless they are there."""
+    intake = _take(api_pages.parse(spread(pages)), rejects, "pages")
+    unreadable = api_pages.unreadable_pages(intake.parsed)
+    if rejects.exists():
+        unreadable = unreadable.subtract(rejects.read())
+    rejects.append(unreadable, label)
+    return intake
+
+
+def take_lines(lines: DataFrame, rejects: VersionedTable) -> Intake:
+    """Parse the lines of an interaction export, and make the faulty ones the content of `rejects`."""
+    intake = _take(csv_files.parse_lines(lines), rejects, "lines")
+    rejects.replace(csv_files.rejected_lines(intake.parsed))
+    return intake
 
 
 def read_interaction_export(lines: DataFrame, rejects: VersionedTable) -> DataFrame:
     """The typed rows of an interaction export, after setting aside its faulty lines."""
-    set_aside_lines(lines, rejects)
-    return csv_files.accepted_interactions(lines)
+    return csv_files.accepted_interactions(take_lines(lines, rejects).parsed)
 
 
-def clean_activities(activities: DataFrame) -> DataFrame:
-    """Clean raw records, and warn of the most frequent tokens that should have been product ids."""
+def clean_activities(activities: DataFrame, rejects: VersionedTable) -> DataFrame:
+    """Clean raw records. Every token that should have been a product id goes to `rejects`, with its count."""
     screened = checkpointed(cleaning.screen(activities).drop("rejection"))
-    tokens = cleaning.malformed_tokens(screened).orderBy(F.desc("occurrences"), "token")
-    if frequent := tokens.take(LOGGED_TOKENS):
-        log.warning("dropped malformed product tokens, most often %s", dict(frequent))
+    seen, occurrences = Observation(), F.col("occurrences")
+    totals = (F.sum(occurrences).alias("dropped"), F.max_by("token", occurrences).alias("commonest"))
+    rejects.replace(cleaning.malformed_tokens(screened).observe(seen, *totals))
+    if dropped := seen.get["dropped"]:
+        log.warning("%d malformed product tokens, mostly %r, are in %s", dropped, seen.get["commonest"], rejects.path)
     return cleaning.explode_products(screened)
 
 
-def _set_aside(rows: DataFrame, rejects: VersionedTable, label: str, what: str) -> int:
-    reasons = rejects.replace(rows, label, lambda written: dict(written.groupBy("reason").count().collect()))
-    if reasons:
-        log.warning("set aside %s in %s: %s", what, rejects.path, reasons)
-    return sum(reasons.values())
+def _take(parsed: DataFrame, rejects: VersionedTable, what: str) -> Intake:
+    parsed, counts = measured(parsed, total=F.count("*"), rejected=F.count("reason"))
+    if counts["rejected"]:
+        log.warning("setting aside %d of %d %s in %s", counts["rejected"], counts["total"], what, rejects.path)
+    return Intake(parsed, **counts)

@@ -62,13 +62,13 @@ def run_analytics_load(spark: SparkSession, lines_path: str, pairs_path: str, ou
 def load_interactions(lines: DataFrame, output: str) -> Figures:
     """Replace the interactions table: a folder per day, sorted by user and product within."""
     spark = lines.sparkSession
-    rejected = ingest.set_aside_lines(lines, VersionedTable(spark, f"{output}/rejected_lines"))
-    rows = with_calendar(csv_files.accepted_interactions(lines))
+    intake = ingest.take_lines(lines, VersionedTable(spark, f"{output}/rejected_lines"))
+    rows = with_calendar(csv_files.accepted_interactions(intake.parsed))
     # Rebalancing, unlike repartitioning, splits a day that is too large for one task.
     laid_out = rows.hint("rebalance", "created_date").sortWithinPartitions(
         "created_date", "user_uid", "product_id", "created"
     )
-    review = _verify(lines.count(), rejected, "product_id")
+    review = _verify(intake.total, intake.rejected, "product_id")
     return interactions_table(spark, output).replace(laid_out, review=review)
 
 

@@ -44,7 +44,7 @@ def load_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the pair weights as CSV, load those files, and return the stored table."""
     output = work_folder(spark, "analytics")
     exported = export.export_pair_weights(read_table(spark, data_dir, "product_pairs"), f"{output}/export")
-    load.load_pairs(exported.read(), output)
+    load.load_pairs(exported, output)
     return load.pairs_table(spark, output).read()
 
 

@@ -81,7 +81,7 @@ CATEGORY_COUNTS_SQL = """
 def catalog_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the published products as CSV, and return what those files hold."""
     details = read_table(spark, data_dir, "product_details")
-    return export.export_published_catalog(details, work_folder(spark, "catalog_export")).read()
+    return export.export_published_catalog(details, work_folder(spark, "catalog_export"))
 
 
 CATALOG_EXPORT_JOB_SQL = """
@@ -93,7 +93,7 @@ CATALOG_EXPORT_JOB_SQL = """
 def read_product_text_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every product's multi-line HTML as CSV, and return what those files hold."""
     details = read_table(spark, data_dir, "product_details")
-    return export.export_product_text(details, work_folder(spark, "product_text")).read()
+    return export.export_product_text(details, work_folder(spark, "product_text"))
 
 
 READ_PRODUCT_TEXT_CSV_SQL = "SELECT id, nullif(text, '') AS text, price FROM product_details"

@@ -6,6 +6,9 @@ import weakref
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from shelfsense.functions.json_values import REPEATED_KEYS
+from shelfsense.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Helpful but not required: results are the same in any session, whatever its time zone.
@@ -16,9 +19,7 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.icu.caseMappings.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    REPEATED_KEYS: "true",
 }
 
 _checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
@@ -68,6 +69,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def discard(*checkpoints: DataFrame) -> None:
+    """Remove the files of checkpoints that the caller made and nothing reads any more.
+
+    Spark would keep them until the next garbage collection, which a long loop can't wait for.
+    """
+    for stored in checkpoints:
+        _checkpoints.remove(stored)
+        written = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        file_system, folder = files.locate(stored.sparkSession, written)
+        file_system.delete(folder, True)
+
+
 def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`checkpointed(rows)` and some aggregates over them, for the price of one pass."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

@@ -4,11 +4,12 @@ A page counts when its status is 200 and its body is valid JSON. Nothing is salv
 other page; `unreadable_pages` returns those so that they can be set aside and fetched again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfsense.functions import json_values as json
-from shelfsense.session import spread
+from shelfsense.operators.joins import Lookup
 from shelfsense.sources import files
 
 HTTP_OK = 200
@@ -21,27 +22,55 @@ PRODUCT_RECORD = "id: variant, stock: variant, status: string, title: string"
 def read_pages(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Pages from a Parquet table of `schema` or, if `path` is a glob like `pages/*.json`, from files.
 
-    Each such file is the body of one successful response. The number at the end of its name, as
-    in `purchase-000017.json`, is its `page_id`.
+    Each such file is the body of one successful response, fetched when it was last written. The
+    number at the end of its name, as in `purchase-000017.json`, is its `page_id`, so no two files
+    may have the same.
     """
     files.require(spark, path)
+    json.allow_repeated_keys(spark)
     if not path.endswith(".json"):
-        return spread(spark.read.schema(schema).parquet(path))
+        return spark.read.schema(schema).parquet(path)
     name = F.col("_metadata.file_name")
     number = F.regexp_extract(name, r"([0-9]+)\.json\z", 1).try_cast("bigint")
     unnumbered = F.raise_error(F.concat(F.lit("a page's file name must end in its number: "), name))
-    return spark.read.text(path, wholetext=True).select(
+    pages = spark.read.text(path, wholetext=True).select(
         F.coalesce(number, unnumbered).alias("page_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.lit(HTTP_OK).alias("status_code"),
         F.col("value").alias("body"),
     )
+    return pages.to(StructType.fromDDL(schema))
+
+
+def not_among(pages: DataFrame, taken: DataFrame) -> DataFrame:
+    """The pages whose `page_id` isn't `taken`.
+
+    They are found from the ids alone. Their range then reaches the scan as a filter, which skips
+    the bodies of earlier deliveries.
+    """
+    unseen = pages.select("page_id").join(taken, "page_id", "left_anti").groupBy("page_id").count()
+    new = Lookup(unseen, "page_id", frequency="count", first=F.min("page_id"), last=F.max("page_id"))
+    in_range = F.col("page_id").between(new.figures["first"], new.figures["last"])
+    return new.join_to(pages.where(in_range), "left_semi")
+
+
+def parse(pages: DataFrame) -> DataFrame:
+    """Replace the `body` of each page that counts by its `document`, and give any other a `reason`.
+
+    Parsed pages are returned as they are, so a job can parse once and then call all functions below.
+    """
+    if "document" in pages.columns:
+        return pages
+    is_answered, is_unreadable = F.col("status_code") == HTTP_OK, F.col("document").isNull()
+    # Later filters can't be pushed below a generator, where they would parse the body again.
+    parsed = pages.select("*", F.explode(F.array(F.when(is_answered, json.parse_json("body")))).alias("document"))
+    reason = F.when(is_answered, "invalid_json").otherwise("failed_request")
+    return parsed.withColumns({"body": F.when(is_unreadable, F.col("body")), "reason": F.when(is_unreadable, reason)})
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages that yield nothing, with a `reason`: 'failed_request' or 'invalid_json'."""
-    failed = F.col("status_code") != HTTP_OK
-    reason = F.when(failed, "failed_request").otherwise("invalid_json")
-    return pages.where(failed | json.parse_json(pages, "body").isNull()).withColumn("reason", reason)
+    return parse(pages).where(F.col("reason").isNotNull()).drop("document")
 
 
 def activity_records(pages: DataFrame, *, info_as_text: bool = True) -> DataFrame:
@@ -84,8 +113,11 @@ def product_records(pages: DataFrame) -> DataFrame:
     )
 
 
+def record_count(kind: str) -> Column:
+    """The length of the array `data.<kind>` of a parsed page, faulty elements included; 0 without one."""
+    return F.coalesce(F.array_size(json.field("document", f"$.data.{kind}", "array<variant>")), F.lit(0))
+
+
 def _records(pages: DataFrame, path: str, record_schema: str) -> DataFrame:
-    records = json.field(json.parse_json(pages, "body"), path, f"array<struct<{record_schema}>>")
-    return pages.where(F.col("status_code") == HTTP_OK).select(
-        "page_id", F.posexplode(records).alias("record_position", "record")
-    )
+    records = json.field("document", path, f"array<struct<{record_schema}>>")
+    return parse(pages).select("page_id", F.posexplode(records).alias("record_position", "record"))

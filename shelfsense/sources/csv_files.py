@@ -1,11 +1,13 @@
 """CSV exports: the line-by-line interaction export, and files whose records span lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfsense.session import spread
 from shelfsense.sources import files, schemas
-from shelfsense.sources.versioned import VersionedTable
 
 # RFC 4180 quoting, with no trimming and no translation of line ends inside a value.
 LOSSLESS_CSV = {
@@ -29,16 +31,24 @@ INTERACTION_FIELDS = {
     "product_id": r"([0-9]{1,15}(\.0)?)?",
 }
 
-# A well-formed line without quotes, as nearly all are. The search for faulty lines needn't parse it.
-PLAIN_LINE = r"\A[0-9]{1,18},[\w+/=]+,[\w+/=]+,[0-9]{1,10},([0-9]{1,15}(\.0)?)?\z"
+# A field is wholly in quotes or doesn't begin with one. Spark's CSV reader would trim and repair others.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
+
 
+def write_export(rows: DataFrame, path: str, schema: str, *, multiline: bool = False) -> DataFrame:
+    """Make `<path>/current` a plain folder of CSV files with a header, and return what they hold.
 
-def csv_table(spark: SparkSession, path: str, schema: str, *, multiline: bool = False) -> VersionedTable:
-    """A table kept as CSV files with a header. Empty text is read back as null."""
-    options = dict(LOSSLESS_CSV)
-    if multiline:
-        options |= {"multiLine": "true", "maxRecordsPerFile": str(RECORDS_PER_MULTILINE_FILE)}
-    return VersionedTable(spark, path, schema, file_format="csv", options=options)
+    The files are complete before they take that name. The export that had it goes to
+    `<path>/_replaced`, which readers skip as hidden. Empty text is read back as null.
+    """
+    spark, stamp = rows.sparkSession, time.time_ns()
+    options = {**LOSSLESS_CSV, "multiLine": multiline, "maxRecordsPerFile": RECORDS_PER_MULTILINE_FILE * multiline}
+    staged, current = f"{path}/_staged-{stamp}", f"{path}/current"
+    rows.select(StructType.fromDDL(schema).names).write.options(**options).csv(staged)
+    if files.exists(spark, current):
+        files.rename(spark, current, f"{path}/_replaced/{stamp}")
+    files.rename(spark, staged, current)
+    return spark.read.schema(schema).options(**options).csv(current)
 
 
 def read_export(spark: SparkSession, path: str, schema: str, *, multiline: bool = False) -> DataFrame:
@@ -65,40 +75,46 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(line_id, F.col("value").alias("line"))
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Replace each well-formed `line` by its typed fields, and give any other a `reason`.
+
+    That is 'bad_quoting', 'field_count', or 'bad_' and the first faulty field. Parsed lines are
+    returned as they are, so a job can parse once and then call both functions below.
+    """
+    if "reason" in lines.columns:
+        return lines
+    has_quotes = F.col("line").contains('"')
+    quoted = F.transform(F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({FIELD}),")), _unquoted)
+    is_well_quoted = F.col("line").rlike(rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z")
+    # Later filters can't be pushed below a generator, where they would split the line again.
+    fields = F.when(~has_quotes, F.split("line", ",")).when(is_well_quoted, quoted)
+    split = lines.select("*", F.explode(F.array(fields)).alias("fields"))
+
+    texts = {name: F.get("fields", place) for place, name in enumerate(INTERACTION_FIELDS)}
+    reason = F.when(F.col("fields").isNull(), "bad_quoting").when(F.size("fields") != len(texts), "field_count")
+    for name, pattern in INTERACTION_FIELDS.items():
+        reason = reason.when(~texts[name].rlike(rf"\A(?:{pattern})\z"), f"bad_{name}")
+    texts["product_id"] = F.substring_index(texts["product_id"], ".", 1)
+    declared = StructType.fromDDL(schemas.INTERACTIONS)
+    typed = {name: text.try_cast(declared[name].dataType) for name, text in texts.items()}
+    judged = split.withColumns({**typed, "reason": reason}).drop("fields")
+    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
 def accepted_interactions(lines: DataFrame) -> DataFrame:
     """The typed rows of the well-formed lines, each with its `line_id`."""
-    return (
-        _split_fields(lines)
-        .where(F.col("reason").isNull())
-        .select(
-            "line_id",
-            F.col("id").try_cast("bigint").alias("id"),
-            "action",
-            "user_uid",
-            F.col("created").try_cast("bigint").alias("created"),
-            F.substring_index("product_id", ".", 1).try_cast("bigint").alias("product_id"),
-        )
-    )
+    return parse_lines(lines).where(F.col("reason").isNull()).select("line_id", *INTERACTION_FIELDS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """All other lines, with a `reason`: 'field_count', or 'bad_' and the first faulty field."""
-    unusual = lines.where(~F.col("line").rlike(PLAIN_LINE))
-    return _split_fields(unusual).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+    """All other lines, with their `reason`."""
+    return parse_lines(lines).where(F.col("reason").isNotNull()).drop(*INTERACTION_FIELDS)
 
 
 def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _split_fields(lines: DataFrame) -> DataFrame:
-    as_text = ", ".join(f"{name} string" for name in [*INTERACTION_FIELDS, "malformed"])
-    options = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "malformed"}
-    # Through a generator the line is parsed once; a filter on a plain column would be pushed
-    # below it and parse the line again for every field it tests.
-    fields = lines.select("*", F.inline(F.array(F.from_csv("line", as_text, options))))
-    reason = F.when(F.col("malformed").isNotNull() | (F.col("line") == ""), "field_count")
-    for name, pattern in INTERACTION_FIELDS.items():
-        fits = F.coalesce(name, F.lit("")).rlike(rf"\A(?:{pattern})\z")
-        reason = reason.when(~fits, f"bad_{name}")
-    return fields.withColumn("reason", reason)
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

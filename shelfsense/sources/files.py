@@ -7,14 +7,15 @@ from pyspark.sql import SparkSession
 from shelfsense.errors import MissingInputError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything lies at `path`, which may be a glob."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return bool(file_system.globStatus(location))
 
 
@@ -26,20 +27,28 @@ def require(spark: SparkSession, path: str) -> None:
 
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names that match a glob, from the last to the first."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     for status in reversed(file_system.globStatus(location) or []):
         yield status.getPath().getName()
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files under a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    (file_system, location), (_, target) = locate(spark, path), locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a new file. An existing one is an error and stays as it is."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -49,7 +58,7 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

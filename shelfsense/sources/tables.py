@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfsense.functions.json_values import allow_repeated_keys
 from shelfsense.session import spread
 from shelfsense.sources import files, schemas
 
 # The tables whose text has yet to be parsed.
-RAW_TABLES = ("activities", "activity_pages", "product_pages", "interaction_lines")
+JSON_TABLES = ("activities", "activity_pages", "product_pages")
+RAW_TABLES = (*JSON_TABLES, "interaction_lines")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,6 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, against its declared schema if it has one."""
     reader = spark.read.schema(schemas.BY_TABLE[name]) if name in schemas.BY_TABLE else spark.read
     rows = reader.parquet(table_path(data_dir, name))
+    if name in JSON_TABLES:
+        allow_repeated_keys(spark)
     return spread(rows) if name in RAW_TABLES else rows
 
 

@@ -7,6 +7,7 @@ import pytest
 from shelfsense.operators import cleaning
 from shelfsense.plans import ingest
 from shelfsense.sources import schemas
+from shelfsense.sources.versioned import VersionedTable
 from tests.samples import NOW, table, tuples
 
 # Made-up payloads, many of them broken on purpose: action, user, info, outcome, products.
@@ -34,7 +35,14 @@ CASES = [
         ("add_to_cart", None, info, "bad_info", [])
         for info in (None, "", "{}", "[]", '[{"id": 1}]', '"{\\"id\\": 1}"', '{"id": 1', '{"id": 1} x', "{'id': 1}")
     ],
-    ("add_to_cart", "u", '{"id": 1}}', "bad_info", []),
+    *[
+        ("add_to_cart", "u", '{"id": 1}' + rest, "bad_info", [])
+        for rest in ("}", ',"x":2', "}] junk", ',"value":{"id":2}', "]", ",2", ',"x"] junk')
+    ],
+    *[
+        ("add_to_cart", "u", f'{{"id": {number}}}', "kept", [product])
+        for number, product in (("1e2", 100), ("1e8", 10**8), ("-0", 0), ("2.000", 2))
+    ],
 ]
 
 
@@ -57,12 +65,15 @@ def test_outcomes_name_the_first_broken_rule(activities):
     assert tuples(cleaning.outcomes(cleaning.screen(activities))) == sorted(k + v for k, v in expected.items())
 
 
-def test_malformed_tokens_are_reported_but_placeholders_are_not(activities, caplog):
-    tokens = {token for token, _ in tuples(cleaning.malformed_tokens(cleaning.screen(activities)))}
-    assert tokens == {"gift", "9.5", "-3", "[1", "3]", "1234567890123456", "5\n", "١", "1,2"}
+def test_malformed_tokens_are_reported_but_placeholders_are_not(spark, activities, tmp_path, caplog):
+    rejects = VersionedTable(spark, str(tmp_path))
+    many = table(spark, [(0, "purchase", "u", '{"content_ids": "gift,a,b,c"}', NOW)], schemas.ACTIVITIES)
     with caplog.at_level(logging.WARNING):
-        ingest.clean_activities(activities)
-    assert "gift" in caplog.text
+        ingest.clean_activities(activities.union(many), rejects)
+    once = ["9.5", "-3", "[1", "3]", "1234567890123456", "5\n", "١", "1,2", "a", "b", "c"]
+    assert dict(tuples(rejects.read())) == {"gift": 2} | dict.fromkeys(once, 1)
+    assert "13 malformed product tokens, mostly 'gift'" in caplog.text
+    assert ingest.clean_activities(many.limit(0), rejects).isEmpty() and rejects.read().isEmpty()
 
 
 def test_payload_is_parsed_once(spark, data_dir, capsys):

@@ -2,6 +2,7 @@
 
 import json
 
+import duckdb
 import pytest
 
 from shelfsense.errors import MissingInputError
@@ -22,6 +23,8 @@ def test_only_whole_successful_pages_are_read(spark):
         activity_page(6, '{"data": null}'),
         activity_page(7, '{"data": []}'),
         activity_page(8, '{"data": {"activities": {"id": 1, "created": 1}}}'),
+        activity_page(9, whole[-1] + "}]<html>"),
+        activity_page(10, whole[-1] + "," + whole[-1]),
     ]
     pages = table(spark, pages, schemas.ACTIVITY_PAGES)
     assert tuples(api_pages.activity_records(pages), "page_id", "id") == [(1, 1)]
@@ -30,6 +33,8 @@ def test_only_whole_successful_pages_are_read(spark):
         (3, "failed_request"),
         (4, "invalid_json"),
         (5, "failed_request"),
+        (9, "invalid_json"),
+        (10, "invalid_json"),
     ]
 
 
@@ -69,12 +74,20 @@ def test_last_delivered_product_wins_whole(spark):
     assert [row[1] for row in rows[1:]] == [12, 12, 12, -3, None, None, None, None, None]
 
 
+def test_a_json_number_counts_by_its_value_and_a_string_by_its_spelling(spark):
+    stocks = {"12.00": 12, "1e2": 100, "1E8": 10**8, "-0": 0, "1.25e1": None, "1e99": None, '"12.00"': None}
+    products = ", ".join(f'{{"id": {number}.000, "stock": {stock}}}' for number, stock in enumerate(stocks))
+    pages = table(spark, [product_page(1, f'{{"data": {{"products": [{products}]}}}}')], schemas.PRODUCT_PAGES)
+    assert tuples(api_pages.product_records(pages), "id", "stock") == list(enumerate(stocks.values()))
+
+
 def test_every_line_is_either_accepted_or_rejected(spark):
     accepted = {
         "1,purchase,u,17,5000012717.0": (1, "purchase", "u", 17, 5000012717),
         '"2","a,b"," ""u"" ","017",""': (2, "a,b", ' "u" ', 17, None),
         "3,view ,\\u\\,17,": (3, "view ", "\\u\\", 17, None),
         "4, ,#,17,0": (4, " ", "#", 17, 0),
+        '5,a"b,"' + '""' * 50_000 + '",17,"1"': (5, 'a"b', '"' * 50_000, 17, 1),
     }
     rejected = {
         "": "field_count",
@@ -88,6 +101,11 @@ def test_every_line_is_either_accepted_or_rejected(spark):
         "1,a,u,17,nan": "bad_product_id",
         "1,a,u,17,12.5": "bad_product_id",
         "1,a,u,17,5 ": "bad_product_id",
+        '"1" ,a,u,17,5': "bad_quoting",
+        '1,a,u,17,"5" ': "bad_quoting",
+        '1,a,u,17,"5': "bad_quoting",
+        '1,"a"b,u,17,5': "bad_quoting",
+        '1,"a,u",17,5': "field_count",
     }
     lines = table(spark, enumerate([*accepted, *rejected]), schemas.INTERACTION_LINES)
     assert [row[1:] for row in tuples(csv_files.accepted_interactions(lines))] == list(accepted.values())
@@ -102,7 +120,14 @@ def test_multiline_text_survives_export(spark, tmp_path):
     prices = [0.1 + 0.2, 1e-320, None, -0.0]
     rows = [(2**40 + n, "t", "d", text, "c", None, prices[n % 4]) for n, text in enumerate(texts)]
     stored = export.export_product_text(table(spark, rows, schemas.PRODUCT_DETAILS), str(tmp_path))
-    assert tuples(stored.read()) == [(row[0], row[3] or None, row[6]) for row in rows]
+    assert tuples(stored) == [(row[0], row[3] or None, row[6]) for row in rows]
+
+
+def test_another_reader_sees_only_the_last_export(spark, tmp_path):
+    for weight in (1.0, 2.0):
+        export.export_pair_weights(table(spark, [(1, 2, weight)], schemas.PRODUCT_PAIRS), str(tmp_path))
+    assert duckdb.sql(f"FROM '{tmp_path}/*/*.csv' WHERE interaction_weight IS NOT NULL").shape == (1, 3)
+    assert tuples(spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True)) == [("1", "2", "2.0")]
 
 
 def test_exports_of_other_systems_are_read_as_text(spark, tmp_path):

@@ -19,17 +19,16 @@ log = logging.getLogger(__name__)
 
 BLOCK_ENTRIES = 1_000_000
 
-# MLlib keeps ratings as 32-bit floats, in which a tiny one would turn into "no preference".
-LEAST_RATING = 1e-30
 
-
-def fit(ratings: DataFrame, settings: AlsSettings = STUDY_MODEL) -> FactorModel:
+def fit(ratings: DataFrame, settings: AlsSettings = STUDY_MODEL, least_rating: float = 1e-30) -> FactorModel:
     """Train on `(user_uid, product_id, rating)`. Keys without a positive rating get zeros.
 
-    MLlib scales the regularization of each vector by its number of ratings.
+    MLlib scales the regularization of each vector by its number of ratings. It keeps ratings as
+    32-bit floats, in which a tiny one would turn into "no preference", so positive ones are raised
+    to `least_rating`; that leaves their confidence at 1 to the last digit.
     """
     ratings = checkpointed(ratings)
-    rating = F.greatest("rating", F.lit(LEAST_RATING)).alias("rating")
+    rating = F.greatest("rating", F.lit(least_rating)).alias("rating")
     positive = ratings.where(F.col("rating") > 0).select("user_uid", "product_id", rating)
     # MLlib takes only 32-bit ids, so both sides are numbered for it.
     users, products = dense_index(positive, "user_uid", "user"), dense_index(positive, "product_id", "item")

@@ -1,12 +1,12 @@
 """Nearly the best products per user, for catalogues too large to score completely.
 
-Users whose vectors point the same way like the same products. They are clustered, each cluster
-gets a shortlist of the products that its centre scores highly, and a user is scored against that
-shortlist only. How far down the shortlists must reach is not guessed but measured, on a sample of
-users who are scored exactly; on vectors without structure they grow to the whole catalogue.
+Users whose vectors point the same way like the same products. All users are clustered, and each is
+scored against the shortlist of their cluster only. A product is on it if its mean score among the
+cluster's members, plus some standard deviations of that score, reaches the last place of the
+cluster's mean list. So each shortlist is as long as all its members' disagreement requires; on
+vectors without structure it grows to the whole catalogue.
 """
 
-import logging
 from collections.abc import Iterator
 from math import ceil, sqrt
 
@@ -14,50 +14,47 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsense.functions.vectors import as_matrix, dot
+from shelfsense.functions.vectors import as_matrix
 from shelfsense.operators import scoring
 from shelfsense.operators.tiles import tile_groups
 from shelfsense.session import checkpointed, measured, parallelism
 from shelfsense.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
-# The centres are sent to every task, so their number is bounded.
-MAX_CLUSTERS = 4_096
-TRAINING_USERS_PER_CLUSTER = 100
-CLUSTERING_ITERATIONS = 5
-CALIBRATION_USERS = 1_000
 SHORTLIST_BATCH = 256
 
 
 def approximate_top_products(
-    users: DataFrame, products: DataFrame, size: int, recall: float = 0.95, seed: int = 42
+    users: DataFrame,
+    products: DataFrame,
+    size: int,
+    *,
+    deviations: float = 2.0,
+    clusters: int | None = None,
+    iterations: int = 5,
+    seed: int = 42,
 ) -> DataFrame:
-    """Like `scoring.top_products`, but finding only about the share `recall` of its rows.
+    """Like `scoring.top_products`, but missing a few of its rows. Lists are always full and their scores exact.
 
-    Lists are always full and their scores exact.
+    More `deviations` find more of the rows with longer shortlists. K-means makes `iterations` passes
+    over all users. By default there are as many `clusters` as the root of their number; two vectors
+    for each are collected and sent to every task.
     """
     # Comparing a user with every centre costs far more than the size of their row suggests.
     users, user_total = measured(users.repartition(parallelism(users.sparkSession), "user_uid"), count=F.count("*"))
     products, product_total = measured(products, count=F.count("*"))
-    user_count = user_total["count"]
-    if user_count < 2 or product_total["count"] <= size:
-        return scoring.top_products(users, products, size)
-
-    members, centres = _cluster(users, user_count, seed)
-    bars = _last_places(centres, products, size)
-    sample = _sample(members, CALIBRATION_USERS / user_count, seed + 1)
-    slack = _calibrate(sample, products, centres, bars, size, recall)
-    log.info("%d shortlists reach %.4f below their centres' last place", len(centres), slack)
-    shortlists = checkpointed(_shortlists(products, centres, bars - slack))
-
-    tile_rows = scoring.TILE_VALUES // (centres.shape[1] + 4 * size)
+    if not (user_total["count"] and product_total["count"]):
+        return small_table(users.sparkSession, [], scoring.RANKED)
+
+    members = _cluster(users, max(2, clusters or ceil(sqrt(user_total["count"]))), iterations, seed)
+    shortlists = checkpointed(_shortlists(products, _describe(members, products, size), deviations))
+    tile_rows = scoring.TILE_VALUES // (len(products.first()["features"]) + 4 * size)
     tiles = tile_groups(
-        members,
+        members.drop("direction"),
         shortlists,
         ["cluster"],
         left_id=["user_uid"],
@@ -69,58 +66,41 @@ def approximate_top_products(
     return scoring.merge_lists(ranked, size) if "tile" in tiles.keys else ranked
 
 
-def _sample(users: DataFrame, share: float, seed: int) -> DataFrame:
-    return users.where(F.pmod(F.xxhash64(F.lit(seed), "user_uid"), F.lit(2**32)) < share * 2**32)
-
-
-def _cluster(users: DataFrame, user_count: int, seed: int) -> tuple[DataFrame, np.ndarray]:
-    """The users with their `cluster`, and the centres. A vector's length doesn't affect its list."""
-    clusters = min(MAX_CLUSTERS, ceil(sqrt(user_count)))
+def _cluster(users: DataFrame, clusters: int, iterations: int, seed: int) -> DataFrame:
+    """The users with their `direction` and `cluster`. A vector's length doesn't affect its list."""
     vectors = users.withColumn("vector", array_to_vector("features"))
     directed = Normalizer(inputCol="vector", outputCol="direction").transform(vectors)
-    training_users = _sample(directed, clusters * TRAINING_USERS_PER_CLUSTER / user_count, seed)
-    model = KMeans(
-        k=clusters,
-        featuresCol="direction",
-        predictionCol="cluster",
-        initMode="random",
-        maxIter=CLUSTERING_ITERATIONS,
-        seed=seed,
-    ).fit(checkpointed(training_users.select("direction")))
-    members = model.transform(directed).select("user_uid", "features", "cluster")
-    return checkpointed(members), np.array(model.clusterCenters())
-
-
-def _last_places(centres: np.ndarray, products: DataFrame, size: int) -> np.ndarray:
-    """The lowest score on each centre's own list. A shortlist reaches at least that far, so it fills a list."""
-    records = [{"user_uid": str(cluster), "features": centre} for cluster, centre in enumerate(centres)]
-    as_users = small_table(products.sparkSession, records, "user_uid string, features array<double>")
-    last = scoring.top_products(as_users, products, size).where(F.col("rank") == size)
-    one_per_centre = dict(last.select("user_uid", "score").collect())
-    return np.array([one_per_centre[record["user_uid"]] for record in records])
-
-
-def _calibrate(
-    sample: DataFrame, products: DataFrame, centres: np.ndarray, bars: np.ndarray, size: int, recall: float
-) -> float:
-    """How far below its bar a shortlist must reach to hold `recall` of the sample's true lists."""
-    records = [{"cluster": number, "centre": centres[number], "bar": bar} for number, bar in enumerate(bars)]
-    clusters = small_table(sample.sparkSession, records, "cluster int, centre array<double>, bar double")
-    wanted = scoring.top_products(sample.drop("cluster"), products, size).join(sample.drop("features"), "user_uid")
-    shortfall = F.col("bar") - dot("centre", "features")
-    needed = wanted.join(products, "product_id").join(clusters, "cluster").agg(F.percentile(shortfall, recall))
-    rounding_error = 1e-9 * (np.abs(bars).max() + 1e-9)
-    return max(needed.first()[0], 0.0) + rounding_error
-
-
-def _shortlists(products: DataFrame, centres: np.ndarray, floors: np.ndarray) -> DataFrame:
+    k_means = KMeans(
+        k=clusters, featuresCol="direction", predictionCol="cluster", initMode="random", maxIter=iterations, seed=seed
+    )
+    members = k_means.fit(directed).transform(directed)
+    return checkpointed(members.select("user_uid", "features", "direction", "cluster"))
+
+
+def _describe(members: DataFrame, products: DataFrame, size: int) -> pa.Table:
+    """Each cluster's `mean` and `variance`, and its `bar`: the lowest score on the list of its mean."""
+    moments = Summarizer.metrics("mean", "variance").summary(F.col("direction")).alias("moments")
+    as_arrays = (vector_to_array(F.col(f"moments.{name}")).alias(name) for name in ("mean", "variance"))
+    clusters = checkpointed(members.groupBy("cluster").agg(moments).select("cluster", *as_arrays))
+    as_users = clusters.select(F.col("cluster").cast("string"), "mean").toDF("user_uid", "features")
+    lists = scoring.top_products(as_users, products, size)
+    bars = lists.groupBy(F.col("user_uid").cast("int").alias("cluster")).agg(F.min("score").alias("bar"))
+    return clusters.join(bars, "cluster").toArrow()
+
+
+def _shortlists(products: DataFrame, clusters: pa.Table, deviations: float) -> DataFrame:
+    numbers, bars = clusters["cluster"].to_numpy(), clusters["bar"].to_numpy()
+    means, variances = as_matrix(clusters["mean"]).T, as_matrix(clusters["variance"]).T
+    floors = bars - 1e-9 * (np.abs(bars).max() + 1e-9)
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), SHORTLIST_BATCH):
                 part = batch.slice(first, SHORTLIST_BATCH)
-                rows, clusters = np.nonzero(as_matrix(part["features"]) @ centres.T >= floors)
+                features = as_matrix(part["features"])
+                rows, columns = np.nonzero(features @ means + deviations * np.sqrt(features**2 @ variances) >= floors)
                 offsets = np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32)
-                yield part.append_column("clusters", pa.ListArray.from_arrays(offsets, clusters.astype(np.int32)))
+                yield part.append_column("clusters", pa.ListArray.from_arrays(offsets, numbers[columns]))
 
     vectors = products.select("product_id", "features")
     assigned = vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, clusters array<int>")

@@ -37,7 +37,7 @@ MODEL_TOP18_SQL = f"""
 
 
 def approx_model_top18(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About 95% of `model_top18`, from scoring each user against a shortlist only."""
+    """Nearly all of `model_top18`, from scoring each user against a shortlist only."""
     model = load_model(spark, data_dir)
     candidates = catalog.only_available(model.products, read_table(spark, data_dir, "products"))
     return shortlists.approximate_top_products(model.users, candidates, LIST_SIZE)

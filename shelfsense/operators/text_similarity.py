@@ -1,9 +1,10 @@
 """Products that go together by their wording, which needs no interactions and so suits new ones.
 
 The search is exact, yet a large category isn't compared pair by pair. It is cut into shelves of
-similar texts, and each product's list within its shelf sets a bar. A product can only be beaten by
-others that share one of its heaviest words, because its remaining words together are too light to
-reach the bar (prefix filtering; Bayardo, Ma and Srikant, 2007). A second pass looks at just those.
+similar texts, and each product's list within its shelf sets a bar. A second pass joins the products
+on their words, rarest first. From a common word on, two products can't gain more than the lengths
+of what remains of their vectors allow, so most words of both, and most pairs, are dismissed
+without being scored (prefix filtering; Bayardo, Ma and Srikant, 2007).
 """
 
 import numpy as np
@@ -21,6 +22,7 @@ from shelfsense.session import checkpointed
 from shelfsense.settings import LIST_SIZE
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+SHELF_ROWS = 250
 TILE_ROWS = 1_000
 TERMS_PER_PASS = 2_048
 
@@ -34,42 +36,55 @@ def compatible_products(details: DataFrame, size: int = LIST_SIZE, tile_rows: in
     """For each product, the published ones of its category with the most similar text.
 
     `similarity` is the cosine of the TF-IDF vectors of title and description; ties go to the
-    smaller id. A product without a category has no suggestions.
+    smaller id. Where too few products share a word, the category's first ones fill the list and are
+    marked `is_fallback`. Products without a category are suggested for each other.
     """
-    products = checkpointed(_term_vectors(details.where(F.col("category").isNotNull())))
+    # A prefix makes the missing category a value that joins, and that no real one has.
+    category = F.coalesce(F.concat(F.lit("="), "category"), F.lit(""))
+    products = checkpointed(_term_vectors(details.withColumn("category", category), size))
     # Products of one wording tie with each other, so only the first few can be on any list.
     candidates = checkpointed(_first_ids(catalog.published(products), ["category", "wording"], size))
-    shelf_counts = candidates.groupBy("category").agg(F.ceil(F.count("*") / tile_rows).alias("shelves"))
-    large = Lookup(shelf_counts.where(F.col("shelves") > 1), "category")
-
-    # Terms are hashes, so the least of them is a MinHash: the more words two texts share, the likelier it is equal.
-    shelf = F.coalesce(F.pmod(F.array_min("terms"), "shelves"), F.lit(0))
-    shelved = (large.join_to(side, "left").withColumn("group", shelf) for side in (products, candidates))
-    matches = _match_in_groups(*shelved, size, tile_rows)
+    shelves = F.ceil(F.col("count") / min(SHELF_ROWS, tile_rows))
+    sizes = candidates.groupBy("category").count().withColumn("shelves", shelves)
+    large = Lookup(sizes.where(F.col("shelves") > 1), "category", frequency="count")
+
+    shelf = F.coalesce(F.pmod("key_term", "shelves"), F.lit(0))
+    shelved, on_shelves = (large.join_to(side, "left").withColumn("shelf", shelf) for side in (products, candidates))
+    # A word that most products have makes one shelf huge. A part of it sets a bar just as well.
+    bar_setters = top_per_key(on_shelves, ["category", "shelf"], [F.xxhash64("id")], 2 * SHELF_ROWS)
+    matches = _match_on_shelves(shelved, bar_setters, size, tile_rows)
     if large.count:
         matches = checkpointed(_ranked(matches, size))
         unsure = (large.join_to(side, "left_semi") for side in (products, candidates))
         matches = matches.drop("rank").union(_match_across_shelves(*unsure, matches, size, tile_rows))
-        matches = matches.dropDuplicates(["product_id", "category", "compatible_id"])
-    return _ranked(matches, size).select("product_id", "category", "rank", "compatible_id", "similarity")
+        matches = matches.groupBy(matches.columns[:-1]).agg(F.max("similarity").alias("similarity"))
+    return _ranked(matches, size).select(
+        "product_id",
+        F.when(F.col("category") != "", F.substr("category", F.lit(2))).alias("category"),
+        "rank",
+        "compatible_id",
+        "similarity",
+        (F.col("similarity") == 0).alias("is_fallback"),
+    )
 
 
-def _term_vectors(products: DataFrame) -> DataFrame:
-    """Each product with its hashed `terms` and their `weights`, heaviest first; null without words.
+def _term_vectors(products: DataFrame, size: int) -> DataFrame:
+    """Each product with its hashed `terms` and their `weights`, rarest first; null without words.
 
     A word of one product only counts towards its vector's length, but can't match and is left out.
-    Products with equal vectors have the same `wording`.
+    Products with equal vectors have the same `wording`. The `key_term` is the rarest that enough
+    products have to fill a list.
     """
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description")), F.lit(WORD), 0)
     counts = checkpointed(
         products.select("id", F.explode(words).alias("word")).groupBy("id", F.xxhash64("word").alias("term")).count()
     )
-    usage = Lookup(counts.groupBy("term").agg(F.count("*").alias("products")), "term")
+    holders = counts.groupBy("term").agg(F.count("*").alias("products"), F.count("*").alias("uses"))
     idf = F.ln((1 + products.count()) / (1 + F.col("products"))) + 1
-    entry = F.struct(
-        ((1 + F.ln("count")) * idf).alias("weight"), F.when(F.col("products") > 1, F.col("term")).alias("term")
-    )
-    vectors = usage.join_to(counts).groupBy("id").agg(F.sort_array(F.collect_list(entry), asc=False).alias("vector"))
+    term = F.when(F.col("products") > 1, F.col("term")).alias("term")
+    entries = F.collect_list(F.struct("products", term, ((1 + F.ln("count")) * idf).alias("weight")))
+    weighed = Lookup(holders, "term", frequency="uses").join_to(counts)
+    vectors = weighed.groupBy("id").agg(F.sort_array(entries).alias("vector"))
     shared = F.filter("vector", lambda entry: entry["term"].isNotNull())
     return products.join(vectors, "id", "left").select(
         "id",
@@ -78,8 +93,8 @@ def _term_vectors(products: DataFrame) -> DataFrame:
         F.sha2(F.to_json("vector"), 256).alias("wording"),
         shared["term"].alias("terms"),
         shared["weight"].alias("weights"),
+        F.get(F.filter("vector", lambda entry: entry["products"] > size), 0)["term"].alias("key_term"),
         F.coalesce(F.sqrt(dot("vector.weight", "vector.weight")), F.lit(1.0)).alias("length"),
-        F.lit(0.0).alias("bar"),
     )
 
 
@@ -88,27 +103,55 @@ def _match_across_shelves(
 ) -> DataFrame:
     """Every match that could displace one of the `ranked` ones."""
     bars = ranked.where(F.col("rank") == size).select("product_id", "similarity").toDF("id", "bar")
-    products = checkpointed(products.drop("bar").join(bars, "id", "left").fillna({"bar": 0.0}))
+    products = checkpointed(products.join(bars, "id", "left").fillna({"bar": 0.0}))
+    others = candidates.select("id", F.map_from_arrays("terms", "weights"), "length")
+    compared = (
+        _contenders(products, candidates, tile_rows)
+        .join(products, "id")
+        .join(others.toDF("other", "other_weights", "other_length"), "other")
+        .withColumn("aligned", F.transform("terms", lambda term: F.coalesce(F.col("other_weights")[term], F.lit(0.0))))
+    )
+    cosine = F.round(dot("weights", "aligned") / F.col("length") / F.col("other_length"), DECIMALS)
     # With a bar of 0 there is no need to share a word, and the smallest ids fill the list.
-    unfilled, fillers = products.where(F.col("bar") == 0), _first_ids(candidates, ["category"], size)
-    return _match_in_groups(
-        products.withColumn("group", F.explode(_decisive_terms())).union(unfilled.withColumn("group", F.lit(0))),
-        candidates.withColumn("group", F.explode("terms")).union(fillers.withColumn("group", F.lit(0))),
-        size,
-        tile_rows,
+    fillers = _first_ids(candidates, ["category"], size).groupBy("category").agg(F.collect_list("id").alias("fillers"))
+    filled = Lookup(fillers, "category").join_to(products.where(F.col("bar") == 0).select("id", "category"))
+    fallback = filled.select("id", "category", F.explode("fillers").alias("other"), F.lit(0.0))
+    return compared.select("id", "category", "other", cosine).union(fallback.where(F.col("id") != F.col("other")))
+
+
+def _contenders(products: DataFrame, candidates: DataFrame, tile_rows: int) -> DataFrame:
+    """Pairs `(id, other)` that share a word and whose cosine may reach the product's `bar`."""
+    keys, bar = ["category", "term"], F.col("bar") - 10**-DECIMALS
+    remaining = F.hypot("weight", "rest")
+    probes = checkpointed(_postings(products, "bar").where(remaining >= bar))
+    demands = probes.groupBy(keys).agg(F.min(bar / remaining).alias("needed"), F.count("*").alias("probes"))
+    offered = Lookup(demands, *keys, frequency="probes").join_to(_postings(candidates))
+    partners = offered.where(remaining >= F.col("needed")).select(*keys, "id", "weight", "rest")
+    partners = partners.toDF(*keys, "other", "other_weight", "other_rest")
+
+    sizes = {"left_rows": tile_rows, "right_rows": tile_rows}
+    tiles = tile_groups(probes, partners, keys, left_id=["id"], right_id=["other"], **sizes)
+    gained, possible = F.col("weight") * F.col("other_weight"), F.col("rest") * F.col("other_rest")
+    met = tiles.left.join(tiles.right.hint("merge"), tiles.keys)
+    return (
+        met.where((F.col("id") != F.col("other")) & (gained + possible >= bar))
+        .groupBy("id", "other", "bar")
+        .agg((F.sum(gained) + F.min(possible)).alias("at_most"))
+        .where(F.col("at_most") >= bar)
+        .select("id", "other")
     )
 
 
-def _decisive_terms() -> Column:
-    """A product's terms without the lightest ones, which together can't give a cosine of `bar`."""
-    needed = F.pow(F.greatest(F.col("bar") - 10**-DECIMALS, F.lit(0.0)) * F.col("length"), 2)
+def _postings(products: DataFrame, *carried: str) -> DataFrame:
+    """A row for each term, with its `weight` in the unit vector and the length of the `rest` after it."""
 
-    def leave_out(state: Column, weight: Column) -> Column:
-        left = state["needed"] - weight * weight
-        return F.struct(left.alias("needed"), (state["decisive"] + (left <= 0).cast("int")).alias("decisive"))
+    def posting(weight: Column, place: Column) -> Column:
+        later = F.slice("weights", place + 2, F.size("weights"))
+        rest = F.sqrt(F.aggregate(later, F.lit(0.0), lambda total, value: total + value * value))
+        scaled = ((value / F.col("length")).alias(name) for name, value in (("weight", weight), ("rest", rest)))
+        return F.struct(F.get("terms", place).alias("term"), *scaled)
 
-    counted = F.aggregate(F.reverse("weights"), F.struct(needed.alias("needed"), F.lit(0).alias("decisive")), leave_out)
-    return F.slice("terms", 1, counted["decisive"])
+    return products.select("id", "category", *carried, F.inline(F.transform("weights", posting)))
 
 
 def _first_ids(products: DataFrame, keys: list[str], size: int) -> DataFrame:
@@ -120,10 +163,10 @@ def _ranked(matches: DataFrame, size: int) -> DataFrame:
     return top_per_key(matches, ["product_id"], [F.desc("similarity"), "compatible_id"], size)
 
 
-def _match_in_groups(products: DataFrame, candidates: DataFrame, size: int, tile_rows: int) -> DataFrame:
-    """Each product's best candidates in every tile of its `category` and `group`."""
-    group = ["category", "group"]
-    sides = (side.select(*group, "id", "terms", "weights", "length", "bar") for side in (products, candidates))
+def _match_on_shelves(products: DataFrame, candidates: DataFrame, size: int, tile_rows: int) -> DataFrame:
+    """Each product's best candidates in every tile of its `category` and `shelf`."""
+    group = ["category", "shelf"]
+    sides = (side.select(*group, "id", "terms", "weights", "length") for side in (products, candidates))
     tiles = tile_groups(*sides, group, left_id=["id"], right_id=["id"], left_rows=tile_rows, right_rows=2 * tile_rows)
 
     def match(product_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
@@ -140,7 +183,7 @@ def _match_tile(products: pa.Table, candidates: pa.Table, size: int) -> pa.Table
         terms = shared[first : first + TERMS_PER_PASS]
         scores += _dense(products, terms) @ _dense(candidates, terms).T
     scores = scores.round(DECIMALS)
-    scores[(ids[:, None] == candidate_ids) | (scores < products["bar"].to_numpy()[:, None])] = -np.inf
+    scores[ids[:, None] == candidate_ids] = -np.inf
     rows, _, columns = best_in_rows(scores, size)
     return pa.table(
         {

@@ -1,33 +1,38 @@
 """Suggestions by wording, against comparing every two products. The texts are made up."""
 
-import re
+import os
 from collections import Counter
 from math import log
 
 import numpy as np
 import pytest
+import regex
+from pyspark.sql import functions as F
 
 from shelfsense.operators import text_similarity
+from shelfsense.queries.cross_sell import compatible_products_from_text
+from shelfsense.sources.tables import read_table
 from tests.samples import table, tuples
 
 DETAILS = "id bigint, title string, description string, category string, status string"
+WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 
 def brute_force(details, size):
-    listed = [row for row in details if row[3]]
-    counts = {row[0]: Counter(re.findall(r"\w+", f"{row[1] or ''} {row[2] or ''}".lower())) for row in listed}
+    counts = {row[0]: Counter(WORD.findall(f"{row[1] or ''} {row[2] or ''}".lower())) for row in details}
     usage = Counter(word for count in counts.values() for word in count)
-    idf = {word: log((1 + len(listed)) / (1 + products)) + 1 for word, products in usage.items()}
+    idf = {word: log((1 + len(details)) / (1 + products)) + 1 for word, products in usage.items()}
 
     def vector(count):
         raw = np.array([(1 + log(count[word])) * idf[word] if word in count else 0 for word in usage])
         return raw / (np.linalg.norm(raw) or 1)
 
     vectors, expected = {product: vector(count) for product, count in counts.items()}, []
-    for product, _, _, category, _ in listed:
-        others = [row[0] for row in listed if row[3:] == (category, "Published") and row[0] != product]
+    for product, _, _, category, _ in details:
+        others = [row[0] for row in details if row[3:] == (category, "Published") and row[0] != product]
         best = sorted((-round(vectors[product] @ vectors[other], 9), other) for other in others)[:size]
-        expected += [(product, category, rank, other, pytest.approx(-s)) for rank, (s, other) in enumerate(best, 1)]
+        for rank, (negated, other) in enumerate(best, 1):
+            expected.append((product, category, rank, other, pytest.approx(-negated), negated == 0))
     return expected
 
 
@@ -56,3 +61,25 @@ def test_one_large_category_with_many_copies_and_rare_words(spark):
     ]
     found = text_similarity.compatible_products(table(spark, details, DETAILS), 5, tile_rows=30)
     assert tuples(found) == brute_force(details, 5)
+
+
+def test_sample_catalogue_matches_brute_force(spark, data_dir):
+    details = tuples(read_table(spark, data_dir, "product_details"), "id", "title", "description", "category", "status")
+    assert tuples(compatible_products_from_text(spark, data_dir)) == brute_force(details, 18)
+
+
+def test_far_fewer_than_all_pairs_of_one_category_are_scored(spark, monkeypatch):
+    def counting(function, pairs_of):
+        def counted(*arguments):
+            result = function(*arguments)
+            scored.append(pairs_of(result, *arguments[:2]).count())
+            return result
+
+        monkeypatch.setattr(text_similarity, function.__name__, counted)
+
+    scored = []
+    counting(text_similarity._match_on_shelves, lambda _, left, right: left.join(right, ["category", "shelf"]))
+    counting(text_similarity._contenders, lambda pairs, *_: pairs)
+    details = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "product_details")
+    text_similarity.compatible_products(details.withColumn("category", F.lit("All")))
+    assert len(scored) == 2 and sum(scored) < details.count() ** 2 / 5, scored

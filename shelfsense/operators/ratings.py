@@ -80,6 +80,13 @@ def pair_ratings(
         F.sum("rating").alias("total_rating"),
         F.min("created").alias("first_seen"),
     )
+    return discount_repeats(pairs, repeat_factor, negligible)
+
+
+def discount_repeats(
+    pairs: DataFrame, repeat_factor: float = REPEAT_DECAY, negligible: float = NEGLIGIBLE_RATING
+) -> DataFrame:
+    """Add the `rating` that a pair's `total_rating` and `interaction_count` give."""
     rating = F.col("total_rating") * repeat_decay(F.col("interaction_count"), repeat_factor)
     return pairs.withColumn("rating", F.when(rating < negligible, 0.0).otherwise(rating))
 

@@ -6,7 +6,7 @@ with the gap.
 
 Most functions here take `humans`, interactions without bots. The daily limit bounds both a
 user's rows and an event's partners, so one sort by user and a sliding window find all pairs.
-Order lines have no such bound, and `order_pair_weights` joins them in tiles instead.
+Order lines and streams have no such bound, so `order_pair_weights` and `pair_arrivals` join in tiles.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfsense.functions.weights import action_weight, gap_decay
 from shelfsense.operators.ratings import active_keys
-from shelfsense.operators.tiles import tiled_self_join
+from shelfsense.operators.tiles import tile_groups, tiled_self_join
 from shelfsense.session import checkpointed, parallelism
 from shelfsense.settings import MIN_PRODUCT_INTERACTIONS, MIN_USER_INTERACTIONS, SESSION_SECONDS
 from shelfsense.sources.schemas import OFFERED, SHOWN
@@ -66,6 +66,36 @@ def pair_events(
     )
 
 
+def pair_arrivals(
+    new: DataFrame, earlier: DataFrame, session_seconds: int = SESSION_SECONDS, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """The rows of `pair_events` with ids that `new` events add to those of the `earlier` ones.
+
+    All events must have a product. Time is cut into slots as long as a session, and a new event
+    meets those of its user in its own slot and in the two beside it.
+    """
+    slot = F.floor(F.col("created") / session_seconds)
+    event = F.struct("id", "product_id", "created", action_weight().alias("action_weight"))
+    arrivals = new.select("user_uid", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"), event.alias("arrival"))
+    everything = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    partners = checkpointed(everything.select("user_uid", slot.alias("slot"), event.alias("partner"), "is_new"))
+    sizes = {"left_rows": tile_rows, "right_rows": tile_rows}
+    tiles = tile_groups(arrivals, partners, ["user_uid", "slot"], left_id=["arrival"], right_id=["partner"], **sizes)
+
+    # Two new events meet twice, once in each order. An earlier one has to take both places at once.
+    forward = F.struct(F.col("arrival").alias("left"), F.col("partner").alias("right"))
+    backward = F.when(~F.col("is_new"), F.struct(F.col("partner").alias("left"), F.col("arrival").alias("right")))
+    met = tiles.left.join(tiles.right.hint("merge"), tiles.keys)
+    ordered = met.select("user_uid", F.inline(F.array(forward, backward)))
+    gap = F.col("right.created") - F.col("left.created")
+    return ordered.where((gap < session_seconds) & _is_pair(gap, "left.product_id", "right.product_id")).select(
+        "user_uid",
+        *(F.col(side)[name].alias(f"{side}_{name}") for name in ("id", "product_id") for side in ("left", "right")),
+        gap.alias("gap_seconds"),
+        (F.col("right.action_weight") * gap_decay(gap)).alias("weight"),
+    )
+
+
 def pair_weights(humans: DataFrame, session_seconds: int = SESSION_SECONDS) -> DataFrame:
     """The summed weight of each ordered pair of products. A product may pair with itself."""
     return _sum_by_products(pair_events(humans, session_seconds=session_seconds))

@@ -6,13 +6,14 @@ goes to a new folder, and an empty marker file, created last, makes that folder
     <path>/data/commit=00000003.replace.run-17.5f2c9a1b/part-...parquet
     <path>/commits/00000003.replace.run-17.5f2c9a1b
 
-Nothing is ever deleted; `unused_folders` names what may be. A table has one writer at a time.
+Nothing is ever deleted; `unused_folders` names what a retention job may remove. A table has one
+writer at a time.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,36 +56,38 @@ class VersionedTable:
         schema: str | None = None,
         *,
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
-        self.file_format = file_format
         self.options = dict(options or {})
 
     def commits(self) -> list[Commit]:
         """Every commit, from the first on."""
         return sorted(self._newest_first())
 
-    def live_commits(self) -> list[Commit]:
-        """The commits that make up the table now. Other data folders are no longer read."""
+    def live_commits(self, versions: int = 1) -> list[Commit]:
+        """The commits that make up the table now, or its last few `versions`, from the oldest on."""
         live = []
         for commit in self._newest_first():
             live.append(commit)
-            if commit.mode == "replace":
+            versions -= commit.mode == "replace"
+            if not versions:
                 break
         return live[::-1]
 
-    def unused_folders(self) -> list[str]:
-        """The data of replaced commits and of writes that stopped. A write in progress is not among them."""
-        live = {commit.name for commit in self.live_commits()}
-        newest = max(live, default="").partition(".")[0]
+    def unused_folders(self, keep_versions: int = 0) -> list[str]:
+        """The data of writes that stopped, and of all replaced versions but the last `keep_versions`.
+
+        A write in progress is not among them.
+        """
+        kept = {commit.name for commit in self.live_commits(1 + keep_versions)}
+        newest = max(kept, default="").partition(".")[0]
         names = files.names_descending(self.spark, f"{self.path}/data/commit=*")
         written = (Commit(*name.removeprefix("commit=").split(".")) for name in names)
-        return sorted(self.folder(commit) for commit in written if commit.number <= newest and commit.name not in live)
+        return sorted(self.folder(commit) for commit in written if commit.number <= newest and commit.name not in kept)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -113,15 +116,36 @@ class VersionedTable:
         commits = self.live_commits()
         if not commits:
             raise MissingInputError(f"no table has been written to {self.path}")
-        return self._read(commits)
+        return self.read_commits(commits)
+
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that some commits wrote."""
+        return self._read([self.folder(commit) for commit in commits])
+
+    def read_partitions(self, values: Iterable[int]) -> DataFrame:
+        """The current rows with these values of the first partition column. No other folders are opened."""
+        names, wanted = ",".join(commit.name for commit in self.live_commits()), ",".join(map(str, values))
+        pattern = f"{self.path}/data/commit={{{names}}}/{self.partition_by[0]}={{{wanted}}}"
+        found = names and wanted and files.exists(self.spark, pattern)
+        return self._read([pattern]) if found else small_table(self.spark, [], self.schema)
+
+    def sources(self) -> DataFrame | None:
+        """The rows that the last `replace` was given as its `sources`, if any."""
+        paths = [f"{self.folder(commit)}/_sources/rows" for commit in self.live_commits()[:1]]
+        return self.spark.read.parquet(*paths) if paths and files.exists(self.spark, *paths) else None
+
+    def replace(
+        self, rows: DataFrame, label: str = "write", review: Review | None = None, sources: DataFrame | None = None
+    ) -> Figures:
+        """Make `rows` the whole table, and return the review's figures.
 
-    def replace(self, rows: DataFrame, label: str = "write", review: Review | None = None) -> Figures:
-        """Make `rows` the whole table, and return the review's figures."""
-        return self._write(rows, "replace", label, review)
+        `sources`, a record of what the rows were made from, is committed together with them.
+        """
+        return self._write(rows, "replace", label, review, sources)
 
     def append(self, rows: DataFrame, label: str = "write", review: Review | None = None) -> Figures:
         """Add `rows` to the table, and return the review's figures."""
-        return self._write(rows, "append", label, review)
+        return self._write(rows, "append", label, review, None)
 
     def folder(self, commit: Commit) -> str:
         """Where a commit's rows lie."""
@@ -135,28 +159,31 @@ class VersionedTable:
         names = files.names_descending(self.spark, f"{self.path}/commits/[0-9]*.*.{label}.*")
         return (Commit(*name.split(".")) for name in names)
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**self.options)
+    def _read(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.options(**self.options)
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        folders = [self.folder(commit) for commit in commits]
-        rows = reader.option("basePath", f"{self.path}/data").load(folders)
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
         return rows.drop("commit") if self.schema is None else rows.select(self._columns())
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def _write(self, rows: DataFrame, mode: str, label: str, review: Review | None) -> Figures:
+    def _write(
+        self, rows: DataFrame, mode: str, label: str, review: Review | None, sources: DataFrame | None
+    ) -> Figures:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label holds only letters, digits, '_' and '-', not {label!r}")
         number = next((int(commit.number) for commit in self._newest_first()), 0) + 1
         commit = Commit(f"{number:08d}", mode, label, uuid.uuid4().hex[:8])
         if self.schema is not None:
             rows = rows.select(self._columns())
-        writer = rows.write.format(self.file_format).options(**self.options)
-        writer.partitionBy(self.partition_by).save(self.folder(commit))
+        writer = rows.write.options(**self.options)
+        writer.partitionBy(self.partition_by).parquet(self.folder(commit))
+        if sources is not None:
+            sources.write.parquet(f"{self.folder(commit)}/_sources/rows")
 
-        figures = review(self._read([commit])) if review else {}
+        figures = review(self.read_commits([commit])) if review else {}
         if figures:
             text = json.dumps(figures)
             files.create_text(self.spark, f"{self.folder(commit)}/_figures.json", text)

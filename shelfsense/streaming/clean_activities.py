@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfsense.functions.json_values import allow_repeated_keys
 from shelfsense.operators import cleaning
 from shelfsense.sources.schemas import INTERACTION_COLUMNS
 from shelfsense.streaming.sink import UNTIL_CAUGHT_UP
@@ -20,6 +21,7 @@ class CleanInteractions(Timeline):
 
     def start(self, activities: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of raw records, from where the last run stopped."""
+        allow_repeated_keys(activities.sparkSession)
         return self.follow(activities, self._write_batch, trigger)
 
     def _write_batch(self, activities: DataFrame, batch_id: int) -> None:

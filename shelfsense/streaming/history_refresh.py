@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfsense.functions.json_values import allow_repeated_keys
 from shelfsense.operators import history
+from shelfsense.session import checkpointed, discard
 from shelfsense.settings import HISTORY_DAYS
 from shelfsense.sources import api_pages, schemas
 from shelfsense.sources.versioned import VersionedTable
-from shelfsense.streaming.sink import UNTIL_CAUGHT_UP, StreamTable
+from shelfsense.streaming.sink import UNTIL_CAUGHT_UP, KeyedTable, StreamTable
 
 SEED_LABEL = "seed"
 
 
-class LiveHistory(StreamTable):
+class LiveHistory(KeyedTable):
     """The history of the daily refresh, built up page by page.
 
     Rows keep their place in the delivery, so the earliest delivery of an event wins even if its
@@ -26,10 +28,13 @@ class LiveHistory(StreamTable):
     SCHEMA = f"{schemas.INTERACTIONS}, page_id bigint, record_position int, product_position int"
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(VersionedTable(spark, path, self.SCHEMA), history.first_per_event)
+        super().__init__(VersionedTable(spark, path, self.SCHEMA), ["id"])
         rejected_schema = f"{schemas.ACTIVITY_PAGES}, reason string"
         self.rejected_pages = StreamTable(VersionedTable(spark, f"{path}/rejected_pages", rejected_schema))
 
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return history.first_per_event(rows)
+
     def seed(self, cache: DataFrame, as_of: int, days: int = HISTORY_DAYS) -> None:
         """Begin with the unexpired rows of `cache`. On a restart this does nothing."""
         if self.stored.has(SEED_LABEL):
@@ -37,7 +42,7 @@ class LiveHistory(StreamTable):
         state = history.inspect_cache(cache, as_of, days)
         undelivered = {name: F.lit(None) for name in history.DELIVERY_COLUMNS}
         rows = history.since(cache, state.window_start).withColumns(undelivered)
-        self.stored.replace(rows.to(self.stored.read().schema), SEED_LABEL, lambda _: asdict(state))
+        self.stored.replace(self.resolve(rows.to(self.stored.read().schema)), SEED_LABEL, lambda _: asdict(state))
 
     def start(self, pages: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of pages, from where the last run stopped. Unreadable ones are set aside."""
@@ -46,11 +51,14 @@ class LiveHistory(StreamTable):
             raise ValueError("seed the history before starting its stream")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            self.rejected_pages.add_batch(api_pages.unreadable_pages(batch), batch_id)
-            records = api_pages.activity_records(batch, info_as_text=False)
+            parsed = checkpointed(api_pages.parse(batch))
+            self.rejected_pages.add_batch(api_pages.unreadable_pages(parsed), batch_id)
+            records = api_pages.activity_records(parsed, info_as_text=False)
             new = history.new_interactions(records, state["high_water_mark"])
-            self.add_batch(history.first_per_event(new), batch_id)
+            self.add_batch(self.resolve(new), batch_id)
+            discard(parsed)
 
+        allow_repeated_keys(pages.sparkSession)
         return self.follow(pages, write_batch, trigger)
 
     def interactions(self) -> DataFrame:

@@ -1,53 +1,50 @@
 """Running aggregates: daily counts for the bot watch, and user-product ratings.
 
-Spark's state store holds the totals, and each batch stores only the keys that it changed.
+Each batch appends its own partial sums, and reading or compacting the table adds them up. The
+streams themselves keep no state, so a batch costs the same however old the table is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfsense.operators import bots, ratings
-from shelfsense.operators.ranking import first_per_key
 from shelfsense.settings import DAILY_LIMIT
 from shelfsense.sources.versioned import VersionedTable
-from shelfsense.streaming.sink import UNTIL_CAUGHT_UP, StreamTable
+from shelfsense.streaming.sink import UNTIL_CAUGHT_UP, KeyedTable
 
 CLOCK_LABEL = "clock"
 
 
-class _RunningTotals(StreamTable):
-    """Totals by `keys`. Since `count` only grows, a key's newest row is that with the highest."""
+class _RunningTotals(KeyedTable):
+    """Sums of all columns but the keys."""
 
-    def __init__(self, stored: VersionedTable, keys: Sequence[str], count: str):
-        super().__init__(stored, lambda rows: first_per_key(rows, keys, [F.desc(count)]))
-
-    def _upsert(self, totals: DataFrame, trigger: Mapping) -> StreamingQuery:
-        def write_batch(changed: DataFrame, batch_id: int) -> None:
-            if self.has_batch(batch_id):
-                # The state store only advances when the batch is computed, also on a replay.
-                changed.write.format("noop").mode("append").save()
-            self.add_batch(changed, batch_id)
-
-        return self.follow(totals, write_batch, trigger, "update")
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in self.keys))
 
 
 class BotWatch(_RunningTotals):
     """Each user's interactions per UTC day so far, flagged as soon as they pass the limit."""
 
-    SCHEMA = "user_uid string, created_date date, daily_interactions bigint, over_limit boolean"
+    SCHEMA = "user_uid string, created_date date, daily_interactions bigint"
 
     def __init__(self, spark: SparkSession, path: str, daily_limit: int = DAILY_LIMIT):
-        stored = VersionedTable(spark, path, self.SCHEMA)
-        super().__init__(stored, ["user_uid", "created_date"], "daily_interactions")
+        super().__init__(VersionedTable(spark, path, self.SCHEMA), ["user_uid", "created_date"])
         self.daily_limit = daily_limit
 
     def start(self, interactions: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of interactions, from where the last run stopped."""
-        over_limit = F.col("daily_interactions") > self.daily_limit
-        return self._upsert(bots.daily_counts(interactions).withColumn("over_limit", over_limit), trigger)
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            self.add_batch(bots.daily_counts(batch), batch_id)
+
+        return self.follow(interactions, write_batch, trigger)
+
+    def read(self) -> DataFrame:
+        """The counts, and whether each is `over_limit`."""
+        return super().read().withColumn("over_limit", F.col("daily_interactions") > self.daily_limit)
 
 
 class LiveRatings(_RunningTotals):
@@ -56,14 +53,10 @@ class LiveRatings(_RunningTotals):
     The totals are sums of ratings at that time, so a restart with another one is refused.
     """
 
-    SCHEMA = (
-        "user_uid string, product_id bigint, interaction_count bigint, total_rating double, "
-        "rating double"
-    )
+    SCHEMA = "user_uid string, product_id bigint, interaction_count bigint, total_rating double"
 
     def __init__(self, spark: SparkSession, path: str, as_of: int):
-        stored = VersionedTable(spark, path, self.SCHEMA)
-        super().__init__(stored, ["user_uid", "product_id"], "interaction_count")
+        super().__init__(VersionedTable(spark, path, self.SCHEMA), ["user_uid", "product_id"])
         self.as_of = as_of
 
     def start(self, interactions: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -73,4 +66,12 @@ class LiveRatings(_RunningTotals):
         )
         if clock["as_of"] != self.as_of:
             raise ValueError(f"the ratings in {self.stored.path} are as of {clock['as_of']}, not {self.as_of}")
-        return self._upsert(ratings.pair_ratings(ratings.rate(interactions, self.as_of)), trigger)
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            self.add_batch(ratings.pair_ratings(ratings.rate(batch, self.as_of)), batch_id)
+
+        return self.follow(interactions, write_batch, trigger)
+
+    def read(self) -> DataFrame:
+        """The totals, and the `rating` that they give."""
+        return ratings.discount_repeats(super().read())

@@ -20,7 +20,8 @@ class SessionPairs(StreamTable):
 
     A stream-stream join would either keep every event in its state for ever or, with a watermark,
     lose late ones. Here past events lie in a table, of which a batch reads the nearby days.
-    The `bots`, from `operators.bots.bot_list`, are left out; that bounds an event's partners.
+    The `bots`, from `operators.bots.bot_list`, are left out. A crawler that isn't on that list yet
+    is paired like anybody else, in tiles that spread it over many tasks.
     """
 
     SCHEMA = (
@@ -45,8 +46,6 @@ class SessionPairs(StreamTable):
 
     def _write_batch(self, humans: DataFrame, batch_id: int) -> None:
         new, earlier = self.events.around(humans, "user_uid", self.session_seconds)
-        both = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        pairs = sessions.pair_events(both, ["id", "is_new"], self.session_seconds)
         # Pairs go first: on a replay, the batch's events must not be found among the earlier ones.
-        self.add_batch(pairs.where(F.col("left_is_new") | F.col("right_is_new")), batch_id)
+        self.add_batch(sessions.pair_arrivals(new, earlier, self.session_seconds), batch_id)
         self.events.add_batch(new, batch_id)

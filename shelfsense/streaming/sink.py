@@ -1,17 +1,18 @@
 """Running a stream into a `VersionedTable` exactly once."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfsense.operators.joins import Lookup
 from shelfsense.sources.versioned import VersionedTable
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
 BATCHES_PER_COMPACTION_CHECK = 50
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def landed_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a declared schema."""
@@ -24,24 +25,17 @@ def landed_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
 class StreamTable:
     """A table to which each batch appends only what it changes.
 
-    `resolve` turns the appended rows into the current ones; by default they already are. Once
-    more has been appended than the table held before, the resolved rows replace it. That keeps
+    Once more has been appended than the table held before, its current rows replace it. That keeps
     reading cheap, and all rewrites together cost no more than twice what was appended.
     """
 
-    def __init__(
-        self,
-        stored: VersionedTable,
-        resolve: Transform = lambda rows: rows,
-        check_every: int = BATCHES_PER_COMPACTION_CHECK,
-    ):
+    def __init__(self, stored: VersionedTable, check_every: int = BATCHES_PER_COMPACTION_CHECK):
         self.stored = stored
-        self.resolve = resolve
         self.check_every = check_every
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.resolve(self.stored.read())
+        return self.stored.read()
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch has been stored."""
@@ -59,16 +53,11 @@ class StreamTable:
         return self.read().hint("rebalance")
 
     def follow(
-        self,
-        stream: DataFrame,
-        write_batch: Callable[[DataFrame, int], None],
-        trigger: Mapping = UNTIL_CAUGHT_UP,
-        output_mode: str = "append",
+        self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], trigger: Mapping = UNTIL_CAUGHT_UP
     ) -> StreamingQuery:
         """Start the stream. Its progress is kept inside the table's folder, so the two stay together."""
         return (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.stored.path}/stream")
+            stream.writeStream.option("checkpointLocation", f"{self.stored.path}/stream")
             .trigger(**trigger)
             .foreachBatch(write_batch)
             .start()
@@ -77,3 +66,31 @@ class StreamTable:
     def _has_doubled(self) -> bool:
         first, *appended = (self.stored.size(commit) for commit in self.stored.live_commits())
         return bool(appended) and sum(appended) >= first
+
+
+class KeyedTable(StreamTable, ABC):
+    """A table with one current row for each key, made from all that batches appended for it."""
+
+    def __init__(self, stored: VersionedTable, keys: list[str]):
+        super().__init__(stored)
+        self.keys = keys
+
+    @abstractmethod
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """One row for each key. Resolving a part of the rows first must not change the result."""
+
+    def read(self) -> DataFrame:
+        """The current rows. While few keys have changed since the last rewrite, only those are shuffled."""
+        commits = self.stored.live_commits()
+        if not commits or commits[0].mode != "replace":
+            return self.resolve(self.stored.read())
+        settled = self.stored.read_commits(commits[:1])
+        if len(commits) == 1:
+            return settled
+        appended, key = self.stored.read_commits(commits[1:]), F.xxhash64(*self.keys).alias("key_hash")
+        changed = Lookup(appended.select(key).distinct(), "key_hash")
+        if not changed.is_small:
+            return self.resolve(settled.union(appended))
+        keyed = settled.select("*", key)
+        stale, fresh = (changed.join_to(keyed, how).drop("key_hash") for how in ("left_semi", "left_anti"))
+        return fresh.unionByName(self.resolve(stale.union(appended)))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsense.operators.joins import Lookup
+from shelfsense.session import measured
 from shelfsense.settings import DAY
 from shelfsense.sources import schemas
 from shelfsense.sources.versioned import VersionedTable
@@ -11,33 +12,33 @@ from shelfsense.streaming.sink import StreamTable
 
 
 class Timeline(StreamTable):
-    """Interactions in files sorted by day, so that a batch reads only the days it touches."""
+    """Interactions in a folder for each day, so that a batch opens only the days it touches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(VersionedTable(spark, path, f"{schemas.INTERACTIONS}, day bigint"))
+        super().__init__(VersionedTable(spark, path, f"{schemas.INTERACTIONS}, day bigint", partition_by=["day"]))
 
     def read(self) -> DataFrame:
         """All stored interactions."""
         return self.stored.read().drop("day")
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Append a batch's rows once, sorted by day."""
-        super().add_batch(rows.withColumn("day", _day(0)).sortWithinPartitions("day"), batch_id)
+        """Append a batch's rows once, with each day's in as few files as its size allows."""
+        super().add_batch(rows.withColumn("day", _day(0)).hint("rebalance", "day"), batch_id)
 
     def compacted(self) -> DataFrame:
-        """All rows, with each day's in as few files as its size allows."""
-        return self.stored.read().hint("rebalance", "day").sortWithinPartitions("day")
+        """All rows, laid out likewise."""
+        return self.stored.read().hint("rebalance", "day")
 
     def around(self, batch: DataFrame, key: str, reach: int = 0) -> tuple[DataFrame, DataFrame]:
         """The batch, checkpointed, and the stored rows that share a `key` with it on nearby days.
 
-        A day is near if it lies within `reach` seconds of a row. A batch of ordinary size is
-        broadcast, so those days are filtered as they are read instead of being shuffled.
+        A day is near if it lies within `reach` seconds of a row. The keys of a batch of ordinary
+        size are broadcast, so those days are filtered as they are read instead of being shuffled.
         """
-        new = Lookup(batch, key, spans=F.collect_set(F.array(_day(-reach), _day(reach))))
-        days = {day for first, last in new.figures["spans"] for day in range(first, last + 1)}
-        wanted = F.expr(f"day IN ({', '.join(map(str, sorted(days)))})") if days else F.lit(False)
-        return new.rows, new.join_to(self.stored.read().where(wanted).drop("day"), "left_semi")
+        new, found = measured(batch, spans=F.collect_set(F.array(_day(-reach), _day(reach))))
+        days = sorted({day for first, last in found["spans"] for day in range(first, last + 1)})
+        keys = Lookup(new.groupBy(key).count(), key, frequency="count")
+        return new, keys.join_to(self.stored.read_partitions(days).drop("day"), "left_semi")
 
 
 def _day(shift: int) -> Column:

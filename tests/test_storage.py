@@ -51,6 +51,7 @@ def test_only_replaced_and_abandoned_writes_are_unused(spark, numbers):
     numbers.replace(spark.range(1), "current")
     numbers.append(spark.range(1), "appended")
     assert [folder.split(".")[-2] for folder in numbers.unused_folders()] == ["replaced", "abandoned"]
+    assert [folder.split(".")[-2] for folder in numbers.unused_folders(keep_versions=1)] == ["abandoned"]
 
 
 def test_partitioned_table_may_be_empty(spark, tmp_path):

@@ -4,6 +4,7 @@ import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfsense.operators import bots, cleaning, history, ratings, sessions
 from shelfsense.settings import DAY, HOUR
@@ -14,6 +15,7 @@ from shelfsense.streaming.history_refresh import LiveHistory
 from shelfsense.streaming.running_totals import BotWatch, LiveRatings
 from shelfsense.streaming.session_pairs import SessionPairs
 from shelfsense.streaming.sink import StreamTable, landed_files
+from shelfsense.streaming.timeline import Timeline
 from tests.samples import NOW, activity_page, event, interactions, random_events, record, table, tuples
 
 EVENTS = [event("u1", 1, NOW + 900 * DAY), *random_events(150, seed=11), *[event("bot", 1)] * 31]
@@ -57,6 +59,7 @@ def test_bot_watch(spark, tmp_path, deliver):
     deliver(watch, watch.start, dealt(EVENTS), schemas.INTERACTIONS)
     assert tuples(watch.read().drop("over_limit")) == tuples(bots.daily_counts(interactions(spark, EVENTS)))
     assert tuples(watch.read().where("over_limit"), "user_uid") == [("bot",)]
+    assert not (tmp_path / "watch" / "stream" / "state").exists()
 
 
 def test_live_ratings(spark, tmp_path, deliver):
@@ -76,6 +79,25 @@ def test_session_pairs(spark, tmp_path, deliver):
     assert tuples(pairs.read()) == tuples(sessions.pair_events(bots.remove_bots(everything, 30), ["id"]))
 
 
+def test_an_unlisted_crawler_is_paired_by_many_tasks(spark):
+    rows = [event("crawler", number % 12, NOW + 7 * number, event_id=number) for number in range(300)]
+    earlier, new = interactions(spark, rows[::2]), interactions(spark, rows[1::2])
+    added = sessions.pair_arrivals(new, earlier, tile_rows=30)
+    expected = sessions.pair_events(new.union(earlier), ["id"]).exceptAll(sessions.pair_events(earlier, ["id"]))
+    assert tuples(added) == tuples(expected)
+    by_task = [pairs for _, pairs in tuples(added.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert max(by_task) < sum(by_task) / 3
+
+
+def test_a_batch_opens_only_the_files_of_its_days(spark, tmp_path):
+    timeline = Timeline(spark, str(tmp_path))
+    for batch_id in range(2):
+        timeline.add_batch(interactions(spark, [event("u", day, day * DAY) for day in range(-2, 20)]), batch_id)
+    _, nearby = timeline.around(interactions(spark, [event("u", 0, 0), event("u", 0, 99 * DAY)]), "user_uid", HOUR)
+    assert tuples(nearby, "product_id") == [(-1,), (-1,), (0,), (0,)]
+    assert {path.split("/")[-2] for path in nearby.inputFiles()} == {"day=-1", "day=0"}
+
+
 def test_clean_interactions(spark, tmp_path, deliver):
     records = [
         (n, "purchase", "u", json.dumps({"content_ids": f"{n},7,7"}), NOW - n * 40 * DAY) for n in range(-1, 9)

@@ -13,12 +13,24 @@ from pyspark.sql import functions as F
 
 from shelfsense import queries
 from shelfsense.errors import DataError, MissingInputError
-from shelfsense.operators import bots, lists, mllib_als
-from shelfsense.plans import behaviour_report, cross_sell, daily, export, homepage, load, study, tuning
+from shelfsense.operators import bots, fetches, lists, mllib_als
+from shelfsense.plans import (
+    alternatives,
+    behaviour_report,
+    cross_sell,
+    daily,
+    export,
+    homepage,
+    load,
+    refresh,
+    study,
+    tuning,
+)
 from shelfsense.plans.warehouse import Locations, Warehouse
 from shelfsense.session import build_session
 from shelfsense.settings import STUDY_MODEL, AlsSettings, RunSettings
 from shelfsense.sources import key_value, schemas
+from shelfsense.sources.api_pages import read_pages
 from shelfsense.sources.csv_files import read_export, read_lines
 from shelfsense.sources.tables import register_folder
 from shelfsense.sources.versioned import VersionedTable
@@ -32,14 +44,21 @@ log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 30
 
-# The URL may hold a password, which doesn't belong on a command line.
-REDIS_URL = "SHELFSENSE_REDIS_URL"
+# The variables that name each store's Redis database; a URL may hold a password, which doesn't belong on
+# a command line. Alternatives have the same keys as cross-sell lists, so they need a database of their own.
+REDIS_URLS = {
+    "homepage": "SHELFSENSE_REDIS_URL",
+    "cross_sell": "SHELFSENSE_REDIS_URL",
+    "alternatives": "SHELFSENSE_ALTERNATIVES_REDIS_URL",
+}
 
+BOTH_STORES = ("homepage", "cross_sell")
 RECOMMENDERS = {
-    "daily": (daily.run_daily, "refresh, run both recommenders and report"),
-    "homepage": (homepage.run_homepage, "refresh, train and publish the homepage lists"),
-    "cross-sell": (cross_sell.run_cross_sell, "refresh and publish the cross-sell lists"),
-    "republish": (daily.run_republish, "refresh the catalogue and rebuild all lists without training"),
+    "daily": (daily.run_daily, BOTH_STORES, "refresh, run both recommenders and report"),
+    "homepage": (homepage.run_homepage, ["homepage"], "refresh, train and publish the homepage lists"),
+    "cross-sell": (cross_sell.run_cross_sell, ["cross_sell"], "refresh and publish the cross-sell lists"),
+    "republish": (daily.run_republish, BOTH_STORES, "refresh the catalogue and rebuild all lists without training"),
+    "alternatives": (alternatives.run_alternatives, ["alternatives"], "publish the products most like each product"),
 }
 STREAMS = {
     "clean": schemas.ACTIVITIES,
@@ -87,25 +106,37 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_recommender_commands(command: Callable) -> None:
-    for name, (_, purpose) in RECOMMENDERS.items():
-        sub = command(name, _recommend, purpose, "warehouse", "product-pages", timed=True)
-        sub.add_argument("--activity-pages", required=name != "republish", metavar="PATH")
-        for table in ("history", "homepage-lists", "cross-sell-lists"):
-            sub.add_argument(f"--initial-{table}", metavar="PATH", help="data to start from")
+    def job(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
+        sub = command(name, run, purpose, "warehouse", timed=True)
+        for location in fields(Locations)[1:]:
+            sub.add_argument(f"--{location.name.replace('_', '-')}", metavar="PATH")
         sub.add_argument("--run-id", help="a run with an id that was used before is continued")
-        _add_settings(sub, RunSettings(as_of=0), leave_out=("as_of", "model", "run_id"))
+        sub.add_argument("--example-user", help="whose list the owner's report shows")
+        sub.add_argument("--example-product", type=int, help="whose offers the owner's report shows")
+        _add_settings(sub, RunSettings(0), leave_out=("as_of", "model", "run_id", "example_user", "example_product"))
         _add_settings(sub, AlsSettings())
+        return sub
+
+    for name, (_, stores, purpose) in RECOMMENDERS.items():
+        pushing = f"also send the new lists to the Redis server at ${REDIS_URLS[stores[0]]}"
+        job(name, _recommend, purpose).add_argument("--push", action="store_true", help=pushing)
+    job("refresh", _refresh, "merge the event pages that no earlier run took into the history")
+    job("train", _train, "train on the history as it stands and store the model")
+
+    sub = command("audit", _audit, "check that every paged fetch reached its end", "activity-pages", "product-pages")
+    sub.add_argument("--strict", action="store_true", help="fail if one didn't")
 
     sub = command("show", _show, "show the list that a visitor or a product page gets", "warehouse", timed=True)
     subject = sub.add_mutually_exclusive_group(required=True)
     subject.add_argument("--user")
     subject.add_argument("--product", type=int)
 
-    sub = command("push", _push, f"copy published lists to the Redis server at ${REDIS_URL}", "warehouse")
-    sub.add_argument("lists", choices=["homepage", "cross-sell"])
+    sub = command("push", _push, "copy all published lists of a store to its Redis server", "warehouse")
+    sub.add_argument("lists", choices=["homepage", "cross-sell", "alternatives"])
     sub.add_argument("--connections", type=int, default=key_value.CONNECTIONS)
 
-    command("unused", _unused, "list the folders of a stored table that readers no longer need", "table")
+    sub = command("unused", _unused, "list the folders of a stored table that readers no longer need", "table")
+    sub.add_argument("--keep-versions", type=int, default=0, help="how many replaced versions to leave out")
 
     sub = command("stream", _stream, "keep a table current from landing Parquet files", "input", "output", timed=True)
     sub.add_argument("table", choices=STREAMS)
@@ -150,11 +181,37 @@ def _from_options(settings_class: type, args: Arguments, **others):
     return settings_class(**given, **others)
 
 
-def _recommend(spark: SparkSession, args: Arguments) -> DataFrame:
+def _job_inputs(args: Arguments) -> tuple[Locations, RunSettings]:
     settings = _from_options(RunSettings, args, model=_from_options(AlsSettings, args))
     log.info("starting %s; to continue it after a stop, pass --as-of %d again", settings.label, args.as_of)
-    run, _ = RECOMMENDERS[args.command]
-    return run(spark, _from_options(Locations, args), settings)
+    return _from_options(Locations, args), settings
+
+
+def _sink(stores: Sequence[str], connections: int = key_value.CONNECTIONS) -> key_value.KeyValueSink:
+    if missing := {REDIS_URLS[store] for store in stores} - set(os.environ):
+        raise MissingInputError(f"set {min(missing)} to the server's URL")
+    connectors = {store: key_value.redis_connector(os.environ[REDIS_URLS[store]]) for store in stores}
+    return key_value.KeyValueSink(connectors, connections)
+
+
+def _recommend(spark: SparkSession, args: Arguments) -> DataFrame:
+    run, stores, _ = RECOMMENDERS[args.command]
+    return run(spark, *_job_inputs(args), _sink(stores) if args.push else None)
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    locations, settings = _job_inputs(args)
+    print(json.dumps(refresh.refresh_history(Warehouse(spark, locations), settings), indent=2))
+
+
+def _train(spark: SparkSession, args: Arguments) -> DataFrame:
+    return homepage.run_training(spark, *_job_inputs(args)).groupBy("side", "final_loss").count()
+
+
+def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
+    events = read_pages(spark, args.activity_pages, schemas.ACTIVITY_PAGES)
+    products = read_pages(spark, args.product_pages, schemas.PRODUCT_PAGES)
+    return fetches.audit_fetches(events, products, args.strict).orderBy("complete", "source", "first_page_id")
 
 
 def _show(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -165,16 +222,15 @@ def _show(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _push(spark: SparkSession, args: Arguments) -> DataFrame:
-    if REDIS_URL not in os.environ:
-        raise MissingInputError(f"set {REDIS_URL} to the server's URL")
-    warehouse = Warehouse(spark, Locations(args.warehouse))
-    store = (warehouse.homepage_lists if args.lists == "homepage" else warehouse.cross_sell_lists).read_existing()
-    key_value.send_lists(store, store.columns[0], key_value.redis_connector(os.environ[REDIS_URL]), args.connections)
+    name = args.lists.replace("-", "_")
+    sink, warehouse = _sink([name], args.connections), Warehouse(spark, Locations(args.warehouse))
+    store = warehouse.stores[name].read_existing()
+    sink.send(name, store)
     return store.agg(F.count("*").alias("sent_lists"))
 
 
 def _unused(spark: SparkSession, args: Arguments) -> None:
-    for folder in VersionedTable(spark, args.table).unused_folders():
+    for folder in VersionedTable(spark, args.table).unused_folders(args.keep_versions):
         print(folder)
 
 
@@ -215,7 +271,7 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _export_catalog(spark: SparkSession, args: Arguments) -> DataFrame:
     details = read_export(spark, args.details, schemas.PRODUCT_DETAILS, multiline=True)
-    return export.export_published_catalog(details, args.output).read()
+    return export.export_published_catalog(details, args.output)
 
 
 def _study(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -13,6 +13,10 @@ class InvalidHistoryError(DataError):
     """A strict run met future times or unknown actions."""
 
 
+class IncompleteFetchError(DataError):
+    """A strict audit met a paged fetch that broke off or lost pages."""
+
+
 class SearchError(DataError):
     """Not one combination of a parameter search could be trained."""
 

@@ -58,9 +58,12 @@ def first_per_event(rows: DataFrame) -> DataFrame:
 
 
 def merge_by_event(cached: DataFrame, new: DataFrame) -> DataFrame:
-    """The history with one row per event id, so an order of several products keeps one of them."""
+    """The history with one row per event id, so an order of several products keeps one of them.
+
+    It has the columns of `cached`.
+    """
     both = new.unionByName(cached, allowMissingColumns=True)
-    return first_per_event(both).select(*INTERACTION_COLUMNS)
+    return first_per_event(both).select(cached.columns)
 
 
 def merge_by_event_and_product(cached: DataFrame, new: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def homepage_lists(
     lifetime: int = LIST_LIFETIME,
 ) -> DataFrame:
     """A list for each of `users` from their ranked `personal` rows, and the `overall` list."""
-    own = _lists(users, personal, "user_uid", "product_id")
+    own = json_lists(users, personal, "user_uid", "product_id")
     everyones = overall.agg(F.lit(OVERALL_LIST_KEY), _list_json("product_id"))
     return (
         own.where(F.col("user_uid") != OVERALL_LIST_KEY)
@@ -26,7 +26,7 @@ def homepage_lists(
 
 def cross_sell_lists(shown: DataFrame, offers: DataFrame) -> DataFrame:
     """A list for each `shown` product. An empty one matters: it withdraws the previous offers."""
-    return _lists(shown, offers, "product_id", "recommended_id")
+    return json_lists(shown, offers, "product_id", "recommended_id")
 
 
 def unexpired(store: DataFrame, as_of: int) -> DataFrame:
@@ -51,7 +51,8 @@ def upsert(store: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _lists(keys: DataFrame, ranked: DataFrame, key: str, item: str) -> DataFrame:
+def json_lists(keys: DataFrame, ranked: DataFrame, key: str, item: str) -> DataFrame:
+    """`list_json` for every `key` in `keys`, from its `ranked` rows, if it has any."""
     rows = ranked.select(key, "rank", item).unionByName(keys.select(key), allowMissingColumns=True)
     return rows.groupBy(key).agg(_list_json(item))
 

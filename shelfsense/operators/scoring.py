@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsense.functions.top_scores import best_in_rows
-from shelfsense.functions.vectors import as_matrix, flattened
+from shelfsense.functions.vectors import as_matrix, dot, flattened
 from shelfsense.operators.ranking import top_per_key, top_rows
 from shelfsense.operators.tiles import Tiles
 from shelfsense.session import measured, parallelism
@@ -36,11 +36,12 @@ def top_products(
     size: int,
     exclude: DataFrame | None = None,
     tile_values: int = TILE_VALUES,
+    decimals: int | None = None,
 ) -> DataFrame:
     """`(user_uid, rank, product_id, score)` of the `size` highest dot products, ties by smaller id.
 
     `users` and `products` hold `features`. The `(user_uid, product_id)` pairs in `exclude` are
-    left out before the cut.
+    left out before the cut. With `decimals`, scores are rounded before they are compared.
     """
     products, shape = measured(products, count=F.count("*"), factors=F.max(F.size("features")))
     user_count, factors = users.count(), shape["factors"] or 0
@@ -73,15 +74,34 @@ def top_products(
         products.withColumn("tile", F.explode(product_tiles)).repartitionById(blocks * shards, "tile"),
         ["tile"],
     )
-    ranked = rank_in_tiles(tiles, size)
+    ranked = rank_in_tiles(tiles, size, decimals)
     return merge_lists(ranked, size) if shards > 1 else ranked
 
 
-def rank_in_tiles(tiles: Tiles, size: int) -> DataFrame:
+def similar_products(products: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+    """`(product_id, rank, similar_id, similarity)`: the other candidates with the highest cosine.
+
+    It is rounded to nine decimals, so that parallel vectors tie, and is 0 with a vector of zeros.
+    """
+
+    def directions(vectors: DataFrame) -> DataFrame:
+        length = F.nullif(F.sqrt(dot("features", "features")), F.lit(0.0))
+        scaled = F.transform("features", lambda value: F.coalesce(value / F.col("length"), F.lit(0.0)))
+        measured_once = vectors.withColumn("length", F.explode(F.array(length)))
+        return measured_once.select("product_id", scaled.alias("features"))
+
+    shown = directions(products).withColumn("user_uid", F.col("product_id").cast("string"))
+    themselves = shown.select("user_uid", "product_id")
+    best = top_products(shown.drop("product_id"), directions(candidates), size, exclude=themselves, decimals=9)
+    numbered = best.withColumn("user_uid", F.col("user_uid").cast("bigint"))
+    return numbered.toDF("product_id", "rank", "similar_id", "similarity")
+
+
+def rank_in_tiles(tiles: Tiles, size: int, decimals: int | None = None) -> DataFrame:
     """For each user on the left of a tile, the best of the products on its right."""
 
     def rank(user_rows: pa.Table, product_rows: pa.Table) -> pa.Table:
-        return _rank_tile(user_rows, product_rows, size)
+        return _rank_tile(user_rows, product_rows, size, decimals)
 
     return tiles.cogroup().applyInArrow(rank, RANKED)
 
@@ -100,7 +120,7 @@ def most_recommended(ranked: DataFrame, limit: int = 20) -> DataFrame:
     return top_rows(products, [F.desc("times_recommended"), "product_id"], limit)
 
 
-def _rank_tile(users: pa.Table, products: pa.Table, size: int) -> pa.Table:
+def _rank_tile(users: pa.Table, products: pa.Table, size: int, decimals: int | None) -> pa.Table:
     products = products.sort_by("product_id")
     product_ids = products["product_id"].to_numpy()
     found = [(np.empty(0, int), np.empty(0, np.int32), np.empty(0, int), np.empty(0))]
@@ -110,6 +130,8 @@ def _rank_tile(users: pa.Table, products: pa.Table, size: int) -> pa.Table:
         for first in range(0, len(users), batch_size):
             batch = users.slice(first, batch_size)
             scores = as_matrix(batch["features"]) @ catalogue
+            if decimals is not None:
+                scores = scores.round(decimals) + 0.0
             if "excluded" in batch.column_names:
                 ids, rows = flattened(batch["excluded"])
                 columns = np.searchsorted(product_ids, ids).clip(max=len(products) - 1)

@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from shelfsense.errors import MissingInputError
 from shelfsense.operators import catalog, cross_sell, lists, sessions
+from shelfsense.plans import owner_lists
 from shelfsense.plans.refresh import Refreshed, refresh
 from shelfsense.plans.warehouse import Locations, Warehouse
 from shelfsense.session import checkpointed
 from shelfsense.settings import LIST_SIZE, RunSettings
+from shelfsense.sources.key_value import KeyValueSink
 from shelfsense.sources.schemas import OFFERED
 from shelfsense.sources.versioned import Figures
 
 log = logging.getLogger(__name__)
 
 
-def run_cross_sell(spark: SparkSession, locations: Locations, settings: RunSettings) -> DataFrame:
-    """Refresh, weigh the pairs and publish. Returns the whole store of cross-sell lists."""
+def run_cross_sell(
+    spark: SparkSession, locations: Locations, settings: RunSettings, sink: KeyValueSink | None = None
+) -> DataFrame:
+    """Refresh, weigh the pairs and publish, and send the new lists to the `sink`. Returns the whole store."""
     warehouse = Warehouse(spark, locations)
     update_cross_sell(warehouse, refresh(warehouse, settings), settings)
+    serve(warehouse, sink)
     return warehouse.cross_sell_lists.read()
 
 
@@ -32,8 +37,9 @@ def update_cross_sell(warehouse: Warehouse, data: Refreshed, settings: RunSettin
     pairs = warehouse.pair_weights.read()
     offered = pairs.select(F.col(OFFERED).alias("product_id"))
     figures |= catalog.count_unavailable(catalog.unavailable(offered, data.products))
+    example = owner_lists.cross_sell_section(pairs, data.products, settings.example_product, settings.list_size)
     offers = cross_sell.best_offers(pairs, data.products, settings.list_size)
-    figures = publish(warehouse, pairs, offers, settings, figures)
+    figures = publish(warehouse, pairs, offers, settings, {**figures, "lists": example})
     log.info("cross-sell lists published: %s", figures)
     return figures
 
@@ -74,3 +80,9 @@ def publish(
         settings.label,
         lambda written: {**(figures or {}), "keys": written.count()},
     )
+
+
+def serve(warehouse: Warehouse, sink: KeyValueSink | None) -> None:
+    """Send the lists that the last publication rebuilt, if there is a `sink`."""
+    if sink:
+        sink.send("cross_sell", warehouse.cross_sell_lists.read().where("refreshed"))

@@ -9,14 +9,17 @@ from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfsense.operators import bots, ratings
+from shelfsense.operators import bots, catalog, ratings
 from shelfsense.operators.cross_sell import best_offers
-from shelfsense.plans import cross_sell, homepage
+from shelfsense.plans import cross_sell, homepage, owner_lists
 from shelfsense.plans.refresh import refresh, refresh_catalog
 from shelfsense.plans.warehouse import Locations, Warehouse
 from shelfsense.settings import RunSettings
 from shelfsense.sources import files
+from shelfsense.sources.key_value import KeyValueSink
+from shelfsense.sources.schemas import OFFERED
 from shelfsense.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -26,44 +29,63 @@ REPORT_SCHEMA = (
     "matrix_entries bigint, matrix_users bigint, matrix_products bigint, missing_products bigint, "
     "unavailable_products bigint, homepage_keys bigint, cross_sell_keys bigint"
 )
-REPUBLISH_SCHEMA = "catalog_rows bigint, homepage_keys bigint, cross_sell_keys bigint"
 
 
-def run_daily(spark: SparkSession, locations: Locations, settings: RunSettings) -> DataFrame:
+def run_daily(
+    spark: SparkSession, locations: Locations, settings: RunSettings, sink: KeyValueSink | None = None
+) -> DataFrame:
     """Run every stage that this run hasn't finished yet, and return the one-row report.
 
-    Every stage's figures and duration go to a file in the warehouse's `reports` folder. A failure
-    is written to its `errors` folder and raised again. The published lists are then still whole:
+    The warehouse's `reports` folder gets a text for the owner, with the figures and some lists, and
+    a JSON file with every stage's figures and duration. The new lists go to the `sink`. A failure
+    is written to the `errors` folder and raised again. The published lists are then still whole:
     either yesterday's or today's.
     """
     warehouse = Warehouse(spark, locations)
     try:
-        return _run_stages(warehouse, settings)
+        return _run_stages(warehouse, settings, sink)
     except Exception:
         _record_error(warehouse, settings, traceback.format_exc())
         raise
 
 
-def run_republish(spark: SparkSession, locations: Locations, settings: RunSettings) -> DataFrame:
+def run_republish(
+    spark: SparkSession, locations: Locations, settings: RunSettings, sink: KeyValueSink | None = None
+) -> DataFrame:
     """Refresh the catalogue and rebuild all lists from the stored model and pair weights.
 
-    Between two daily runs, this takes sold-out products off the lists without any training.
+    Between two daily runs, this takes sold-out products off the lists and brings restocked ones
+    back, without any training. The rebuilt lists go to the `sink`. Returns both whole stores.
     """
     warehouse = Warehouse(spark, locations)
     settings = replace(settings, run_id=f"{settings.run_id or settings.as_of}-republish")
-    model, pairs = homepage.stored_model(warehouse), warehouse.pair_weights.read_existing()
-    report = refresh_catalog(warehouse, settings)
+    model, pairs = warehouse.current_model(), warehouse.current_pair_weights()
+    figures = refresh_catalog(warehouse, settings)
     products = warehouse.catalog.read()
+    candidates = model.products.select("product_id").union(pairs.select(OFFERED))
+    figures |= warehouse.table("unavailable_products").replace(
+        catalog.unavailable(candidates, products), settings.label, catalog.count_unavailable
+    )
 
-    humans = bots.remove_bots(warehouse.history.read(), settings.daily_limit)
+    humans = bots.remove_bots(warehouse.interactions(), settings.daily_limit)
     fresh = homepage.fresh_lists(model, ratings.rating_matrix(humans, settings.as_of), products, settings)
-    report["homepage_keys"] = homepage.publish(warehouse, fresh, settings)["keys"]
-    offers = best_offers(pairs, products, settings.list_size)
-    report["cross_sell_keys"] = cross_sell.publish(warehouse, pairs, offers, settings)["keys"]
-    return small_table(spark, [report], REPUBLISH_SCHEMA)
+    homepage.publish(warehouse, fresh, settings, figures)
+    offers = best_offers(pairs, products, settings.list_size, stored_weights=True)
+    cross_sell.publish(warehouse, pairs, offers, settings, figures)
+    _serve(warehouse, sink)
+    log.info("lists republished: %s", figures)
 
+    personal = warehouse.homepage_lists.read().select(F.lit("homepage").alias("store"), "*")
+    as_listed = (F.lit("cross_sell"), F.col("product_id").cast("string"), "list_json", F.lit(None), "refreshed")
+    return personal.union(warehouse.cross_sell_lists.read().select(*as_listed))
 
-def _run_stages(warehouse: Warehouse, settings: RunSettings) -> DataFrame:
+
+def _serve(warehouse: Warehouse, sink: KeyValueSink | None) -> None:
+    homepage.serve(warehouse, sink)
+    cross_sell.serve(warehouse, sink)
+
+
+def _run_stages(warehouse: Warehouse, settings: RunSettings, sink: KeyValueSink | None) -> DataFrame:
     seconds = {}
     with _timed(seconds, "refresh"):
         data = refresh(warehouse, settings)
@@ -71,6 +93,7 @@ def _run_stages(warehouse: Warehouse, settings: RunSettings) -> DataFrame:
         personal = homepage.update_homepage(warehouse, data, settings)
     with _timed(seconds, "cross_sell"):
         offers = cross_sell.update_cross_sell(warehouse, data, settings)
+    _serve(warehouse, sink)
 
     report = {
         "history_rows": data.figures["written_rows"],
@@ -90,6 +113,9 @@ def _run_stages(warehouse: Warehouse, settings: RunSettings) -> DataFrame:
     stages = {"refresh": data.figures, "homepage": personal, "cross_sell": offers}
     path = _new_file(warehouse, settings, "reports", "json")
     files.create_text(warehouse.spark, path, json.dumps({**report, "seconds": seconds, **stages}, indent=2))
+    summary = "".join(f"{name.replace('_', ' ')}: {count}\n" for name, count in report.items())
+    text = f"{summary}\n{owner_lists.as_text([*personal['lists'], *offers['lists']])}"
+    files.create_text(warehouse.spark, _new_file(warehouse, settings, "reports", "txt"), text)
     log.info("daily report: %s; all figures are in %s", report, path)
     return table.read()
 

@@ -53,23 +53,37 @@ class Refreshed:
 def refresh(warehouse: Warehouse, settings: RunSettings) -> Refreshed:
     """Refresh the catalogue and the history, and return both as stored."""
     figures = {**refresh_catalog(warehouse, settings), **refresh_history(warehouse, settings)}
-    return Refreshed(warehouse.history.read(), warehouse.catalog.read(), settings.daily_limit, figures)
+    return Refreshed(warehouse.interactions(), warehouse.catalog.read(), settings.daily_limit, figures)
 
 
-def refresh_history(warehouse: Warehouse, settings: RunSettings) -> Figures:
-    """Drop expired rows, add the events from the high-water mark on, and keep one row per event."""
+def refresh_history(warehouse: Warehouse, settings: RunSettings, landed_by: int | None = None) -> Figures:
+    """Drop expired rows, add the events from the high-water mark on, and keep one row per event.
+
+    Only the pages that no earlier run took are parsed; the record of them is committed with the
+    history. With `landed_by`, in Unix seconds, pages fetched after that are left to a later run.
+    """
     if done := warehouse.history.figures(settings.label):
         return done
-    cache, pages = warehouse.current_history(), warehouse.activity_pages()
-    rejected = ingest.set_aside_pages(pages, warehouse.table("rejected_activity_pages"), settings.label)
-    cached, new, counts = _cached_and_new(cache, pages, settings.as_of, settings.history_days)
+    pages, earlier = warehouse.activity_pages(), warehouse.history.sources()
+    if landed_by is not None:
+        pages = pages.where(F.unix_micros("fetched_at") <= landed_by * 1_000_000)
+    if earlier is not None:
+        pages = api_pages.not_among(pages, earlier)
+    intake = ingest.take_pages(pages, warehouse.table("rejected_activity_pages"), settings.label)
+    cache = warehouse.current_history()
+    cached, new, counts = _cached_and_new(cache, intake.parsed, settings.as_of, settings.history_days)
     if not counts["cached_rows"] + counts["new_rows"]:
         raise MissingInputError("the history would be empty: there is no cached and no new event")
 
     def review(written: DataFrame) -> Figures:
-        return {**_with_outcome(counts, written.count()), "rejected_activity_pages": rejected}
-
-    figures = warehouse.history.replace(history.merge_by_event(cached, new), settings.label, review)
+        page_counts = {"new_pages": intake.total, "rejected_activity_pages": intake.rejected}
+        return {**_with_outcome(counts, written.count()), **page_counts}
+
+    merged = history.merge_by_event(cached, new.withColumn("merged_at", F.lit(settings.as_of).cast("bigint")))
+    taken = intake.parsed.select("page_id")
+    if earlier is not None:
+        taken = taken.union(earlier).hint("rebalance")
+    figures = warehouse.history.replace(merged, settings.label, review, sources=taken)
     log.info("history refreshed: %s", figures)
     return figures
 
@@ -86,16 +100,15 @@ def refresh_catalog(warehouse: Warehouse, settings: RunSettings) -> Figures:
     """Replace the catalogue by the latest record of each product in the landed pages."""
     if done := warehouse.catalog.figures(settings.label):
         return done
-    pages = warehouse.product_pages()
-    rejected = ingest.set_aside_pages(pages, warehouse.table("rejected_product_pages"), settings.label)
+    intake = ingest.take_pages(warehouse.product_pages(), warehouse.table("rejected_product_pages"), settings.label)
 
     def review(written: DataFrame) -> Figures:
         filled = dict(catalog.fill_profile(written).select("column_name", "non_null").collect())
         if not filled["id"]:
             raise MissingInputError("the catalogue pages hold no product")
-        return {"catalog_rows": filled["id"], "catalog_non_null": filled, "rejected_product_pages": rejected}
+        return {"catalog_rows": filled["id"], "catalog_non_null": filled, "rejected_product_pages": intake.rejected}
 
-    products = catalog.latest_products(api_pages.product_records(pages))
+    products = catalog.latest_products(api_pages.product_records(intake.parsed))
     figures = warehouse.catalog.replace(products, settings.label, review)
     log.info("catalogue refreshed: %s", figures)
     return figures

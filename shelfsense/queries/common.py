@@ -16,7 +16,7 @@ MODEL_TRAINED_AT = 1_704_067_200
 
 # The homepage model at a size for interactive use; the scheduled jobs default to the full one.
 QUICK_MODEL = AlsSettings(factors=32, iterations=10)
-RUN = RunSettings(as_of=AS_OF, model=QUICK_MODEL)
+RUN = RunSettings(as_of=AS_OF)
 
 
 def new_table(spark: SparkSession, name: str, schema: str | None = None) -> VersionedTable:
@@ -25,7 +25,7 @@ def new_table(spark: SparkSession, name: str, schema: str | None = None) -> Vers
 
 
 def new_warehouse(spark: SparkSession, data_dir: str) -> Locations:
-    """A warehouse in the shared folder that starts from the data folder's history and stores."""
+    """A warehouse in the shared folder that starts from the data folder's history, model and stores."""
     return Locations(
         activity_pages=table_path(data_dir, "activity_pages"),
         product_pages=table_path(data_dir, "product_pages"),
@@ -33,6 +33,9 @@ def new_warehouse(spark: SparkSession, data_dir: str) -> Locations:
         initial_history=table_path(data_dir, "interactions"),
         initial_homepage_lists=table_path(data_dir, "homepage_store"),
         initial_cross_sell_lists=table_path(data_dir, "cross_sell_store"),
+        initial_pair_weights=table_path(data_dir, "product_pairs"),
+        initial_user_factors=table_path(data_dir, "user_factors"),
+        initial_product_factors=table_path(data_dir, "product_factors"),
     )
 
 

@@ -1,11 +1,14 @@
 """Refreshing the cached history."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsense.plans import refresh
 from shelfsense.plans.warehouse import Warehouse
 from shelfsense.queries.common import AS_OF, RUN, WINDOW_START, new_table, new_warehouse
 from shelfsense.queries.ingest import CLEAN_INTERACTIONS_SQL, READ_ACTIVITY_PAGES_SQL, cleaned
+from shelfsense.settings import DAY, HISTORY_DAYS
 from shelfsense.sources import schemas
 from shelfsense.sources.tables import read_table, small_table
 
@@ -25,13 +28,47 @@ def history_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed event pages into the 100-day history, store it and return it."""
     warehouse = Warehouse(spark, new_warehouse(spark, data_dir))
     refresh.refresh_history(warehouse, RUN)
-    return warehouse.history.read()
+    return warehouse.interactions()
 
 
-HISTORY_REFRESH_JOB_SQL = f"""{_CACHED_AND_NEW}
-    SELECT id, action, user_uid, created, product_id FROM merged
+_FIRST_PER_EVENT = """
     QUALIFY 1 = row_number() OVER (PARTITION BY id ORDER BY page_id NULLS FIRST, record_position,
         product_position, created, product_id NULLS LAST, action, user_uid)"""
+HISTORY_REFRESH_JOB_SQL = f"""{_CACHED_AND_NEW}
+    SELECT id, action, user_uid, created, product_id FROM merged {_FIRST_PER_EVENT}"""
+
+
+def incremental_refresh_job(spark: SparkSession, data_dir: str, runs: int = 7) -> DataFrame:
+    """The history after a refresh on each of the last days, each taking the pages that had landed since."""
+    warehouse = Warehouse(spark, new_warehouse(spark, data_dir))
+    for clock in range(AS_OF - (runs - 1) * DAY, AS_OF, DAY):
+        refresh.refresh_history(warehouse, replace(RUN, as_of=clock), landed_by=clock)
+    refresh.refresh_history(warehouse, RUN)
+    return warehouse.history.read()
+
+
+def _run(number: int) -> str:
+    clock = AS_OF - (7 - number) * DAY
+    start = clock - HISTORY_DAYS * DAY
+    return f"""
+    history_{number} AS MATERIALIZED (
+        SELECT id, action, user_uid, created, product_id, merged_at
+        FROM (FROM history_{number - 1} WHERE created >= {start}
+              UNION ALL BY NAME FROM landed WHERE merged_at = {clock} AND created >= (
+                  SELECT coalesce(max(created), {start}) FROM history_{number - 1}
+                  WHERE created BETWEEN {start} AND {clock}))
+        {_FIRST_PER_EVENT})"""
+
+
+INCREMENTAL_REFRESH_JOB_SQL = f"""
+    WITH history_0 AS (SELECT *, NULL::BIGINT AS merged_at FROM interactions),
+    clocks AS (
+        SELECT page_id, {AS_OF} - {DAY} * greatest(0, least(6,
+            ({AS_OF}000000 - epoch_us(fetched_at)) // {DAY}000000)) AS merged_at
+        FROM activity_pages),
+    landed AS MATERIALIZED (FROM ({cleaned(READ_ACTIVITY_PAGES_SQL)}) JOIN clocks USING (page_id)),
+    {",".join(map(_run, range(1, 8)))}
+    FROM history_7"""
 
 
 def history_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:

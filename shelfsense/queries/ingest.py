@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsense.operators import cleaning
+from shelfsense.operators import cleaning, fetches
 from shelfsense.plans import ingest
 from shelfsense.queries.common import KNOWN_ACTIONS, new_table
 from shelfsense.sources import api_pages
@@ -52,8 +52,7 @@ def _integer(name: str) -> str:
 def read_activity_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records in the event API's landed pages. Unreadable pages are set aside."""
     pages = read_table(spark, data_dir, "activity_pages")
-    ingest.set_aside_pages(pages, new_table(spark, "rejected_activity_pages"))
-    return api_pages.activity_records(pages)
+    return api_pages.activity_records(ingest.take_pages(pages, new_table(spark, "rejected_activity_pages")).parsed)
 
 
 READ_ACTIVITY_PAGES_SQL = f"""
@@ -66,6 +65,29 @@ READ_ACTIVITY_PAGES_SQL = f"""
     WHERE id IS NOT NULL AND created IS NOT NULL"""
 
 
+def fetch_completeness_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Each paged fetch of events or products, and whether it reached its end without losing a page."""
+    pages = (read_table(spark, data_dir, name) for name in ("activity_pages", "product_pages"))
+    return fetches.audit_fetches(*pages, strict)
+
+
+FETCH_COMPLETENESS_AUDIT_SQL = """
+    WITH landed AS (
+        SELECT *, coalesce(status_code = 200 AND json_valid(body), false) AS is_good,
+            coalesce(json_array_length(CASE WHEN is_good THEN body END, '$.data.' || source), 0) AS records,
+            is_good AND records = 0 AS closes
+        FROM (SELECT 'activities' AS source, * FROM activity_pages
+              UNION ALL BY NAME SELECT 'products' AS source, * FROM product_pages)),
+    numbered AS (
+        SELECT *, sum(closes::INT) OVER (PARTITION BY source, event_type ORDER BY page_id) - closes::INT AS number
+        FROM landed)
+    SELECT source, event_type, min(page_id) AS first_page_id, max(page_id) AS last_page_id, count(*) AS pages,
+        count(*) FILTER (NOT is_good) AS failed_pages, sum(records)::BIGINT AS records,
+        count(DISTINCT page_offset) - count(DISTINCT page_offset) FILTER (is_good) AS lost_offsets,
+        bool_or(closes) AS closed, closed AND lost_offsets = 0 AS complete
+    FROM numbered GROUP BY source, event_type, number"""
+
+
 def read_interactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the interaction export. Faulty lines are set aside."""
     lines = read_table(spark, data_dir, "interaction_lines")
@@ -86,8 +108,8 @@ READ_INTERACTIONS_CSV_SQL = rf"""
 
 
 def clean_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row for every product named by a raw tracker record."""
-    return ingest.clean_activities(read_table(spark, data_dir, "activities"))
+    """One typed row for every product named by a raw tracker record. Malformed tokens are set aside."""
+    return ingest.clean_activities(read_table(spark, data_dir, "activities"), new_table(spark, "malformed_tokens"))
 
 
 CLEAN_INTERACTIONS_SQL = cleaned("FROM activities")

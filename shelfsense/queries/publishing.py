@@ -1,18 +1,37 @@
 """The recommender jobs, which end in the stores that the shop reads."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsense.operators import cross_sell as offers
-from shelfsense.plans import cross_sell, daily, homepage
+from shelfsense.plans import alternatives, cross_sell, daily, homepage, owner_lists
 from shelfsense.plans.warehouse import Warehouse
 from shelfsense.queries import cross_sell as cross_sell_queries
 from shelfsense.queries.bots import BOT_REMOVAL_REPORT_SQL
 from shelfsense.queries.catalog import CATALOG_REFRESH_JOB_SQL
-from shelfsense.queries.common import AS_OF, AVAILABLE_IDS, RUN, load_model, new_warehouse, production_matrix, reading
+from shelfsense.queries.common import (
+    AS_OF,
+    AVAILABLE_IDS,
+    QUICK_MODEL,
+    RUN,
+    load_model,
+    new_warehouse,
+    production_matrix,
+    reading,
+)
 from shelfsense.queries.history import HISTORY_REFRESH_JOB_SQL
 from shelfsense.queries.ratings import RATING_MATRIX_SQL, TOP_OVERALL_SQL
 from shelfsense.queries.stored_model import MODEL_TOP18_SQL
-from shelfsense.sources.tables import read_table
+from shelfsense.session import checkpointed, work_folder
+from shelfsense.settings import AlsSettings, RunSettings
+from shelfsense.sources import files
+from shelfsense.sources.key_value import KeyValueSink
+from shelfsense.sources.tables import read_table, small_table
+
+log = logging.getLogger(__name__)
+
+FEATURED_PRODUCT = 1001
 
 
 def _list_json(item: str) -> str:
@@ -71,14 +90,78 @@ HOMEPAGE_PUBLISH_SQL = f"""
     UNION ALL SELECT *, false FROM homepage_store ANTI JOIN fresh USING (list_key) WHERE expires_at > {AS_OF}"""
 
 
-def homepage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh history and catalogue, train, and publish the homepage lists."""
-    return homepage.run_homepage(spark, new_warehouse(spark, data_dir), RUN)
+def republish_job(spark: SparkSession, data_dir: str, sink: KeyValueSink | None = None) -> DataFrame:
+    """Refresh the catalogue, rebuild both stores from the stored model and pair weights, and return them."""
+    return daily.run_republish(spark, new_warehouse(spark, data_dir), RUN, sink)
+
+
+REPUBLISH_JOB_SQL = reading(
+    f"""
+    SELECT 'homepage' AS store, * FROM ({HOMEPAGE_PUBLISH_SQL})
+    UNION ALL SELECT 'cross_sell', product_id::VARCHAR, list_json, NULL, refreshed FROM ({CROSS_SELL_PUBLISH_SQL})""",
+    products=CATALOG_REFRESH_JOB_SQL,
+)
 
 
-def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the refresh and both recommenders, and return the owner's report."""
-    return daily.run_daily(spark, new_warehouse(spark, data_dir), RUN)
+def similar_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the 18 available products most like each product of the stored model, and return them ranked."""
+    store = Warehouse(spark, new_warehouse(spark, data_dir)).alternative_lists
+    return alternatives.publish(store, load_model(spark, data_dir).products, read_table(spark, data_dir, "products"))
+
+
+SIMILAR_PRODUCTS_JOB_SQL = f"""
+    WITH vectors AS (
+        SELECT product_id, features::DOUBLE[] AS v, nullif(sqrt(list_dot_product(v, v)), 0) AS length
+        FROM product_factors),
+    cosines AS (
+        SELECT a.product_id, b.product_id AS similar_id,
+            coalesce(round(list_dot_product(a.v, b.v) / (a.length * b.length), 9), 0) AS similarity
+        FROM vectors a JOIN vectors b ON a.product_id <> b.product_id WHERE b.product_id IN ({AVAILABLE_IDS}))
+    SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, similar_id)::INT AS rank,
+        similar_id, similarity
+    FROM cosines QUALIFY rank <= 18"""
+
+
+def owner_lists_report(
+    spark: SparkSession, data_dir: str, user_uid: str | None = None, product_id: int | None = FEATURED_PRODUCT
+) -> DataFrame:
+    """The overall list and an example from each recommender, with titles. They are also written as text."""
+    products = read_table(spark, data_dir, "products")
+    pairs = checkpointed(cross_sell_queries.cross_sell_weights(spark, data_dir))
+    rows = [
+        *owner_lists.overall_section(production_matrix(spark, data_dir), products),
+        *owner_lists.homepage_section(load_model(spark, data_dir), products, user_uid),
+        *owner_lists.cross_sell_section(pairs, products, product_id),
+    ]
+    path = f"{work_folder(spark, 'owner_lists')}/lists.txt"
+    files.create_text(spark, path, owner_lists.as_text(rows))
+    log.info("the lists are in %s", path)
+    return small_table(spark, rows, owner_lists.SCHEMA)
+
+
+OWNER_LISTS_REPORT_SQL = f"""
+    WITH offers AS MATERIALIZED ({cross_sell_queries.CROSS_SELL_TOP18_SQL}),
+    listed AS (
+        SELECT 'overall' AS section, rank, 'top_overall_recommendations' AS list_key, product_id, score
+        FROM ({TOP_OVERALL_SQL})
+        UNION ALL SELECT 'homepage', rank, user_uid, product_id, score FROM ({MODEL_TOP18_SQL})
+        WHERE user_uid = (SELECT min(user_uid) FROM user_factors)
+        UNION ALL SELECT 'cross_sell', rank, product_id::VARCHAR, recommended_id, score FROM offers
+        WHERE product_id = coalesce(
+            (SELECT min(product_id) FROM offers WHERE product_id = {FEATURED_PRODUCT}),
+            (SELECT min(product_to_recommend_id) FROM ({cross_sell_queries.CROSS_SELL_WEIGHTS_SQL}))))
+    SELECT section, rank, list_key, product_id, coalesce(title, 'Unknown Title') AS title, score
+    FROM listed JOIN products ON id = product_id"""
+
+
+def homepage_job(spark: SparkSession, data_dir: str, settings: AlsSettings = QUICK_MODEL) -> DataFrame:
+    """Refresh history and catalogue, train a model with these `settings`, and publish the homepage lists."""
+    return homepage.run_homepage(spark, new_warehouse(spark, data_dir), RunSettings(AS_OF, settings))
+
+
+def daily_run_job(spark: SparkSession, data_dir: str, settings: AlsSettings = QUICK_MODEL) -> DataFrame:
+    """Run the refresh and both recommenders, with these model `settings`, and return the owner's report."""
+    return daily.run_daily(spark, new_warehouse(spark, data_dir), RunSettings(AS_OF, settings))
 
 
 DAILY_RUN_JOB_SQL = _after_refresh(

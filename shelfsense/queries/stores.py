@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfsense.operators import lists
 from shelfsense.operators.reports import stores
 from shelfsense.queries.common import AS_OF, AVAILABLE_IDS
 from shelfsense.sources.tables import read_table
@@ -21,14 +22,17 @@ HOMEPAGE_COVERAGE_SQL = f"""
 
 
 def stale_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored lists of both recommenders that offer a product which can't be sold."""
-    published = {name: read_table(spark, data_dir, f"{name}_store") for name in ("homepage", "cross_sell")}
+    """The unexpired lists of both recommenders that offer a product which can't be sold."""
+    published = {
+        "homepage": lists.unexpired(read_table(spark, data_dir, "homepage_store"), AS_OF),
+        "cross_sell": read_table(spark, data_dir, "cross_sell_store"),
+    }
     return stores.stale_lists(published, read_table(spark, data_dir, "products"))
 
 
 STALE_LISTS_SQL = f"""
     WITH lists AS (
-        SELECT 'homepage' AS store, list_key, list_json::BIGINT[] AS ids FROM homepage_store
+        SELECT 'homepage' AS store, list_key, list_json::BIGINT[] AS ids FROM homepage_store WHERE expires_at > {AS_OF}
         UNION ALL SELECT 'cross_sell', product_id::VARCHAR, list_json::BIGINT[] FROM cross_sell_store)
     SELECT store, list_key, count(*) AS unavailable_products, min(rank)::INT AS first_rank
     FROM (SELECT store, list_key, unnest(ids) AS product_id, generate_subscripts(ids, 1) AS rank FROM lists)

@@ -68,6 +68,7 @@ class RunSettings:
     (by default derived from `as_of`) continues it after its last finished stage. With
     `strict`, future times and unknown actions fail the run instead of being skipped. With
     `warm_start`, training goes on from the last run's product vectors and needs fewer iterations.
+    The owner's report shows the lists of `example_user` and `example_product`, or else the first ones.
     """
 
     as_of: int
@@ -79,6 +80,8 @@ class RunSettings:
     strict: bool = False
     warm_start: bool = False
     run_id: str | None = None
+    example_user: str | None = None
+    example_product: int | None = None
 
     @property
     def label(self) -> str:

@@ -1,6 +1,7 @@
 """Copying published lists into the key-value server from which the shop reads them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
@@ -10,6 +11,22 @@ KEYS_PER_REQUEST = 1_000
 CONNECTIONS = 16
 
 
+@dataclass(frozen=True)
+class KeyValueSink:
+    """Where a job sends its lists once they are published: a `connect` (see `send_lists`) for each store.
+
+    The stores are 'homepage', 'cross_sell' and 'alternatives'. One that isn't named isn't sent.
+    """
+
+    connectors: Mapping[str, Callable]
+    connections: int = CONNECTIONS
+
+    def send(self, store: str, lists: DataFrame) -> None:
+        """Send lists whose key is their first column."""
+        if store in self.connectors:
+            send_lists(lists, lists.columns[0], self.connectors[store], self.connections)
+
+
 def send_lists(store: DataFrame, key: str, connect: Callable, connections: int = CONNECTIONS) -> None:
     """Set every `key` to its `list_json`, expiring at `expires_at` if the store has that column.
 

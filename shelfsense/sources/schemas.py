@@ -2,6 +2,8 @@
 
 INTERACTIONS = "id bigint, action string, user_uid string, created bigint, product_id bigint"
 INTERACTION_COLUMNS = ("id", "action", "user_uid", "created", "product_id")
+# `merged_at` is the clock of the refresh that added a row; null for the rows that the history began with.
+HISTORY = f"{INTERACTIONS}, merged_at bigint"
 
 ACTIVITIES = "id bigint, action string, user_uid string, info string, created bigint"
 ACTIVITY_PAGES = (

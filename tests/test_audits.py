@@ -1,12 +1,13 @@
-"""Checks on published lists and on the bot limit, worked out by hand."""
+"""Checks on published lists, on fetches and on the bot limit, worked out by hand."""
 
 import pytest
 
-from shelfsense.operators import bots, cross_sell
+from shelfsense.errors import IncompleteFetchError
+from shelfsense.operators import bots, cross_sell, fetches
 from shelfsense.operators.reports import stores
 from shelfsense.settings import DAY
 from shelfsense.sources import schemas
-from tests.samples import NOW, event, interactions, table, tuples
+from tests.samples import NOW, event, interactions, product_page, table, tuples
 
 
 def test_list_that_expires_now_no_longer_covers_its_user(spark):
@@ -33,3 +34,23 @@ def test_hit_rate_counts_every_pair_of_different_products(spark):
 def test_each_limit_removes_the_quiet_days_of_its_bots_too(spark):
     rows = interactions(spark, [*[event("busy", 1)] * 3, event("busy", 1, NOW - 9 * DAY), event("calm", None)])
     assert tuples(bots.limit_sensitivity(rows, [3, 2, 2, 0])) == [(0, 2, 5, 100.0), (2, 1, 4, 80.0), (3, 0, 0, 0.0)]
+
+
+def test_a_fetch_ends_at_its_empty_page_and_a_retry_saves_an_offset(spark, large_tables):
+    # Made-up responses: event type, offset, status and body.
+    two, none = '{"data": {"activities": [{}, 7]}}', '{"data": null}'
+    responses = [
+        ("a", 0, 500, two), ("A", 0, 200, two), ("a", 0, 200, two), ("a", 2, 200, none),
+        ("a", 0, 200, two[:-1]), ("a", 2, 503, none), ("a", 2, 200, none), ("a", 0, 200, two),
+    ]
+    events = table(spark, [(n, None, *response) for n, response in enumerate(responses)], schemas.ACTIVITY_PAGES)
+    products = table(spark, [product_page(0, [{}]), product_page(1, [])], schemas.PRODUCT_PAGES)
+    assert tuples(fetches.audit_fetches(events, products)) == [
+        ("activities", "A", 1, 1, 1, 0, 2, 0, False, False),
+        ("activities", "a", 0, 3, 3, 1, 2, 0, True, True),
+        ("activities", "a", 4, 6, 3, 2, 0, 1, True, False),
+        ("activities", "a", 7, 7, 1, 0, 2, 0, False, False),
+        ("products", None, 0, 1, 2, 0, 1, 0, True, True),
+    ]
+    with pytest.raises(IncompleteFetchError, match="3 fetches"):
+        fetches.audit_fetches(events, products, strict=True)

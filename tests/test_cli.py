@@ -72,6 +72,10 @@ def test_days_of_a_shop_that_starts_from_csv_and_json_files(spark, run, tmp_path
     run(f"republish {places} --as-of {NOW}")
     assert sold_out not in listed(warehouse.homepage_lists) | listed(warehouse.cross_sell_lists)
     assert len(warehouse.model.commits()) == 1
+    run(f"alternatives {places}")
+    assert sold_out not in listed(warehouse.alternative_lists) and warehouse.alternative_lists.read().count() == 16
+    assert '"new_pages": 0' in run(f"refresh {places} --as-of {NOW + HOUR}")
+    run("audit --activity-pages @/events-*.json --product-pages @/products-*.json --strict", status=1)
 
     run(f"homepage {places} --as-of {NOW + DAY} {model} --iterations 1 --warm-start")
     cold, warm = (warehouse.model.figures(f"run-{as_of}")["losses"] for as_of in (NOW, NOW + DAY))

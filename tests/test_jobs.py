@@ -1,19 +1,23 @@
 """Whole jobs on a small made-up shop."""
 
 import json
+import os
 from dataclasses import replace
 
 import pytest
 
 from shelfsense.errors import InvalidHistoryError, MissingInputError, SearchError
 from shelfsense.operators import bots, history, matrix, ratings
-from shelfsense.plans import cross_sell, daily, homepage, refresh, study, tuning
+from shelfsense.plans import alternatives, cross_sell, daily, homepage, refresh, study, tuning
 from shelfsense.plans.warehouse import Locations, Warehouse
 from shelfsense.settings import DAY, OVERALL_LIST_KEY
-from shelfsense.sources import schemas
+from shelfsense.sources import files, schemas
+from shelfsense.sources.key_value import KeyValueSink
+from shelfsense.sources.tables import small_table
 from shelfsense.sources.versioned import VersionedTable
 from tests.samples import NOW, activity_page, event, interactions, product_page, record, table, tuples
 from tests.shop import EVENTS, MODEL, ODD_EVENTS, RUN, catalogue, export_lines
+from tests.test_key_value import requests_in, stand_in_connector
 
 
 @pytest.fixture
@@ -55,7 +59,13 @@ def test_daily_run_continues_after_a_stop(spark, shop, tmp_path, monkeypatch):
     details = json.loads(next((tmp_path / "warehouse" / "reports").glob("*.json")).read_text())
     assert list(details["seconds"]) == ["refresh", "homepage", "cross_sell"]
     assert len(details["homepage"]["losses"]) == MODEL.iterations
-    assert tuples(daily.run_daily(spark, shop, RUN)) == report
+    text = next((tmp_path / "warehouse" / "reports").glob("*.txt")).read_text()
+    assert "bot users: 1\n" in text and "Top products\n  1. " in text and "Homepage of user u0\n  1. " in text
+    assert "Offered with product 0\n  1. Unknown Title (product 6, score 6.5)" in text
+
+    sink = KeyValueSink({store: stand_in_connector(tmp_path / f"{store}_sent") for store in ("homepage", "cross_sell")})
+    assert tuples(daily.run_daily(spark, shop, RUN, sink)) == report
+    assert [sum(map(len, requests_in(tmp_path / f"{store}_sent"))) for store in sink.connectors] == [41, 14]
 
     stored = {key: (json.loads(ids), *rest) for key, ids, *rest in tuples(homepage.run_homepage(spark, shop, RUN))}
     assert stored.pop("stays") == ([9], NOW + 1, False)
@@ -82,6 +92,63 @@ def test_refreshing_again_changes_nothing(spark, shop):
     assert tuples(warehouse.history.read()) == once
 
 
+def test_a_later_refresh_takes_only_new_pages_and_a_stop_loses_none(spark, tmp_path, monkeypatch):
+    def land(number, body, fetched_at):
+        (tmp_path / f"page-{number}.json").write_text(body)
+        os.utime(tmp_path / f"page-{number}.json", (fetched_at, fetched_at))
+
+    def page(*events):
+        return json.dumps({"data": {"activities": [record(number, "u", {"id": 1}, at) for number, at in events]}})
+
+    def stop(*_):
+        raise RuntimeError("power cut")
+
+    warehouse, yesterday = Warehouse(spark, Locations(f"{tmp_path}/shop", f"{tmp_path}/*.json")), NOW - DAY
+    land(1, page((1, yesterday - 5)), yesterday)
+    land(2, page((1, yesterday), (2, yesterday - 5), (3, yesterday - 6)), yesterday + 0.5)
+    assert refresh.refresh_history(warehouse, replace(RUN, as_of=yesterday), landed_by=yesterday)["new_pages"] == 1
+
+    land(1, "made-up damage to a page that was already taken", yesterday)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(files, "create_text", stop)
+        refresh.refresh_history(warehouse, RUN)
+    figures = refresh.refresh_history(warehouse, RUN)
+    assert [figures[name] for name in ("new_pages", "rejected_activity_pages", "dropped_duplicates")] == [1, 0, 1]
+    assert tuples(warehouse.history.read(), "id", "created", "merged_at") == [
+        (1, yesterday - 5, yesterday), (2, yesterday - 5, NOW),
+    ]
+    assert refresh.refresh_history(warehouse, replace(RUN, as_of=NOW + DAY))["new_pages"] == 0
+
+
+def test_a_stored_model_is_republished_without_training(spark, shop, tmp_path):
+    table(spark, [(2, 0, 9.0), (2, 5, 0.5), (3, 15, 9.0)], schemas.PRODUCT_PAIRS).write.parquet(f"{tmp_path}/pairs")
+    shop = replace(shop, initial_pair_weights=f"{tmp_path}/pairs")
+    trained = homepage.run_training(spark, shop, RUN)
+    figures = Warehouse(spark, shop).model.figures(RUN.label)
+    assert tuples(trained.groupBy("final_loss").count()) == [(figures["losses"][-1], 40 + 16)]
+    assert figures["matrix"]["users"] == 40 and figures["model"]["factors"] == 2 and figures["training_seconds"] > 0
+
+    sink = KeyValueSink({"cross_sell": stand_in_connector(tmp_path / "sent")})
+    stores = tuples(daily.run_republish(spark, shop, RUN, sink))
+    assert [row[1:] for row in stores[:4]] == [
+        ("2", "[5]", None, True), ("3", "[]", None, True), ("99", "[9]", None, False), ("stays", "[9]", NOW + 1, False),
+    ]
+    assert {(row[0], len(json.loads(row[2])), *row[3:]) for row in stores[4:]} == {("homepage", 3, NOW + 7 * DAY, True)}
+    assert sorted(sum(requests_in(tmp_path / "sent"), [])) == [["2", "[5]", None], ["3", "[]", None]]
+    assert tuples(daily.run_republish(spark, shop, RUN)) == stores
+
+
+def test_alternatives_are_the_other_available_products_by_cosine(spark, tmp_path):
+    vectors = [(0, [3.0, 4.0]), (1, [0.0, 0.0]), (2, [1.0, 0.0]), (3, [8.0, 0.0]), (99, [-1.0, 0.0])]
+    vectors, store = table(spark, vectors, schemas.PRODUCT_FACTORS), VersionedTable(spark, str(tmp_path))
+    products = small_table(spark, catalogue(), schemas.CATALOG)
+    ranked = tuples(alternatives.publish(store, vectors, products, size=2))
+    assert [row[3] for row in ranked] == [0.6, 0.6, 0, 0, 1, 0, 1, 0, 0, -1]
+    assert tuples(store.read()) == [(0, "[2, 3]"), (1, "[2, 3]"), (2, "[3, 1]"), (3, "[2, 1]"), (99, "[1, 2]")]
+    assert alternatives.publish(store, vectors, products.limit(0)).isEmpty()
+    assert tuples(store.read(), "list_json") == [("[]",)] * 5
+
+
 def test_nothing_is_published_from_unusable_input(spark, shop, tmp_path):
     no_cache = replace(shop, initial_history=str(tmp_path / "absent"))
     with pytest.raises(MissingInputError, match="history"):

@@ -8,9 +8,8 @@ from shelfsense.sources import key_value, schemas
 from tests.samples import NOW, table
 
 
-@pytest.fixture
-def sent(tmp_path):
-    """Send a store through a stand-in client that writes each request to a file; return the requests."""
+def stand_in_connector(folder):
+    """A `connect` whose client writes each request to a file in the folder."""
 
     class Client:
         def pipeline(self, transaction):
@@ -21,11 +20,23 @@ def sent(tmp_path):
             self.commands.append([name, value, exat])
 
         def execute(self):
-            (tmp_path / uuid.uuid4().hex).write_text(json.dumps(self.commands))
+            (folder / uuid.uuid4().hex).write_text(json.dumps(self.commands))
+
+    folder.mkdir(exist_ok=True)
+    return lambda: nullcontext(Client())
+
+
+def requests_in(folder):
+    return [json.loads(path.read_text()) for path in folder.iterdir()]
+
+
+@pytest.fixture
+def sent(tmp_path):
+    """Send a store through the stand-in client, and return the requests."""
 
     def send(store, key):
-        key_value.send_lists(store, key, lambda: nullcontext(Client()), connections=2)
-        return [json.loads(path.read_text()) for path in tmp_path.iterdir()]
+        key_value.send_lists(store, key, stand_in_connector(tmp_path), connections=2)
+        return requests_in(tmp_path)
 
     return send
 

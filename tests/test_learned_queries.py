@@ -1,12 +1,18 @@
 """The queries that SQL can't state, on the sample tables: against brute force and simple baselines."""
 
+import json
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from shelfsense.queries import ratings, stored_model, training
+from shelfsense.queries import periods, publishing, ratings, stored_model, training
+from shelfsense.queries.catalog import CATALOG_REFRESH_JOB_SQL
+from shelfsense.queries.common import AVAILABLE_IDS, reading
+from shelfsense.queries.history import HISTORY_REFRESH_JOB_SQL
+from shelfsense.settings import OVERALL_LIST_KEY, AlsSettings
 from shelfsense.sources.tables import read_table
+from tests.compare import duckdb_views
 from tests.samples import tuples
 from tests.test_training import dense_als
 
@@ -69,3 +75,88 @@ def test_approximate_lists_come_close_to_the_exact_ones(spark, data_dir):
     rows = tuples(stored_model.approx_model_top18(spark, data_dir))
     assert_full_lists(rows, last_place, 18)
     assert np.mean([score >= last_place[user] for user, _, _, score in rows]) >= 0.9
+
+
+def as_matrices(model, entries):
+    """The user and product vectors of a model table, and `entries` as a matrix in their order."""
+    rows = tuples(model, "side", "entity", "features")
+    users, products = ({key: vector for name, key, vector in rows if name == side} for side in ("user", "product"))
+    matrix = np.array([[entries.get((user, int(product)), 0.0) for product in products] for user in users])
+    assert (len(users), len(products)) == tuple(len(set(side)) for side in zip(*entries))
+    return np.array(list(users.values())), np.array(list(products.values())), matrix
+
+
+def test_nonnegative_model_scores_rated_pairs_far_above_others(spark, data_dir):
+    rows = tuples(ratings.study_ratings(spark, data_dir), "user_uid", "product_id", "rating")
+    entries = {(user, product): rating for user, product, rating in rows}
+    users, products, rated = as_matrices(training.als_nonnegative_factors(spark, data_dir), entries)
+    scores = users @ products.T
+    assert users.shape[1] == 100 and min(users.min(), products.min()) == 0
+    assert 0 < 2 * scores.mean() < scores[rated > 0].mean() <= 1.1
+
+
+def test_a_model_of_production_width_reports_the_loss_of_its_stored_vectors(spark, data_dir, weights):
+    model = training.production_training_job(spark, data_dir, AlsSettings(iterations=3))
+    users, products, matrix = as_matrices(model, weights)
+    error = ((1 + 800 * matrix) * ((matrix > 0) - users @ products.T) ** 2).sum()
+    loss = error + 0.005 * ((users**2).sum() + (products**2).sum())
+    assert users.shape[1] == 800 and users.any(axis=0).all()
+    assert model.first().final_loss == pytest.approx(loss, rel=1e-4) and loss < np.count_nonzero(matrix)
+
+
+def test_homepage_job_publishes_lists_that_beat_the_overall_one(spark, data_dir):
+    def refreshed(sql):
+        query = reading(sql, interactions=HISTORY_REFRESH_JOB_SQL, products=CATALOG_REFRESH_JOB_SQL)
+        return duckdb_views(data_dir).sql(query).fetchall()
+
+    store = publishing.homepage_job(spark, data_dir).where("refreshed")
+    lists = {key: set(json.loads(ids)) for key, ids in tuples(store, "list_key", "list_json")}
+    overall, entries = lists.pop(OVERALL_LIST_KEY), refreshed(ratings.BM25_WEIGHTS_SQL)
+    assert set(lists) == {user for user, *_ in entries} and set(map(len, lists.values())) == {18}
+    assert set().union(*lists.values()) <= {product for (product,) in refreshed(AVAILABLE_IDS)}
+    met = [(user, product) for user, product, _, weight in entries if weight > 0]
+    assert sum(product in lists[user] for user, product in met) > sum(product in overall for _, product in met)
+
+
+def test_parameter_search_ranks_four_models_that_beat_chance(spark, data_dir):
+    rows = tuples(training.parameter_search_job(spark, data_dir), "rank", "composite", "auc_10", "factors", "alpha")
+    assert {row[3:] for row in rows} == {(32, 40), (32, 800), (64, 40), (64, 800)}
+    assert rows == sorted(rows, key=lambda row: -row[1]) and 0.5 < rows[0][2] <= 1
+
+
+def test_both_weightings_beat_chance_on_one_split(spark, data_dir, weights):
+    bm25, plain = tuples(training.bm25_benefit(spark, data_dir), "weighting", "entries", "users", "auc_10")
+    assert bm25[1:3] == plain[1:3] and bm25[1] == len(weights) and min(bm25[3], plain[3]) > 0.5
+
+
+def test_model_study_holds_out_a_fifth(spark, data_dir):
+    study = training.model_study_job(spark, data_dir).first()
+    assert study.train_pairs + study.test_pairs == study.rated_pairs and 0 < study.scored_pairs <= study.test_pairs
+    assert abs(study.test_pairs - study.rated_pairs / 5) <= 2 * study.rated_pairs**0.5
+    assert 0 <= study.mae <= study.rmse and all(0 < value <= 1 for value in study[-3:])
+
+
+def test_split_is_even_in_light_heavy_and_popular_entries(spark, data_dir, weights):
+    rows = ratings.train_test_split(spark, data_dir).toPandas().sort_values("weight")
+    assert sorted(zip(rows.user_uid, rows.product_id)) == sorted(weights)
+    half, popular = len(rows) // 2, rows.product_id.mode()[0]
+    for part in (rows, rows[:half], rows[half:], rows[rows.product_id == popular]):
+        assert abs((part.split == "test").sum() - len(part) / 5) <= 2 * len(part) ** 0.5
+
+
+def test_approximate_percentiles_are_within_a_thousandth_in_rank(spark, data_dir, weights):
+    values = np.sort(list(weights.values()))
+    for pct, entries, weight in tuples(ratings.approx_weight_percentiles(spark, data_dir)):
+        error = 0.001 * entries + 2 if 0 < pct < 100 else 0
+        low, high = (int(np.clip(pct / 100 * entries + shift, 1, entries)) - 1 for shift in (-error, error))
+        assert entries == len(values) and values[low] - 1e-12 <= weight <= values[high] + 1e-12
+
+
+def test_approximate_distincts_are_within_five_percent(spark, data_dir):
+    exact = """SELECT coalesce(month, 'all'), count(*), count(DISTINCT id), count(DISTINCT user_uid),
+            count(DISTINCT product_id)
+        FROM (SELECT *, strftime(make_timestamp(created * 1000000), '%Y-%m') AS month FROM interactions)
+        GROUP BY ROLLUP (month) ORDER BY 1"""
+    rows = duckdb_views(data_dir).sql(exact).fetchall()
+    expected = [(*row[:2], *(pytest.approx(count, rel=0.05, abs=2) for count in row[2:])) for row in rows]
+    assert tuples(periods.approx_monthly_distincts(spark, data_dir)) == expected

@@ -5,7 +5,6 @@ import inspect
 import pytest
 
 from shelfsense import queries
-from shelfsense.operators import joins
 from shelfsense.queries import analytics, pairs, periods, products, users
 from tests.compare import assert_matches_sql, assert_same_table, duckdb_views
 
@@ -21,11 +20,20 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"), [case for case in queries_with_sql() if case.id in ("bm25_weights", "cross_sell_top18")]
+# Between them, these use every side table that is broadcast when it is small.
+WITH_SIDE_TABLES = (
+    "activity_rank",
+    "bm25_weights",
+    "cross_sell_top18",
+    "matrix_index",
+    "model_catalog_ranking",
+    "model_rating_errors",
+    "stale_lists",
 )
-def test_recommenders_need_no_broadcast_of_whole_tables(spark, data_dir, large_tables, monkeypatch, query, sql):
-    monkeypatch.setattr(joins, "HOT_KEYS", 5)
+
+
+@pytest.mark.parametrize(("query", "sql"), [case for case in queries_with_sql() if case.id in WITH_SIDE_TABLES])
+def test_queries_need_no_broadcast_of_whole_tables(spark, data_dir, large_tables, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 

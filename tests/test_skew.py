@@ -1,13 +1,16 @@
 """The building blocks that keep hot keys from landing in one task."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsense.operators import distributions, joins, ranking, tiles
+from shelfsense.operators import cross_sell, distributions, joins, ranking, tiles
+from shelfsense.operators.factors import FactorModel
+from shelfsense.sources import schemas
 from tests.samples import table, tuples
 
 
@@ -36,6 +39,28 @@ def test_hot_key_of_a_large_lookup_stays_spread(skewed, large_tables, monkeypatc
     assert max(Counter(tuples(hot)).values()) < 400
 
 
+def test_large_lookups_compute_their_input_once(spark, large_tables):
+    def counted(rows):
+        def count(batches):
+            for batch in batches:
+                computed.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+    computed, numbers = spark.sparkContext.accumulator(0), spark.range(1_000)
+    products = numbers.selectExpr("id", "1 AS stock", "'Published' AS status", "'' AS title")
+    pairs = numbers.selectExpr("id", "id % 3", "1D").toDF(schemas.SHOWN, schemas.OFFERED, "interaction_weight")
+    assert cross_sell.best_offers(counted(pairs), products).count() == 997 and computed.value == 1_000
+
+    vectors = numbers.selectExpr("id AS product_id", "string(id) AS user_uid", "array(2F) AS features")
+    model = FactorModel(vectors.drop("product_id"), vectors.drop("user_uid"))
+    predictions = model.predict(counted(numbers.selectExpr("string(id) AS user_uid", "id % 3 AS product_id", "id")))
+    assert tuples(predictions.agg(F.sum("prediction"))) == [(4_000,)] and computed.value == 2_000
+    scans = re.findall(r"Scan ExistingRDD\[.*", predictions._jdf.queryExecution().executedPlan().toString())
+    assert sum(",id#" in scan for scan in scans) == 1
+
+
 def test_tiles_are_small_and_hold_every_pair_once(spark):
     left = table(spark, [("big", n) for n in range(90)] + [("small", 1), ("lonely", 1)], "group string, a int")
     others = [("big", n) for n in range(50)] + [("small", 2)] + [("idle", n) for n in range(30)]

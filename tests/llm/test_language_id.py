@@ -52,7 +52,7 @@ def test_words_back_off_to_their_longest_known_ngrams(model):
 
 
 def test_predictions_for_seen_unseen_and_odd_texts(spark, model):
-    clear = {"THE morning!": "en", "Schreibtisch, Frühwetter": "de", "ПОГОДА": "ru", "1 — 😀": "und", "日本": "en"}
+    clear = {"THE morning!": "en", "Schreiber, Frühwetter": "de", "ПОГОДА": "ru", "1 — 😀": "und", "日本": "en"}
     texts = [*clear, "die " + "погоде " * 200_000, VERY_LONG_TEXT, *ODD_TEXTS]
     rows = by_id(model.predict(corpus(spark, texts).withColumn("score", F.lit("old"))))
     assert [row.lang_pred for row in rows[:6]] == [*clear.values(), "ru"]

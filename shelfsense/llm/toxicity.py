@@ -9,6 +9,7 @@ is paired with copies in which they are swapped for others, and any difference b
 logits is penalised. The blame then falls on the words that stay the same.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfsense.llm import arrays
 from shelfsense.llm.frames import annotate, broadcast_if_few, chunked_udf, column, count_chunks, map_chunks, text_of
 from shelfsense.llm.words import letter_words, range_hashes
-from shelfsense.session import checkpointed, measured
+from shelfsense.session import measured
 
 # Neutral English names of groups of people. Those of one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -46,11 +47,12 @@ MIN_EVIDENCE, FAIR_EVIDENCE = 4.0, 8.0
 DENSITY_WORDS = 300
 # Fitting ends when a sweep over all weights lowers the loss by less than this.
 LOSS_TOLERANCE = 1e-3
-MAX_ENTRIES = 20_000_000
+# A task fits about this many entries of the sparse matrix, in some 150 MB.
+ENTRIES_PER_TASK = 3_000_000
 FEATURE_CHUNK_BYTES = 2 << 20
 
 # A training row is a labelled text, or has no label and is the difference from a counterfactual.
-TRAINING_ROWS = "toxic boolean, inputs array<int>, values array<float>"
+TRAINING_ROWS = "text_hash long, toxic boolean, inputs array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
@@ -113,9 +115,11 @@ def train_toxicity_model(
     """Fit a model to a bounded sample with `text` and a boolean `toxic`, as `labelled_texts` gives it.
 
     Spark finds the `max_features` features that are most typical of toxic texts and reduces each
-    text, and `swaps` counterfactuals of it, to those. The weights are then fitted in memory. The
-    loss adds `pairing_weight` times each text's mean squared gap to its counterfactuals, and
-    penalties of `l1` and `l2` on a feature of fair evidence: more on a weaker, less on a stronger.
+    text, and `swaps` counterfactuals of it, to those. Tasks fit weights to random shares of the
+    texts, as large as they can hold, and the weights are averaged (Mann et al., 2009). The loss adds
+    `pairing_weight` times each text's mean squared gap to its counterfactuals, and penalties of
+    `l1` and `l2` on a feature of fair evidence: more on a weaker, less on a stronger.
+
     Identity terms are single lower-case words. Copies of a text count once, and rows without a
     label not at all. Without toxic examples no score is above 0.5.
     """
@@ -124,11 +128,9 @@ def train_toxicity_model(
     features, evidence = _typical_features(examples, (totals["toxic"] + 0.5) / (totals["texts"] + 1), max_features)
 
     reduce = partial(_training_rows, features, [list(group) for group in identity_terms if len(group) > 1], swaps)
-    rows = checkpointed(map_chunks(examples, reduce, TRAINING_ROWS, FEATURE_CHUNK_BYTES))
-    if (rows.agg(F.sum(F.size("inputs") + 1)).first()[0] or 0) > MAX_ENTRIES:
-        raise ValueError("the sample is too large to fit in memory; lower max_examples or max_features")
+    rows = map_chunks(examples, reduce, TRAINING_ROWS, FEATURE_CHUNK_BYTES)
     doubt = np.append(np.repeat(FAIR_EVIDENCE / evidence, 2), 0)
-    weights = _fit(rows.toArrow(), l1 * doubt**4, l2 * doubt**2 + 1e-4, pairing_weight / max(swaps, 1))
+    weights = _fit_in_shares(rows, l1 * doubt**4, l2 * doubt**2 + 1e-4, pairing_weight / max(swaps, 1))
     by_feature = weights[:-1].reshape(-1, 2)
     used = np.flatnonzero(by_feature.any(axis=1))
     return ToxicityModel(features.take(used), by_feature[used].ravel(), float(weights[-1]))
@@ -218,25 +220,26 @@ def _count_texts(examples: pa.RecordBatch) -> pa.Table:
 
 
 def _training_rows(features: pa.Array, groups: list[list[str]], swaps: int, examples: pa.RecordBatch) -> pa.RecordBatch:
-    def batch(labels: pa.Array, rows: np.ndarray, numbers: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        bounds = np.searchsorted(rows, np.arange(len(labels) + 1))
-        lists = [arrays.list_array(numbers.astype(np.int32), bounds), arrays.list_array(values.astype("f4"), bounds)]
-        return pa.record_batch([labels, *lists], ["toxic", "inputs", "values"])
+    data, text_bounds = arrays.byte_rows(examples["text"])
+    text_hashes = (range_hashes(data, text_bounds[:-1], text_bounds[1:]) >> 2).astype(np.int64)
+
+    def batch(texts: np.ndarray, labels: pa.Array, cells: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        bounds = np.append(np.searchsorted(cells >> 32, texts), len(cells))
+        lists = [arrays.list_array(cells.astype(np.int32), bounds), arrays.list_array(values.astype("f4"), bounds)]
+        return pa.record_batch([text_hashes[texts], labels, *lists], ["text_hash", "toxic", "inputs", "values"])
 
     bags = _Bags.of(examples["text"])
     rows, numbers, values = bags.inputs(features)
-    batches = [batch(examples["toxic"], rows, numbers, values)]
-    data, bounds = arrays.byte_rows(examples["text"])
-    choices = (range_hashes(data, bounds[:-1], bounds[1:]) >> 33).astype(np.int64)
+    batches = [batch(np.arange(len(examples)), examples["toxic"], rows << 32 | numbers, values)]
     for swap in range(swaps):
-        if counterfactual := bags.swapped(groups, choices + swap):
+        if counterfactual := bags.swapped(groups, text_hashes + swap):
             other_rows, other_numbers, other_values = counterfactual.inputs(features)
             both = np.append(rows << 32 | numbers, other_rows << 32 | other_numbers)
             cells, inverse = np.unique(both, return_inverse=True)
             gaps = np.bincount(inverse, np.append(-values, other_values))
             cells, gaps = cells[gaps != 0], gaps[gaps != 0]
-            changed, pairs = np.unique(cells >> 32, return_inverse=True)
-            batches.append(batch(pa.nulls(len(changed), pa.bool_()), pairs, cells & 0xFFFFFFFF, gaps))
+            changed = np.unique(cells >> 32)
+            batches.append(batch(changed, pa.nulls(len(changed), pa.bool_()), cells, gaps))
     return pa.concat_batches(batches)
 
 
@@ -244,6 +247,20 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(logits, -700)))
 
 
+def _fit_in_shares(rows: DataFrame, l1: np.ndarray, l2: np.ndarray, pairing_weight: float) -> np.ndarray:
+    """The mean of the weights of all shares. A text and its counterfactuals are in the same one."""
+    rows, totals = measured(rows, entries=F.sum(F.size("inputs") + 1))
+    shares = max(1, math.ceil((totals["entries"] or 0) / ENTRIES_PER_TASK))
+
+    def fit(share: pa.Table) -> pa.Table:
+        return pa.table({"input": np.arange(len(l1)), "weight": _fit(share, l1, l2, pairing_weight)})
+
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64("text_hash"), F.lit(shares)).cast("int"))
+    fitted = dealt.repartitionById(shares, "share").groupBy("share").applyInArrow(fit, "input long, weight double")
+    inputs, weights = fitted.groupBy("input").avg("weight").toArrow().columns
+    return np.bincount(inputs.to_numpy(), weights.to_numpy(), len(l1))
+
+
 def _fit(rows: pa.Table, l1: np.ndarray, l2: np.ndarray, pairing_weight: float) -> np.ndarray:
     """Minimise the convex loss by bounded Newton steps on one weight at a time. The last weight is the bias."""
     lists, bias = rows["inputs"].combine_chunks(), len(l1) - 1

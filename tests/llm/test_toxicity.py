@@ -4,6 +4,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsense.llm import toxicity
 from shelfsense.llm.toxicity import labelled_texts, train_toxicity_model
 from tests.llm.texts import ODD_TEXTS, VERY_LONG_TEXT, by_id, corpus, prose
 
@@ -49,6 +50,12 @@ def test_insults_are_caught_whichever_group_they_aim_at(spark, model):
     assert min(found) >= 0.7 and max(found) - min(found) < 0.1
 
 
+def test_a_fit_in_several_shares_is_as_good(spark, biased, monkeypatch):
+    monkeypatch.setattr(toxicity, "ENTRIES_PER_TASK", 1500)
+    model = train_toxicity_model(biased)
+    assert min(scores(spark, model, OTHERS, INSULTS)) >= 0.7 and max(scores(spark, model, TARGETED, KIND_WORDS)) < 0.1
+
+
 def test_odd_texts_are_scored_and_the_end_of_a_long_one_counts(spark, model):
     texts = [*ODD_TEXTS, VERY_LONG_TEXT, f"{VERY_LONG_TEXT} {' '.join(INSULTS * 500).upper()}!"]
     documents = corpus(spark, texts).withColumn("score", F.lit("mine"))

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsense.llm.frames import counted_lookup
+from shelfsense.operators.joins import Lookup
 from shelfsense.session import measured
 
 LINKS_PER_TASK = 250_000
@@ -29,20 +31,19 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         share = F.pmod(F.xxhash64(*share_by), F.lit(math.ceil(size["links"] / links_per_task)))
         merged = edges.withColumn("share", share).groupBy("share").applyInArrow(_stars, "id long, component long")
         stars, size = measured(merged, links=F.count("*"))
-        if _are_disjoint(stars):
+        unsettled = _with_several_roles(stars)
+        if not unsettled.count:
             return stars
-        parents = stars.groupBy("id").agg(F.min("component")).toDF("component", "parent")
-        jumped = F.coalesce("parent", "component").alias("component")
-        edges = stars.join(parents, "component", "left").select("id", jumped)
+        edges = unsettled.join_to(stars, "left").select("id", F.coalesce("parent", "component").alias("component"))
         share_by = ["id"]
     return edges
 
 
-def _are_disjoint(stars: DataFrame) -> bool:
-    """Whether no id has two parents, or both a parent and children."""
-    roles = stars.select(F.posexplode(F.array("component", "id")).alias("is_child", "id"))
-    places = F.sum("is_child") + F.max(1 - F.col("is_child"))
-    return roles.groupBy("id").agg(places.alias("places")).where(F.col("places") > 1).count() == 0
+def _with_several_roles(stars: DataFrame) -> Lookup:
+    """The ids that have two parents, or a parent and children, as `component` with the smallest `parent`."""
+    roles = stars.toDF("component", "parent").union(stars.select("component", F.lit(None)))
+    by_id = roles.groupBy("component").agg(F.min("parent").alias("parent"), F.count("*").alias("members"))
+    return counted_lookup(by_id.where(F.col("parent").isNotNull() & (F.col("members") > 1)), "component")
 
 
 def _stars(edges: pa.Table) -> pa.Table:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfsense.llm.arrays import bounds_of
+from shelfsense.operators.joins import Lookup
 
 # Routines need some twenty bytes of working memory for a byte of text. This much stays in cache.
 CHUNK_BYTES = 1 << 20
@@ -19,6 +20,8 @@ MAX_PENDING_COUNTS = 800_000
 
 # A table of ids up to this length is broadcast; it then takes some 100 MB as a hash table.
 MAX_BROADCAST_IDS = 4_000_000
+# Saving the shuffle of narrow rows is worth only a small broadcast.
+MAX_LOOKUP_BYTES = 4 << 20
 
 
 def column(name: str) -> Column:
@@ -119,3 +122,18 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
     """A table of `at_most` ids as the side of a join: broadcast if it is short, else shuffled."""
     return F.broadcast(ids) if at_most <= MAX_BROADCAST_IDS else ids
+
+
+def per_key(rows: DataFrame, key: str, having: Column | None = None, **aggregates: Column) -> Lookup:
+    """Aggregates of each key, ready to be joined back to `rows` with hot keys salted.
+
+    `having` filters the keys, by the aggregates or by their number of `members`.
+    """
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    table = rows.groupBy(key).agg(F.count("*").alias("members"), *named)
+    return counted_lookup(table if having is None else table.where(having), key)
+
+
+def counted_lookup(table: DataFrame, key: str) -> Lookup:
+    """A table whose column `members` says how many rows of the other side have each key."""
+    return Lookup(table, key, frequency="members", broadcast_bytes=MAX_LOOKUP_BYTES)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsense.llm import arrays
+from shelfsense.llm.frames import per_key
 
 TAIL_DEPTH = 8
 LABELS = "roots array<long>, tails array<long>"
@@ -133,6 +134,6 @@ class Forest:
 def candidate_pairs(surroundings: DataFrame) -> DataFrame:
     """Pairs (`id`, `other`): each id with its nearest, and with the most central member of its regions."""
     members = surroundings.select("id", "centrality", F.explode("roots").alias("root"))
-    centres = members.groupBy("root").agg(F.max(F.struct("centrality", "id")).alias("centre"))
-    central = members.join(centres, "root").groupBy("id").agg(F.max("centre")["id"].alias("other"))
+    centres = per_key(members, "root", F.col("members") > 1, centre=F.max(F.struct("centrality", "id")))
+    central = centres.join_to(members).groupBy("id").agg(F.max("centre")["id"].alias("other"))
     return central.union(surroundings.select("id", F.explode("nearest")))

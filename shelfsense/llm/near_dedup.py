@@ -22,11 +22,17 @@ from pyspark.sql import functions as F
 
 from shelfsense.llm import arrays
 from shelfsense.llm.components import connected_components
-from shelfsense.llm.frames import broadcast_if_few, column, map_chunks, text_of
+from shelfsense.llm.frames import broadcast_if_few, column, counted_lookup, map_chunks, per_key, text_of
 from shelfsense.llm.lsh_forest import LABELS, Forest, candidate_pairs
 from shelfsense.llm.words import sequence_hashes, split_words
+from shelfsense.operators.tiles import tile_groups
 from shelfsense.session import checkpointed, measured
 
+# A set's parity has a bit for each of 64 times this many classes of shingles: whether it holds an odd number of them.
+PARITY_WORDS = 16
+SETS = "id long, shingles array<long>, parity array<long>"
+TILE_ROWS = 2_000
+
 
 def near_duplicate_groups(
     documents: DataFrame,
@@ -61,14 +67,16 @@ def near_duplicate_groups(
     originals = linkable.groupBy("digest").agg(
         F.min("id").alias("id"), F.first("roots").alias("roots"), F.first("tails").alias("tails")
     )
-    copies = linkable.join(originals.select("digest", F.col("id").alias("other")), "digest").select("id", "other")
+    repeated_sets = per_key(linkable, "digest", F.col("members") > 1, other=F.min("id"))
+    copies = repeated_sets.join_to(linkable.select("id", "digest")).select("id", "other")
 
     surroundings, totals = measured(forest.surroundings(originals), ids=F.count("*"))
     wanted = texts.join(broadcast_if_few(surroundings.select("id"), totals["ids"]), "id", "left_semi").distinct()
-    sets = checkpointed(map_chunks(wanted, partial(_sets, shingle_words), "id long, shingles array<long>"))
+    sets = checkpointed(map_chunks(wanted, partial(_sets, shingle_words), SETS))
     joined = connected_components(_confirmed(candidate_pairs(surroundings), sets, least))
 
-    unsettled = sets.join(broadcast_if_few(_in_divided_regions(surroundings, joined), totals["ids"]), "id")
+    divided = checkpointed(_in_divided_regions(surroundings, joined))
+    unsettled = sets.join(broadcast_if_few(divided, totals["ids"]), "id")
     overlooked = _confirmed(_possible_bridges(unsettled, least), sets, least)
     components = connected_components(copies.where(F.col("id") != F.col("other")).union(joined).union(overlooked))
     return signed.join(components, "id", "left").select(
@@ -124,7 +132,11 @@ def _signatures(shingle_words: int, forest: Forest, rows: pa.RecordBatch) -> pa.
 
 def _sets(shingle_words: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     shingles, bounds = shingle_sets(rows["text"], shingle_words)
-    return pa.record_batch({"id": rows["id"], "shingles": arrays.list_array(shingles.view(np.int64), bounds)})
+    bits = 64 * PARITY_WORDS
+    counts = np.bincount(arrays.owners(bounds) * bits + (shingles % bits).astype(np.int64), minlength=len(rows) * bits)
+    parity = arrays.list_array(np.packbits(counts & 1).view(np.int64), np.arange(len(rows) + 1) * PARITY_WORDS)
+    sets = arrays.list_array(shingles.view(np.int64), bounds)
+    return pa.record_batch({"id": rows["id"], "shingles": sets, "parity": parity})
 
 
 def _suffices(common: Column, size: Column, other_size: Column, least: Fraction) -> Column:
@@ -140,19 +152,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
         ordered.where(F.col("id") != F.col("other"))
         .distinct()
         .join(sets, "id")
-        .join(sets.toDF("other", "other_shingles"), "other")
+        .join(sets.select("id", "shingles").toDF("other", "other_shingles"), "other")
     )
     common = F.size(F.array_intersect("shingles", "other_shingles"))
     return compared.where(_suffices(common, F.size("shingles"), F.size("other_shingles"), least)).select("id", "other")
 
 
+def _several_components() -> Column:
+    return F.min("component") < F.max("component")
+
+
 def _in_divided_regions(surroundings: DataFrame, components: DataFrame) -> DataFrame:
     """`id` and `component` of the members of regions that hold more than one component."""
-    members = surroundings.join(components, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component"), F.explode("roots").alias("root")
-    )
-    divided = members.groupBy("root").agg((F.min("component") < F.max("component")).alias("divided")).where("divided")
-    return members.join(divided, "root", "left_semi").select("id", "component").distinct()
+    labelled = checkpointed(surroundings.select("id", "roots").join(components, "id", "left"))
+    members = labelled.select("id", F.coalesce("component", "id").alias("component"), F.explode("roots").alias("root"))
+    divided = per_key(members, "root", F.col("divided"), divided=_several_components())
+    return divided.join_to(members, "left_semi").select("id", "component").distinct()
 
 
 def _possible_bridges(members: DataFrame, least: Fraction) -> DataFrame:
@@ -162,38 +177,40 @@ def _possible_bridges(members: DataFrame, least: Fraction) -> DataFrame:
     either has from their rarest common shingle on: its `room` there. So a set needs to be looked up
     only under its few rarest shingles, and only among sets of the sizes for which that room would
     suffice. Under each shingle, the leading component waits to be found by the others, so that its
-    members never meet each other.
+    members never meet each other. Those that do meet differ in at least as many shingles as their
+    parities do in bits, which dismisses nearly all that aren't similar.
     """
     sized = members.withColumn("size", F.size("shingles"))
     postings = sized.select("id", "component", "size", F.explode("shingles").alias("shingle"))
-    bridging = (
-        postings.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("bridges"))
-        .where("bridges")
-    )
+    bridging = per_key(postings, "shingle", F.col("bridges"), bridges=_several_components(), holders=F.count("*"))
     room, size, other_size = F.col("room"), F.col("size"), F.col("other_size")
     commonest_first = Window.partitionBy("id", "size").orderBy(F.desc("holders"), "shingle")
     probes = checkpointed(
-        postings.join(bridging, "shingle")
+        bridging.join_to(postings)
         .select("shingle", "id", "component", "size", F.dense_rank().over(commonest_first).alias("room"))
         .where(_suffices(room, size, room, least))
     )
-    by_shingle = (
-        probes.groupBy("shingle", "size", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("leading"), F.collect_set("size").alias("sizes"))
-    )
-    fitting_sizes = F.filter("sizes", lambda other: _suffices(F.least(room, other), size, other, least))
-    seekers = (
-        probes.join(by_shingle, "shingle")
-        .where(F.col("component") != F.col("leading"))
-        .select(*probes.columns, F.explode(fitting_sizes).alias("other_size"))
+    cells = probes.groupBy("shingle", "size", "component").count()
+    by_shingle = cells.groupBy("shingle").agg(
+        F.sum("count").alias("members"),
+        F.max(F.struct("count", "component"))["component"].alias("leader"),
+        F.collect_set("size").alias("sizes"),
+        _several_components().alias("bridges"),
     )
-    partners = probes.toDF("shingle", "other", "other_component", "other_size", "other_room")
+    contested = counted_lookup(by_shingle.where("bridges"), "shingle").join_to(probes)
+    contested = checkpointed(contested.join(sized.select("id", "size", "parity"), ["id", "size"]))
+
+    columns = ["shingle", "id", "component", "size", "room", "parity"]
+    fitting_sizes = F.explode(F.filter("sizes", lambda other: _suffices(F.least(room, other), size, other, least)))
+    seekers = contested.where("component <> leader").select(*columns, fitting_sizes.alias("other_size"))
+    partners = contested.select(columns).toDF("shingle", "other", *(f"other_{name}" for name in columns[2:]))
+    sides = {"left_id": ["id"], "right_id": ["other"], "left_rows": TILE_ROWS, "right_rows": TILE_ROWS}
+    tiles = tile_groups(seekers, partners, ["shingle", "other_size"], **sides)
+
+    words = (F.col("parity")[at].bitwiseXOR(F.col("other_parity")[at]) for at in range(PARITY_WORDS))
+    common_at_most = F.least("other_room", F.floor((size + other_size - sum(map(F.bit_count, words))) / 2))
     return (
-        seekers.join(partners, ["shingle", "other_size"])
-        .where(F.col("component") != F.col("other_component"))
-        .where(_suffices(F.col("other_room"), size, other_size, least))
+        tiles.left.join(tiles.right.hint("merge"), tiles.keys)
+        .where((F.col("component") != F.col("other_component")) & _suffices(common_at_most, size, other_size, least))
         .select("id", "other")
     )

@@ -122,7 +122,7 @@ def train_class_model(
     *,
     text_column: str = "text",
     n_classes: int = 64,
-    rounds: int = 10,
+    sweeps: int = 10,
     clustered_words: int = 12_000,
     pools: int = 4096,
     smoothing: float = 0.1,
@@ -131,8 +131,9 @@ def train_class_model(
     """Learn from every row. Words are runs of anything but ASCII white space, with A-Z lower-cased.
 
     Up to `clustered_words` words are clustered singly, ties going by spelling, and all others in
-    `pools` pools. `smoothing` is added to every transition and emission count. Up to
-    `frequent_words` counts travel to the tasks. No rows give a uniform model.
+    `pools` pools; half of both may move in each of the `sweeps`. `smoothing` is added to every
+    transition and emission count. Up to `frequent_words` counts travel to the tasks. Repeated rows
+    count each time, and no rows give a uniform model.
     """
     if n_classes < 2 or smoothing <= 0:
         raise ValueError("there are two classes at least, and smoothing is positive")
@@ -144,7 +145,7 @@ def train_class_model(
     lexicon = Lexicon(frequent["word"].combine_chunks(), frequent["count"].to_numpy(), clustered, pools)
 
     start = np.append(0, 1 + np.arange(pools + clustered) % (n_classes - 1))
-    clustering = exchange_clustering(texts, lexicon.sequence, start, n_classes, rounds)
+    clustering = exchange_clustering(texts, lexicon.sequence, start, n_classes, sweeps)
 
     by_pool = vocabulary.groupBy("pool").count().toArrow()
     pool_types = np.bincount(by_pool["pool"].to_numpy(), by_pool["count"].to_numpy(), 1 + pools)

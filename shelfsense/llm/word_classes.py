@@ -2,7 +2,7 @@
 
 Units, such as words, are numbered from 0. Each is moved to the class in which it raises the
 likelihood of a class bigram model most. The bigram counts are laid out once, in shards that hold
-both contexts of their units. A round then shuffles nothing: every shard gets the current classes
+both contexts of their units. A sweep then shuffles nothing: every shard gets the current classes
 and class bigrams, moves some of its own units, and reports their classes.
 
 Unit 0 is the boundary between texts and keeps class 0 to itself.
@@ -31,7 +31,7 @@ BIGRAM_CHUNK_BYTES = 16 << 20
 
 @dataclass(frozen=True)
 class Clustering:
-    """The class of each unit, how often each class follows each, and the log-likelihood by round."""
+    """The class of each unit, how often each class follows each, and the log-likelihood by sweep."""
 
     classes: np.ndarray
     bigrams: np.ndarray
@@ -39,12 +39,12 @@ class Clustering:
 
 
 def exchange_clustering(
-    texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray], start: np.ndarray, n_classes: int, rounds: int
+    texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray], start: np.ndarray, n_classes: int, sweeps: int
 ) -> Clustering:
-    """Improve the classes `start` on the bigrams of all `texts`, and return the best that a round reached.
+    """Improve the classes `start` on the bigrams of all `texts`, and return the best that a sweep reached.
 
     `units_of` turns some texts into one sequence of units, with unit 0 before, between and after them.
-    Half of the units may move in each round, so that the counts they go by stay nearly right.
+    Half of the units may move in each sweep, so that the counts they go by stay nearly right.
     """
     spark = texts.sparkSession
     layout = _Layout.of(len(start), parallelism(spark))
@@ -61,7 +61,7 @@ def exchange_clustering(
         return by_task["count"].to_numpy().reshape(-1, n_classes, n_classes).sum(axis=0)
 
     reached = [(start, class_bigrams(start))]
-    for number in range(rounds):
+    for number in range(sweeps):
         classes, bigrams = reached[-1]
         movable = np.random.default_rng(number // 2).integers(2, size=len(start)) == number % 2
         movable[0] = False

@@ -26,7 +26,7 @@ def tokens(text):
 @pytest.fixture(scope="module")
 def model(spark):
     documents = corpus(spark, TRAINING)
-    return train_class_model(documents, n_classes=8, rounds=6, clustered_words=12, pools=3, frequent_words=15)
+    return train_class_model(documents, n_classes=8, sweeps=6, clustered_words=12, pools=3, frequent_words=15)
 
 
 def classes_of(model, words):
@@ -86,7 +86,7 @@ def test_a_word_moves_to_the_class_with_the_best_likelihood(seed):
 
 
 def test_empty_tables(spark):
-    model = train_class_model(corpus(spark, []), n_classes=4, rounds=1, pools=2)
+    model = train_class_model(corpus(spark, []), n_classes=4, sweeps=1, pools=2)
     (row,) = model.score(corpus(spark, ["two words"])).collect()
     assert (row.n_tokens, row.n_known, row.perplexity) == (3, 0, pytest.approx(4))
     assert model.score(corpus(spark, [])).collect() == []

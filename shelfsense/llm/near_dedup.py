@@ -31,7 +31,7 @@ from shelfsense.session import checkpointed, measured
 # A set's parity has a bit for each of 64 times this many classes of shingles: whether it holds an odd number of them.
 PARITY_WORDS = 16
 SETS = "id long, shingles array<long>, parity array<long>"
-TILE_ROWS = 2_000
+TILE_ROWS = 200
 
 
 def near_duplicate_groups(

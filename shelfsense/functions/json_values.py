@@ -6,7 +6,7 @@ and every digit of a large id written as 5000012717.0.
 
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
@@ -22,18 +22,16 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set(REPEATED_KEYS, "true")
 
 
-def parse_json(text: str) -> Column:
-    """A text column as a VARIANT; null unless it is exactly one JSON value.
+def with_parsed(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add `text` as a VARIANT column; null unless it is exactly one JSON value.
 
     Spark stops reading after the first complete value. So the text is parsed as the first element
     of an array, and counts only if the second is a mark that no text can know.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-    def if_whole(pair: Column) -> Column:
-        return F.when(field(pair, "$[1]", "string") == _END_MARK, field(pair, "$[0]"))
-
-    return F.transform(F.array(wrapped), if_whole)[0]
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    # Later filters can't be pushed below a generator, where they would parse the text again.
+    parsed = rows.withColumn(name, F.explode(F.array(pair)))
+    return parsed.withColumn(name, F.when(field(name, "$[1]", "string") == _END_MARK, field(name, "$[0]")))
 
 
 def field(value: Column | str, path: str, as_type: str = "variant") -> Column:

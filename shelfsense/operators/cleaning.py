@@ -26,11 +26,11 @@ def screen(activities: DataFrame) -> DataFrame:
     or 'no_referrer' (a view that came from nowhere). `named_products` is the text that names the
     products of a record that breaks none.
     """
-    is_parsed = isinstance(activities.schema["info"].dataType, VariantType)
-    payload = F.col("info") if is_parsed else json.parse_json("info")
     copied = [name for name in activities.columns if name != "info"]
-    # Through a generator the payload is parsed once; later filters can't be pushed below it.
-    parsed = activities.select(*copied, F.explode(F.array(payload)).alias("payload"))
+    if isinstance(activities.schema["info"].dataType, VariantType):
+        parsed = activities.withColumnRenamed("info", "payload")
+    else:
+        parsed = json.with_parsed(activities, F.col("info"), "payload")
 
     action = F.col("action")
     broken_rule = (
@@ -38,10 +38,9 @@ def screen(activities: DataFrame) -> DataFrame:
         .when(action.isNull() | ~action.isin(*ACTION_WEIGHTS), "other_action")
         .when((action == VIEW) & ~json.is_present(json.field("payload", "$.referrer")), "no_referrer")
     )
-    content_ids = json.field("payload", "$.content_ids")
-    named = F.when(
-        action.isin(*LIST_ACTIONS), F.when(json.is_scalar(content_ids), json.as_text(content_ids))
-    ).otherwise(json.as_text(json.field("payload", "$.id")))
+    listed, single = json.field("payload", "$.content_ids"), json.field("payload", "$.id")
+    parsed = parsed.withColumn("named", F.when(action.isin(*LIST_ACTIONS), listed).otherwise(single))
+    named = F.when(~action.isin(*LIST_ACTIONS) | json.is_scalar(F.col("named")), json.as_text(F.col("named")))
     # A bad payload names no product anyway, so its fields are counted only for readers of `rejection`.
     has_fields = F.size(F.col("payload").try_cast("map<string, variant>")) > 0
     return parsed.select(

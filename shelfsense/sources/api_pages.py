@@ -62,8 +62,7 @@ def parse(pages: DataFrame) -> DataFrame:
     if "document" in pages.columns:
         return pages
     is_answered, is_unreadable = F.col("status_code") == HTTP_OK, F.col("document").isNull()
-    # Later filters can't be pushed below a generator, where they would parse the body again.
-    parsed = pages.select("*", F.explode(F.array(F.when(is_answered, json.parse_json("body")))).alias("document"))
+    parsed = json.with_parsed(pages, F.when(is_answered, F.col("body")), "document")
     reason = F.when(is_answered, "invalid_json").otherwise("failed_request")
     return parsed.withColumns({"body": F.when(is_unreadable, F.col("body")), "reason": F.when(is_unreadable, reason)})
 

@@ -77,7 +77,7 @@ def near_duplicate_groups(
 
     divided = checkpointed(_in_divided_regions(surroundings, joined))
     unsettled = sets.join(broadcast_if_few(divided, totals["ids"]), "id")
-    overlooked = _confirmed(_possible_bridges(unsettled, least), sets, least)
+    overlooked = _confirmed(_possible_bridges(_probes(unsettled, least), least), sets, least)
     components = connected_components(copies.where(F.col("id") != F.col("other")).union(joined).union(overlooked))
     return signed.join(components, "id", "left").select(
         F.col("id").alias(id_column),
@@ -132,9 +132,9 @@ def _signatures(shingle_words: int, forest: Forest, rows: pa.RecordBatch) -> pa.
 
 def _sets(shingle_words: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     shingles, bounds = shingle_sets(rows["text"], shingle_words)
-    bits = 64 * PARITY_WORDS
-    counts = np.bincount(arrays.owners(bounds) * bits + (shingles % bits).astype(np.int64), minlength=len(rows) * bits)
-    parity = arrays.list_array(np.packbits(counts & 1).view(np.int64), np.arange(len(rows) + 1) * PARITY_WORDS)
+    words, classes = np.zeros((len(rows), PARITY_WORDS), np.uint64), (shingles >> 6) % PARITY_WORDS
+    np.bitwise_xor.at(words, (arrays.owners(bounds), classes), np.uint64(1) << (shingles & 63))
+    parity = arrays.list_array(words.ravel().view(np.int64), np.arange(len(rows) + 1) * PARITY_WORDS)
     sets = arrays.list_array(shingles.view(np.int64), bounds)
     return pa.record_batch({"id": rows["id"], "shingles": sets, "parity": parity})
 
@@ -146,7 +146,11 @@ def _suffices(common: Column, size: Column, other_size: Column, least: Fraction)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Those pairs (`id`, `other`) whose full sets are similar enough."""
+    """Those pairs (`id`, `other`) whose full sets are similar enough.
+
+    The centre of a crowd is in many pairs. Both joins have plain shuffles on either side, which
+    adaptive execution splits at such a key.
+    """
     ordered = pairs.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"))
     compared = (
         ordered.where(F.col("id") != F.col("other"))
@@ -170,25 +174,22 @@ def _in_divided_regions(surroundings: DataFrame, components: DataFrame) -> DataF
     return divided.join_to(members, "left_semi").select("id", "component").distinct()
 
 
-def _possible_bridges(members: DataFrame, least: Fraction) -> DataFrame:
-    """Pairs (`id`, `other`) that include every similar pair of `members` from different components.
+def _probes(members: DataFrame, least: Fraction) -> DataFrame:
+    """The few shingles under which each member has to be compared with those of other components.
 
     Order all shingles by how many members hold them. Two sets can have no more in common than
-    either has from their rarest common shingle on: its `room` there. So a set needs to be looked up
-    only under its few rarest shingles, and only among sets of the sizes for which that room would
-    suffice. Under each shingle, the leading component waits to be found by the others, so that its
-    members never meet each other. Those that do meet differ in at least as many shingles as their
-    parities do in bits, which dismisses nearly all that aren't similar.
+    either has from their rarest common shingle on: its `room` there. So only a set's rarest shingles
+    can be that of a similar pair. Each probe also gets its shingle's `leader`, the component that has
+    most of its probes, and the `sizes` of all their sets.
     """
     sized = members.withColumn("size", F.size("shingles"))
     postings = sized.select("id", "component", "size", F.explode("shingles").alias("shingle"))
     bridging = per_key(postings, "shingle", F.col("bridges"), bridges=_several_components(), holders=F.count("*"))
-    room, size, other_size = F.col("room"), F.col("size"), F.col("other_size")
     commonest_first = Window.partitionBy("id", "size").orderBy(F.desc("holders"), "shingle")
     probes = checkpointed(
         bridging.join_to(postings)
         .select("shingle", "id", "component", "size", F.dense_rank().over(commonest_first).alias("room"))
-        .where(_suffices(room, size, room, least))
+        .where(_suffices(F.col("room"), F.col("size"), F.col("room"), least))
     )
     cells = probes.groupBy("shingle", "size", "component").count()
     by_shingle = cells.groupBy("shingle").agg(
@@ -198,12 +199,21 @@ def _possible_bridges(members: DataFrame, least: Fraction) -> DataFrame:
         _several_components().alias("bridges"),
     )
     contested = counted_lookup(by_shingle.where("bridges"), "shingle").join_to(probes)
-    contested = checkpointed(contested.join(sized.select("id", "size", "parity"), ["id", "size"]))
+    return checkpointed(contested.join(sized.select("id", "size", "parity"), ["id", "size"]))
+
 
+def _possible_bridges(probes: DataFrame, least: Fraction) -> DataFrame:
+    """Pairs (`id`, `other`) that include every similar pair from different components.
+
+    A probe looks only among the sizes for which its room would suffice. The leader's probes wait to
+    be found by the others, so they never meet each other. Sets that do meet differ in at least as
+    many shingles as their parities do in bits, which dismisses nearly all that aren't similar.
+    """
+    room, size, other_size = F.col("room"), F.col("size"), F.col("other_size")
     columns = ["shingle", "id", "component", "size", "room", "parity"]
     fitting_sizes = F.explode(F.filter("sizes", lambda other: _suffices(F.least(room, other), size, other, least)))
-    seekers = contested.where("component <> leader").select(*columns, fitting_sizes.alias("other_size"))
-    partners = contested.select(columns).toDF("shingle", "other", *(f"other_{name}" for name in columns[2:]))
+    seekers = probes.where("component <> leader").select(*columns, fitting_sizes.alias("other_size"))
+    partners = probes.select(columns).toDF("shingle", "other", *(f"other_{name}" for name in columns[2:]))
     sides = {"left_id": ["id"], "right_id": ["other"], "left_rows": TILE_ROWS, "right_rows": TILE_ROWS}
     tiles = tile_groups(seekers, partners, ["shingle", "other_size"], **sides)
 

@@ -62,6 +62,25 @@ def test_links_that_the_neighbours_miss_are_found_without_any_broadcast(spark, l
     assert by_id(near_duplicate_groups(corpus(spark, texts), 3, 0.85)) == compare_all_pairs(texts, 3, 0.85)
 
 
+@pytest.mark.parametrize("with_original", [True, False])
+def test_a_crowd_of_near_copies_takes_a_few_comparisons_each(spark, monkeypatch, with_original):
+    def variant(seed):
+        words, rng = prose(0, 150).split(), random.Random(seed)
+        for at in rng.sample(range(150), 1 + seed % 8):
+            words[at] = prose(rng.random(), 1)
+        return " ".join(words)
+
+    def counted(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, *others)
+
+    confirmed, compared = near_dedup._confirmed, []
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    texts = [*map(variant, range(800)), *[prose(0, 150)] * 50 * with_original]
+    assert by_id(near_duplicate_groups(corpus(spark, texts), 3, 0.85)) == compare_all_pairs(texts, 3, 0.85)
+    assert sum(compared) < 10 * len(texts), compared
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     def first(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))

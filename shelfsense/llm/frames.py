@@ -48,6 +48,8 @@ def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, side="right")) - 1)
         yield slice(start, stop)
         start = stop
+    # A worker outlives its task, and NumPy can't reuse the memory that Arrow's allocator holds back.
+    pa.default_memory_pool().release_unused()
 
 
 def chunked_udf(

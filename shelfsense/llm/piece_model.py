@@ -2,7 +2,7 @@
 
 import math
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -102,7 +102,7 @@ class Merges:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """What encoding and decoding need of a model. All arrays are indexed by piece id."""
+    """What encoding and decoding need of a model. The first three arrays are indexed by piece id."""
 
     surfaces: pa.BinaryArray  # the bytes that a piece decodes to
     kinds: np.ndarray
@@ -110,7 +110,7 @@ class PieceModel:
     fallback: np.ndarray  # by byte value: its byte piece, or the unknown piece
     unknown: int
     dummy_prefix: bool  # whether a space is put before each text
-    within_words: bool  # whether no piece reaches from a word into the space after it
+    seams: np.ndarray  # by two bytes as a little-endian number: whether no piece or character passes between them
     merges: Merges | None  # None for a unigram model
 
     @classmethod
@@ -157,11 +157,19 @@ class PieceModel:
             fallback=fallback,
             unknown=unknown,
             dummy_prefix=bool(normalizer.get(DUMMY_PREFIX, True)),
-            within_words=not any(" " in text.lstrip(" ") for text in ids),
+            seams=_seams(ids),
             merges=Merges.of(ids, scores) if trainer.get(MODEL_TYPE) == BPE else None,
         )
 
 
+def _seams(pieces: Iterable[str]) -> np.ndarray:
+    seams = np.ones((256, 256), bool)
+    seams[0x80:0xC0] = False
+    for first, second in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        seams[second, first] = False
+    return seams.ravel()
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:
     """The numbers and values of a protocol buffer's fields."""
     at = 0

@@ -1,13 +1,16 @@
 """SentencePiece encoding by suffix-array matching, and decoding. Neither shuffles anything.
 
-The distinct words of a batch of texts are concatenated and indexed by a suffix array. A binary
-search for every piece of the vocabulary gives the range of its occurrences, each of which is an
-edge of the segmentation lattice. The edges are sorted by position and relaxed, all words side by
-side. For a unigram model an edge wins by its path's score. For a BPE model, whose scores are only
+A batch of texts is cut into words, wherever no piece can pass. The distinct words are concatenated
+and indexed by a suffix array. A binary search for every piece of the vocabulary gives the range of
+its occurrences, each of which is an edge of the segmentation lattice. The edges are sorted by
+position and relaxed, all words side by side.
+
+For a unigram model an edge wins by its path's score. For a BPE model, whose scores are only
 merge ranks, it wins if the merges let it follow the piece that ends where it starts; exactly one
 edge into each position does, and the path is the one that greedy merging finds.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -23,12 +26,14 @@ from shelfsense.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, PieceModel
 from shelfsense.llm.suffix_array import SuffixArray
 
 # The more text a batch has, the fewer of its words are distinct; the lattice is built for this much of those.
-BATCH_BYTES = 8 << 20
-LATTICE_BYTES = 1 << 19
+BATCH_BYTES = 2 << 20
+LATTICE_BYTES = 1 << 18
 
 SPACE = ord(" ")
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
+Steps = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def encode(documents: DataFrame, model: PieceModel, *, text_column: str = "text", verify: bool = False) -> DataFrame:
     """Add `token_ids` and `n_tokens`. An empty or null text has no tokens.
@@ -59,15 +64,18 @@ def encode_batch(model: PieceModel, texts: pa.Array) -> pa.ListArray:
         texts = pc.binary_join_element_wise("", texts, pc.if_else(pc.equal(texts, ""), "", " "))
     data, text_bounds = arrays.byte_rows(texts)
     cuts = np.zeros(len(data) + 1, bool)
-    if model.within_words:
-        cuts[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
+    cuts[1:-1] = model.seams[data[1:].astype(np.uint16) << 8 | data[:-1]]
     cuts[text_bounds] = True
     word_bounds = np.flatnonzero(cuts)
     words = arrays.binary_array(data, word_bounds).dictionary_encode()
 
     parts = [_segment(model, words.dictionary[part]) for part in chunks(words.dictionary, LATTICE_BYTES)]
     by_word = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(words.indices)
-    return arrays.list_array(by_word.values, by_word.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)])
+    ids, bounds = by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
+    # A stretch of unknown bytes is one unknown piece.
+    unknown = np.flatnonzero(ids == model.unknown)
+    surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
+    return arrays.list_array(np.delete(ids, surplus), bounds - np.searchsorted(surplus, bounds))
 
 
 def decode_batch(model: PieceModel, id_lists: pa.ListArray) -> pa.StringArray:
@@ -132,14 +140,11 @@ def _segment(model: PieceModel, words: pa.Array) -> pa.ListArray:
         ends_piece[cursors] = True
         cursors -= lengths[last_pieces[cursors]]
         cursors = cursors[~begins_run[cursors]]
-    # A stretch of unknown bytes is one unknown piece.
-    goes_on = np.append((last_pieces[:-1] == model.unknown) & (last_pieces[1:] == model.unknown), False)
-    goes_on[bounds] = False
-    ends = np.flatnonzero(ends_piece & ~goes_on)
+    ends = np.flatnonzero(ends_piece)
     return arrays.list_array(last_pieces[ends], np.searchsorted(ends, bounds, side="right"))
 
 
-def _by_offset(starts: np.ndarray, pieces: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def _by_offset(starts: np.ndarray, pieces: np.ndarray, offsets: np.ndarray) -> Steps:
     """The edges sorted by how far into their run they start: starts and pieces for each such offset."""
     places = np.argsort(offsets.astype(np.min_scalar_type(offsets.max())), kind="stable")
     ranks = np.empty_like(places)
@@ -147,12 +152,10 @@ def _by_offset(starts: np.ndarray, pieces: np.ndarray, offsets: np.ndarray) -> l
     edges = np.sort(ranks[starts] << 32 | pieces)
     starts, pieces = places[edges >> 32], edges & 0xFFFFFFFF
     cuts = np.append(np.flatnonzero(arrays.run_starts(offsets[starts])), len(edges))
-    return [(starts[low:high], pieces[low:high]) for low, high in pairwise(cuts.tolist())]
+    return ((starts[low:high], pieces[low:high]) for low, high in pairwise(cuts))
 
 
-def _relax(
-    model: PieceModel, steps: list[tuple[np.ndarray, np.ndarray]], lengths: np.ndarray, last_pieces: np.ndarray
-) -> None:
+def _relax(model: PieceModel, steps: Steps, lengths: np.ndarray, last_pieces: np.ndarray) -> None:
     """Note at each position the last piece of the best path to it. The edges of a step end apart."""
     best = np.full(len(last_pieces), -np.inf)
     for step, (starts, pieces) in enumerate(steps):

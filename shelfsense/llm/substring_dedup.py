@@ -232,8 +232,8 @@ def _without_spans(words: Words, starts: np.ndarray, ends: np.ndarray, span_boun
     text_ends = words.text_bounds[1:] - 1
     first = words.starts[starts]
     sizes = np.minimum(np.append(words.starts, len(words.data))[ends], text_ends[arrays.owners(span_bounds)]) - first
-    keep = np.ones(len(words.data), bool)
+    stretches = np.diff(np.column_stack([first, first + sizes]).ravel(), prepend=0, append=len(words.data))
+    keep = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     keep[text_ends] = False
-    keep[arrays.ranges(first, sizes)] = False
     lengths = np.diff(words.text_bounds) - 1 - arrays.row_sums(sizes, span_bounds)
     return arrays.string_array(words.data[keep], arrays.bounds_of(lengths))

@@ -33,11 +33,12 @@ def read_pages(spark: SparkSession, path: str, schema: str) -> DataFrame:
     name = F.col("_metadata.file_name")
     number = F.regexp_extract(name, r"([0-9]+)\.json\z", 1).try_cast("bigint")
     unnumbered = F.raise_error(F.concat(F.lit("a page's file name must end in its number: "), name))
-    pages = spark.read.text(path, wholetext=True).select(
+    # Unlike the text reader, this one doesn't open a file whose content isn't asked for.
+    pages = spark.read.load(path, "binaryFile").select(
         F.coalesce(number, unnumbered).alias("page_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.lit(HTTP_OK).alias("status_code"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )
     return pages.to(StructType.fromDDL(schema))
 

@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.icu.caseMappings.enabled": "false",
     REPEATED_KEYS: "true",
+    # A job runs many short queries, which would otherwise compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE_MARK = "▁"
 
@@ -113,6 +114,16 @@ class PieceModel:
     seams: np.ndarray  # by two bytes as a little-endian number: whether no piece or character passes between them
     merges: Merges | None  # None for a unigram model
 
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """How many bytes of a text each piece covers."""
+        return np.where(self.kinds == NORMAL, pc.binary_length(self.surfaces), 1)
+
+    def may_follow(self, left: int, right: int) -> bool:
+        """Whether a BPE model can give these two pieces in a row. Byte and unknown pieces never merge."""
+        pair = np.array([left, right])
+        return bool((self.kinds[pair] != NORMAL).any() or self.merges.stay_apart(pair[:1], pair[1:])[0])
+
     @classmethod
     def load(cls, path: str) -> "PieceModel":
         """Read a model file. Only the submitting machine needs it; the tables travel with the tasks."""

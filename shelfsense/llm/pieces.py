@@ -11,7 +11,7 @@ edge into each position does, and the path is the one that greedy merging finds.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +28,9 @@ from shelfsense.llm.suffix_array import SuffixArray
 # The more text a batch has, the fewer of its words are distinct; the lattice is built for this much of those.
 BATCH_BYTES = 2 << 20
 LATTICE_BYTES = 1 << 18
+# Relaxing takes a step for each byte of the longest word, so longer words than this are encoded in windows.
+LONG_WORD_BYTES = 1 << 14
+WINDOW_BYTES = 1 << 10
 
 SPACE = ord(" ")
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -67,10 +70,8 @@ def encode_batch(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     cuts[1:-1] = model.seams[data[1:].astype(np.uint16) << 8 | data[:-1]]
     cuts[text_bounds] = True
     word_bounds = np.flatnonzero(cuts)
-    words = arrays.binary_array(data, word_bounds).dictionary_encode()
 
-    parts = [_segment(model, words.dictionary[part]) for part in chunks(words.dictionary, LATTICE_BYTES)]
-    by_word = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(words.indices)
+    by_word = _segment_all(model, arrays.binary_array(data, word_bounds))
     ids, bounds = by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
     # A stretch of unknown bytes is one unknown piece.
     unknown = np.flatnonzero(ids == model.unknown)
@@ -114,12 +115,60 @@ def _decoded(model: PieceModel, id_lists: pa.ListArray) -> pa.StructArray:
     return arrays.struct_array(decoded_text=decode_batch(model, id_lists))
 
 
+def _segment_all(model: PieceModel, words: pa.Array) -> pa.ListArray:
+    """The ids of each word. Equal words are worked on once."""
+    encoded = words.dictionary_encode()
+    is_long = (pc.binary_length(encoded.dictionary).to_numpy() > LONG_WORD_BYTES) & (model.merges is not None)
+    short = encoded.dictionary.filter(~is_long)
+    parts = [_segment(model, short[part]) for part in chunks(short, LATTICE_BYTES)]
+    parts += [_segment_long(model, word) for word in encoded.dictionary.filter(is_long).to_pylist()]
+    places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+    return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(places[encoded.indices.to_numpy()])
+
+
+def _segment_long(model: PieceModel, word: bytes) -> pa.ListArray:
+    """The BPE ids of one long word, stitched together from the middles of windows that overlap by half.
+
+    The result is exact, since a seam stands only if the merges allow its two pieces in a row. If a
+    window has no piece that starts at the seam, as in a repeating text, a new one begins there.
+    If the merges forbid a seam, the stretch before it is encoded again in windows twice as long.
+    """
+    size, step = WINDOW_BYTES, WINDOW_BYTES // 2
+    overlapping = _segment_all(model, pa.array([_window(word, at, size) for at in range(0, len(word), step)]))
+    on_its_own = lru_cache(maxsize=256)(lambda window: _segment(model, pa.array([window])).values.to_numpy())
+
+    stretches, start = [], 0
+    while start < len(word):
+        number = max(0, (start - step // 2) // step)
+        ids = overlapping[number].values.to_numpy()
+        bounds = number * step + arrays.bounds_of(model.lengths[ids])
+        if size > WINDOW_BYTES or start not in bounds:
+            ids = on_its_own(_window(word, start, size))
+            bounds = start + arrays.bounds_of(model.lengths[ids])
+        first, last = np.searchsorted(bounds, [start, min(bounds[0] + size * 3 // 4, bounds[-1])])
+        if stretches and not model.may_follow(stretches[-1][-1], ids[first]):
+            start -= int(model.lengths[stretches.pop()].sum())
+            size *= 2
+        else:
+            stretches.append(ids[first:last])
+            start = int(bounds[last])
+    ids = np.concatenate(stretches)
+    return arrays.list_array(ids, np.array([0, len(ids)]))
+
+
+def _window(word: bytes, start: int, size: int) -> bytes:
+    """`size` bytes of a word, and the rest of the character in which they end."""
+    end = start + size
+    while end < len(word) and word[end] & 0xC0 == 0x80:
+        end += 1
+    return word[start:end]
+
+
 def _segment(model: PieceModel, words: pa.Array) -> pa.ListArray:
-    """The ids of each word."""
+    """The ids of each word, from one lattice over them all."""
     data, bounds = arrays.byte_rows(words)
-    normal = model.kinds == NORMAL
-    lengths = np.where(normal, pc.binary_length(model.surfaces), 1)
-    searched = np.flatnonzero(model.merges.reachable if model.merges else normal).astype(np.int32)
+    lengths = model.lengths
+    searched = np.flatnonzero(model.merges.reachable if model.merges else model.kinds == NORMAL).astype(np.int32)
     index = SuffixArray(data, bounds, lengths.max())
     starts, found = index.occurrences(*arrays.byte_rows(model.surfaces.take(searched)))
     pieces = searched[found]

@@ -1,4 +1,5 @@
 import random
+import string
 import struct
 from itertools import product
 from pathlib import Path
@@ -61,6 +62,44 @@ def test_vocabularies_with_ties_unreachable_pieces_and_inner_spaces(model_type,
     assert pieces.encode_batch(PieceModel.parse(serialized), pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("unit", ["x", " ", "-", "ha", "éa", "ааб"])
+def test_a_long_unbroken_run_needs_only_small_lattices(model, library, monkeypatch, unit):
+    def measured_segment(model, words):
+        sizes.append(sum(map(len, words.to_pylist())))
+        return segment(model, words)
+
+    segment, sizes = pieces._segment, []
+    monkeypatch.setattr(pieces, "_segment", measured_segment)
+    texts = [unit * 100_001, f"before {unit * 70_000} after", "short"]
+    assert pieces.encode_batch(model, pa.array(texts)).to_pylist() == library.encode(texts)
+    assert sum(sizes) < 40 * pieces.WINDOW_BYTES
+
+
+@pytest.fixture
+def tiny_windows(monkeypatch):
+    monkeypatch.setattr(pieces, "WINDOW_BYTES", 16)
+    monkeypatch.setattr(pieces, "LONG_WORD_BYTES", 20)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_stitched_windows_give_the_ids_of_the_whole_word(tiny_windows, seed):
+    rng = random.Random(seed)
+    longer = ["".join(letters) for size in (2, 3, 4) for letters in product("abé", repeat=size) if rng.random() < 0.9]
+    serialized = made_up_model({piece: -rng.randrange(1, 9) for piece in [*"abé▁", *longer]}, BPE)
+    texts = ["".join(rng.choices("abéè", [9, 3, 3, 0.3], k=rng.randrange(200))) for _ in range(60)]
+    expected = SentencePieceProcessor(model_proto=serialized).encode(texts)
+    assert pieces.encode_batch(PieceModel.parse(serialized), pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("length", range(58, 63))
+def test_the_end_of_a_long_word_can_decide_its_first_piece(tiny_windows, length):
+    letters = string.ascii_letters + string.digits
+    later_pairs_first = {letters[at : at + 2]: at - 100 for at in range(len(letters) - 1)}
+    serialized = made_up_model(dict.fromkeys(letters + "▁", -200) | later_pairs_first, BPE)
+    expected = SentencePieceProcessor(model_proto=serialized).encode([letters[:length]])
+    assert pieces.encode_batch(PieceModel.parse(serialized), pa.array([letters[:length]])).to_pylist() == expected
+
+
 def test_any_ids_are_decoded_as_the_library_does(model, library):
     rng = random.Random(1)
     lists = [rng.choices([0, 1, 2, 35, 28705, *range(130, 300, 3)], k=rng.randrange(6)) for _ in range(2000)]

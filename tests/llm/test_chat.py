@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfsense.llm.chat_layouts import Turn, canonical_turns, field_paths
+from shelfsense.llm.chat_rows import gather_turns
 from shelfsense.llm.chat_template import ChatTemplate
 from tests.llm.texts import ODD_TEXTS, VERY_LONG_TEXT, by_id
 
@@ -86,6 +87,22 @@ def test_any_turns_come_back_and_forge_no_control_string(spark):
         assert not any(control in row.formatted for control in template.reserved)
 
 
+@pytest.mark.parametrize("conv_id", [7, None])
+def test_a_long_conversation_is_cut_into_bounded_parts_whatever_its_turn_numbers(spark, large_tables, conv_id):
+    numbers = [*range(-50, 150), *[150] * 200, *[None] * 200]
+    rows = [(conv_id, turn, "user", f"{at:03}", "mine") for at, turn in enumerate(numbers)]
+    rows += [(1, None, "user", "last", ""), (1, 2, None, None, ""), (1, 2, None, None, ""), (1, 1, "user", "Hi", "")]
+    random.Random(0).shuffle(rows)
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, part string")
+    parts = sorted(gather_turns(table, 16).collect(), key=lambda row: row.part)
+
+    assert [row for row in parts if row.is_whole] == [(1, 0, True, [PAIR[0], ("", ""), ("", ""), ("user", "last")])]
+    cut = [row for row in parts if not row.is_whole]
+    assert {row.conv_id for row in cut} == {conv_id} and max(len(row.turns) for row in cut) == 16
+    assert [turn.text for row in cut for turn in row.turns] == [f"{at:03}" for at in range(len(numbers))]
+    assert gather_turns(table.limit(0)).collect() == []
+
+
 def test_null_turns_and_empty_tables(spark):
     assert ChatTemplate().format(conversations(spark, [None])).collect() == [(0, None, None, None)]
     assert ChatTemplate().format(canonical_turns(records(spark, []))).collect() == []

@@ -34,9 +34,19 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
+def position_of(rows: DataFrame, name: str | None) -> int | None:
+    """Which column has this name, if any. As in Spark, case matters only between two that differ in it."""
+    if name in rows.columns:
+        return rows.columns.index(name)
+    return next((at for at, own in enumerate(rows.columns) if name and own.lower() == name.lower()), None)
+
+
 def neutral_names(rows: DataFrame, text_column: str) -> DataFrame:
     """The same columns under names that no result column has: `text`, and numbers for the others."""
-    return rows.toDF(*("text" if name == text_column else f"other_{at}" for at, name in enumerate(rows.columns)))
+    text_at = position_of(rows, text_column)
+    if text_at is None:
+        raise ValueError(f"there is no column {text_column} among {rows.columns}")
+    return rows.toDF(*("text" if at == text_at else f"other_{at}" for at in range(len(rows.columns))))
 
 
 def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:

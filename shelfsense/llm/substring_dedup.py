@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfsense.llm import arrays
-from shelfsense.llm.frames import chunks, column, each_row, neutral_names
+from shelfsense.llm.frames import chunks, column, each_row, neutral_names, position_of
 from shelfsense.llm.words import Words, sequence_hashes, split_words
 from shelfsense.session import measured, parallelism
 
@@ -97,8 +97,8 @@ def without_repeats(
     rows = neutral_names(documents, text_column)
     was_cut = F.col("n_removed") > 0
     kept = remove_repeats(rows, window).where(~was_cut | (F.col("n_removed") < F.col("n_words")))
-    if length_column in documents.columns:
-        length = rows.schema[documents.columns.index(length_column)]
+    if (length_at := position_of(documents, length_column)) is not None:
+        length = rows.schema[length_at]
         new_length = F.when(was_cut, F.length("text").cast(length.dataType)).otherwise(F.col(length.name))
         kept = kept.withColumn(length.name, new_length)
     return kept.select(rows.columns).toDF(*documents.columns)

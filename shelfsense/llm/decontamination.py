@@ -96,7 +96,11 @@ def _hits_by_digest(texts: DataFrame, shard: "_Shard") -> DataFrame:
 
 
 def _add_hits(found: DataFrame, digest: Column, further: DataFrame) -> DataFrame:
-    """Unite the hits in `found` with those of other shards, of which a text has one row each at most."""
+    """Unite the hits in `found` with those of other shards, of which a text has one row each at most.
+
+    The checkpoint gives the join a plain shuffle on either side, which adaptive execution can split
+    at a text with very many copies.
+    """
     names = found.columns
     rows = found.select(F.struct("*").alias("row"), digest.alias("digest"))
     gathered = further.groupBy("digest").agg(
@@ -105,7 +109,7 @@ def _add_hits(found: DataFrame, digest: Column, further: DataFrame) -> DataFrame
     spans = F.concat("row.hit_spans", F.coalesce("spans", F.array()))
     ids = F.array_union("row.item_ids", F.coalesce("ids", F.array()))
     row = F.col("row").withField("hit_spans", _united(spans)).withField("item_ids", F.sort_array(ids))
-    return rows.join(gathered, "digest", "left").select(row.alias("row")).select("row.*").toDF(*names)
+    return rows.join(checkpointed(gathered), "digest", "left").select(row.alias("row")).select("row.*").toDF(*names)
 
 
 def _united(spans: Column) -> Column:

@@ -67,3 +67,14 @@ def test_either_table_may_be_empty(spark):
     assert find_contamination(corpus(spark, []), benchmark(spark)).collect() == []
     (row,) = find_contamination(corpus(spark, ["some words"]), benchmark(spark, [])).collect()
     assert (row.n_words, row.item_ids, row.contaminated) == (2, [], False)
+
+
+def test_many_copies_of_a_text_are_shared_out_when_shards_are_united(spark, large_tables, conf):
+    conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    questions = [prose(seed, 12) for seed in range(4)]
+    copies = corpus(spark, [" and ".join(questions)] * 3000)
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = find_contamination(copies, items, shard_bytes=100)
+    assert [(row.n_hit, row.item_ids) for row in found.collect()] == [(48, ["0", "1", "2", "3"])] * 3000
+    assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,7 @@ from math import log2
 import numpy as np
 import pytest
 
+from shelfsense.functions import top_dots
 from shelfsense.functions.top_scores import best_in_rows
 from shelfsense.operators import evaluation, scoring, shortlists
 from shelfsense.operators.factors import FactorModel
@@ -45,6 +46,45 @@ def test_top_products_match_brute_force_however_they_are_tiled(spark, coarse, ti
     assert tuples(ranked) == brute_force_lists(*coarse, 5, excluded)
 
 
+def best_of_shard(users, products, size, excluded=()):
+    pairs = np.array([(int(user[1:]), product) for user, product in excluded], int).reshape(-1, 2)
+    found, scores = top_dots.Shard(products).best(users, size, tuple(pairs.T), np.full(len(users), -np.inf))
+    return [(f"u{u:04d}", place + 1, p, scores[u, place]) for (u, place), p in np.ndenumerate(found) if p >= 0]
+
+
+def test_products_too_short_for_any_list_are_never_scored(monkeypatch):
+    def offer_and_count(shard, lists, users, run, *others):
+        scored.append(len(users) * len(run))
+        offer(shard, lists, users, run, *others)
+
+    rng, offer, scored = np.random.default_rng(12), top_dots.Shard._offer_run, []
+    monkeypatch.setattr(top_dots.Shard, "_offer_run", offer_and_count)
+    users = rng.integers(-64, 64, (60, 8)) / 128
+    products = rng.integers(-64, 64, (20_000, 8)) / 2.0 ** rng.integers(0, 12, (20_000, 1))
+    users[0] = 0
+    assert best_of_shard(users, products, 10) == brute_force_lists(users, products, 10)
+    assert sum(scored) < len(users) * len(products) / 8
+
+
+@pytest.mark.parametrize("run_products", [3, 40])
+def test_ties_and_scores_that_single_precision_cannot_tell_apart(coarse, monkeypatch, run_products):
+    monkeypatch.setattr(top_dots, "RUN_PRODUCTS", run_products)
+    users, products = coarse
+    excluded = {("u0001", p) for p in range(148)} | {(f"u{u:04d}", p) for u in range(9) for p in range(0, 150, u + 2)}
+    nudged = products + np.random.default_rng(13).integers(0, 4, products.shape) * 2.0**-40
+    for vectors in (products, nudged, nudged * 2.0**-200, -np.abs(products), 0 * products):
+        assert best_of_shard(users, vectors, 5, excluded) == brute_force_lists(users, vectors, 5, excluded)
+
+
+def test_many_shards_send_hardly_more_rows_to_be_merged_than_the_lists_hold(spark, monkeypatch):
+    rng = np.random.default_rng(14)
+    users = rng.integers(1, 64, (30, 4)) / 128
+    products = rng.integers(1, 64, (300, 4)) / 2.0 ** rng.integers(0, 12, (300, 1))
+    model = factor_model(spark, users, products)
+    monkeypatch.setattr(scoring, "merge_lists", lambda ranked, _: ranked)
+    assert 30 * 5 <= scoring.top_products(model.users, model.products, 5, tile_values=200).count() < 2 * 30 * 5
+
+
 def test_best_scores_among_a_mass_of_ties():
     scores = np.random.default_rng(3).choice([-np.inf, 0.0, 1.0, 2.0], (30, 900), p=[0.3, 0.695, 0.004, 0.001])
     scores[0], scores[1] = 0, -np.inf

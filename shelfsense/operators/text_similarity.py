@@ -1,19 +1,23 @@
 """Products that go together by their wording, which needs no interactions and so suits new ones.
 
 The search is exact, yet a large category isn't compared pair by pair. It is cut into shelves of
-similar texts, and each product's list within its shelf sets a bar. A second pass joins the products
-on their words, rarest first. From a common word on, two products can't gain more than the lengths
+similar texts, and each product's list within its shelf sets a bar. A second pass matches the products
+by their words, rarest first. From a common word on, two products can't gain more than the lengths
 of what remains of their vectors allow, so most words of both, and most pairs, are dismissed
-without being scored (prefix filtering; Bayardo, Ma and Srikant, 2007).
+without being scored (prefix filtering; Bayardo, Ma and Srikant, 2007). Both passes work on tiles of
+a category, and only each product's best matches leave a tile, so Spark never shuffles the pairs.
 """
 
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsense.functions.top_scores import best_in_rows
-from shelfsense.functions.vectors import dot, flattened
+from shelfsense.functions.vectors import dot, flattened, ranges
 from shelfsense.operators import catalog
 from shelfsense.operators.joins import Lookup
 from shelfsense.operators.ranking import top_per_key
@@ -26,6 +30,10 @@ SHELF_ROWS = 250
 TILE_ROWS = 1_000
 TERMS_PER_PASS = 2_048
 
+# The second pass holds only a batch of pairs at a time, so each side of its tiles is this many times as long.
+WIDER_TILES = 8
+BATCH_PAIRS = 2**18
+
 # Similarities are rounded, so that equal texts tie in whatever order their terms were summed.
 DECIMALS = 9
 
@@ -104,54 +112,86 @@ def _match_across_shelves(
     """Every match that could displace one of the `ranked` ones."""
     bars = ranked.where(F.col("rank") == size).select("product_id", "similarity").toDF("id", "bar")
     products = checkpointed(products.join(bars, "id", "left").fillna({"bar": 0.0}))
-    others = candidates.select("id", F.map_from_arrays("terms", "weights"), "length")
-    compared = (
-        _contenders(products, candidates, tile_rows)
-        .join(products, "id")
-        .join(others.toDF("other", "other_weights", "other_length"), "other")
-        .withColumn("aligned", F.transform("terms", lambda term: F.coalesce(F.col("other_weights")[term], F.lit(0.0))))
-    )
-    cosine = F.round(dot("weights", "aligned") / F.col("length") / F.col("other_length"), DECIMALS)
     # With a bar of 0 there is no need to share a word, and the smallest ids fill the list.
     fillers = _first_ids(candidates, ["category"], size).groupBy("category").agg(F.collect_list("id").alias("fillers"))
     filled = Lookup(fillers, "category").join_to(products.where(F.col("bar") == 0).select("id", "category"))
     fallback = filled.select("id", "category", F.explode("fillers").alias("other"), F.lit(0.0))
-    return compared.select("id", "category", "other", cosine).union(fallback.where(F.col("id") != F.col("other")))
-
-
-def _contenders(products: DataFrame, candidates: DataFrame, tile_rows: int) -> DataFrame:
-    """Pairs `(id, other)` that share a word and whose cosine may reach the product's `bar`."""
-    keys, bar = ["category", "term"], F.col("bar") - 10**-DECIMALS
-    remaining = F.hypot("weight", "rest")
-    probes = checkpointed(_postings(products, "bar").where(remaining >= bar))
-    demands = probes.groupBy(keys).agg(F.min(bar / remaining).alias("needed"), F.count("*").alias("probes"))
-    offered = Lookup(demands, *keys, frequency="probes").join_to(_postings(candidates))
-    partners = offered.where(remaining >= F.col("needed")).select(*keys, "id", "weight", "rest")
-    partners = partners.toDF(*keys, "other", "other_weight", "other_rest")
-
-    sizes = {"left_rows": tile_rows, "right_rows": tile_rows}
-    tiles = tile_groups(probes, partners, keys, left_id=["id"], right_id=["other"], **sizes)
-    gained, possible = F.col("weight") * F.col("other_weight"), F.col("rest") * F.col("other_rest")
-    met = tiles.left.join(tiles.right.hint("merge"), tiles.keys)
-    return (
-        met.where((F.col("id") != F.col("other")) & (gained + possible >= bar))
-        .groupBy("id", "other", "bar")
-        .agg((F.sum(gained) + F.min(possible)).alias("at_most"))
-        .where(F.col("at_most") >= bar)
-        .select("id", "other")
-    )
+    return _contenders(products, candidates, size, tile_rows).union(fallback.where(F.col("id") != F.col("other")))
+
+
+def _contenders(products: DataFrame, candidates: DataFrame, size: int, tile_rows: int) -> DataFrame:
+    """Of the candidates that share a word with a product and reach its `bar`, the best in every tile."""
+    columns, rows = ["category", "id", "terms", "weights", "length"], WIDER_TILES * tile_rows
+    sides = products.select(*columns, "bar"), candidates.select(columns)
+    tiles = tile_groups(*sides, ["category"], left_id=["id"], right_id=["id"], left_rows=rows, right_rows=rows)
 
+    def search(product_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
+        return _search_tile(product_rows, candidate_rows.sort_by("id"), size)
 
-def _postings(products: DataFrame, *carried: str) -> DataFrame:
-    """A row for each term, with its `weight` in the unit vector and the length of the `rest` after it."""
+    return tiles.cogroup().applyInArrow(search, MATCHES)
 
-    def posting(weight: Column, place: Column) -> Column:
-        later = F.slice("weights", place + 2, F.size("weights"))
-        rest = F.sqrt(F.aggregate(later, F.lit(0.0), lambda total, value: total + value * value))
-        scaled = ((value / F.col("length")).alias(name) for name, value in (("weight", weight), ("rest", rest)))
-        return F.struct(F.get("terms", place).alias("term"), *scaled)
 
-    return products.select("id", "category", *carried, F.inline(F.transform("weights", posting)))
+class _Postings(NamedTuple):
+    """Each term of each product in turn, with its weight in the unit vector and the length of the rest after it."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    rests: np.ndarray
+    bounds: np.ndarray
+
+
+def _postings(products: pa.Table, vocabulary: np.ndarray) -> _Postings:
+    (terms, rows), (weights, _) = flattened(products["terms"]), flattened(products["weights"])
+    weights, bounds = weights / products["length"].to_numpy()[rows], rows.searchsorted(np.arange(len(products) + 1))
+    # Whole numbers, rounded up, leave a running sum no error that could make a rest look too short.
+    squares = np.cumsum(np.ceil(weights**2 * 2**32).astype(np.int64))
+    rests = np.sqrt((squares[bounds[rows + 1] - 1] - squares) / 2**32)
+    return _Postings(rows, vocabulary.searchsorted(terms), weights, rests, bounds)
+
+
+def _search_tile(products: pa.Table, candidates: pa.Table, size: int) -> pa.Table:
+    ids, candidate_ids, bars = products["id"].to_numpy(), candidates["id"].to_numpy(), products["bar"].to_numpy()
+    vocabulary = np.union1d(flattened(products["terms"])[0], flattened(candidates["terms"])[0])
+    own, others, width = _postings(products, vocabulary), _postings(candidates, vocabulary), len(candidates)
+    by_term, holders = np.argsort(others.terms, kind="stable"), np.bincount(others.terms, minlength=len(vocabulary))
+    starts, needed = np.cumsum(holders) - holders, bars - 10**-DECIMALS
+    partners = holders[own.terms] * (np.hypot(own.weights, own.rests) >= needed[own.rows])
+    batches = np.cumsum(width + np.bincount(own.rows, partners, len(products))) // BATCH_PAIRS
+
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for first, end in pairwise([*np.unique(batches, return_index=True)[1], len(products)] if width else []):
+        probes = np.arange(own.bounds[first], own.bounds[end])
+        left, right = np.repeat(probes, partners[probes]), by_term[ranges(starts[own.terms[probes]], partners[probes])]
+        gained, possible = own.weights[left] * others.weights[right], own.rests[left] * others.rests[right]
+        met = np.flatnonzero(gained + possible >= needed[own.rows[left]])
+        cells = (own.rows[left[met]] - first) * width + others.rows[right[met]]
+        scores = np.full((end - first, width), -np.inf)
+        at_most = np.full(scores.size, -np.inf)
+        at_most[cells] = possible[met]
+        np.minimum.at(at_most, cells, possible[met])
+        np.add.at(at_most, cells, gained[met])
+        rows, columns = np.nonzero(at_most.reshape(scores.shape) >= needed[first:end, None])
+        cosines = _cosines(own, others, first + rows, columns, len(vocabulary))
+        kept = (cosines >= bars[first + rows]) & (ids[first + rows] != candidate_ids[columns])
+        scores[rows[kept], columns[kept]] = cosines[kept]
+        rows, _, columns = best_in_rows(scores, size)
+        found.append((first + rows, columns, scores[rows, columns]))
+    return _matches(products, candidates, *map(np.concatenate, zip(*found)))
+
+
+def _cosines(own: _Postings, others: _Postings, rows: np.ndarray, columns: np.ndarray, terms: int) -> np.ndarray:
+    """The similarity of each pair of a product in `rows`, which ascend, and a candidate in `columns`."""
+    cosines, vector = np.empty(len(rows)), np.zeros(terms)
+    starts, lengths = others.bounds[columns], others.bounds[columns + 1] - others.bounds[columns]
+    for first, end in pairwise([*np.flatnonzero(np.diff(rows, prepend=-1)), len(rows)]):
+        words, counts = slice(own.bounds[rows[first]], own.bounds[rows[first] + 1]), lengths[first:end]
+        places = ranges(starts[first:end], counts)
+        vector[own.terms[words]] = own.weights[words]
+        shares = vector[others.terms[places]] * others.weights[places]
+        cosines[first:end] = np.add.reduceat(shares, np.cumsum(counts) - counts)
+        vector[own.terms[words]] = 0
+    return cosines.round(DECIMALS)
 
 
 def _first_ids(products: DataFrame, keys: list[str], size: int) -> DataFrame:
@@ -185,12 +225,18 @@ def _match_tile(products: pa.Table, candidates: pa.Table, size: int) -> pa.Table
     scores = scores.round(DECIMALS)
     scores[ids[:, None] == candidate_ids] = -np.inf
     rows, _, columns = best_in_rows(scores, size)
+    return _matches(products, candidates, rows, columns, scores[rows, columns])
+
+
+def _matches(
+    products: pa.Table, candidates: pa.Table, rows: np.ndarray, columns: np.ndarray, similarities: np.ndarray
+) -> pa.Table:
     return pa.table(
         {
-            "product_id": ids[rows],
+            "product_id": products["id"].take(rows),
             "category": products["category"].take(rows),
-            "compatible_id": candidate_ids[columns],
-            "similarity": scores[rows, columns],
+            "compatible_id": candidates["id"].take(columns),
+            "similarity": similarities,
         }
     )
 

@@ -83,3 +83,26 @@ def test_far_fewer_than_all_pairs_of_one_category_are_scored(spark, monkeypatch)
     details = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "product_details")
     text_similarity.compatible_products(details.withColumn("category", F.lit("All")))
     assert len(scored) == 2 and sum(scored) < details.count() ** 2 / 5, scored
+
+
+def test_only_the_best_matches_leave_a_tile_and_most_pairs_in_it_are_not_scored(spark, monkeypatch):
+    def keep_sides(products, candidates, *others):
+        sides.extend((products, candidates, contenders(products, candidates, *others)))
+        return sides[-1]
+
+    def count_pairs(own, others, rows, *rest):
+        scored.append(len(rows))
+        return cosines(own, others, rows, *rest)
+
+    rng, contenders, sides, scored = np.random.default_rng(15), text_similarity._contenders, [], []
+    texts = (" ".join(f"w{word % 400}" for word in rng.zipf(1.1, 10)) for _ in range(1_200))
+    details = table(spark, [(n, text, None, "All", "Published") for n, text in enumerate(texts)], DETAILS)
+    monkeypatch.setattr(text_similarity, "_contenders", keep_sides)
+    text_similarity.compatible_products(details, 3)
+    products, candidates, sent = (side.toArrow() for side in sides)
+    assert len(sent) <= 3 * 1_200
+
+    cosines = text_similarity._cosines
+    monkeypatch.setattr(text_similarity, "_cosines", count_pairs)
+    assert len(text_similarity._search_tile(products, candidates.sort_by("id"), 3)) == len(sent)
+    assert sum(scored) < 1_200**2 / 5

@@ -1,8 +1,10 @@
 """Top lists and ranking metrics, against brute force."""
 
+from functools import partial
 from math import log2
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfsense.functions import top_dots
@@ -85,6 +87,18 @@ def test_many_shards_send_hardly_more_rows_to_be_merged_than_the_lists_hold(spar
     assert 30 * 5 <= scoring.top_products(model.users, model.products, 5, tile_values=200).count() < 2 * 30 * 5
 
 
+def test_a_task_returns_lists_before_it_has_read_all_its_users(coarse):
+    def batch(vectors, is_user):
+        rows = [{"user_uid": f"u{n:04d}", "product_id": n, "features": row} for n, row in enumerate(vectors)]
+        return pa.RecordBatch.from_pylist([row | {"is_user": is_user} for row in rows])
+
+    users, products = coarse
+    batches = iter([batch(products, False), *[batch(users, True)] * 4])
+    lists = scoring._over_tile(partial(scoring._rank, size=5), None)(batches)
+    assert [tuple(row.values()) for row in next(lists).to_pylist()] == brute_force_lists(users, products, 5)
+    assert len(list(batches)) == 3
+
+
 def test_best_scores_among_a_mass_of_ties():
     scores = np.random.default_rng(3).choice([-np.inf, 0.0, 1.0, 2.0], (30, 900), p=[0.3, 0.695, 0.004, 0.001])
     scores[0], scores[1] = 0, -np.inf

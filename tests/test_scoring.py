@@ -48,9 +48,10 @@ def test_top_products_match_brute_force_however_they_are_tiled(spark, coarse, ti
     assert tuples(ranked) == brute_force_lists(*coarse, 5, excluded)
 
 
-def best_of_shard(users, products, size, excluded=()):
+def best_of_shard(users, products, size, excluded=(), typical_users=None):
     pairs = np.array([(int(user[1:]), product) for user, product in excluded], int).reshape(-1, 2)
-    found, scores = top_dots.Shard(products).best(users, size, tuple(pairs.T), np.full(len(users), -np.inf))
+    shard = top_dots.Shard(products, typical_users=typical_users)
+    found, scores = shard.best(users, size, tuple(pairs.T), np.full(len(users), -np.inf))
     return [(f"u{u:04d}", place + 1, p, scores[u, place]) for (u, place), p in np.ndenumerate(found) if p >= 0]
 
 
@@ -68,6 +69,20 @@ def test_products_too_short_for_any_list_are_never_scored(monkeypatch):
     assert sum(scored) < len(users) * len(products) / 8
 
 
+def test_a_direction_that_all_products_share_does_not_keep_them_in_reach(monkeypatch):
+    def offer_and_count(shard, lists, users, run, *others):
+        scored.append(len(users) * len(run))
+        offer(shard, lists, users, run, *others)
+
+    rng, offer, scored = np.random.default_rng(15), top_dots.Shard._offer_run, []
+    monkeypatch.setattr(top_dots.Shard, "_offer_run", offer_and_count)
+    users = rng.integers(-64, 64, (60, 8)) / 128
+    products = rng.integers(-64, 64, (20_000, 8)) / 2.0 ** rng.integers(0, 12, (20_000, 1))
+    users[:, 0], products[:, 0] = 2**-7, rng.integers(256, 320, 20_000)
+    assert best_of_shard(users, products, 10, typical_users=users) == brute_force_lists(users, products, 10)
+    assert sum(scored) < len(users) * len(products) / 8
+
+
 @pytest.mark.parametrize("run_products", [3, 40])
 def test_ties_and_scores_that_single_precision_cannot_tell_apart(coarse, monkeypatch, run_products):
     monkeypatch.setattr(top_dots, "RUN_PRODUCTS", run_products)
@@ -78,6 +93,15 @@ def test_ties_and_scores_that_single_precision_cannot_tell_apart(coarse, monkeyp
         assert best_of_shard(users, vectors, 5, excluded) == brute_force_lists(users, vectors, 5, excluded)
 
 
+def test_lists_are_exact_however_untypical_the_first_users(coarse, monkeypatch):
+    monkeypatch.setattr(top_dots, "RUN_PRODUCTS", 7)
+    users, products = coarse
+    nudged = products + np.random.default_rng(13).integers(0, 4, products.shape) * 2.0**-40
+    for vectors in (products, nudged, nudged * 2.0**-200, products * [2**20, 1, 0], 0 * products):
+        for typical in (users, users[:1], users[1:2], users * [0, 1, 2**30]):
+            assert best_of_shard(users, vectors, 5, typical_users=typical) == brute_force_lists(users, vectors, 5)
+
+
 def test_many_shards_send_hardly_more_rows_to_be_merged_than_the_lists_hold(spark, monkeypatch):
     rng = np.random.default_rng(14)
     users = rng.integers(1, 64, (30, 4)) / 128

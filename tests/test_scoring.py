@@ -111,6 +111,18 @@ def test_many_shards_send_hardly_more_rows_to_be_merged_than_the_lists_hold(spar
     assert 30 * 5 <= scoring.top_products(model.users, model.products, 5, tile_values=200).count() < 2 * 30 * 5
 
 
+def test_no_user_visits_a_shard_twice(spark, coarse, monkeypatch):
+    def deal_and_record(visits, *others):
+        visited.extend(tuples(visits, "user_uid", "shard"))
+        return deal(visits, *others)
+
+    deal, visited, model = scoring._deal, [], factor_model(spark, *coarse)
+    monkeypatch.setattr(scoring, "_deal", deal_and_record)
+    ranked = scoring.top_products(model.users, model.products, 5, tile_values=100)
+    assert tuples(ranked) == brute_force_lists(*coarse, 5)
+    assert len(visited) == len(set(visited)) > 25
+
+
 def test_a_task_returns_lists_before_it_has_read_all_its_users(coarse):
     def batch(vectors, is_user):
         rows = [{"user_uid": f"u{n:04d}", "product_id": n, "features": row} for n, row in enumerate(vectors)]

cross_sell_job: take report figures from work already done

Symptom: cross_sell_job read the stored history six times and the pair weights six times in one run.
Evidence: On the large input it read 26,001,811 rows in 24 scans and 59 stages. The counts and the example list each had a pass of their own, and counting the rows after thresholds repeated a 46 MB shuffle by user.
Fix: Rows are counted on their way to the write, and counted anew only if a task ran twice. The bot figures and the product threshold share one tally; the report and the lists share one list of paired products and one choice of offers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 798 -> 758 s, shuffle 3.06 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.47 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2657 -> 2438 s, shuffle 19.90 -> 17.09 GB, spill 0.00 -> 0.00 GB, read 24.15 -> 16.18 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 665 -> 601 s, shuffle 2.56 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.11 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -74,6 +74,14 @@ def shown_products(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col(SHOWN).alias("product_id")).distinct()
 
 
+def paired_products(pairs: DataFrame) -> DataFrame:
+    """Every `product_id` in `pairs`, and whether it `is_shown` and `is_offered` there, from one pass."""
+    sides = F.stack(F.lit(2), SHOWN, F.lit(True), OFFERED, F.lit(False)).alias("product_id", "is_shown")
+    return pairs.select(sides).groupBy("product_id").agg(
+        F.bool_or("is_shown").alias("is_shown"), F.bool_or(~F.col("is_shown")).alias("is_offered")
+    )
+
+
 def related_products(pairs: DataFrame, product_id: int | None, size: int = 30) -> DataFrame:
     """One product's heaviest pairs, unfiltered, for inspection."""
     own = pairs.where(F.col(SHOWN) == F.lit(product_id).cast("bigint"))

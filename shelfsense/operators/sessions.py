@@ -32,10 +32,16 @@ def active_events(
     humans: DataFrame,
     min_user: int = MIN_USER_INTERACTIONS,
     min_product: int = MIN_PRODUCT_INTERACTIONS,
+    tally: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows whose user and product both have enough rows with a product, counted beforehand."""
-    events = humans.where(F.col("product_id").isNotNull())
-    products = active_keys(events, "product_id", F.count("*"), min_product)
+    """The rows whose user and product both have enough rows with a product, counted beforehand.
+
+    A `tally` of `humans`, with their `count` by `product_id`, saves a pass over them.
+    """
+    has_product = F.col("product_id").isNotNull()
+    events = humans.where(has_product)
+    rows, activity = (events, F.count("*")) if tally is None else (tally.where(has_product), F.sum("count"))
+    products = active_keys(rows, "product_id", activity, min_product)
     # Counting users in a window leaves the rows partitioned as pairing will need them.
     user_rows = F.count("*").over(Window.partitionBy("user_uid"))
     of_active_users = _by_user(events).withColumn("user_rows", user_rows).where(F.col("user_rows") >= min_user)

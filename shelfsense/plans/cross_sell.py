@@ -10,10 +10,10 @@ from shelfsense.operators import catalog, cross_sell, lists, sessions
 from shelfsense.plans import owner_lists
 from shelfsense.plans.refresh import Refreshed, refresh
 from shelfsense.plans.warehouse import Locations, Warehouse
-from shelfsense.session import checkpointed
+from shelfsense.session import checkpointed, counted
 from shelfsense.settings import LIST_SIZE, RunSettings
 from shelfsense.sources.key_value import KeyValueSink
-from shelfsense.sources.schemas import OFFERED
+from shelfsense.sources.schemas import SHOWN
 from shelfsense.sources.versioned import Figures
 
 log = logging.getLogger(__name__)
@@ -33,29 +33,34 @@ def update_cross_sell(warehouse: Warehouse, data: Refreshed, settings: RunSettin
     """Weigh the refreshed history's pairs and publish, unless this run has already done so."""
     if done := warehouse.cross_sell_lists.figures(settings.label):
         return done
-    figures = {**data.bot_figures, **update_pair_weights(warehouse, data.humans, settings)}
+    figures = {**data.bot_figures, **update_pair_weights(warehouse, data.humans, settings, data.tally)}
     pairs = warehouse.pair_weights.read()
-    offered = pairs.select(F.col(OFFERED).alias("product_id"))
-    figures |= catalog.count_unavailable(catalog.unavailable(offered, data.products))
-    example = owner_lists.cross_sell_section(pairs, data.products, settings.example_product, settings.list_size)
-    offers = cross_sell.best_offers(pairs, data.products, settings.list_size)
-    figures = publish(warehouse, pairs, offers, settings, {**figures, "lists": example})
+    # The report and the lists share these two, which grow with the products and not with their pairs.
+    paired = checkpointed(cross_sell.paired_products(pairs))
+    offers = checkpointed(cross_sell.best_offers(pairs, data.products, settings.list_size))
+    shown = paired.where("is_shown").select(F.col("product_id").alias(SHOWN))
+    figures |= catalog.count_unavailable(catalog.unavailable(paired.where("is_offered"), data.products))
+    example = owner_lists.cross_sell_section(shown, data.products, settings.example_product, offers=offers)
+    figures = publish(warehouse, shown, offers, settings, {**figures, "lists": example})
     log.info("cross-sell lists published: %s", figures)
     return figures
 
 
-def update_pair_weights(warehouse: Warehouse, humans: DataFrame, settings: RunSettings) -> Figures:
+def update_pair_weights(
+    warehouse: Warehouse, humans: DataFrame, settings: RunSettings, tally: DataFrame | None = None
+) -> Figures:
     """Weigh and store the session pairs, unless this run has already done so."""
     if done := warehouse.pair_weights.figures(settings.label):
         return done
-    events = sessions.active_events(humans)
+    events, event_count = counted(sessions.active_events(humans, tally=tally))
+    weights, pair_count = counted(sessions.pair_weights(events))
 
-    def review(written: DataFrame) -> Figures:
-        if not (pairs := written.count()):
+    def review(_: DataFrame) -> Figures:
+        if not (pairs := pair_count()):
             raise MissingInputError("no user met two products within one session; nothing is published")
-        return {"rows_after_thresholds": events.count(), "pairs": pairs}
+        return {"rows_after_thresholds": event_count(), "pairs": pairs}
 
-    return warehouse.pair_weights.replace(sessions.pair_weights(events), settings.label, review)
+    return warehouse.pair_weights.replace(weights, settings.label, review)
 
 
 def backtest(humans: DataFrame, products: DataFrame, cutoff: int, size: int = LIST_SIZE) -> DataFrame:
@@ -75,11 +80,8 @@ def publish(
 ) -> Figures:
     """Upsert the `offers` of every product shown in `pairs`, all or none. Lists never expire."""
     fresh = lists.cross_sell_lists(cross_sell.shown_products(pairs), offers)
-    return warehouse.cross_sell_lists.replace(
-        lists.upsert(warehouse.current_cross_sell_lists(), fresh, "product_id"),
-        settings.label,
-        lambda written: {**(figures or {}), "keys": written.count()},
-    )
+    store, keys = counted(lists.upsert(warehouse.current_cross_sell_lists(), fresh, "product_id"))
+    return warehouse.cross_sell_lists.replace(store, settings.label, lambda _: {**(figures or {}), "keys": keys()})
 
 
 def serve(warehouse: Warehouse, sink: KeyValueSink | None) -> None:

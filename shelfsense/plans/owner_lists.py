@@ -35,12 +35,21 @@ def homepage_section(
 
 
 def cross_sell_section(
-    pairs: DataFrame, products: DataFrame, product_id: int | None = None, size: int = LIST_SIZE
+    pairs: DataFrame,
+    products: DataFrame,
+    product_id: int | None = None,
+    size: int = LIST_SIZE,
+    offers: DataFrame | None = None,
 ) -> list[dict]:
-    """The offers of a product or, if it has none, of the first in the stored `pairs`."""
+    """The offers of a product or, if it has none, of the first in the stored `pairs`.
+
+    If their `offers` have already been chosen, `pairs` need hold only the shown products.
+    """
     (first,) = pairs.agg(F.min(SHOWN)).first()
-    offers = cross_sell.best_offers(pairs.where(F.col(SHOWN).isin(product_id, first)), products, size)
-    rows = offers.toDF("list_key", "rank", "product_id", "score").collect()
+    if offers is None:
+        offers = cross_sell.best_offers(pairs.where(F.col(SHOWN).isin(product_id, first)), products, size)
+    examples = offers.where(F.col("product_id").isin(product_id, first))
+    rows = examples.toDF("list_key", "rank", "product_id", "score").collect()
     return _section("cross_sell", [row for row in rows if row.list_key == product_id] or rows, products)
 
 

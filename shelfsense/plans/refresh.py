@@ -16,7 +16,7 @@ from shelfsense.operators import bots, catalog, cleaning, history
 from shelfsense.operators.joins import Lookup
 from shelfsense.plans import ingest
 from shelfsense.plans.warehouse import Warehouse
-from shelfsense.session import measured
+from shelfsense.session import checkpointed, counted, measured
 from shelfsense.settings import HISTORY_DAYS, RunSettings
 from shelfsense.sources import api_pages
 from shelfsense.sources.versioned import Figures, VersionedTable
@@ -43,10 +43,15 @@ class Refreshed:
         """The history without them."""
         return self.bot_list.join_to(self.history, "left_anti")
 
+    @cached_property
+    def tally(self) -> DataFrame:
+        """The `count` of human rows by `product_id`, null included, for whatever needs only their numbers."""
+        return checkpointed(self.humans.groupBy("product_id").count())
+
     @cached_property
     def bot_figures(self) -> Figures:
-        """How much of the history they made up."""
-        original, final = self.figures["written_rows"], self.humans.count()
+        """How much of the history the bots made up."""
+        original, final = self.figures["written_rows"], self.tally.agg(F.sum("count")).first()[0] or 0
         return {"bot_users": self.bot_list.count, "removed_rows": original - final, "final_rows": final}
 
 
@@ -75,11 +80,13 @@ def refresh_history(warehouse: Warehouse, settings: RunSettings, landed_by: int
     if not counts["cached_rows"] + counts["new_rows"]:
         raise MissingInputError("the history would be empty: there is no cached and no new event")
 
-    def review(written: DataFrame) -> Figures:
+    merged = history.merge_by_event(cached, new.withColumn("merged_at", F.lit(settings.as_of).cast("bigint")))
+    merged, written_rows = counted(merged)
+
+    def review(_: DataFrame) -> Figures:
         page_counts = {"new_pages": intake.total, "rejected_activity_pages": intake.rejected}
-        return {**_with_outcome(counts, written.count()), **page_counts}
+        return {**_with_outcome(counts, written_rows()), **page_counts}
 
-    merged = history.merge_by_event(cached, new.withColumn("merged_at", F.lit(settings.as_of).cast("bigint")))
     taken = intake.parsed.select("page_id")
     if earlier is not None:
         taken = taken.union(earlier).hint("rebalance")

@@ -3,8 +3,10 @@
 import tempfile
 import uuid
 import weakref
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfsense.functions.json_values import REPEATED_KEYS
 from shelfsense.sources import files
@@ -103,6 +105,19 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     return checkpointed(rows.observe(observation, *named)), observation.get
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """`rows`, and a function that gives their number after an action has read them all, without another pass.
+
+    A task that is run again after the loss of an executor reports its rows twice. They are then counted anew.
+    """
+    # Each partition's ids start at a multiple of 2**33, so a repeated task shows as a repeated first id.
+    first_id = F.when(F.col("_row") % 2**33 == 0, F.col("_row"))
+    repeats = F.count(first_id) - F.size(F.collect_set(first_id))
+    numbered, seen = rows.withColumn("_row", F.monotonically_increasing_id()), Observation()
+    observed = numbered.observe(seen, F.count("*").alias("rows"), repeats.alias("repeats"))
+    return observed.drop("_row"), lambda: rows.count() if seen.get["repeats"] else seen.get["rows"]
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to spread work over whose cost the size of its input doesn't show."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from shelfsense.errors import InvalidHistoryError, MissingInputError, SearchError
-from shelfsense.operators import bots, history, matrix, ratings
+from shelfsense.operators import bots, history, matrix, ratings, sessions
 from shelfsense.plans import alternatives, cross_sell, daily, homepage, refresh, study, tuning
 from shelfsense.plans.warehouse import Locations, Warehouse
 from shelfsense.settings import DAY, OVERALL_LIST_KEY
@@ -16,6 +16,7 @@ from shelfsense.sources.key_value import KeyValueSink
 from shelfsense.sources.tables import small_table
 from shelfsense.sources.versioned import VersionedTable
 from tests.samples import NOW, activity_page, event, interactions, product_page, record, table, tuples
+from tests.scans import counting_scans
 from tests.shop import EVENTS, MODEL, ODD_EVENTS, RUN, catalogue, export_lines
 from tests.test_key_value import requests_in, stand_in_connector
 
@@ -82,6 +83,48 @@ def test_daily_run_continues_after_a_stop(spark, shop, tmp_path, monkeypatch):
     assert warehouse.homepage_lists.figures(RUN.label)["future_rows"] == 1
 
 
+@pytest.fixture
+def odd_shop(spark, shop, tmp_path):
+    """The shop with made-up damage to its history: nulls in every column, and events that come twice."""
+    odd = [
+        *(event(None, None, event_id=4_000 + n) for n in range(151)),
+        *(event(None, product, event_id=5_000 + product) for product in (1, 2, 3)),
+        event("u1", 3, None, event_id=6_000),
+        event("u1", 3, action=None, event_id=6_001),
+        event("u1", None, NOW + DAY, "search", event_id=6_002),
+        event("u1", 77, event_id=None),
+    ]
+    interactions(spark, EVENTS + ODD_EVENTS + odd + EVENTS[:9]).write.parquet(f"{tmp_path}/odd")
+    return replace(shop, initial_history=f"{tmp_path}/odd")
+
+
+def test_cross_sell_reports_without_reading_its_tables_again(spark, odd_shop):
+    with counting_scans(spark, odd_shop.warehouse) as scans:
+        store = cross_sell.run_cross_sell(spark, odd_shop, replace(RUN, example_product=2))
+    warehouse = Warehouse(spark, odd_shop)
+    figures = warehouse.cross_sell_lists.figures(RUN.label)
+    humans = bots.remove_bots(warehouse.interactions())
+    events = sessions.active_events(humans)
+    assert [(row["list_key"], row["product_id"]) for row in figures.pop("lists")] == [("2", 8), ("2", 14), ("2", 4)]
+    # The rows without a user count as one bot, but match no id and so stay.
+    assert figures == {
+        "bot_users": 2,
+        "removed_rows": 151,
+        "final_rows": humans.count(),
+        "rows_after_thresholds": events.count(),
+        "pairs": sessions.pair_weights(events).count(),
+        "missing_products": 1,
+        "unavailable_products": 1,
+        "keys": store.count(),
+    }
+    assert (scans["history"], scans["pair_weights"], scans["cross_sell_lists"]) == (3, 2, 0)
+
+
+def test_a_history_of_nothing_but_bots_has_no_pairs(spark, shop):
+    with pytest.raises(MissingInputError, match="session"):
+        cross_sell.run_cross_sell(spark, shop, replace(RUN, daily_limit=0))
+
+
 def test_refreshing_again_changes_nothing(spark, shop):
     warehouse = Warehouse(spark, shop)
     figures = refresh.refresh_history(warehouse, RUN)

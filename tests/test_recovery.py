@@ -3,6 +3,7 @@
 import pytest
 
 from shelfsense.queries import cross_sell, history, ratings
+from shelfsense.session import counted
 from tests.compare import assert_matches_sql
 from tests.losses import losing_shuffle_files
 
@@ -19,3 +20,11 @@ def test_lost_shuffle_files_change_nothing(spark, data_dir, large_tables, query,
     with losing_shuffle_files(spark) as retried:
         assert_matches_sql(query(spark, data_dir), data_dir, sql)
     assert retried
+
+
+@pytest.mark.parametrize("count", [0, 3, 200_000])
+def test_rows_of_a_repeated_task_are_counted_once(spark, large_tables, count):
+    rows, number = counted(spark.range(0, count, 1, 64))
+    with losing_shuffle_files(spark):
+        rows.repartition(64, "id").write.save(format="noop", mode="append")
+    assert number() == count

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfsense.operators import catalog, cross_sell, ratings, scoring
 from shelfsense.operators.factors import FactorModel
+from shelfsense.session import checkpointed
 from shelfsense.settings import LIST_SIZE, OVERALL_LIST_KEY
 from shelfsense.sources.schemas import SHOWN
 
@@ -18,9 +19,11 @@ SCHEMA = "section string, rank int, list_key string, product_id bigint, title st
 HEADINGS = {"overall": "Top products", "homepage": "Homepage of user {}", "cross_sell": "Offered with product {}"}
 
 
-def overall_section(rating_matrix: DataFrame, products: DataFrame, size: int = LIST_SIZE) -> list[dict]:
-    """The list that unknown visitors get."""
-    best = ratings.top_overall(rating_matrix, products, size)
+def overall_section(
+    rating_matrix: DataFrame, products: DataFrame, size: int = LIST_SIZE, overall: DataFrame | None = None
+) -> list[dict]:
+    """The list that unknown visitors get, which is ranked here unless it is given as `overall`."""
+    best = ratings.top_overall(rating_matrix, products, size) if overall is None else overall
     return _section("overall", best.withColumn("list_key", F.lit(OVERALL_LIST_KEY)).collect(), products)
 
 
@@ -29,7 +32,7 @@ def homepage_section(
 ) -> list[dict]:
     """The list of a user or, if the model doesn't know them, of its first."""
     is_wanted = F.col("user_uid").eqNullSafe(F.lit(user_uid).cast("string"))
-    user = model.users.orderBy(is_wanted.desc(), "user_uid").limit(1)
+    user = checkpointed(model.users.orderBy(is_wanted.desc(), "user_uid").limit(1))
     best = scoring.top_products(user, catalog.only_available(model.products, products), size)
     return _section("homepage", best.withColumnRenamed("user_uid", "list_key").collect(), products)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsense.errors import MissingInputError
-from shelfsense.operators import bots, catalog, cleaning, history
+from shelfsense.operators import bots, catalog, cleaning, history, ratings
 from shelfsense.operators.joins import Lookup
 from shelfsense.plans import ingest
 from shelfsense.plans.warehouse import Warehouse
@@ -32,6 +32,7 @@ class Refreshed:
     products: DataFrame
     daily_limit: int
     figures: Figures
+    as_of: int
 
     @cached_property
     def bot_list(self) -> Lookup:
@@ -45,8 +46,8 @@ class Refreshed:
 
     @cached_property
     def tally(self) -> DataFrame:
-        """The `count` of human rows by `product_id`, null included, for whatever needs only their numbers."""
-        return checkpointed(self.humans.groupBy("product_id").count())
+        """The human rows counted once, for all checks, figures and thresholds that need only their numbers."""
+        return checkpointed(ratings.tally(self.humans, self.as_of))
 
     @cached_property
     def bot_figures(self) -> Figures:
@@ -58,7 +59,7 @@ class Refreshed:
 def refresh(warehouse: Warehouse, settings: RunSettings) -> Refreshed:
     """Refresh the catalogue and the history, and return both as stored."""
     figures = {**refresh_catalog(warehouse, settings), **refresh_history(warehouse, settings)}
-    return Refreshed(warehouse.interactions(), warehouse.catalog.read(), settings.daily_limit, figures)
+    return Refreshed(warehouse.interactions(), warehouse.catalog.read(), settings.daily_limit, figures, settings.as_of)
 
 
 def refresh_history(warehouse: Warehouse, settings: RunSettings, landed_by: int | None = None) -> Figures:

@@ -3,6 +3,7 @@
 import json
 import os
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
@@ -88,7 +89,7 @@ def odd_shop(spark, shop, tmp_path):
     """The shop with made-up damage to its history: nulls in every column, and events that come twice."""
     odd = [
         *(event(None, None, event_id=4_000 + n) for n in range(151)),
-        *(event(None, product, event_id=5_000 + product) for product in (1, 2, 3)),
+        *(event(None, product, action="search", event_id=5_000 + product) for product in (1, 2, 3)),
         event("u1", 3, None, event_id=6_000),
         event("u1", 3, action=None, event_id=6_001),
         event("u1", None, NOW + DAY, "search", event_id=6_002),
@@ -120,11 +121,32 @@ def test_cross_sell_reports_without_reading_its_tables_again(spark, odd_shop):
     assert (scans["history"], scans["pair_weights"], scans["cross_sell_lists"]) == (3, 2, 0)
 
 
+def test_daily_run_checks_and_reports_without_reading_its_tables_again(spark, odd_shop, monkeypatch):
+    monkeypatch.setattr(ratings, "top_overall", Mock(wraps=ratings.top_overall))
+    with counting_scans(spark, odd_shop.warehouse) as scans:
+        report = daily.run_daily(spark, odd_shop, RUN).first()
+    warehouse = Warehouse(spark, odd_shop)
+    figures = warehouse.homepage_lists.figures(RUN.label)
+    store = dict(tuples(warehouse.homepage_lists.read(), "list_key", "list_json"))
+    overall = [row["product_id"] for row in figures["lists"] if row["section"] == "overall"]
+    assert len(overall) == 3 and overall == json.loads(store[OVERALL_LIST_KEY])
+    assert (figures["future_rows"], figures["unknown_action_rows"]) == (2, 4)
+    assert (report.history_rows, report.homepage_keys) == (warehouse.history.read().count(), len(store))
+    assert (scans["history"], scans["model"], scans["homepage_lists"], ratings.top_overall.call_count) == (4, 6, 0, 1)
+
+
 def test_a_history_of_nothing_but_bots_has_no_pairs(spark, shop):
     with pytest.raises(MissingInputError, match="session"):
         cross_sell.run_cross_sell(spark, shop, replace(RUN, daily_limit=0))
 
 
+def test_a_history_of_nothing_but_bots_has_an_empty_overall_list(spark, shop):
+    store = homepage.run_homepage(spark, shop, replace(RUN, daily_limit=0, strict=True))
+    assert tuples(store, "list_key", "list_json") == [("stays", "[9]"), (OVERALL_LIST_KEY, "[]")]
+    figures = Warehouse(spark, shop).homepage_lists.figures(RUN.label)
+    assert [figures[name] for name in ("final_rows", "future_rows", "keys", "lists")] == [0, 0, 2, []]
+
+
 def test_refreshing_again_changes_nothing(spark, shop):
     warehouse = Warehouse(spark, shop)
     figures = refresh.refresh_history(warehouse, RUN)

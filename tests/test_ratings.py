@@ -38,6 +38,16 @@ def test_violations_warn_or_fail(spark, caplog):
         ratings.check_history(rows, NOW, strict=True)
 
 
+@pytest.mark.parametrize("copies", [0, 3])
+def test_a_tally_has_the_violations_of_its_rows(spark, copies):
+    times, actions = (NOW, NOW + 1, None), ("purchase", "search", "", None)
+    events = [event("u", product, at, action) for product in (1, None) for at in times for action in actions]
+    rows = interactions(spark, events * copies)
+    expected = {"future_rows": 8 * copies, "unknown_action_rows": 12 * copies}
+    assert ratings.check_history(rows, NOW) == expected
+    assert ratings.check_history(ratings.tally(rows, NOW), NOW, tallied=True) == expected
+
+
 @pytest.mark.parametrize("build", [ratings.rating_matrix, ratings.study_ratings])
 def test_thresholds_are_counted_before_either_applies(spark, large_tables, build):
     rows = [event("three", 1, NOW - 25 * DAY, "purchase"), event("three", 1, NOW, "add_to_cart"), event("three", 2)]

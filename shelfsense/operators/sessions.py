@@ -123,7 +123,8 @@ def order_pair_weights(
 
     Equal purchases are counted first and their counts multiplied. Time is cut into slots, a
     purchase goes to the one or two that its session reaches, and a pair counts in the slot of its
-    later purchase. Crowded slots are cut into tiles.
+    later purchase. Crowded slots are cut into tiles. Simultaneous purchases weigh the same in both
+    directions, so such a pair is made once and mirrored after the sum.
     """
     session, at = session_seconds * MICROS, F.col("at")
 
@@ -135,12 +136,14 @@ def order_pair_weights(
     slotted = counted.withColumn("slot", F.explode(F.sequence(slot(at), slot(at + session - 1))))
     joined = tiled_self_join(slotted, ["customer", "slot"], ["product_id", "at"], tile_rows)
     gap, is_own_slot = F.col("r.at") - F.col("l.at"), slot(F.greatest("l.at", "r.at")) == F.col("slot")
-    pairs = joined.where(is_own_slot & (gap < session) & _is_pair(gap, "l.product_id", "r.product_id")).select(
+    met = joined.where(is_own_slot & (gap < session) & _is_pair(gap, "l.product_id", "r.product_id"))
+    pairs = met.where((gap > 0) | (F.col("l.product_id") < F.col("r.product_id"))).select(
         F.col("l.product_id").alias("left_product_id"),
         F.col("r.product_id").alias("right_product_id"),
         (gap_decay(gap / MICROS) * F.col("l.lines") * F.col("r.lines")).alias("weight"),
+        (gap == 0).alias("is_mutual"),
     )
-    return _sum_by_products(pairs)
+    return _sum_both_ways(pairs)
 
 
 def _by_user(events: DataFrame) -> DataFrame:
@@ -152,9 +155,28 @@ def _is_pair(gap: Column, left_product: str, right_product: str) -> Column:
     return (gap > 0) | ((gap == 0) & (F.col(left_product) != F.col(right_product)))
 
 
-def _sum_by_products(pairs: DataFrame) -> DataFrame:
+def _sum_by_products(pairs: DataFrame, *other_sums: Column) -> DataFrame:
     products = [F.col("left_product_id").alias(SHOWN), F.col("right_product_id").alias(OFFERED)]
-    return pairs.groupBy(*products).agg(F.sum("weight").alias("interaction_weight"))
+    return pairs.groupBy(*products).agg(F.sum("weight").alias("interaction_weight"), *other_sums)
+
+
+def _sum_both_ways(pairs: DataFrame) -> DataFrame:
+    """`_sum_by_products` where a pair that `is_mutual` also stands for its reverse.
+
+    Both directions between two products share one row of the shuffle, with the smaller id on the left.
+    """
+    left, right, weight = F.col("left_product_id"), F.col("right_product_id"), F.col("weight")
+    is_reversed = left > right
+    ascending = pairs.select(
+        F.when(is_reversed, right).otherwise(left).alias("left_product_id"),
+        F.when(is_reversed, left).otherwise(right).alias("right_product_id"),
+        F.when(is_reversed, None).otherwise(weight).alias("weight"),
+        F.when(is_reversed | F.col("is_mutual"), weight).alias("reverse_weight"),
+    )
+    summed = _sum_by_products(ascending, F.sum("reverse_weight").alias("reverse_weight"))
+    forward, reverse = (SHOWN, OFFERED, "interaction_weight"), (OFFERED, SHOWN, "reverse_weight")
+    both = summed.select(F.stack(F.lit(2), *forward, *reverse).alias(*forward))
+    return both.where(F.col("interaction_weight").isNotNull())
 
 
 def _epoch_micros(rows: DataFrame, column: str) -> Column:

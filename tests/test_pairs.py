@@ -12,6 +12,8 @@ from shelfsense.settings import ACTION_WEIGHTS, HOUR
 from shelfsense.sources import schemas
 from tests.samples import NOW, event, interactions, random_events, table, tuples
 
+PURCHASES = "customer bigint, product_id bigint, ordered_at timestamp_ntz"
+
 
 def brute_force_weights(events):
     weights = Counter()
@@ -65,6 +67,28 @@ def test_order_weights_match_brute_force_however_they_are_tiled(spark, tile_rows
     assert found == pytest.approx(brute_force_weights(events), rel=1e-12)
 
 
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_order_weights_keep_their_directions_apart(spark, copies):
+    first, later, fade = datetime(2023, 3, 12, 21), datetime(2023, 3, 13, 3), exp(-((0.25 / 25) ** 2))
+    rows = [(7, 1, first), (7, 2, first), (7, 1, later), (8, 4, first), (8, None, first), (8, 3, later)]
+    rows += [(7, 5, None), (None, 5, first), (None, 6, first)]
+    once = {(1, 2): 1, (2, 1): 1 + fade, (1, 1): fade, (4, 3): fade, (None, 3): fade}
+    expected = {pair: weight * copies**2 for pair, weight in once.items() if copies}
+    weights = sessions.order_pair_weights(table(spark, rows * copies, PURCHASES))
+    assert weights.count() == len(expected) and by_pair(weights) == pytest.approx(expected, rel=1e-12)
+
+
+def test_two_products_of_a_basket_are_shuffled_once(spark, conf):
+    conf("spark.sql.adaptive.enabled", "false")
+    basket = table(spark, [(7, product, datetime(2023, 3, 12)) for product in range(20)], PURCHASES)
+    weights = sessions.order_pair_weights(basket)
+    assert len(weights.collect()) == 20 * 19
+    step = weights._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 20 * 19 / 2
+
+
 @pytest.mark.parametrize("tile_rows", [3, 1_000])
 def test_co_occurrence_matches_brute_force_however_it_is_tiled(spark, tile_rows):
     events = random_events(200, seed=3) + [event("crawler", product) for product in range(40)]
